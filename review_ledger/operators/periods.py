@@ -50,6 +50,11 @@ def quarters(as_of: ReportDates, *, to_date: bool = False) -> list[Period]:
     return periods
 
 
+def span_of(periods: Sequence[Period]) -> tuple[date, date]:
+    """The first start and the last end."""
+    return min(period.start for period in periods), max(period.end for period in periods)
+
+
 def date_rows(spark: SparkSession, as_of: ReportDates) -> DataFrame:
     """One row per report date, in the column `as_of`."""
     return spark.createDataFrame(pa.table({"as_of": pa.array(distinct_dates(as_of), pa.date32())}))
@@ -59,8 +64,7 @@ def within_span(rows: DataFrame, periods: Sequence[Period], time: str = "reviewe
     """Keep the rows from the first period's start to the last one's end. Reaches the scan."""
     if not periods:
         return rows.limit(0)
-    start = min(period.start for period in periods)
-    end = max(period.end for period in periods)
+    start, end = span_of(periods)
     return rows.where((F.col(time) >= start) & (F.col(time) < end))
 
 

@@ -9,6 +9,7 @@ from review_ledger.sources import files
 from review_ledger.sources.tables import empty_table
 
 _FOLDER_PREFIX = "as_of="
+_DOCUMENT_NAME = "part-*.txt"
 
 
 def write_reports(documents: DataFrame, path: str) -> None:
@@ -36,11 +37,9 @@ def write_reports(documents: DataFrame, path: str) -> None:
 
 def published_dates(spark: SparkSession, path: str) -> list[date]:
     """The dates that have a document."""
-    return [
-        date.fromisoformat(name.removeprefix(_FOLDER_PREFIX))
-        for name in files.list_names(spark, path)
-        if name.startswith(_FOLDER_PREFIX)
-    ]
+    documents = files.find(spark, path, f"{_FOLDER_PREFIX}*/{_DOCUMENT_NAME}")
+    folders = {document.parent.name for document in documents}
+    return sorted(date.fromisoformat(name.removeprefix(_FOLDER_PREFIX)) for name in folders)
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
@@ -48,5 +47,5 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
     if not published_dates(spark, path):
         return empty_table(spark, "as_of date, html string")
     reader = spark.read.schema("value string, as_of date").option("basePath", path)
-    stored = reader.text(path, wholetext=True, pathGlobFilter="part-*")
+    stored = reader.text(path, wholetext=True, pathGlobFilter=_DOCUMENT_NAME)
     return stored.select("as_of", F.col("value").alias("html"))

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,12 +29,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+def find(spark: SparkSession, folder: str, pattern: str) -> list[PurePosixPath]:
+    """What matches a glob pattern in a folder; nothing if the folder does not exist."""
+    file_system, path = _locate(spark, f"{folder}/{pattern}")
+    matches = file_system.globStatus(path) or []
+    return [PurePosixPath(status.getPath().toUri().getPath()) for status in matches]
 
 
 def read_text(spark: SparkSession, file: str) -> str:

@@ -57,10 +57,8 @@ class Store:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        names = files.list_names(spark, f"{path}/manifests")
-        self.version = max(
-            (int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0
-        )
+        manifests = files.find(spark, path, "manifests/*.json")
+        self.version = max((int(manifest.stem) for manifest in manifests), default=0)
         manifest = {"tables": {}, "progress": {}}
         if not self.is_new:
             manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
@@ -147,7 +145,6 @@ class Store:
         rows.write.partitionBy(table.partition_by).parquet(target)
         prefix = f"{table.partition_by}="
         return {
-            name.removeprefix(prefix): f"{folder}/{name}"
-            for name in files.list_names(self.spark, target)
-            if name.startswith(prefix)
+            written.name.removeprefix(prefix): f"{folder}/{written.name}"
+            for written in files.find(self.spark, target, f"{prefix}*")
         }

@@ -65,8 +65,8 @@ class Tables:
 
     def present(self) -> dict[str, DataFrame]:
         """All input tables that the folder holds, by name."""
-        names = files.list_names(self.spark, self.folder)
-        return {name: self[name] for name in SCHEMAS if f"{name}.parquet" in names}
+        names = {path.stem for path in files.find(self.spark, self.folder, "*.parquet")}
+        return {name: self[name] for name in SCHEMAS if name in names}
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

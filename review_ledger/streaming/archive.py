@@ -16,7 +16,7 @@ _ARCHIVE = StoredTable(
 )
 
 
-def follow_changes(spark: SparkSession, changes: Feed, path: str) -> StreamingQuery:
+def follow_changes(changes: Feed, path: str) -> StreamingQuery:
     """Append each change that the archive does not hold yet.
 
     Copies of a change are equal, so they share its date. Checking only the dates in a batch
@@ -28,7 +28,7 @@ def follow_changes(spark: SparkSession, changes: Feed, path: str) -> StreamingQu
         archived = store.read(_ARCHIVE, _ARCHIVE.partitions_of(arrived))
         store.append(_ARCHIVE, arrived.distinct().join(archived, "change_id", "anti"))
 
-    return follow(spark, changes, "review_changes", path, apply_batch)
+    return follow(changes, "review_changes", path, apply_batch)
 
 
 def archived_changes(spark: SparkSession, path: str) -> DataFrame:

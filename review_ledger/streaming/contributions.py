@@ -39,7 +39,7 @@ def follow_weekly_contributions(
         lists = _weekly_lists(days, reviewers, min_reviews)
         store.replace(_WEEKLY, lists.where(F.col("month").cast("string").isin(affected)), affected)
 
-    return follow(reviewers.sparkSession, reviews, "reviews", path, apply_batch)
+    return follow(reviews, "reviews", path, apply_batch)
 
 
 def weekly_contributions(spark: SparkSession, path: str) -> DataFrame:
@@ -57,7 +57,7 @@ def follow_quarterly_contributions(changes: Feed, reviews: DataFrame, path: str)
     def apply_batch(store: Store, batch: DataFrame) -> None:
         QUARTERLY.apply_changes(store, reviews, batch)
 
-    return follow(reviews.sparkSession, changes, "review_changes", path, apply_batch)
+    return follow(changes, "review_changes", path, apply_batch)
 
 
 def quarterly_contributions(reviewers: DataFrame, path: str) -> DataFrame:

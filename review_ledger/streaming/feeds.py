@@ -23,23 +23,21 @@ class Feed:
     takes what has arrived and then stops.
     """
 
+    spark: SparkSession
     folder: str
     interval: str | None = None
     files_per_batch: int | None = None
 
 
 def follow(
-    spark: SparkSession,
-    feed: Feed,
-    table: str,
-    path: str,
-    apply_batch: Callable[[Store, DataFrame], None],
+    feed: Feed, table: str, path: str, apply_batch: Callable[[Store, DataFrame], None]
 ) -> StreamingQuery:
     """Start or resume a stream that hands each batch of `table` rows to `apply_batch`.
 
     The batch's writes are committed together with its number. If Spark replays a batch after a
     stop, that number shows whether it has been applied.
     """
+    spark = feed.spark
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store = Store(spark, path)

@@ -39,7 +39,7 @@ def follow_milestones(
         arrived = _first_reviews(dated, min_reviews).join(reviewers, "reviewer_id", "semi")
         store.merge(_FIRST_REVIEWS, arrived, combine)
 
-    return follow(reviewers.sparkSession, reviews, "reviews", path, apply_batch)
+    return follow(reviews, "reviews", path, apply_batch)
 
 
 def milestones(spark: SparkSession, path: str) -> DataFrame:

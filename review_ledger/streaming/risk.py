@@ -48,7 +48,7 @@ def follow_risk_profile(
         store.replace(_PROFILE, _add_to_profile(store.read(_PROFILE), totals, bands))
         store.append(_LATE, with_staff_flag(dated.where("is_late"), reviewers))
 
-    return follow(reviewers.sparkSession, reviews, "reviews", path, apply_batch)
+    return follow(reviews, "reviews", path, apply_batch)
 
 
 def risk_profile(spark: SparkSession, path: str) -> DataFrame:
