@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, DateType, NumericType
 
 TABLE_END = "</table>\n"
 
@@ -15,12 +16,17 @@ TABLE_END = "</table>\n"
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
 
-def escape(value: Column) -> Column:
-    """Any value as HTML text; null is empty."""
-    text = F.coalesce(value.cast("string"), F.lit(""))
+def escape(text: Column) -> Column:
+    """Text as HTML; null is empty."""
     for character, entity in _ENTITIES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
-    return text
+    return F.coalesce(text, F.lit(""))
+
+
+def cell_markup(value: Column, data_type: DataType) -> Column:
+    """Any value as HTML. Numbers, dates and flags hold nothing to escape."""
+    text = value.cast("string")
+    return text if isinstance(data_type, NumericType | DateType | BooleanType) else escape(text)
 
 
 def two_decimals(number: Column) -> Column:
@@ -32,15 +38,16 @@ def heading(level: int, markup: Column) -> Column:
     return F.concat(F.lit(f"<h{level}>"), markup, F.lit(f"</h{level}>"))
 
 
-def table_start(headers: Sequence[str]) -> Column:
+def table_start(headers: Sequence[str]) -> str:
     """The opening tag and header row of a table."""
     cells = "".join(f"<th>{html.escape(header, quote=False)}</th>" for header in headers)
-    return F.lit(f"<table>\n<tr>{cells}</tr>\n")
+    return f"<table>\n<tr>{cells}</tr>\n"
 
 
-def table_row(values: Sequence[Column]) -> Column:
-    cells = F.concat_ws("</td><td>", *map(escape, values))
-    return F.concat(F.lit("<tr><td>"), cells, F.lit("</td></tr>\n"))
+def table_row(cells: Sequence[Column]) -> Column:
+    """A row of cells that are markup already; a null one is empty."""
+    joined = F.array_join(F.array(*cells), "</td><td>", "")
+    return F.concat(F.lit("<tr><td>"), joined, F.lit("</td></tr>\n"))
 
 
 def inline_styles(document: Column, styles: Mapping[str, str]) -> Column:

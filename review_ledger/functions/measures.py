@@ -27,7 +27,7 @@ def average_risk() -> Column:
 
 
 def exact_average_risk() -> Column:
-    """The mean risk as a decimal. Unlike a double, it rounds rightly on a half."""
+    """The mean risk as a decimal. Unlike a double, it is exact on half a hundredth."""
     return F.try_divide("risk_sum", "scored_count")
 
 

@@ -4,7 +4,7 @@ The change with the highest `change_id` decides what a review is. That id is sto
 review, and stays when the review is deleted, so the feed may come twice or in any order.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from review_ledger.sources.store import Store, StoredTable
@@ -20,16 +20,16 @@ STATE_SCHEMA = (
 _RUN_BITS = 20
 _BUCKETS = 1024
 
-_MERGED = StoredTable("merged_reviews", STATE_SCHEMA, partition_by="id_bucket", rebalance=True)
+_MERGED = StoredTable("merged_reviews", STATE_SCHEMA, partition_by="id_bucket")
 
 
 def merge_changes(reviews: DataFrame, changes: DataFrame, path: str) -> None:
     """Apply `changes` to the table under `path`, which starts as `reviews` if it is new."""
     store = Store(reviews.sparkSession, path)
     if store.is_new:
-        store.replace(_MERGED, _newer_state(_unchanged(reviews), latest_changes(changes)))
+        store.replace(_MERGED, newer_states(_unchanged(reviews), latest_changes(changes)))
     else:
-        store.merge(_MERGED, latest_changes(changes), _newer_state)
+        store.merge(_MERGED, latest_changes(changes), newer_states)
     store.commit()
 
 
@@ -52,6 +52,22 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def newer_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The newer state of each review in either table.
+
+    One shuffle by range both brings a review's states together and lays the result out in sorted,
+    evenly sized files, each within few buckets.
+    """
+    newest_first = Window.partitionBy("id_bucket", "review_id").orderBy(F.desc("last_change_id"))
+    return (
+        stored.unionByName(incoming)
+        .repartitionByRange("id_bucket", "review_id")
+        .withColumn("age", F.row_number().over(newest_first))
+        .where(F.col("age") == 1)
+        .drop("age")
+    )
+
+
 def _unchanged(reviews: DataFrame) -> DataFrame:
     return reviews.select(
         "review_id",
@@ -62,19 +78,5 @@ def _unchanged(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _newer_state(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    old_id, new_id = F.col("old.last_change_id"), F.col("new.last_change_id")
-    is_newer = F.coalesce(new_id > old_id, new_id.isNotNull())
-    both = stored.alias("old").join(incoming.alias("new"), "review_id", "full")
-    return both.select(
-        "review_id",
-        *(
-            F.when(is_newer, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
-            for name in stored.columns
-            if name != "review_id"
-        ),
-    )
-
-
 def _id_bucket() -> Column:
     return F.pmod(F.shiftright("review_id", _RUN_BITS), _BUCKETS).cast("int")

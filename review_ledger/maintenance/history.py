@@ -15,7 +15,6 @@ _HISTORY = StoredTable(
     "review_history",
     f"{SCHEMAS['reviews']}, load_no int, review_month string",
     partition_by="review_month",
-    rebalance=True,
 )
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from review_ledger.functions.dates import month_start, quarter_start
 from review_ledger.functions.measures import total_risk
-from review_ledger.maintenance.changes import STATE_SCHEMA, latest_changes
+from review_ledger.maintenance.changes import STATE_SCHEMA, latest_changes, newer_states
 from review_ledger.operators.tallies import TALLY_COLUMNS, TALLY_SCHEMA, add_up, as_tallies, negated
-from review_ledger.sources.files import materialize
+from review_ledger.sources.files import scratch_table
 from review_ledger.sources.store import Store, StoredTable
 from review_ledger.sources.tables import REVIEW_VALUES
 
 # The state in which the totals count each review that has changed.
-_APPLIED = StoredTable("applied_changes", STATE_SCHEMA, partition_by="id_bucket", rebalance=True)
+_APPLIED = StoredTable("applied_changes", STATE_SCHEMA, partition_by="id_bucket")
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class Totals:
 
     def add_reviews(self, store: Store, reviews: DataFrame) -> list[str]:
         """Count `reviews` in. Returns the partitions that changed."""
-        return add_tallies(store, self.table, self._tallies(reviews))
+        return self._add(store, self._tallies(reviews))
 
     def apply_changes(self, store: Store, reviews: DataFrame, changes: DataFrame) -> None:
         """Take back what each changed review counted for, and count its new state instead.
@@ -41,20 +41,28 @@ class Totals:
         applied = store.read(_APPLIED)
         applied_ids = applied.select("review_id", F.col("last_change_id").alias("applied_id"))
         first_change = F.isnull("applied_id")
-        news = materialize(
+        unapplied = (
             latest_changes(changes)
             .join(applied_ids, "review_id", "left")
-            .where(first_change | (F.col("last_change_id") > F.col("applied_id"))),
-            "changes",
+            .where(first_change | (F.col("last_change_id") > F.col("applied_id")))
         )
-
         exists = ~F.col("is_deleted")
-        originals = reviews.join(news.where(first_change), "review_id", "semi")
-        superseded = applied.where(exists).join(news, "review_id", "semi")
-        outdated = originals.select(*REVIEW_VALUES).union(superseded.select(*REVIEW_VALUES))
-        corrections = self._tallies(news.where(exists)).union(negated(self._tallies(outdated)))
-        add_tallies(store, self.table, corrections)
-        store.merge(_APPLIED, news.drop("applied_id"), _overwrite_states)
+        with scratch_table(unapplied, "changes") as news:
+            originals = reviews.join(news.where(first_change), "review_id", "semi")
+            superseded = applied.where(exists).join(news, "review_id", "semi")
+            outdated = originals.select(*REVIEW_VALUES).union(superseded.select(*REVIEW_VALUES))
+            corrections = self._tallies(news.where(exists)).union(negated(self._tallies(outdated)))
+            self._add(store, corrections)
+            store.merge(_APPLIED, news.drop("applied_id"), newer_states)
+
+    def _add(self, store: Store, tallies: DataFrame) -> list[str]:
+        """Add tallies to the stored ones. A row that has no review left goes."""
+        keys = [name for name in self.table.columns if name not in TALLY_COLUMNS]
+
+        def add(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            return add_up(stored.unionByName(incoming), *keys).where(F.col("review_count") != 0)
+
+        return store.merge(self.table, add_up(tallies, *keys), add)
 
     def _tallies(self, reviews: DataFrame) -> DataFrame:
         counted = reviews.dropna(subset=["reviewer_id", "reviewed_at"])
@@ -81,19 +89,6 @@ QUARTERLY = Totals(
 )
 
 
-def add_tallies(store: Store, table: StoredTable, tallies: DataFrame) -> list[str]:
-    """Add to a table whose columns are a tally and its keys. A row with no review left goes.
-
-    Returns the partitions that changed.
-    """
-    keys = [name for name in table.columns if name not in TALLY_COLUMNS]
-
-    def add(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return add_up(stored.unionByName(incoming), *keys).where(F.col("review_count") != 0)
-
-    return store.merge(table, add_up(tallies, *keys), add)
-
-
 def start_totals(totals: Totals, reviews: DataFrame, path: str) -> None:
     """Store the totals of `reviews` under `path`, unless that has been done."""
     store = Store(reviews.sparkSession, path)
@@ -120,7 +115,3 @@ def daily_totals(spark: SparkSession, path: str) -> DataFrame:
     return stored.select(
         "review_date", "reviewer_id", "review_count", "scored_count", total_risk(), "points"
     )
-
-
-def _overwrite_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return stored.join(incoming, "review_id", "anti").unionByName(incoming)

@@ -43,7 +43,10 @@ def estimate_addons_reviewed(spark: SparkSession, path: str, as_of: ReportDates)
         in_periods(summaries, periods, "review_date").withColumn("period_kind", F.lit(kind))
         for kind, periods in (("week", weeks(days)), ("quarter", quarters(days, to_date=True)))
     )
-    merged = [F.sum("review_count").alias("review_count"), F.hll_union_agg("addons").alias("addons")]
+    merged = [
+        F.sum("review_count").alias("review_count"),
+        F.hll_union_agg("addons").alias("addons"),
+    ]
     keys = ["as_of", "period_kind", "reviewer_group"]
     return (
         week.unionByName(quarter)

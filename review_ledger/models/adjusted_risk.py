@@ -7,13 +7,14 @@ vectors are DataFrames with a row per reviewer; only their dot products leave th
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_ledger.functions.measures import average_risk
 from review_ledger.operators.accounts import with_staff_flag
-from review_ledger.operators.joins import repeated_lookup
+from review_ledger.operators.joins import SkewedKey
 from review_ledger.sources.files import materialize
 
 # An adjusted risk closer to zero than this is held to the tolerance of one this large.
@@ -44,8 +45,10 @@ def adjusted_average_risk(
         F.approx_count_distinct("reviewer_id"),
         F.approx_count_distinct("addon_id"),
     ).first()
-    by_reviewer = repeated_lookup(pairs, "reviewer_id", reviewer_count, spread_by=["addon_id"])
-    by_addon = repeated_lookup(pairs, "addon_id", addon_count, spread_by=["reviewer_id"])
+    reviewer_key = SkewedKey(pairs, ["reviewer_id"], spread_by=["addon_id"])
+    addon_key = SkewedKey(pairs, ["addon_id"], spread_by=["reviewer_id"])
+    by_reviewer = partial(reviewer_key.join, pairs, table_rows=reviewer_count)
+    by_addon = partial(addon_key.join, pairs, table_rows=addon_count)
     n = F.col("n")
 
     def multiply(state: DataFrame) -> DataFrame:

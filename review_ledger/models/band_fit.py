@@ -14,6 +14,9 @@ from review_ledger.sources.files import materialize
 # The middles of the default bands, and 200 for the open one at the top.
 DEFAULT_CENTRES = (12.5, 50, 112.5, 200)
 
+# Distinct scores are few. Where one task holds them all, an iteration needs no shuffle.
+_SCORES_PER_TASK = 500_000
+
 
 def fit_risk_bands(
     reviews: DataFrame, centres: Sequence[float] = DEFAULT_CENTRES, *, iterations: int = 20
@@ -27,26 +30,30 @@ def fit_risk_bands(
     if iterations < 1 or any(low >= high for low, high in pairwise(centres)):
         raise ValueError("need at least one iteration and ascending centres")
     scores = materialize(reviews.where(F.isnotnull("risk")).groupBy("risk").count(), "scores")
+    scores = scores.coalesce(1 + scores.count() // _SCORES_PER_TASK)
     current = [Fraction(centre) for centre in centres]
     for _ in range(iterations):
         bands = _assign(scores, current)
-        means = {band.band_no: Fraction(band.risk_sum) / band.review_count for band in bands.collect()}
-        moved = [means.get(band_no, centre) for band_no, centre in enumerate(current, start=1)]
+        moved = current.copy()
+        for band in bands.collect():
+            moved[band.band_no - 1] = Fraction(band.risk_sum) / band.review_count
         if moved == current:
             break
         current = moved
 
-    band_no = F.col("id").cast("int")
-    fitted = reviews.sparkSession.range(1, len(current) + 1, numPartitions=1).select(
-        band_no.alias("band_no"),
-        F.element_at(F.lit([float(centre) for centre in current]), band_no).alias("centre"),
+    numbered = F.posexplode(F.lit([float(centre) for centre in current])).alias("index", "centre")
+    return (
+        reviews.sparkSession.range(1)
+        .select(numbered)
+        .select((F.col("index") + 1).alias("band_no"), "centre")
+        .join(bands.drop("risk_sum"), "band_no", "left")
+        .fillna(0, ["review_count"])
     )
-    return fitted.join(bands, "band_no", "left").drop("risk_sum").fillna(0, ["review_count"])
 
 
 def _assign(scores: DataFrame, centres: Sequence[Fraction]) -> DataFrame:
     """The scores nearest to each centre. Centres stay in order, so their midpoints decide."""
-    # Scores are whole hundredths, so a midpoint may be rounded down to one.
+    # Scores are whole hundredths, so a midpoint may be cut down to one.
     tops = [Decimal(math.floor((low + high) * 50)).scaleb(-2) for low, high in pairwise(centres)]
     band_no = sum(((F.col("risk") > top).cast("int") for top in tops), F.lit(1))
     return scores.groupBy(band_no.alias("band_no")).agg(

@@ -3,11 +3,11 @@
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from review_ledger.functions.measures import sum_if
+from review_ledger.models.linear import fit, linear_score
 from review_ledger.operators.accounts import staff_flag
 from review_ledger.operators.periods import Period, in_periods, within_span
 from review_ledger.sources.files import materialize
@@ -34,7 +34,7 @@ def predict_lapses(
     window = timedelta(days=WINDOW_DAYS)
     days = [as_of - back * window for back in range(training_dates + 1)]
     examples = materialize(_snapshots(reviews, reviewers, days), "lapse-examples")
-    probability = _fit(examples.where(F.col("as_of") < as_of))
+    probability = _learn(examples.where(F.col("as_of") < as_of))
     return examples.where(F.col("as_of") == as_of).select(
         "reviewer_id", "recent_reviews", "lapsed", probability.alias("lapse_probability")
     )
@@ -79,15 +79,13 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _fit(examples: DataFrame) -> Column:
+def _learn(examples: DataFrame) -> Column:
     """The probability of a lapse, as an expression over the columns of a snapshot."""
     total, lapses = examples.agg(F.count("*"), F.count_if("lapsed")).first()
     if min(lapses, total - lapses) < _MIN_EXAMPLES:
         return F.lit((lapses + 1) / (total + 2))
 
+    labelled = examples.withColumn("label", F.col("lapsed").cast("double"))
     features = _features()
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    labelled = examples.withColumns(features | {"label": F.col("lapsed").cast("double")})
-    model = LogisticRegression(regParam=0.01).fit(assembler.transform(labelled))
-    terms = (value * float(weight) for value, weight in zip(features.values(), model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    model = fit(LogisticRegression(regParam=0.01), labelled, features)
+    return 1 / (1 + F.exp(-linear_score(model, features)))

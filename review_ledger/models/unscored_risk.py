@@ -1,27 +1,25 @@
 """Estimates of the risk of unscored reviews."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from review_ledger.operators.joins import lookup
+from review_ledger.models.linear import fit, linear_score
+from review_ledger.operators.joins import SkewedKey
 from review_ledger.sources.files import materialize
 from review_ledger.sources.tables import empty_table
 
 _RESULT_SCHEMA = "review_id bigint, held_out boolean, risk decimal(12,2), estimated_risk double"
 
-# Columns whose values each have a typical risk. All are bigint.
+# Columns whose values each have a typical risk.
 _ENCODED = ("points", "addon_id", "reviewer_id")
 
 # A typical risk is drawn towards the overall one as if by this many average reviews.
 _PRIOR_REVIEWS = 3
 
-# No decimal(12,2) is this far from zero on the model's scale.
-_SCORE_LIMIT = 24.0
-
 
 def estimate_unscored_risk(reviews: DataFrame, addons: DataFrame, train_before: date) -> DataFrame:
     """Estimate the risk of every unscored review, and of the scored ones that were held out.
@@ -29,61 +27,66 @@ def estimate_unscored_risk(reviews: DataFrame, addons: DataFrame, train_before:
     Scored reviews before `train_before` train the model, and later ones are `held_out` to test
     it. It is a linear regression on the typical risk of the review's points, add-on and reviewer,
     and on the add-on's permissions and audience. Risk is modelled as its inverse hyperbolic sine,
-    which tames outliers like a logarithm, so an estimate is close to a median.
+    which tames outliers like a logarithm.
     """
     scored = F.isnotnull("risk")
-    training = reviews.where(scored & (F.col("reviewed_at") < train_before)).withColumn(
-        "score", F.asinh("risk")
+    training = reviews.where(scored & (F.col("reviewed_at") < train_before)).select(
+        "review_id", *_ENCODED, "risk", F.asinh("risk").alias("score")
     )
-    sums = materialize(_score_sums(training), "score-sums")
-    overall = sums.where(F.col("encoded") == _ENCODED[0])
-    (mean,) = overall.agg(F.sum("score_sum") / F.sum("score_count")).first()
+    mean, lowest, highest = training.agg(F.avg("score"), F.min("risk"), F.max("risk")).first()
     if mean is None:
         return empty_table(reviews.sparkSession, _RESULT_SCHEMA)
 
+    with_context = _context_joiner(reviews, training, addons)
+    examples = materialize(with_context(training), "risk-examples")
     features = _features(mean)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    examples = assembler.transform(_with_context(training, sums, addons).withColumns(features))
-    model = LinearRegression(labelCol="score", solver="normal", regParam=1e-4).fit(examples)
-    terms = (value * float(weight) for value, weight in zip(features.values(), model.coefficients))
-    score = sum(terms, F.lit(model.intercept))
-    bounded = F.greatest(F.least(score, F.lit(_SCORE_LIMIT)), F.lit(-_SCORE_LIMIT))
-
-    wanted = reviews.where(~scored | (F.col("reviewed_at") >= train_before)).withColumn(
-        "score", F.lit(None).cast("double")
-    )
-    return _with_context(wanted, sums, addons).select(
+    regression = LinearRegression(labelCol="score", solver="normal", regParam=1e-4)
+    model = fit(regression, examples, features)
+    typical = F.sinh(linear_score(model, features))
+    bounded = F.greatest(F.least(typical, F.lit(float(highest))), F.lit(float(lowest)))
+    # That is close to a median. It is scaled so that estimates add up as the training risks do.
+    (scale,) = examples.agg(F.try_divide(F.sum(F.abs("risk")), F.sum(F.abs(bounded)))).first()
+
+    wanted = reviews.where(~scored | (F.col("reviewed_at") >= train_before))
+    return with_context(wanted.withColumn("score", F.lit(None).cast("double"))).select(
         "review_id",
         scored.alias("held_out"),
         "risk",
-        F.round(F.sinh(bounded), 2).alias("estimated_risk"),
+        F.round(bounded * (scale or 1.0), 2).alias("estimated_risk"),
     )
 
 
-def _score_sums(training: DataFrame) -> DataFrame:
-    """The sum and count of scores for each value of each encoded column, in one pass."""
-    return (
-        training.unpivot("score", list(_ENCODED), "encoded", "value")
-        .groupBy("encoded", "value")
-        .agg(F.sum("score").alias("score_sum"), F.count("*").alias("score_count"))
+def _context_joiner(
+    reviews: DataFrame, training: DataFrame, addons: DataFrame
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds, to any of the reviews, their training sums and add-on traits."""
+    sums = {key: _score_sums(training, key) for key in _ENCODED}
+    sums["addon_id"] = sums["addon_id"].join(_traits(addons), "addon_id", "full")
+    joins = [
+        (SkewedKey(reviews, [key], spread_by=["review_id"]), materialize(context, "risk-context"))
+        for key, context in sums.items()
+    ]
+
+    def with_context(rows: DataFrame) -> DataFrame:
+        for key, context in joins:
+            rows = key.join(rows, context, "left")
+        return rows
+
+    return with_context
+
+
+def _score_sums(training: DataFrame, key: str) -> DataFrame:
+    return training.groupBy(key).agg(
+        F.sum("score").alias(f"{key}_sum"), F.count("*").alias(f"{key}_count")
     )
 
 
-def _with_context(reviews: DataFrame, sums: DataFrame, addons: DataFrame) -> DataFrame:
-    """Add the score sums of each encoded column, and what is known of the add-on."""
-    traits = addons.select(
+def _traits(addons: DataFrame) -> DataFrame:
+    return addons.select(
         "addon_id",
         F.array_size(F.array_distinct("permissions")).alias("permission_count"),
         F.greatest("daily_users", F.lit(0)).alias("users"),
     )
-    for key in _ENCODED:
-        context = sums.where(F.col("encoded") == key).select(
-            F.col("value").alias(key),
-            F.col("score_sum").alias(f"{key}_sum"),
-            F.col("score_count").alias(f"{key}_count"),
-        )
-        reviews = lookup(reviews, context, [key], spread_by=["review_id"], how="left")
-    return lookup(reviews, traits, ["addon_id"], spread_by=["review_id"], how="left")
 
 
 def _features(mean: float) -> dict[str, Column]:

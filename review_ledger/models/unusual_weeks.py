@@ -36,13 +36,10 @@ def unusual_reviewer_weeks(
     for reviewers with `min_weeks` active weeks to show their habits.
     """
     weeks = materialize(_reviewer_weeks(reviews, reviewers), "reviewer-weeks")
-    measured = weeks.select(*_PEERS, "reviewer_id", "review_count", F.inline(_measures())).dropna(
-        subset="level"
-    )
+    measured = weeks.select("*", F.inline("measures")).drop("measures").dropna(subset="level")
     quartiles = [0.25, 0.5, 0.75]
     peers = measured.groupBy(*_PEERS, "measure").agg(
-        F.percentile_approx("level", quartiles).alias("peer_quartiles"),
-        F.percentile_approx("value", 0.5).alias("peer_typical"),
+        F.percentile("level", quartiles).alias("peer_quartiles"),
         F.try_divide(F.sum("scatter"), F.sum(F.col("sample_size") - 1)).alias("review_variance"),
     )
     compared = lookup(
@@ -55,7 +52,7 @@ def unusual_reviewer_weeks(
     with_habits = compared.withColumns(
         {
             "own_quartiles": F.percentile(lead, quartiles).over(own_weeks),
-            "own_typical": F.median("value").over(own_weeks),
+            "own_level": F.median("level").over(own_weeks),
             "active_weeks": F.count("*").over(own_weeks),
         }
     )
@@ -74,51 +71,56 @@ def unusual_reviewer_weeks(
         "review_count",
         "measure",
         F.when(own_score > 0, "high").otherwise("low").alias("direction"),
-        *(F.round(name, 2).alias(name) for name in ("value", "own_typical", "peer_typical")),
+        F.when(F.col("measure") == "pace", F.col("review_count"))
+        .otherwise(_in_own_unit(F.col("level")))
+        .alias("value"),
+        _in_own_unit(F.col("own_level")).alias("own_typical"),
+        _in_own_unit(F.col("peer_quartiles")[1]).alias("peer_typical"),
         F.round(own_score, 1).alias("own_score"),
         F.round(peer_score, 1).alias("peer_score"),
     )
 
 
 def _reviewer_weeks(reviews: DataFrame, reviewers: DataFrame) -> DataFrame:
-    """Each reviewer's weeks, with the moments of their points and risks on a log-like scale."""
+    """Each reviewer's weeks, with the `level` of each measure on a log-like scale.
+
+    Levels are kept to two decimals. That leaves few distinct ones, so the exact quartiles of any
+    number of peers take little memory.
+    """
 
-    def moments(name: str) -> Column:
-        level = F.asinh(name)
+    def measure(name: str, level: Column, sample_size: Column, scatter: Column) -> Column:
         return F.struct(
-            F.avg(level).alias("level"),
-            F.count(name).alias("sample_size"),
-            (F.var_pop(level) * F.count(name)).alias("scatter"),
-        ).alias(name)
+            F.lit(name).alias("measure"),
+            (F.rint(level * 100) / 100).alias("level"),
+            sample_size.alias("sample_size"),
+            scatter.alias("scatter"),
+        )
+
+    def averaged(name: str) -> Column:
+        level, size = F.asinh(name), F.count(name)
+        return measure(name, F.avg(level), size, F.var_pop(level) * size)
 
+    count = F.count("*")
+    pace = measure("pace", F.asinh(count), count, F.lit(None))
     weeks = (
         reviews.where(~is_reset_clock("reviewed_at"))
         .groupBy(monday_of("reviewed_at").alias("week_start"), "reviewer_id")
-        .agg(F.count("*").alias("review_count"), moments("points"), moments("risk"))
+        .agg(
+            count.alias("review_count"),
+            F.array(pace, averaged("points"), averaged("risk")).alias("measures"),
+        )
     )
     return with_accounts(weeks, reviewers).select(*weeks.columns, reviewer_group())
 
 
-def _measures() -> Column:
-    """Per measure, the `value` to show and its `level`, on a scale where noise is about normal."""
-
-    def measure(name: str, value: Column, level: Column, size: Column, scatter: Column) -> Column:
-        fields = {"value": value, "level": level, "sample_size": size, "scatter": scatter}
-        numbers = (column.cast("double").alias(field) for field, column in fields.items())
-        return F.struct(F.lit(name).alias("measure"), *numbers)
-
-    def averaged(name: str) -> Column:
-        level, size, scatter = (F.col(name)[field] for field in ("level", "sample_size", "scatter"))
-        return measure(name, F.sinh(level), level, size, scatter)
-
-    # Twice the root of a Poisson count has a variance of 1.
-    count = F.col("review_count")
-    pace = measure("pace", count, 2 * F.sqrt(count), F.lit(1), F.lit(None))
-    return F.array(pace, averaged("points"), averaged("risk"))
+def _in_own_unit(level: Column) -> Column:
+    """A level as reviews, points or risk."""
+    return F.round(F.sinh(level), 1)
 
 
 def _spread(quartiles: str) -> Column:
     """A robust standard deviation, but no less than what chance gives a week of this size."""
+    # Pace has no variance per review, but the logarithm of a Poisson count n varies by 1/n.
     chance = F.sqrt(F.coalesce("review_variance", F.lit(1.0)) / F.col("sample_size"))
     observed = (F.col(quartiles)[2] - F.col(quartiles)[0]) / _NORMAL_IQR
     return F.greatest(observed, chance, F.lit(0.01))

@@ -26,9 +26,10 @@ def row_fragments(
     order_by: Sequence[Column | str],
 ) -> DataFrame:
     """One `<tr>` fragment per row. `order_by` ascends, so negate a number to have it descend."""
-    position = [_column(key).alias(f"key_{index}") for index, key in enumerate(order_by)]
-    html = markup.table_row([_column(column) for column in columns])
-    return rows.select(*keys, F.struct(*position).alias("position"), html.alias("html"))
+    fields = rows.select(*columns).schema
+    cells = [markup.cell_markup(_column(c), field.dataType) for c, field in zip(columns, fields)]
+    position = F.struct(*order_by).alias("position")
+    return rows.select(*keys, position, markup.table_row(cells).alias("html"))
 
 
 def joined_html() -> Column:
@@ -44,7 +45,7 @@ def concatenate(fragments: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def as_table(headers: Sequence[str]) -> Column:
     """Put a table around the rows in the column `html`, which is null if there are none."""
-    return F.concat_ws("", markup.table_start(headers), "html", F.lit(markup.TABLE_END))
+    return F.concat_ws("", F.lit(markup.table_start(headers)), "html", F.lit(markup.TABLE_END))
 
 
 def html_table(

@@ -1,9 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from review_ledger.functions.dates import wall_clock, whole_seconds
@@ -13,17 +15,61 @@ from review_ledger.sources.files import materialize
 # execution splits what lighter keys add up to.
 _HOT_SHARE = 0.002
 
-# The size that Spark reckons for a row of a key and two numbers.
+# Salts land on tasks by hash, so it takes several per task to fill the tasks evenly.
+_SALTS_PER_TASK = 4
+
+# The size reckoned for a row of a few numbers.
 _NARROW_ROW_BYTES = 32
 
 # Each level of the time grid in `interval_join` has cells 2**4 times as long as the one below.
 _BITS_PER_LEVEL = 4
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= _broadcast_limit(table.sparkSession)
+def fits_broadcast(table: DataFrame, table_rows: int | None = None) -> bool:
+    """Whether a table is within the session's `spark.sql.autoBroadcastJoinThreshold`.
+
+    The size is Spark's estimate, which is sound for a stored table or a selection from one. For a
+    computed table of a few numbers, the caller gives a bound on its rows instead.
+    """
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if table_rows is not None:
+        return table_rows * _NARROW_ROW_BYTES <= limit
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+@dataclass(frozen=True)
+class SkewedKey:
+    """Join columns of `source` in which a few values may hold most of the rows.
+
+    `spread_by` names columns that tell the rows of one value apart. The hot values are looked
+    for at most once, and only if a join needs them.
+    """
+
+    source: DataFrame
+    columns: Sequence[str]
+    spread_by: Sequence[str]
+
+    def join(
+        self, rows: DataFrame, table: DataFrame, how: str = "inner", table_rows: int | None = None
+    ) -> DataFrame:
+        """Join `rows`, which stem from the source, to a `table` with few rows per key.
+
+        A table that is small enough is broadcast. Otherwise the rows of each hot key are spread
+        over all tasks, and only the table rows of those keys are copied. The salt is a hash, so a
+        retried task gives each row the same one. `how` is `inner`, `left`, `semi` or `anti`.
+        """
+        if fits_broadcast(table, table_rows):
+            return rows.join(F.broadcast(table), list(self.columns), how)
+        salted = rows.withColumn("salt", F.pmod(F.hash(*self.spread_by), self._salt_count))
+        copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salt_count - 1)))
+        return salted.join(copied, [*self.columns, "salt"], how).drop("salt")
+
+    @cached_property
+    def _salt_count(self) -> Column:
+        fingerprint = F.xxhash64(*self.columns)
+        (hot,) = self.source.select(fingerprint.alias("key")).freqItems(["key"], _HOT_SHARE).first()
+        tasks = int(self.source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return F.when(fingerprint.isin(hot), tasks * _SALTS_PER_TASK).otherwise(1)
 
 
 def lookup(
@@ -34,34 +80,8 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """Join `rows`, whose keys may be skewed, to a `table` with few rows per key.
-
-    A table that is small enough is broadcast. Otherwise the rows of each hot key are spread over
-    all tasks by their `spread_by` columns, and only the table rows of those keys are copied.
-    `how` is `inner`, `left`, `semi` or `anti`.
-    """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    salts = _salt_count(rows, keys)
-    return (
-        _with_salt(rows, salts, spread_by)
-        .join(_with_every_salt(table, salts), [*keys, "salt"], how)
-        .drop("salt")
-    )
-
-
-def repeated_lookup(
-    rows: DataFrame, key: str, key_count: int, *, spread_by: Sequence[str]
-) -> Callable[[DataFrame], DataFrame]:
-    """`lookup` for a loop, which joins the same rows to one table of a few numbers after another.
-
-    Whether to broadcast is decided once, from the number of keys, and so is which keys are hot.
-    """
-    if key_count * _NARROW_ROW_BYTES <= _broadcast_limit(rows.sparkSession):
-        return lambda table: rows.join(F.broadcast(table), key)
-    salts = _salt_count(rows, [key])
-    salted = _with_salt(rows, salts, spread_by)
-    return lambda table: salted.join(_with_every_salt(table, salts), [key, "salt"]).drop("salt")
+    """One join of `rows`, whose keys may be skewed, to a `table` with few rows per key."""
+    return SkewedKey(rows, keys, spread_by).join(rows, table, how)
 
 
 def interval_join(
@@ -83,40 +103,19 @@ def interval_join(
     def cell(seconds: Column) -> Column:
         return F.floor(seconds / F.col("cell_seconds"))
 
-    filed = materialize(
-        intervals.withColumn("cell_seconds", F.pow(2, level * _BITS_PER_LEVEL).cast("bigint"))
-        .withColumn("cell", F.explode(F.sequence(cell(start), cell(end)))),
-        "intervals",
-    )
+    sized = intervals.withColumn("cell_seconds", F.pow(2, level * _BITS_PER_LEVEL).cast("bigint"))
+    cells = F.explode(F.sequence(cell(start), cell(end)))
+    filed = materialize(sized.withColumn("cell", cells), "intervals")
+
     grids = filed.select(key, "cell_seconds").distinct()
     probes = lookup(rows, grids, [key], spread_by=spread_by).withColumn(
         "cell", cell(whole_seconds(F.col(time)))
     )
+    if not fits_broadcast(grids):
+        probes = materialize(probes, "probes")
     return (
         lookup(probes, filed, [key, "cell_seconds", "cell"], spread_by=spread_by)
         .where(F.col(time) >= F.col("valid_from"))
         .where(F.isnull("valid_to") | (F.col(time) < F.col("valid_to")))
         .drop("cell_seconds", "cell")
     )
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Over how many tasks to spread a key: all if it is hot in `rows`, else one."""
-    fingerprint = F.xxhash64(*keys)
-    (hot,) = rows.select(fingerprint.alias("key")).freqItems(["key"], _HOT_SHARE).first()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(fingerprint.isin(hot), tasks).otherwise(1)
-
-
-def _with_salt(rows: DataFrame, salts: Column, spread_by: Sequence[str]) -> DataFrame:
-    """Give each row one `salt`. It is a hash, so a retried task gives the same one."""
-    return rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
-
-
-def _with_every_salt(table: DataFrame, salts: Column) -> DataFrame:
-    """Copy each row for every `salt` that its key can have."""
-    return table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -27,7 +27,11 @@ class Period(NamedTuple):
 
 
 def distinct_dates(as_of: ReportDates) -> list[date]:
-    return [as_of] if isinstance(as_of, date) else sorted(set(as_of))
+    """The report dates in order, once each."""
+    days = {as_of} if isinstance(as_of, date | str) else set(as_of)
+    if wrong := [day for day in days if type(day) is not date]:
+        raise TypeError(f"a report date must be a datetime.date, not {wrong[0]!r}")
+    return sorted(days)
 
 
 def run_dates(report_runs: DataFrame) -> list[date]:
@@ -60,6 +64,11 @@ def date_rows(spark: SparkSession, as_of: ReportDates) -> DataFrame:
     return spark.createDataFrame(pa.table({"as_of": pa.array(distinct_dates(as_of), pa.date32())}))
 
 
+def sized_for_join(table: DataFrame, row_count: int) -> DataFrame:
+    """Ready a table of a date and a value for a join: broadcast unless it has very many rows."""
+    return F.broadcast(table) if row_count <= _MAX_BROADCAST_DAYS else table.hint("merge")
+
+
 def within_span(rows: DataFrame, periods: Sequence[Period], time: str = "reviewed_at") -> DataFrame:
     """Keep the rows from the first period's start to the last one's end. Reaches the scan."""
     if not periods:
@@ -106,5 +115,4 @@ def _calendar(spark: SparkSession, periods: Sequence[Period]) -> DataFrame:
     )
     days = F.sequence("start", F.date_sub("end", 1))
     calendar = spark.createDataFrame(bounds).select("as_of", F.explode(days).alias("day"))
-    length = sum((period.end - period.start).days for period in periods)
-    return F.broadcast(calendar) if length <= _MAX_BROADCAST_DAYS else calendar.hint("merge")
+    return sized_for_join(calendar, sum((period.end - period.start).days for period in periods))

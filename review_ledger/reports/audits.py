@@ -16,11 +16,15 @@ from review_ledger.operators.periods import (
     in_periods,
     quarters,
     run_dates,
+    sized_for_join,
     weeks,
 )
 from review_ledger.operators.tallies import tally
 from review_ledger.sources.files import materialize
 
+# What is the same when a review form is sent again.
+_FORM = ("reviewer_id", "addon_id", "risk", "points")
+
 
 def report_reconciliation(
     reviews: DataFrame, reviewers: DataFrame, as_of: ReportDates, *, min_reviews: int = MIN_REVIEWS
@@ -93,9 +97,11 @@ def stale_reports(reviews: DataFrame, reviewers: DataFrame, report_runs: DataFra
     days = run_dates(report_runs)
     last_runs = report_runs.groupBy("as_of").agg(F.max("ran_at").alias("last_ran_at"))
     week_or_quarter = [min(both) for both in zip(weeks(days), quarters(days, to_date=True))]
-    late = lookup(
-        in_periods(reviews, week_or_quarter), last_runs, ["as_of"], spread_by=["review_id"]
-    ).where(F.col("recorded_at") > F.col("last_ran_at"))
+    late = (
+        in_periods(reviews, week_or_quarter)
+        .join(sized_for_join(last_runs, len(days)), "as_of")
+        .where(F.col("recorded_at") > F.col("last_ran_at"))
+    )
 
     starts = {
         "late_in_week": F.date_sub("as_of", WEEK_DAYS),
@@ -125,17 +131,17 @@ def double_submissions(reviews: DataFrame, *, within_seconds: int = 60) -> DataF
     chain, so any number of them reduce to one row before anything is sorted. Chains are then
     followed from slot to slot.
     """
-    form = ["reviewer_id", "addon_id", "risk", "points"]
-    sent = reviews.dropna(subset=["reviewer_id", "addon_id", "reviewed_at"]).withColumn(
+    complete = reviews.dropna(subset=["reviewer_id", "addon_id", "reviewed_at"])
+    sent = _with_an_equal(complete.select("review_id", "reviewed_at", *_FORM)).withColumn(
         "slot", F.floor(whole_seconds(F.col("reviewed_at")) / within_seconds)
     )
-    slots = sent.groupBy(*form, "slot").agg(
+    slots = sent.groupBy(*_FORM, "slot").agg(
         F.min(F.struct("reviewed_at", "review_id")).alias("first"),
         F.max("reviewed_at").alias("last_at"),
         F.count("*").alias("review_count"),
     )
 
-    in_order = Window.partitionBy(*form).orderBy("slot")
+    in_order = Window.partitionBy(*_FORM).orderBy("slot")
     pause = F.col("first.reviewed_at") - F.lag("last_at").over(in_order)
     starts_chain = F.coalesce(pause > F.lit(timedelta(seconds=within_seconds)), F.lit(True))
     original = F.last(F.when(F.col("starts_chain"), F.col("first.review_id")), ignorenulls=True)
@@ -143,15 +149,12 @@ def double_submissions(reviews: DataFrame, *, within_seconds: int = 60) -> DataF
         slots.withColumn("starts_chain", starts_chain)
         .withColumn("original_review_id", original.over(in_order))
         .where((F.col("review_count") > 1) | ~F.col("starts_chain"))
-        .select(F.struct(*form).alias("form"), "slot", "original_review_id")
+        .select(F.struct(*_FORM).alias("form"), "slot", "original_review_id")
     )
 
-    chained = lookup(
-        sent.withColumn("form", F.struct(*form)),
-        materialize(with_repeats, "repeats"),
-        ["form", "slot"],
-        spread_by=["review_id"],
-    )
+    # Inside a struct, null equals null.
+    forms = sent.withColumn("form", F.struct(*_FORM))
+    chained = lookup(forms, with_repeats, ["form", "slot"], spread_by=["review_id"])
     return chained.where(F.col("review_id") != F.col("original_review_id")).select(
         "review_id",
         "original_review_id",
@@ -159,3 +162,16 @@ def double_submissions(reviews: DataFrame, *, within_seconds: int = 60) -> DataF
         "addon_id",
         F.zeroifnull("points").alias("extra_points"),
     )
+
+
+def _with_an_equal(reviews: DataFrame) -> DataFrame:
+    """Drop the great majority of reviews whose form occurs once, by counting hashes of the forms.
+
+    A collision only keeps a review that the exact comparison then clears.
+    """
+    hashed = reviews.withColumn("form_hash", F.xxhash64(*_FORM))
+    recurring = hashed.groupBy("form_hash").count().where(F.col("count") > 1).drop("count")
+    suspects = lookup(
+        hashed, materialize(recurring, "forms"), ["form_hash"], spread_by=["review_id"], how="semi"
+    )
+    return materialize(suspects.drop("form_hash"), "suspects")

@@ -11,9 +11,10 @@ from review_ledger.functions import markup
 from review_ledger.functions.bands import DEFAULT_BANDS, RiskBands
 from review_ledger.functions.dates import quarter_label, week_label
 from review_ledger.functions.measures import MIN_REVIEWS, exact_average_risk, reviewer_group
+from review_ledger.operators.accounts import with_accounts
 from review_ledger.operators.html import concatenate, row_fragments
 from review_ledger.operators.periods import ReportDates, date_rows, distinct_dates
-from review_ledger.operators.tallies import add_up
+from review_ledger.operators.tallies import add_up, sums
 from review_ledger.reports import weekly
 from review_ledger.sources.files import materialize
 
@@ -28,9 +29,6 @@ MAIL_STYLES = {
     "td:first-child": "text-align: left;",
 }
 
-# The parts of a section, in the order in which they appear.
-_OPENING, _ROWS, _CLOSING = range(3)
-
 
 @dataclass(frozen=True)
 class ReportOptions:
@@ -53,11 +51,12 @@ DEFAULT_OPTIONS = ReportOptions()
 
 @dataclass(frozen=True)
 class _Section:
+    """A titled table of `rows`, with a value under each header and ordered by whole numbers."""
+
     title: Column
     rows: DataFrame
     cells: Mapping[str, Column | str]
-    rank: Column
-    tie_break: Column
+    order_by: Sequence[Column | str]
 
 
 def report_documents(
@@ -80,9 +79,9 @@ def report_fragments(
     days = distinct_dates(as_of)
     sections = _sections(reviews, reviewers, days, options)
     parts = [_frame(date_rows(reviews.sparkSession, days), sections, options)]
-    for section_no, section in enumerate(sections, start=1):
-        position = _position(section_no, _ROWS, section.rank, section.tie_break)
-        parts.append(row_fragments(section.rows, ["as_of"], [*section.cells.values()], position))
+    for index, section in enumerate(sections):
+        place = _place(2 * index + 1, *section.order_by)
+        parts.append(row_fragments(section.rows, ["as_of"], [*section.cells.values()], [place]))
     styled = markup.inline_styles(F.col("html"), options.inline_styles)
     return reduce(DataFrame.union, parts).withColumn("html", styled)
 
@@ -104,72 +103,83 @@ def describe_documents(documents: DataFrame) -> DataFrame:
 def _sections(
     reviews: DataFrame, reviewers: DataFrame, days: ReportDates, options: ReportOptions
 ) -> list[_Section]:
-    # The three weekly tables share one pass over the reviews.
-    week = materialize(
-        add_up(weekly.week_tallies(reviews, days, options.bands), "as_of", "reviewer_id", "band_no"),
-        "week",
-    )
-    risk_cells = {
+    week = _reviewer_weeks(reviews, reviewers, days, options.bands)
+    by_band = week.select(
+        "as_of", "is_staff", F.posexplode("per_band").alias("band_no", "review_count")
+    ).where(F.col("review_count") > 0)
+    risks = {
         "Total Risk": markup.two_decimals(F.col("risk_sum")),
         "Average Risk": markup.two_decimals(exact_average_risk()),
     }
-    work_cells = {"Points": "points", "Add-ons Reviewed": "addons_reviewed"}
-    most_points_first = {"rank": F.negative("points"), "tie_break": F.col("reviewer_id")}
+    count = {"Add-ons Reviewed": "review_count"}
+    most_points_first = [F.negative("points"), "reviewer_id"]
     return [
         _Section(
             title=F.lit(f"Weekly Contributions, {options.min_reviews} Reviews or More"),
-            rows=weekly.listed_reviewers(week, reviewers, options.min_reviews),
-            cells={"Name": "name", "Staff": "is_staff", **risk_cells, **work_cells},
-            **most_points_first,
+            rows=week.where(F.col("review_count") >= options.min_reviews),
+            cells={"Name": "name", "Staff": "is_staff", **risks, "Points": "points", **count},
+            order_by=most_points_first,
         ),
         _Section(
             title=F.lit("Volunteer Contribution Ratio"),
-            rows=weekly.group_totals(week, reviewers),
-            cells={"Group": reviewer_group(), **risk_cells, "Add-ons Reviewed": "addons_reviewed"},
-            rank=~F.col("is_staff"),
-            tie_break=F.lit(0),
+            rows=add_up(week, "as_of", "is_staff"),
+            cells={"Group": reviewer_group(), **risks, **count},
+            order_by=[F.when(F.col("is_staff"), 1).otherwise(2)],
         ),
         _Section(
             title=F.lit("Risk Profiles Reviewed"),
-            rows=weekly.band_counts(week, reviewers),
+            rows=weekly.band_counts(by_band, options.bands),
             cells={
-                "Risk Category": options.bands.category(),
+                "Risk Category": "risk_category",
                 "All Reviewers": "all_reviewers",
                 "Volunteers": "volunteers",
             },
-            rank=F.col("band_no"),
-            tie_break=F.lit(0),
+            order_by=["band_no"],
         ),
         _Section(
             title=F.format_string("Quarterly contributions (%s)", quarter_label(F.col("as_of"))),
             rows=weekly.quarterly_contributions(reviews, reviewers, days, to_date=options.to_date),
-            cells={"Name": "name", **work_cells},
-            **most_points_first,
+            cells={"Name": "name", "Points": "points", "Add-ons Reviewed": "addons_reviewed"},
+            order_by=most_points_first,
         ),
     ]
 
 
+def _reviewer_weeks(
+    reviews: DataFrame, reviewers: DataFrame, days: ReportDates, bands: RiskBands
+) -> DataFrame:
+    """What the three weekly tables share: a tally per date and account, and its count per band."""
+    band_no = F.col("band_no")
+    per_band = F.array(*(F.count_if(band_no == number) for number in range(len(bands.categories))))
+    totals = (
+        weekly.week_tallies(reviews, days)
+        .withColumn("band_no", bands.band_no())
+        .groupBy("as_of", "reviewer_id")
+        .agg(*sums(), per_band.alias("per_band"))
+    )
+    return materialize(with_accounts(totals, reviewers), "reviewer-weeks")
+
+
 def _frame(days: DataFrame, sections: Sequence[_Section], options: ReportOptions) -> DataFrame:
-    """The fragments that every date has: the headings, and each section around its rows."""
-    newline = F.lit("\n")
+    """The fragments that every date has: what comes before, between and after the data rows."""
     headings = F.concat(
         F.lit(f"<style>{options.css}</style>\n<h1>{options.title}</h1>\n"),
         markup.heading(2, week_label(F.col("as_of"))),
-        newline,
+        F.lit("\n"),
     )
-    pieces = [(0, _OPENING, headings)]
-    for section_no, section in enumerate(sections, start=1):
-        opening = F.concat(markup.heading(3, section.title), markup.table_start([*section.cells]))
-        pieces += [(section_no, _OPENING, opening), (section_no, _CLOSING, F.lit(markup.TABLE_END))]
-    fragments = [
-        F.struct(F.struct(*_position(section_no, part)).alias("position"), html.alias("html"))
-        for section_no, part, html in pieces
+    table_end = F.lit(markup.TABLE_END)
+    pieces = [
+        F.concat(
+            table_end if index else headings,
+            markup.heading(3, section.title),
+            F.lit(markup.table_start([*section.cells])),
+        )
+        for index, section in enumerate(sections)
     ]
-    return days.select("as_of", F.inline(F.array(*fragments)))
+    numbered = days.select("as_of", F.posexplode(F.array(*pieces, table_end)).alias("n", "html"))
+    return numbered.select("as_of", F.struct(_place(2 * F.col("n"))).alias("position"), "html")
 
 
-def _position(
-    section_no: int, part: int, rank: Column | int = 0, tie_break: Column | int = 0
-) -> list[Column]:
-    keys = {"section_no": section_no, "part": part, "rank": rank, "tie_break": tie_break}
-    return [F.lit(key).cast("bigint").alias(name) for name, key in keys.items()]
+def _place(part: Column | int, *order_by: Column | str) -> Column:
+    """Where a fragment goes. Pieces of the frame are the even parts, and data rows the odd ones."""
+    return F.array(F.lit(part), *order_by).cast("array<bigint>").alias("place")

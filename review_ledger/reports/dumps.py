@@ -12,6 +12,7 @@ from review_ledger.functions.dates import quarter_start
 from review_ledger.operators import html
 from review_ledger.operators.joins import lookup
 from review_ledger.sources import tsv
+from review_ledger.sources.files import materialize
 from review_ledger.sources.tables import REVIEW_VALUES, REVIEW_VALUES_SCHEMA
 
 DUMP_SCHEMA = f"name string, review_id bigint, {REVIEW_VALUES_SCHEMA}, remark string"
@@ -26,7 +27,11 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
     A line without a review id is a `bad_value`. Unless a line is `ok`, all its values are null.
     """
-    return _parse(lines.where(_after_header()))
+    return (
+        _parse(lines.where(_after_header()))
+        .withColumn("values", F.when(F.col("line_status") == tsv.OK, F.col("values")))
+        .select(*lines.columns, "line_status", "values.*")
+    )
 
 
 def dump_tables(lines: DataFrame) -> DataFrame:
@@ -35,13 +40,15 @@ def dump_tables(lines: DataFrame) -> DataFrame:
     Blocks of lines are sorted and joined in parallel, so that a huge file leaves its own task
     only the blocks to put together.
     """
-    values = [F.nullif(F.get("cells", n), F.lit(cells.NULL_CELL)) for n in range(len(DUMP_HEADERS))]
+    # No entity holds a tab, so a line can be escaped as a whole before it is split.
+    escaped_cells = cells.split_cells(markup.escape(F.col("raw_line")))
+    texts = [F.nullif(F.get("cells", n), F.lit(cells.NULL_CELL)) for n in range(len(DUMP_HEADERS))]
     shown = _after_header() & (F.size("cells") == len(DUMP_HEADERS))
     blocks = (
         lines.withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
         .distinct()
-        .withColumn("cells", cells.split_cells("raw_line"))
-        .withColumns({"position": F.col("line_no"), "html": F.when(shown, markup.table_row(values))})
+        .withColumns({"cells": escaped_cells, "position": F.col("line_no")})
+        .withColumn("html", F.when(shown, markup.table_row(texts)))
         .groupBy("file_id", "block")
         .agg(
             F.count("html").alias("shown_lines"),
@@ -88,18 +95,25 @@ def quarterly_contributions(lines: DataFrame) -> DataFrame:
 
 def drift(lines: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per file, how many lines still match the database, have changed, are gone or are damaged."""
-    dumped = _parse(lines).select(
-        "file_id", "line_no", "line_status", "review_id", F.struct(*REVIEW_VALUES).alias("dumped")
+    dumped = (
+        _parse(lines)
+        .select("file_id", "line_no", "line_status", "values.*")
+        .drop("name", "remark")
+        .distinct()
     )
     current = reviews.select("review_id", F.struct(*REVIEW_VALUES).alias("current"))
     compared = lookup(
-        dumped.distinct(), current, ["review_id"], spread_by=["file_id", "line_no"], how="left"
+        materialize(dumped, "dump-lines"),
+        current,
+        ["review_id"],
+        spread_by=["file_id", "line_no"],
+        how="left",
     )
     outcome = (
         F.when(~_after_header(), "header")
         .when(F.col("line_status") != tsv.OK, "damaged")
         .when(F.isnull("current"), "missing")
-        .when(F.col("dumped") == F.col("current"), "same")
+        .when(F.struct(*REVIEW_VALUES) == F.col("current"), "same")
         .otherwise("changed")
     )
     return (
@@ -119,11 +133,6 @@ def _after_header() -> Column:
 
 
 def _parse(lines: DataFrame) -> DataFrame:
-    is_ok = F.col("line_status") == tsv.OK
-    status = F.when(is_ok & F.isnull("values.review_id"), tsv.BAD_VALUE)
-    return (
-        tsv.parse_lines(lines, "raw_line", StructType.fromDDL(DUMP_SCHEMA))
-        .withColumn("line_status", F.coalesce(status, "line_status"))
-        .withColumn("values", F.when(is_ok, F.col("values")))
-        .select(*lines.columns, "line_status", "values.*")
-    )
+    schema = StructType.fromDDL(DUMP_SCHEMA)
+    schema["review_id"].nullable = False
+    return tsv.parse_lines(lines, "raw_line", schema)

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from review_ledger.functions.dates import quarter_start
 from review_ledger.functions.measures import average_risk
 from review_ledger.operators.accounts import with_staff_flag
-from review_ledger.operators.joins import lookup
+from review_ledger.operators.joins import SkewedKey
 from review_ledger.operators.periods import ReportDates, in_periods, weeks
 
 # No decimal(12,2) reaches this, so it stands in for an open end of a band.
 _RISK_LIMIT = 10**10
 
+# The grid of `_cell` has fewer cells than this between the two limits.
+_MAX_CELLS = 300
+
 
 def risk_profile_by_scheme(
     reviews: DataFrame, reviewers: DataFrame, risk_bands: DataFrame, as_of: ReportDates
@@ -30,10 +33,11 @@ def risk_profile_by_scheme(
         F.coalesce("max_risk", F.lit(_RISK_LIMIT)).alias("max_risk"),
     )
     grid = bounded.withColumn("cell", F.explode(F.sequence(_cell("min_risk"), _cell("max_risk"))))
-    scored = in_periods(reviews.where(F.isnotnull("risk")), weeks(as_of))
-    placed = with_staff_flag(scored, reviewers).withColumn("cell", _cell("risk"))
+    scored = reviews.where(F.isnotnull("risk")).withColumn("cell", _cell("risk"))
+    counted = with_staff_flag(in_periods(scored, weeks(as_of)), reviewers)
     per_addon = (
-        lookup(placed, grid, ["cell"], spread_by=["review_id"])
+        SkewedKey(scored, ["cell"], spread_by=["review_id"])
+        .join(counted, grid, table_rows=risk_bands.count() * _MAX_CELLS)
         .where((F.col("risk") >= F.col("min_risk")) & (F.col("risk") < F.col("max_risk")))
         .groupBy("as_of", "band_id", "addon_id")
         .agg(F.count("*").alias("everyone"), F.count_if(~F.col("is_staff")).alias("volunteers"))
@@ -80,7 +84,9 @@ def reviewer_risk_percentiles(reviews: DataFrame, reviewers: DataFrame) -> DataF
             F.max("risk").alias("max_risk"),
         )
         .join(reviewers, "reviewer_id")
-        .select("reviewer_id", "scored_count", average_risk(), "median_risk", "p90_risk", "max_risk")
+        .select(
+            "reviewer_id", "scored_count", average_risk(), "median_risk", "p90_risk", "max_risk"
+        )
     )
 
 
@@ -106,6 +112,6 @@ def approx_risk_cutoffs(
 
 
 def _cell(risk: str) -> Column:
-    """A score's place on a logarithmic grid, which covers all scores in under 300 cells."""
+    """A score's place on a logarithmic grid with four cells per doubling."""
     score = F.col(risk).cast("double")
     return F.floor(F.signum(score) * F.log2(F.abs(score) + 1) * 4)

@@ -8,7 +8,7 @@ from review_ledger.functions.measures import average_risk, reviewer_group, sum_i
 from review_ledger.operators.accounts import add_up_by_group, staff_flag, with_staff_flag
 from review_ledger.operators.joins import interval_join
 from review_ledger.operators.neighbours import with_next, with_previous
-from review_ledger.operators.tallies import add_up, as_tallies, negated, sums
+from review_ledger.operators.tallies import TALLY_COLUMNS, add_up, as_tallies, negated, sums
 
 
 def staff_periods(reviewer_changes: DataFrame) -> DataFrame:
@@ -36,8 +36,12 @@ def volunteer_ratio_at_review_time(
     that today's flag would put in the other group. Those are few, so all work is first summed by
     today's flag, and only they are then moved across.
     """
-    tallies = as_tallies(reviews.where(F.isnotnull("reviewed_at"))).withColumn(
-        "quarter_start", quarter_start("reviewed_at")
+    tallies = as_tallies(reviews.where(F.isnotnull("reviewed_at"))).select(
+        "review_id",
+        "reviewer_id",
+        "reviewed_at",
+        quarter_start("reviewed_at").alias("quarter_start"),
+        *TALLY_COLUMNS,
     )
     periods = staff_periods(reviewer_changes).withColumnRenamed("is_staff", "was_staff")
     unlike_today = with_staff_flag(periods, reviewers, "valid_from").where(

@@ -1,13 +1,17 @@
 """The whole history by quarter, reviewer group and risk category, with every subtotal."""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from review_ledger.functions.bands import DEFAULT_BANDS, RiskBands
 from review_ledger.functions.dates import quarter_name, quarter_start
 from review_ledger.functions.measures import STAFF, VOLUNTEERS, average_risk, total_risk
-from review_ledger.operators.accounts import with_staff_flag
-from review_ledger.operators.tallies import as_tallies, sums
+from review_ledger.operators.accounts import with_accounts, with_staff_flag
+from review_ledger.operators.tallies import TALLY_COLUMNS, sums, tally
+from review_ledger.sources.files import materialize
 
 ALL = "all"
 
@@ -26,47 +30,40 @@ def contribution_subtotals(
     """
     if len(bands.names) > _MAX_BANDS:
         raise ValueError(f"subtotals take at most {_MAX_BANDS} bands")
-    class_no = bands.band_no() * 2 + F.col("is_staff").cast("int")
-    classed = with_staff_flag(reviews.where(F.isnotnull("reviewed_at")), reviewers).withColumns(
-        {
-            "quarter": quarter_start("reviewed_at"),
-            "classes": F.call_function("shiftleft", F.lit(1).cast("bigint"), class_no),
-        }
-    )
-    totals = (
-        as_tallies(classed)
-        .groupBy("classes", "quarter")
-        .agg(*sums())
-        .groupingSets([["classes", "quarter"], ["classes"]], "classes", "quarter")
-        .agg(*sums())
+    dated = reviews.where(F.isnotnull("reviewed_at")).withColumns(
+        {"quarter": quarter_start("reviewed_at"), "band_no": bands.band_no()}
     )
-    id_counts = {"reviewer_id": "reviewer_count", "addon_id": "addon_count"}
-    for id_column, name in id_counts.items():
-        counted = _ids_per_mask(classed, id_column).withColumnRenamed("count", name)
-        totals = totals.unionByName(counted, allowMissingColumns=True)
-
-    subtotals = F.array(
-        *(
-            F.struct(
-                F.lit(group).alias("reviewer_group"),
-                F.lit(category).alias("risk_category"),
-                F.lit(covered).cast("bigint").alias("covered"),
-            )
-            for (group, category), covered in _subtotal_masks(bands).items()
-        )
+    class_no = F.col("band_no") * 2 + F.col("is_staff").cast("int")
+    classes = F.call_function("shiftleft", F.lit(1).cast("bigint"), class_no)
+    per_review = with_staff_flag(dated, reviewers).withColumn("classes", classes)
+    per_reviewer = materialize(
+        with_accounts(tally(dated, "reviewer_id", "quarter", "band_no"), reviewers).select(
+            "reviewer_id", "quarter", classes.alias("classes"), *TALLY_COLUMNS
+        ),
+        "reviewer-classes",
     )
+
+    totals = _per_quarter_and_overall(per_reviewer, "classes").agg(*sums())
+    id_counts = {
+        "reviewer_count": _ids_per_mask(per_reviewer, "reviewer_id"),
+        "addon_count": _ids_per_mask(per_review, "addon_id"),
+    }
+    for name, counted in id_counts.items():
+        named = counted.withColumnRenamed("count", name)
+        totals = totals.unionByName(named, allowMissingColumns=True)
+
     return (
-        totals.select("*", F.inline(subtotals))
+        totals.select("*", F.inline(_subtotals(bands)))
         .where(F.col("classes").bitwiseAND(F.col("covered")) != 0)
         .withColumn("quarter_name", F.coalesce(quarter_name("quarter"), F.lit(ALL)))
         .groupBy("quarter_name", "reviewer_group", "risk_category")
-        .agg(*sums(), *(F.zeroifnull(F.sum(name)).alias(name) for name in id_counts.values()))
+        .agg(*sums(), *(F.zeroifnull(F.sum(name)).alias(name) for name in id_counts))
         .select(
             "quarter_name",
             "reviewer_group",
             "risk_category",
             "review_count",
-            *id_counts.values(),
+            *id_counts,
             total_risk(),
             average_risk(),
             "points",
@@ -74,25 +71,29 @@ def contribution_subtotals(
     )
 
 
-def _ids_per_mask(classed: DataFrame, id_column: str) -> DataFrame:
-    """How many ids have each mask, per quarter and (under a null quarter) over all time."""
+def _per_quarter_and_overall(rows: DataFrame, key: str) -> GroupedData:
+    """Group by `key` and quarter, and by `key` alone under a null quarter."""
+    return rows.groupingSets([[key, "quarter"], [key]], key, "quarter")
+
+
+def _ids_per_mask(rows: DataFrame, id_column: str) -> DataFrame:
+    """How many ids have each mask of classes, per quarter and overall."""
     classes = F.bit_or("classes").alias("classes")
-    return (
-        classed.where(F.isnotnull(id_column))
-        .groupBy(id_column, "quarter")
-        .agg(classes)
-        .groupingSets([[id_column, "quarter"], [id_column]], id_column, "quarter")
-        .agg(classes)
-        .groupBy("quarter", "classes")
-        .count()
-    )
+    quarterly = rows.where(F.isnotnull(id_column)).groupBy(id_column, "quarter").agg(classes)
+    masks = _per_quarter_and_overall(quarterly, id_column).agg(classes)
+    return masks.groupBy("quarter", "classes").count()
 
 
-def _subtotal_masks(bands: RiskBands) -> dict[tuple[str, str], int]:
-    """The classes that each pair of group and category covers."""
-    masks: dict[tuple[str, str], int] = {}
+def _subtotals(bands: RiskBands) -> Column:
+    """Each pair of a group and a category, with the mask of the classes that it has `covered`."""
+    masks = defaultdict(int)
     for band_no, category in enumerate(bands.categories):
         for is_staff, group in enumerate((VOLUNTEERS, STAFF)):
-            for key in ((group, category), (group, ALL), (ALL, category), (ALL, ALL)):
-                masks[key] = masks.get(key, 0) | 1 << (band_no * 2 + is_staff)
-    return masks
+            for pair in product((group, ALL), (category, ALL)):
+                masks[pair] |= 1 << (band_no * 2 + is_staff)
+    groups, categories = zip(*masks)
+    return F.arrays_zip(
+        F.lit(list(groups)).alias("reviewer_group"),
+        F.lit(list(categories)).alias("risk_category"),
+        F.lit(list(masks.values())).alias("covered"),
+    )

@@ -43,8 +43,13 @@ def weekly_contributions(
 
     The threshold is always on reviews; with `distinct_addons`, they show as `review_count`.
     """
-    week = week_tallies(reviews, as_of)
-    return listed_reviewers(week, reviewers, min_reviews, distinct_addons).select(
+    listed = (
+        week_tallies(reviews, as_of)
+        .groupBy("as_of", "reviewer_id")
+        .agg(*sums(), _shown_count(distinct_addons))
+        .where(F.col("review_count") >= min_reviews)
+    )
+    return with_accounts(listed, reviewers).select(
         "as_of",
         "reviewer_id",
         "name",
@@ -61,8 +66,11 @@ def volunteer_ratio(
     reviews: DataFrame, reviewers: DataFrame, as_of: ReportDates, *, distinct_addons: bool = False
 ) -> DataFrame:
     """The week's risk and count, for staff and for volunteers."""
-    return group_totals(week_tallies(reviews, as_of), reviewers, distinct_addons).select(
-        "as_of", reviewer_group(), total_risk(), average_risk(), "addons_reviewed"
+    return (
+        _with_groups(week_tallies(reviews, as_of), reviewers, distinct_addons, "as_of")
+        .groupBy("as_of", reviewer_group())
+        .agg(*sums(), _shown_count(distinct_addons))
+        .select("as_of", "reviewer_group", total_risk(), average_risk(), "addons_reviewed")
     )
 
 
@@ -75,9 +83,9 @@ def risk_profile(
     distinct_addons: bool = False,
 ) -> DataFrame:
     """The week's count in each risk category, for all reviewers and for volunteers."""
-    return band_counts(week_tallies(reviews, as_of, bands), reviewers, distinct_addons).select(
-        "as_of", "band_no", bands.category().alias("risk_category"), "all_reviewers", "volunteers"
-    )
+    week = week_tallies(reviews, as_of).withColumn("band_no", bands.band_no())
+    grouped = _with_groups(week, reviewers, distinct_addons, "as_of", "band_no")
+    return band_counts(grouped, bands, distinct_addons)
 
 
 def quarterly_contributions(
@@ -105,46 +113,37 @@ def quarterly_contributions(
     )
 
 
-def week_tallies(
-    reviews: DataFrame, as_of: ReportDates, bands: RiskBands = DEFAULT_BANDS
-) -> DataFrame:
-    """The reviews of each date's week as tallies, with `as_of` and `band_no`."""
-    return as_tallies(in_periods(reviews, weeks(as_of))).withColumn("band_no", bands.band_no())
-
-
-def listed_reviewers(
-    week: DataFrame, reviewers: DataFrame, min_reviews: int, distinct_addons: bool = False
-) -> DataFrame:
-    """From `week_tallies`, the tally and account of each reviewer who reaches the threshold."""
-    totals = week.groupBy("as_of", "reviewer_id").agg(*sums(), _shown_count(distinct_addons))
-    return with_accounts(totals.where(F.col("review_count") >= min_reviews), reviewers)
+def week_tallies(reviews: DataFrame, as_of: ReportDates) -> DataFrame:
+    """The reviews of each date's week as tallies, with that `as_of`."""
+    return as_tallies(in_periods(reviews, weeks(as_of)))
 
 
-def group_totals(week: DataFrame, reviewers: DataFrame, distinct_addons: bool = False) -> DataFrame:
-    """From `week_tallies`, the tally of each value of `is_staff`."""
-    if distinct_addons:
-        by_group = with_staff_flag(week, reviewers).groupBy("as_of", "is_staff")
-        return by_group.agg(*sums(), _shown_count(distinct_addons))
-    totals = add_up_by_group(week, reviewers, "as_of")
-    return totals.withColumn("addons_reviewed", F.col("review_count"))
-
-
-def band_counts(week: DataFrame, reviewers: DataFrame, distinct_addons: bool = False) -> DataFrame:
-    """From `week_tallies`, the counts `all_reviewers` and `volunteers` of each band."""
+def band_counts(tallies: DataFrame, bands: RiskBands, distinct_addons: bool = False) -> DataFrame:
+    """The risk profile, from tallies that have `as_of`, `band_no` and `is_staff`."""
     by_volunteer = ~F.col("is_staff")
     if distinct_addons:
-        rows = with_staff_flag(week, reviewers)
         everyone = F.count_distinct("addon_id")
         volunteers = F.count_distinct(F.when(by_volunteer, F.col("addon_id")))
     else:
-        rows = add_up_by_group(week, reviewers, "as_of", "band_no")
         everyone = F.sum("review_count")
         volunteers = sum_if(by_volunteer, "review_count")
-    return rows.groupBy("as_of", "band_no").agg(
-        everyone.alias("all_reviewers"), volunteers.alias("volunteers")
+    return (
+        tallies.groupBy("as_of", "band_no")
+        .agg(everyone.alias("all_reviewers"), volunteers.alias("volunteers"))
+        .withColumn("risk_category", bands.category())
+        .select("as_of", "band_no", "risk_category", "all_reviewers", "volunteers")
     )
 
 
+def _with_groups(
+    tallies: DataFrame, reviewers: DataFrame, distinct_addons: bool, *keys: str
+) -> DataFrame:
+    """Add `is_staff`. Unless their add-ons are still needed, the tallies are added up as well."""
+    if distinct_addons:
+        return with_staff_flag(tallies, reviewers)
+    return add_up_by_group(tallies, reviewers, *keys)
+
+
 def _shown_count(distinct_addons: bool) -> Column:
     count = F.count_distinct("addon_id") if distinct_addons else F.sum("review_count")
     return count.alias("addons_reviewed")

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +23,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     small one is broadcast before the other side of a join is shuffled. It is removed when the
     application ends.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
-    file_system, path = _locate(spark, folder)
+    folder = new_folder(rows.sparkSession, purpose)
+    table = _write_and_read(rows, folder)
+    file_system, path = _locate(rows.sparkSession, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return table
+
+
+@contextmanager
+def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `materialize`, but removed after the block, so that a stream leaves none behind."""
+    folder = new_folder(rows.sparkSession, purpose)
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        file_system, path = _locate(rows.sparkSession, folder)
+        file_system.delete(path, True)
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[PurePosixPath]:
@@ -61,6 +73,11 @@ def create_text(spark: SparkSession, file: str, text: str) -> None:
         raise FileExistsError(f"{file} already exists")
 
 
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _locate(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -14,6 +14,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,12 +115,9 @@ class Store:
         if not self._tables.get(table.name):
             self.append(table, incoming)
             return list(self._tables[table.name])
-        incoming = incoming.persist()
-        try:
-            if touched := table.partitions_of(incoming):
-                self.replace(table, combine(self.read(table, touched), incoming), touched)
-        finally:
-            incoming.unpersist()
+        with files.scratch_table(incoming, "incoming") as rows:
+            if touched := table.partitions_of(rows):
+                self.replace(table, combine(self.read(table, touched), rows), touched)
         return touched
 
     def commit(self, **progress: Any) -> None:
@@ -129,6 +127,23 @@ class Store:
         files.create_text(self.spark, self._manifest_path(self.version + 1), manifest)
         self.version += 1
 
+    def superseded_folders(self) -> list[str]:
+        """Folders of earlier or failed writes that this version does not use.
+
+        A retention job may delete them once no reader of an earlier version is left.
+        """
+        used = {
+            (table, folder.partition("/")[0])
+            for table, partitions in self._tables.items()
+            for folder in chain(*partitions.values())
+        }
+        return [
+            f"{self.path}/{write.parent.name}/{write.name}"
+            for write in files.find(self.spark, self.path, "*/write_id=*")
+            if (write.parent.name, write.name) not in used
+            and int(write.name.removeprefix("write_id=").partition("-")[0]) <= self.version
+        ]
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/manifests/{version:010d}.json"
 

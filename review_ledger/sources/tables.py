@@ -76,7 +76,7 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def check_columns(rows: DataFrame, table: str, only: Collection[str] | None = None) -> DataFrame:
-    """Select the declared columns of `table`, or `only` some; fail if one is missing or mistyped."""
+    """The declared columns of `table`, or `only` some. Fails if one is missing or mistyped."""
     found = dict(rows.dtypes)
     declared = [c for c in StructType.fromDDL(SCHEMAS[table]) if only is None or c.name in only]
     faults = [

@@ -63,7 +63,11 @@ def late_reviews(spark: SparkSession, path: str) -> DataFrame:
 
 def _add_to_profile(profile: DataFrame, totals: DataFrame, bands: RiskBands) -> DataFrame:
     late = F.col("is_late")
-    counts = {"all_reviewers": ~late, "volunteers": ~late & ~F.col("is_staff"), "late_reviews": late}
+    counts = {
+        "all_reviewers": ~late,
+        "volunteers": ~late & ~F.col("is_staff"),
+        "late_reviews": late,
+    }
     arrived = totals.select(
         "review_date",
         "band_no",

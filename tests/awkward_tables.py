@@ -58,7 +58,10 @@ _MOMENTS = [
     )
 ]
 _NUDGES = [timedelta(seconds=s) for s in (0, 0, -1e-6, 1e-6, 30, 60, 60.000001, 120, -3600, 86400)]
-_DELAYS = [timedelta(hours=h, microseconds=m) for h, m in ((0, 0), (-1, 0), (72, 0), (72, 1), (999, 0))]
+_DELAYS = [
+    timedelta(hours=hours, microseconds=microseconds)
+    for hours, microseconds in ((0, 0), (-1, 0), (72, 0), (72, 1), (999, 0))
+]
 
 # Per cell of a dump line, values that are malformed or only just sound.
 _ODD_CELLS = {
@@ -104,7 +107,7 @@ def awkward_tables(seed=1):
         for review_id, form in enumerate(with_copies(forms), start=2**20 - 700)
     ]
     changed_ids = [row[0] for row in rng.sample(reviews, 120)] + [-5, 0, 2**62]
-    change_types = ("insert", "update", "delete", "DELETE")
+    kinds = ("insert", "update", "delete", "DELETE")
     flags = (True, False, False, None)
     return {
         "reviews": reviews,
@@ -120,7 +123,7 @@ def awkward_tables(seed=1):
             for n in (*range(100, 135), 777)
         ],
         "review_changes": with_copies(
-            [(n, pick(changed_ids), pick(change_types), moment(), *values()) for n in range(-9, 300)]
+            [(n, pick(changed_ids), pick(kinds), moment(), *values()) for n in range(-9, 300)]
         ),
         "reviewer_changes": with_copies(
             [

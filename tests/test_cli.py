@@ -5,11 +5,10 @@ import pytest
 
 from review_ledger import cli
 from review_ledger.plans.catalog import JOBS
-from review_ledger.reports.documents import report_documents
 from review_ledger.sources.documents import read_reports
 from review_ledger.streaming import contributions
 from tests.embedded_database import PASSWORD, USER, create_database
-from tests.small_week import AS_OF, REVIEWERS, REVIEWS
+from tests.small_week import AS_OF, REPORT, REVIEWERS, REVIEWS
 from tests.support import rows_of, write_tables
 
 
@@ -43,17 +42,17 @@ def test_bad_arguments_are_refused_before_spark_starts(monkeypatch, command):
     assert stopped.value.code == 2
 
 
-def test_report_from_parquet(spark, reviews, reviewers, source, path, capsys):
+def test_report_from_parquet(spark, source, path, capsys):
     cli.main(["report", "--source", source, "--as-of", "2024-04-03", "--output", path])
     assert capsys.readouterr().out == f"{path}/as_of=2024-04-03\n"
-    assert rows_of(read_reports(spark, path)) == rows_of(report_documents(reviews, reviewers, AS_OF))
+    assert rows_of(read_reports(spark, path)) == [(AS_OF, REPORT)]
 
 
-def test_report_from_a_database(spark, reviews, reviewers, tmp_path, path, monkeypatch):
+def test_report_from_a_database(spark, tmp_path, path, monkeypatch):
     url = create_database(spark, tmp_path, reviews=REVIEWS, reviewers=REVIEWERS).url
     monkeypatch.setenv(cli.PASSWORD_VARIABLE, PASSWORD)
     cli.main(["report", "--source", url, "--user", USER, "--as-of", "2024-04-03", "--output", path])
-    assert rows_of(read_reports(spark, path)) == rows_of(report_documents(reviews, reviewers, AS_OF))
+    assert rows_of(read_reports(spark, path)) == [(AS_OF, REPORT)]
 
 
 @pytest.mark.usefixtures("spark")

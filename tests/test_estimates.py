@@ -38,7 +38,7 @@ def test_cutoffs_are_within_half_a_percent_in_rank(spark, data_dir):
     scored = """
         SELECT date_trunc('quarter', reviewed_at)::DATE AS start, list(risk::DOUBLE) AS risks
         FROM reviews WHERE risk IS NOT NULL AND reviewed_at IS NOT NULL GROUP BY ALL"""
-    quarters = {row["start"]: np.array(row["risks"]) for row in run_sql(scored, data_dir).to_pylist()}
+    quarters = {q["start"]: np.array(q["risks"]) for q in run_sql(scored, data_dir).to_pylist()}
     cutoffs = defaultdict(list)
     for start, pct, scored_count, cutoff in rows_of(risk.approx_risk_cutoffs(spark, data_dir)):
         risks = quarters[start]
@@ -106,11 +106,14 @@ def test_adjusted_risk_on_the_sample(spark, sample_dir):
 
 @pytest.mark.usefixtures("either_join")
 def test_adjusted_risk_with_unconnected_reviewers_and_odd_rows(spark, reviewers):
-    work = [(1, 7, 300, 400), (2, 8, -1, 300), (2, 9, 5, 2), (3, 9, 0, 1), (4, None, 9, 1), (99, 7, 1, 9)]
     rows = [
-        review(who, None, addon_id=addon_id, risk=score)
-        for who, addon_id, score, times in work
-        for _ in range(times)
+        *(review(1, addon_id=7, risk=300) for _ in range(400)),
+        *(review(2, None, addon_id=8, risk=-1) for _ in range(300)),
+        review(2, addon_id=9, risk=5),
+        review(3, addon_id=9, risk=0),
+        review(4, addon_id=None),
+        review(5, risk=None),
+        review(99, addon_id=7),
     ]
     assert_solves_the_ridge_problem(frame(spark, "reviews", rows), reviewers)
 

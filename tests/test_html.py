@@ -11,40 +11,9 @@ from review_ledger.reports.documents import (
     describe_documents,
     report_documents,
 )
-from tests.small_week import AS_OF
+from tests.small_week import AS_OF, REPORT
 from tests.support import frame, review, rows_of
 
-SMALL_WEEK_REPORT = """\
-<style></style>
-<h1>Weekly Add-on Reviews Report</h1>
-<h2>2024-03-27 &ndash; 2024-04-03</h2>
-<h3>Weekly Contributions, 5 Reviews or More</h3><table>
-<tr><th>Name</th><th>Staff</th><th>Total Risk</th><th>Average Risk</th><th>Points</th>\
-<th>Add-ons Reviewed</th></tr>
-<tr><td>Ada</td><td>true</td><td>200.00</td><td>50.00</td><td>50</td><td>5</td></tr>
-<tr><td>Bo &lt;b&gt;&amp;</td><td>false</td><td>100.00</td><td>20.00</td><td>50</td><td>5</td></tr>
-</table>
-<h3>Volunteer Contribution Ratio</h3><table>
-<tr><th>Group</th><th>Total Risk</th><th>Average Risk</th><th>Add-ons Reviewed</th></tr>
-<tr><td>Staff</td><td>200.00</td><td>50.00</td><td>5</td></tr>
-<tr><td>Volunteers</td><td>250.00</td><td>25.00</td><td>10</td></tr>
-</table>
-<h3>Risk Profiles Reviewed</h3><table>
-<tr><th>Risk Category</th><th>All Reviewers</th><th>Volunteers</th></tr>
-<tr><td>unscored</td><td>1</td><td>0</td></tr>
-<tr><td>low</td><td>8</td><td>7</td></tr>
-<tr><td>medium</td><td>4</td><td>3</td></tr>
-<tr><td>high</td><td>2</td><td>0</td></tr>
-</table>
-<h3>Quarterly contributions (2024-04-01 &ndash; 2024-06-30)</h3><table>
-<tr><th>Name</th><th>Points</th><th>Add-ons Reviewed</th></tr>
-<tr><td>Ada</td><td>30</td><td>3</td></tr>
-<tr><td>Bo &lt;b&gt;&amp;</td><td>20</td><td>2</td></tr>
-<tr><td>Cy</td><td>8</td><td>2</td></tr>
-<tr><td>Cy</td><td>0</td><td>1</td></tr>
-</table>
-"""
-
 
 @pytest.fixture
 def scores(spark):
@@ -84,13 +53,13 @@ def test_header_count_must_match(scores):
 
 def test_whole_document(reviews, reviewers):
     documents = report_documents(reviews.repartition(5), reviewers, AS_OF)
-    assert rows_of(documents) == [(AS_OF, SMALL_WEEK_REPORT)]
+    assert rows_of(documents) == [(AS_OF, REPORT)]
 
 
 def test_a_date_without_reviews_keeps_titles_and_headers(reviews, reviewers):
     quiet = date(2020, 1, 1)
     documents = dict(rows_of(report_documents(reviews, reviewers, [quiet, AS_OF])))
-    assert documents[AS_OF] == SMALL_WEEK_REPORT
+    assert documents[AS_OF] == REPORT
     assert documents[quiet].count("</th></tr>\n</table>\n") == 4
     assert "<h2>2019-12-25 &ndash; 2020-01-01</h2>" in documents[quiet]
 
@@ -124,7 +93,7 @@ def test_title_and_css_are_the_callers(reviews, reviewers):
 def test_mail_styles_change_only_the_tags(reviews, reviewers):
     styled = report_documents(reviews, reviewers, AS_OF, ReportOptions(inline_styles=MAIL_STYLES))
     html = styled.first().html
-    assert re.sub(' style="[^"]*"', "", html) == SMALL_WEEK_REPORT
+    assert re.sub(' style="[^"]*"', "", html) == REPORT
     assert not re.search("<(h1|h2|h3|table|th|td)>", html)
     assert f'<tr><td style="{MAIL_STYLES["td"]} text-align: left;">Ada</td>' in html
     label = "2024-03-27 &ndash; 2024-04-03"

@@ -103,7 +103,8 @@ def test_merge_in_pieces_with_a_stop(spark, awkward_dir, path):
 
 
 def test_totals_follow_a_review_that_moves_and_goes(spark, path):
-    reviews = frame(spark, "reviews", [review(review_id=1, risk=30), review(review_id=2, risk=None)])
+    rows = [review(review_id=1, risk=30), review(review_id=2, risk=None)]
+    reviews = frame(spark, "reviews", rows)
     april, may = date(2024, 4, 1), date(2024, 5, 1)
 
     def refreshed(*feed):

@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -33,6 +33,12 @@ def test_periods_agree_with_the_columns(case):
     assert periods.quarters(day) == [(day, first, last + date.resolution)]
 
 
+@pytest.mark.parametrize("as_of", ["2024-04-03", datetime(2024, 4, 3), [date(2024, 4, 3), None]])
+def test_report_dates_must_be_dates(as_of):
+    with pytest.raises(TypeError, match="report date"):
+        periods.weeks(as_of)
+
+
 def test_rows_count_in_each_overlapping_period(spark):
     times = ["2024-03-26 23:59:59.999999", "2024-03-27", "2024-04-01", "2024-04-05", None]
     rows = frame(spark, "n int, reviewed_at timestamp_ntz", list(enumerate(times)))

@@ -22,13 +22,15 @@ def large(spark, data_root):
     return Tables(spark, str(data_root / "sf0.1"))
 
 
-def test_risk_estimates_beat_the_median(large):
+def test_risk_estimates_beat_the_median_and_add_up(large):
     reviews = large["reviews"]
     (median,) = reviews.where(F.col("reviewed_at") < APRIL).agg(F.median("risk")).first()
     held_out = estimate_unscored_risk(reviews, large["addons"], APRIL).where("held_out")
     errors = [F.avg(F.abs(F.col("risk") - guess)) for guess in (F.col("estimated_risk"), median)]
     error, baseline = held_out.agg(*errors).first()
     assert error <= 0.75 * baseline
+    (total_ratio,) = held_out.agg(F.sum("estimated_risk") / F.sum("risk")).first()
+    assert total_ratio == pytest.approx(1, abs=0.03)
 
 
 def test_risk_estimates_cover_odd_rows_and_ignore_held_out_scores(spark, awkward_dir):
@@ -46,10 +48,11 @@ def test_risk_estimates_cover_odd_rows_and_ignore_held_out_scores(spark, awkward
     assert rows_of(again, "review_id", "estimated_risk") == estimates
 
 
-@pytest.mark.parametrize(("training", "expected"), [([], []), ([40], [(40.0,)]), ([0, 0], [(0.0,)])])
+@pytest.mark.parametrize(("training", "expected"), [([], []), ([40], [(40,)]), ([0, 0], [(0,)])])
 def test_risk_estimates_from_next_to_no_training(spark, training, expected):
     rows = [review(1, "2024-03-01", risk=score) for score in training] + [review(risk=None)]
-    estimated = estimate_unscored_risk(frame(spark, "reviews", rows), frame(spark, "addons", []), APRIL)
+    reviews, addons = frame(spark, "reviews", rows), frame(spark, "addons", [])
+    estimated = estimate_unscored_risk(reviews, addons, APRIL)
     assert rows_of(estimated, "estimated_risk") == expected
 
 

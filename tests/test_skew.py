@@ -82,7 +82,8 @@ def test_interval_join_equals_trying_every_pair(spark):
 
 @pytest.mark.parametrize(("split", "plain"), [(with_previous, F.lag), (with_next, F.lead)])
 def test_neighbours_equal_one_window_per_key(spark, split, plain):
-    values = [(k, t, n % 4 or None) for k in (1, 2, None) for n, t in enumerate(uneven_times(5, 90))]
+    times = uneven_times(5, 90)
+    values = [(key, time, n % 4 or None) for key in (1, 2, None) for n, time in enumerate(times)]
     rows = frame(spark, "key int, time timestamp_ntz, value int", values)
     whole_key = Window.partitionBy("key").orderBy("time")
     expected = rows.withColumn("other", plain("value").over(whole_key))

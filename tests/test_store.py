@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from review_ledger.sources.files import materialize, new_folder
+from review_ledger.sources.files import materialize, new_folder, scratch_table
 from review_ledger.sources.store import Store, StoredTable
 from tests.support import frame, rows_of
 
@@ -54,6 +54,17 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, store):
     assert set(untouched) < set(store.read(TABLE).inputFiles())
 
 
+def test_superseded_folders_are_neither_in_use_nor_being_written(spark, store, path):
+    (first_write,) = Path(path, "numbers").iterdir()
+    store.replace(TABLE, frame(spark, SCHEMA, [(4, "a")]), ["a"])
+    store.commit()
+    assert Store(spark, path).superseded_folders() == []
+    store.replace(TABLE, frame(spark, SCHEMA, [(5, "b")]), ["b", "c"])
+    store.commit()
+    store.append(TABLE, frame(spark, SCHEMA, [(6, "uncommitted")]))
+    assert Store(spark, path).superseded_folders() == [str(first_write)]
+
+
 def test_the_second_of_two_writers_fails(spark, store, path):
     Store(spark, path).commit(position=2)
     with pytest.raises(FileExistsError):
@@ -67,3 +78,9 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert rows_of(numbers) == [(0,), (1,), (2,)]
     assert all(shared in file for file in numbers.inputFiles())
     assert Path(new_folder(spark, "x")).parent == Path(shared)
+
+
+def test_a_scratch_table_goes_even_if_its_block_fails(spark):
+    with pytest.raises(ZeroDivisionError), scratch_table(spark.range(3), "brief") as numbers:
+        numbers.count() / 0
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("brief-*"))

@@ -64,7 +64,8 @@ def test_weekly_lists_equal_the_batch_report_of_every_date(spark, tables, feed,
 def test_a_week_across_two_months_takes_reviews_from_both(spark, reviewers, feed, path):
     for day in ("2024-02-01", "2024-01-31", "2024-03-01", "2023-12-31"):
         deliver(feed, "reviews", [review(1, day)])
-    contributions.follow_weekly_contributions(feed, reviewers, path, min_reviews=2).awaitTermination()
+    stream = contributions.follow_weekly_contributions(feed, reviewers, path, min_reviews=2)
+    stream.awaitTermination()
     lists = contributions.weekly_contributions(spark, path)
     assert rows_of(lists, "as_of") == [(date(2024, 2, day),) for day in range(2, 8)]
 
@@ -115,9 +116,9 @@ def test_milestones_equal_a_plain_sort_of_each_week(spark, tables, feed, path, a
         monday = row["review_date"] - timedelta(days=row["review_date"].weekday())
         weeks[monday, row["reviewer_id"]].append(row)
     expected = [
-        (*key, done[4]["review_id"], done[4]["reviewed_at"], sum(r["points"] or 0 for r in done[:5]))
+        (*key, fifth["review_id"], fifth["reviewed_at"], sum(r["points"] or 0 for r in done[:5]))
         for key, done in weeks.items()
-        if len(done) >= 5
+        for fifth in done[4:5]
     ]
     assert rows_of(milestones.milestones(spark, path)) == sorted(expected)
 
@@ -127,7 +128,7 @@ def test_a_milestone_appears_at_once_and_a_late_review_corrects_it(spark, review
         rows = [review(1, f"2024-04-0{day}", review_id=day, points=day) for day in days]
         deliver(feed, "reviews", rows)
         milestones.follow_milestones(feed, reviewers, path).awaitTermination()
-        return rows_of(milestones.milestones(spark, path), "review_id", "reached_at", "points_so_far")
+        return rows_of(milestones.milestones(spark, path).drop("week_start", "reviewer_id"))
 
     assert after_delivering(2, 3, 4, 5) == []
     assert after_delivering(6, 7, 8) == [(6, datetime(2024, 4, 6), 20)]

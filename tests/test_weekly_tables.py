@@ -23,7 +23,8 @@ def test_weekly_list_needs_five_reviews_by_one_account(reviews, reviewers):
 
 def test_threshold_stays_on_reviews_when_addons_are_distinct(reviews, reviewers):
     listed = weekly.weekly_contributions(reviews, reviewers, AS_OF, distinct_addons=True)
-    assert rows_of(listed, "reviewer_id", "review_count", "addons_reviewed") == [(1, 5, 4), (2, 5, 5)]
+    counts = rows_of(listed, "reviewer_id", "review_count", "addons_reviewed")
+    assert counts == [(1, 5, 4), (2, 5, 5)]
 
 
 def test_lower_threshold_lists_namesakes_apart(reviews, reviewers):
