@@ -21,9 +21,11 @@ _HISTORY = StoredTable(
 def load_reviews(reviews: DataFrame, path: str, *, until: datetime | None = None) -> int | None:
     """Add the reviews recorded since the last load and before `until`; by default, all since.
 
-    Returns the number of the load, or None if loading had come that far already. The rows and
-    the new position are committed together, so a stopped or repeated load stores no row twice.
-    Late reviews are appended to their month, which is never rewritten.
+    `reviews` must be complete up to that time, so give an `until` for a source that is still being
+    written. Returns the number of the load, or None if loading had come that far already.
+
+    The rows and the new position are committed together, so a stopped or repeated load stores no
+    row twice. Late reviews are appended to their month, which is never rewritten.
     """
     store = Store(reviews.sparkSession, path)
     since = datetime.fromisoformat(store.progress.get("loaded_until", datetime.min.isoformat()))

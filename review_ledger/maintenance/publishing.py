@@ -33,8 +33,8 @@ def publish_reports(
 
     `only_missing` skips the dates that have a report, which resumes a stopped backfill.
     """
-    reviews = check_columns(reviews, "reviews", only=REVIEW_VALUES)
-    reviewers = check_columns(reviewers, "reviewers")
+    check_columns(reviews, "reviews", only=REVIEW_VALUES)
+    check_columns(reviewers, "reviewers")
     days = distinct_dates(as_of)
     if only_missing:
         days = sorted(set(days) - set(published_dates(reviews.sparkSession, path)))

@@ -38,22 +38,20 @@ class Totals:
         `reviews` is the table that the totals started from. A change that is not newer than the
         one last applied to its review does nothing.
         """
-        applied = store.read(_APPLIED)
-        applied_ids = applied.select("review_id", F.col("last_change_id").alias("applied_id"))
-        first_change = F.isnull("applied_id")
-        unapplied = (
-            latest_changes(changes)
-            .join(applied_ids, "review_id", "left")
-            .where(first_change | (F.col("last_change_id") > F.col("applied_id")))
-        )
-        exists = ~F.col("is_deleted")
-        with scratch_table(unapplied, "changes") as news:
-            originals = reviews.join(news.where(first_change), "review_id", "semi")
+        first_id, last_id = changes.agg(F.min("review_id"), F.max("review_id")).first()
+        if first_id is None:
+            return
+        # Tables in id order can skip what lies outside this range.
+        nearby = F.col("review_id").between(first_id, last_id)
+        applied = store.read(_APPLIED).where(nearby)
+        with scratch_table(_unapplied(changes, applied), "changes") as news:
+            exists = ~F.col("is_deleted")
+            originals = reviews.where(nearby).join(news.where("is_first"), "review_id", "semi")
             superseded = applied.where(exists).join(news, "review_id", "semi")
             outdated = originals.select(*REVIEW_VALUES).union(superseded.select(*REVIEW_VALUES))
             corrections = self._tallies(news.where(exists)).union(negated(self._tallies(outdated)))
             self._add(store, corrections)
-            store.merge(_APPLIED, news.drop("applied_id"), newer_states)
+            store.merge(_APPLIED, news.drop("is_first"), newer_states)
 
     def _add(self, store: Store, tallies: DataFrame) -> list[str]:
         """Add tallies to the stored ones. A row that has no review left goes."""
@@ -115,3 +113,25 @@ def daily_totals(spark: SparkSession, path: str) -> DataFrame:
     return stored.select(
         "review_date", "reviewer_id", "review_count", "scored_count", total_risk(), "points"
     )
+
+
+def daily_tallies(spark: SparkSession, path: str) -> DataFrame:
+    """The stored totals in a form that can stand in for the reviews.
+
+    Any report that only adds reviews up over whole days accepts them, such as the weekly and
+    quarterly contributions, the volunteer ratio and the leaderboard.
+    """
+    stored = Store(spark, path).read(DAILY.table)
+    return stored.select("reviewer_id", F.col("review_date").alias("reviewed_at"), *TALLY_COLUMNS)
+
+
+def _unapplied(changes: DataFrame, applied: DataFrame) -> DataFrame:
+    """The states that are newer than the applied ones; `is_first` if the review has none."""
+    applied_ids = applied.select("review_id", F.col("last_change_id").alias("applied_id"))
+    return (
+        latest_changes(changes)
+        .join(applied_ids, "review_id", "left")
+        .withColumn("is_first", F.isnull("applied_id"))
+        .where(F.col("is_first") | (F.col("last_change_id") > F.col("applied_id")))
+        .drop("applied_id")
+    )

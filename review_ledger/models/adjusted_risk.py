@@ -6,16 +6,13 @@ symmetric system `S x = b` in the reviewer effects, which is solved by conjugate
 vectors are DataFrames with a row per reviewer; only their dot products leave the executors.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_ledger.functions.measures import average_risk
 from review_ledger.operators.accounts import with_staff_flag
 from review_ledger.operators.joins import SkewedKey
-from review_ledger.sources.files import materialize
+from review_ledger.sources.files import materialize, scratch_table
 
 # An adjusted risk closer to zero than this is held to the tolerance of one this large.
 _SMALLEST_SCALE = 1e-6
@@ -34,95 +31,107 @@ def adjusted_average_risk(
     `penalty` weighs the squared effects against the squared errors. The solver stops when every
     `adjusted_risk` is proven to be within the relative `tolerance` of the exact solution.
     """
-    pairs = materialize(
+    per_pair = (
         with_staff_flag(reviews.dropna(subset=["risk", "addon_id"]), reviewers)
         .groupBy("reviewer_id", "addon_id")
-        .agg(F.count("*").alias("n"), F.sum("risk").alias("risk_sum")),
-        "pairs",
+        .agg(F.count("*").alias("n"), F.sum("risk").alias("risk_sum"))
     )
-    mean, reviewer_count, addon_count = pairs.agg(
-        F.zeroifnull(F.sum("risk_sum").cast("double") / F.sum("n")),
-        F.approx_count_distinct("reviewer_id"),
-        F.approx_count_distinct("addon_id"),
-    ).first()
-    reviewer_key = SkewedKey(pairs, ["reviewer_id"], spread_by=["addon_id"])
-    addon_key = SkewedKey(pairs, ["addon_id"], spread_by=["reviewer_id"])
-    by_reviewer = partial(reviewer_key.join, pairs, table_rows=reviewer_count)
-    by_addon = partial(addon_key.join, pairs, table_rows=addon_count)
-    n = F.col("n")
-
-    def multiply(state: DataFrame) -> DataFrame:
+    with scratch_table(per_pair, "pairs") as pairs:
+        solved = _solve(_System(pairs, reviewers.count(), penalty), tolerance, max_iterations)
+    return solved.select("reviewer_id", "scored_count", "average_risk", "adjusted_risk")
+
+
+class _System:
+    """`S x = b`, given by the count `n` and `risk_sum` of each pair of a reviewer and an add-on."""
+
+    def __init__(self, pairs: DataFrame, reviewer_count: int, penalty: float) -> None:
+        self._pairs = pairs
+        self._penalty = penalty
+        self._reviewer_key = SkewedKey(pairs, ["reviewer_id"], spread_by=["addon_id"])
+        self._addon_key = SkewedKey(pairs, ["addon_id"], spread_by=["reviewer_id"])
+        totals = [F.sum("n").alias("addon_n"), F.sum("risk_sum").alias("addon_sum")]
+        self._addons = materialize(pairs.groupBy("addon_id").agg(*totals), "addon-totals")
+        mean = F.zeroifnull(F.sum("addon_sum").cast("double") / F.sum("addon_n"))
+        self._mean, self._addon_count = self._addons.agg(mean, F.count("*")).first()
+        self._reviewer_count = reviewer_count
+
+    def equations(self) -> DataFrame:
+        """Per reviewer at effect 0: the `residual`, and the `diagonal` and `row_sum` of S."""
+        n, addon_n = F.col("n"), F.col("addon_n")
+        share = n / (addon_n + self._penalty)
+        excess = F.col("risk_sum") - n * self._mean
+        addon_excess = F.col("addon_sum") - addon_n * self._mean
+        return (
+            self._with_addons(self._addons)
+            .groupBy("reviewer_id")
+            .agg(
+                F.sum(n).alias("scored_count"),
+                F.sum("risk_sum").alias("risk_sum"),
+                F.sum(excess - share * addon_excess).alias("residual"),
+                (F.sum(n - share * n) + self._penalty).alias("diagonal"),
+                ((F.sum(share) + 1) * self._penalty).alias("row_sum"),
+            )
+            .withColumns({"average_risk": average_risk(), "adjusted_risk": F.lit(self._mean)})
+            .drop("risk_sum")
+        )
+
+    def multiply(self, state: DataFrame) -> DataFrame:
         """Add `product`, which is S times the column `direction`."""
+        n, direction = F.col("n"), F.col("direction")
         addon_effects = (
-            by_reviewer(state.select("reviewer_id", "direction"))
+            self._with_reviewers(state.select("reviewer_id", direction))
             .groupBy("addon_id")
-            .agg((F.sum(n * F.col("direction")) / (F.sum(n) + penalty)).alias("addon_effect"))
+            .agg((F.sum(n * direction) / (F.sum(n) + self._penalty)).alias("addon_effect"))
         )
-        absorbed = by_addon(addon_effects).groupBy("reviewer_id").agg(
-            F.sum(n * F.col("addon_effect")).alias("absorbed")
+        absorbed = (
+            self._with_addons(addon_effects)
+            .groupBy("reviewer_id")
+            .agg(F.sum(n * F.col("addon_effect")).alias("absorbed"))
         )
-        product = (F.col("scored_count") + penalty) * F.col("direction") - F.col("absorbed")
+        product = (F.col("scored_count") + self._penalty) * direction - F.col("absorbed")
         return state.join(absorbed, "reviewer_id").withColumn("product", product).drop("absorbed")
 
-    system = materialize(_equations(pairs, by_addon, mean, penalty), "equations")
-    solved = _solve(system, multiply, mean, tolerance, max_iterations)
-    adjusted = (F.col("effect") + mean).alias("adjusted_risk")
-    return solved.select("reviewer_id", "scored_count", "average_risk", adjusted)
+    def _with_reviewers(self, values: DataFrame) -> DataFrame:
+        return self._reviewer_key.join(self._pairs, values, table_rows=self._reviewer_count)
 
+    def _with_addons(self, values: DataFrame) -> DataFrame:
+        return self._addon_key.join(self._pairs, values, table_rows=self._addon_count)
 
-def _equations(
-    pairs: DataFrame, by_addon: Callable[[DataFrame], DataFrame], mean: float, penalty: float
-) -> DataFrame:
-    """Per reviewer, the entry of b as `residual`, and the `diagonal` and `row_sum` of S."""
-    n = F.col("n")
-    excess = F.col("risk_sum").cast("double") - n * mean
-    addons = pairs.groupBy("addon_id").agg(
-        (F.sum(n) + penalty).alias("weight"), F.sum(excess).alias("addon_excess")
-    )
-    share = n / F.col("weight")
-    return (
-        by_addon(addons)
-        .groupBy("reviewer_id")
-        .agg(
-            F.sum(n).alias("scored_count"),
-            F.sum("risk_sum").alias("risk_sum"),
-            F.sum(excess - share * F.col("addon_excess")).alias("residual"),
-            (F.sum(n - share * n) + penalty).alias("diagonal"),
-            ((F.sum(share) + 1) * penalty).alias("row_sum"),
-        )
-        .withColumn("average_risk", average_risk())
-        .drop("risk_sum")
-    )
 
+def _solve(system: _System, tolerance: float, max_iterations: int) -> DataFrame:
+    """Conjugate gradients, scaled by the diagonal.
 
-def _solve(
-    system: DataFrame,
-    multiply: Callable[[DataFrame], DataFrame],
-    mean: float,
-    tolerance: float,
-    max_iterations: int,
-) -> DataFrame:
-    """Add the solution as `effect`, by conjugate gradients scaled by the diagonal."""
-    effect, residual, direction = F.col("effect"), F.col("residual"), F.col("direction")
+    A shift of all reviewers together settles slowest, as the add-ons can nearly undo it. So that
+    shift is solved for first, and taken out of every later direction.
+    """
+    residual, row_sum, direction = F.col("residual"), F.col("row_sum"), F.col("direction")
     scaled = residual / F.col("diagonal")
-    state = system.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
+
+    def advanced(state: DataFrame) -> DataFrame:
+        """Go along `direction` as far as lowers the error."""
+        best = F.try_divide(F.sum(direction * residual), F.sum(direction * F.col("product")))
+        (step,) = state.agg(F.zeroifnull(best)).first()
+        return state.withColumns(
+            {
+                "adjusted_risk": F.col("adjusted_risk") + direction * step,
+                "residual": residual - F.col("product") * step,
+            }
+        )
+
+    start = materialize(system.equations(), "equations")
+    state = advanced(start.withColumns({"direction": F.lit(1.0), "product": row_sum}))
     last_norm = float("inf")
     for _ in range(max_iterations):
         # S has no positive entry off its diagonal, so no effect is further from the solution
         # than the largest ratio of a residual to its row sum.
-        norm, error_bound, scale = state.agg(
+        error_bound, scale, norm, shift = state.agg(
+            F.max(F.abs(residual) / row_sum),
+            F.min(F.abs("adjusted_risk")),
             F.sum(residual * scaled),
-            F.max(F.abs(residual) / F.col("row_sum")),
-            F.min(F.abs(effect + mean)),
+            F.sum(row_sum * scaled) / F.sum(row_sum),
         ).first()
         if not norm or error_bound <= tolerance * max(scale, _SMALLEST_SCALE):
             return state
-
-        turned = state.withColumn("direction", scaled + direction * (norm / last_norm))
-        state = materialize(multiply(turned), "effects")
-        (curvature,) = state.agg(F.sum(direction * F.col("product"))).first()
-        step, last_norm = norm / curvature, norm
-        state = state.withColumns(
-            {"effect": effect + direction * step, "residual": residual - F.col("product") * step}
-        )
+        turned = state.withColumn("direction", scaled - shift + direction * (norm / last_norm))
+        state, last_norm = advanced(materialize(system.multiply(turned), "effects")), norm
     raise RuntimeError(f"the effects did not settle within {max_iterations} iterations")

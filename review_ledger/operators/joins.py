@@ -67,8 +67,9 @@ class SkewedKey:
     @cached_property
     def _salt_count(self) -> Column:
         fingerprint = F.xxhash64(*self.columns)
-        (hot,) = self.source.select(fingerprint.alias("key")).freqItems(["key"], _HOT_SHARE).first()
         tasks = int(self.source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        keys = self.source.select(fingerprint.alias("key")).coalesce(tasks)
+        (hot,) = keys.freqItems(["key"], _HOT_SHARE).first()
         return F.when(fingerprint.isin(hot), tasks * _SALTS_PER_TASK).otherwise(1)
 
 

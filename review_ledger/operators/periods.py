@@ -70,10 +70,16 @@ def sized_for_join(table: DataFrame, row_count: int) -> DataFrame:
 
 
 def within_span(rows: DataFrame, periods: Sequence[Period], time: str = "reviewed_at") -> DataFrame:
-    """Keep the rows from the first period's start to the last one's end. Reaches the scan."""
+    """Keep the rows from the first period's start to the last one's end.
+
+    Of reviews that are stored by `review_month`, only the months in question are read.
+    """
     if not periods:
         return rows.limit(0)
     start, end = span_of(periods)
+    if time == "reviewed_at" and "review_month" in rows.columns:
+        months = dates.month_name(F.lit(start)), dates.month_name(F.lit(end - date.resolution))
+        rows = rows.where(F.col("review_month").between(*months))
     return rows.where((F.col(time) >= start) & (F.col(time) < end))
 
 

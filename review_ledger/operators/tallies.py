@@ -16,7 +16,9 @@ TALLY_SCHEMA = f"review_count bigint, scored_count bigint, risk_sum {_RISK_SUM_T
 
 
 def as_tallies(reviews: DataFrame) -> DataFrame:
-    """Make each review a tally of one. Its other columns stay."""
+    """Make each review a tally of one. Its other columns stay, and so do rows that are tallies."""
+    if set(TALLY_COLUMNS) <= set(reviews.columns):
+        return reviews
     return reviews.withColumns(
         {
             "review_count": F.lit(1).cast("bigint"),

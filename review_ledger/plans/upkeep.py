@@ -6,7 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from review_ledger.maintenance import accounts, changes, history, totals
-from review_ledger.plans.defaults import MERGED_CTE, POINTS_AGGREGATE
+from review_ledger.operators.periods import run_dates
+from review_ledger.plans.defaults import MERGED_CTE, POINTS_AGGREGATE, RISK_AGGREGATES
+from review_ledger.reports.weekly import weekly_contributions
 from review_ledger.sources.files import new_folder
 from review_ledger.sources.tables import Tables
 
@@ -72,6 +74,27 @@ FROM merged WHERE reviewer_id IS NOT NULL AND reviewed_at IS NOT NULL GROUP BY A
 """
 
 
+def corrected_weekly_contributions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The weekly list of every report date after corrections, from the stored daily totals."""
+    tables = Tables(spark, data_dir)
+    output = output or new_folder(spark, "daily-totals")
+    totals.refresh_daily_totals(tables["reviews"], tables["review_changes"], output)
+    days = run_dates(tables["report_runs"])
+    return weekly_contributions(totals.daily_tallies(spark, output), tables["reviewers"], days)
+
+
+CORRECTED_WEEKLY_CONTRIBUTIONS_SQL = f"""
+WITH {MERGED_CTE}
+SELECT as_of, reviewer_id, name, coalesce(is_staff, false) AS is_staff, {RISK_AGGREGATES},
+    {POINTS_AGGREGATE}, count(*) AS addons_reviewed
+FROM merged JOIN reviewers USING (reviewer_id)
+JOIN (SELECT DISTINCT as_of FROM report_runs) ON reviewed_at >= as_of - 7 AND reviewed_at < as_of
+GROUP BY ALL HAVING count(*) >= 5
+"""
+
+
 def reviewer_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the stored reviewers up to date with renames, staff moves and new accounts."""
     tables = Tables(spark, data_dir)

@@ -18,6 +18,8 @@ from review_ledger.sources.tables import REVIEW_VALUES, REVIEW_VALUES_SCHEMA
 DUMP_SCHEMA = f"name string, review_id bigint, {REVIEW_VALUES_SCHEMA}, remark string"
 DUMP_HEADERS = ("Name", "Review", "Reviewer", "Add-on", "Time", "Risk", "Points", "Remark")
 
+_HEADER_LINE = 1
+
 # The lines of a file are rendered in blocks of 2**12.
 _BLOCK_BITS = 12
 
@@ -44,24 +46,25 @@ def dump_tables(lines: DataFrame) -> DataFrame:
     escaped_cells = cells.split_cells(markup.escape(F.col("raw_line")))
     texts = [F.nullif(F.get("cells", n), F.lit(cells.NULL_CELL)) for n in range(len(DUMP_HEADERS))]
     shown = _after_header() & (F.size("cells") == len(DUMP_HEADERS))
+    rendered = F.struct("line_no", F.when(shown, markup.table_row(texts)).alias("html"))
     blocks = (
-        lines.withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
-        .distinct()
-        .withColumns({"cells": escaped_cells, "position": F.col("line_no")})
-        .withColumn("html", F.when(shown, markup.table_row(texts)))
-        .groupBy("file_id", "block")
-        .agg(
-            F.count("html").alias("shown_lines"),
-            F.count_if(_after_header() & F.isnull("html")).alias("skipped_lines"),
-            html.joined_html(),
-        )
+        lines.withColumn("cells", escaped_cells)
+        .withColumn("line", rendered)
+        .groupBy("file_id", F.shiftright("line_no", _BLOCK_BITS).alias("position"))
+        .agg(F.sort_array(F.collect_set("line")).alias("lines"))
     )
     return (
-        blocks.withColumnRenamed("block", "position")
+        blocks.select(
+            "file_id",
+            "position",
+            F.array_join("lines.html", "").alias("html"),
+            F.size(F.array_compact("lines.html")).alias("shown"),
+            F.size(F.array_remove("lines.line_no", _HEADER_LINE)).alias("data_lines"),
+        )
         .groupBy("file_id")
         .agg(
-            F.sum("shown_lines").alias("shown_lines"),
-            F.sum("skipped_lines").alias("skipped_lines"),
+            F.sum("shown").alias("shown_lines"),
+            F.sum(F.col("data_lines") - F.col("shown")).alias("skipped_lines"),
             html.joined_html(),
         )
         .withColumn("html", html.as_table(DUMP_HEADERS))
@@ -129,7 +132,7 @@ def drift(lines: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def _after_header() -> Column:
-    return F.col("line_no") != 1
+    return F.col("line_no") != _HEADER_LINE
 
 
 def _parse(lines: DataFrame) -> DataFrame:

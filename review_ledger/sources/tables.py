@@ -76,7 +76,7 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def check_columns(rows: DataFrame, table: str, only: Collection[str] | None = None) -> DataFrame:
-    """The declared columns of `table`, or `only` some. Fails if one is missing or mistyped."""
+    """Return `rows` if they have the columns of `table`, or `only` some, in the declared types."""
     found = dict(rows.dtypes)
     declared = [c for c in StructType.fromDDL(SCHEMAS[table]) if only is None or c.name in only]
     faults = [
@@ -87,7 +87,7 @@ def check_columns(rows: DataFrame, table: str, only: Collection[str] | None = No
     ]
     if faults:
         raise InvalidTableError(f"{table}: {'; '.join(faults)}")
-    return rows.select(*(field.name for field in declared))
+    return rows
 
 
 def check_unique(rows: DataFrame, key: str, table: str) -> None:

@@ -1,11 +1,13 @@
 """Estimates and fits against exact or brute-force answers."""
 
 from collections import defaultdict
+from datetime import date
 from fractions import Fraction
 
 import numpy as np
 import pytest
 
+from review_ledger.models.addon_sketches import estimate_addons_reviewed, store_daily_summaries
 from review_ledger.models.adjusted_risk import adjusted_average_risk
 from review_ledger.models.band_fit import DEFAULT_CENTRES, fit_risk_bands
 from review_ledger.plans import estimates, risk
@@ -34,6 +36,13 @@ def test_addon_estimates_are_within_five_percent(spark, data_dir):
     assert [row[4] for row in found] == pytest.approx([row[4] for row in expected], rel=0.05, abs=2)
 
 
+def test_reviews_without_an_addon_estimate_none(spark, reviewers, path):
+    store_daily_summaries(frame(spark, "reviews", [review(addon_id=None)]), reviewers, path)
+    estimated = estimate_addons_reviewed(spark, path, date(2024, 5, 1))
+    found = rows_of(estimated.drop("as_of"))
+    assert found == [("quarter", "All", 1, 0), ("quarter", "Staff", 1, 0)]
+
+
 def test_cutoffs_are_within_half_a_percent_in_rank(spark, data_dir):
     scored = """
         SELECT date_trunc('quarter', reviewed_at)::DATE AS start, list(risk::DOUBLE) AS risks

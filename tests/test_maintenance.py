@@ -1,14 +1,18 @@
 import random
 from datetime import date, datetime
+from functools import partial
 from itertools import permutations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from review_ledger.maintenance import accounts, changes, dump_ingest, history, totals, validation
 from review_ledger.plans import upkeep
+from review_ledger.reports import people, weekly
 from review_ledger.sources.tables import InvalidTableError, Tables
 from tests.awkward_tables import awkward_tables
+from tests.small_week import AS_OF
 from tests.support import assert_matches_sql, change, frame, review, rows_of, stop_at_commit
 
 
@@ -75,6 +79,19 @@ def test_history_loads_resume_and_never_repeat(spark, path):
     assert rows_of(stored, "load_no", "review_month") == months
 
 
+def test_a_report_reads_only_its_months_of_the_history(spark, reviews, reviewers, path):
+    history.load_reviews(reviews, path)
+    stored = history.review_history(spark, path)
+    # A report that opened the deliberately spoilt files of July would fail.
+    for file in Path(path).glob("**/review_month=2024-07/part-*"):
+        file.write_bytes(b"spoilt")
+    for report in (weekly.weekly_contributions, weekly.quarterly_contributions):
+        expected = report(reviews, reviewers, AS_OF)
+        assert rows_of(report(stored, reviewers, AS_OF)) == rows_of(expected)
+    with pytest.raises(Exception, match="2024-07"):
+        stored.count()
+
+
 def test_an_older_change_never_undoes_a_newer_one(spark, path):
     # Each review gets the same three changes, in its own order of arrival.
     orders = list(permutations([(1, "update"), (2, "delete"), (3, "insert")]))
@@ -129,6 +146,18 @@ def test_totals_refresh_in_pieces_with_a_stop(spark, awkward_dir, path):
     assert_matches_sql(stored, upkeep.DAILY_TOTALS_REFRESH_SQL, awkward_dir)
 
 
+def test_daily_totals_stand_in_for_the_reviews(spark, reviews, reviewers, path):
+    totals.start_totals(totals.DAILY, reviews, path)
+    tallies = totals.daily_tallies(spark, path)
+    for report in (
+        partial(weekly.weekly_contributions, as_of=AS_OF),
+        partial(weekly.volunteer_ratio, as_of=AS_OF),
+        partial(weekly.quarterly_contributions, as_of=AS_OF, to_date=True),
+        people.quarterly_leaderboard,
+    ):
+        assert rows_of(report(tallies, reviewers)) == rows_of(report(reviews, reviewers))
+
+
 def test_account_log_in_pieces_and_again(spark, awkward_dir, path):
     tables = Tables(spark, awkward_dir)
     for piece in (*pieces_of(spark, "reviewer_changes"), tables["reviewer_changes"]):

@@ -1,6 +1,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from review_ledger.reports.documents import ReportOptions, report_documents
 from review_ledger.sources.documents import published_dates, read_reports, write_reports
 from review_ledger.sources.tables import InvalidTableError
 from tests.small_week import AS_OF, REVIEWS
-from tests.support import frame, review, rows_of
+from tests.support import frame, review, rows_of, settings
 
 EARLIER = date(2024, 3, 27)
 
@@ -34,6 +35,17 @@ def test_a_rerun_replaces_only_its_own_dates(spark, path):
     assert rows_of(read_reports(spark, path)) == [(EARLIER, "kept\n"), (AS_OF, "new\n")]
 
 
+def test_fragments_of_one_date_are_written_in_order(spark, path):
+    numbers = spark.range(200).repartition(7)
+    fragments = numbers.select(
+        F.lit(AS_OF).alias("as_of"),
+        F.col("id").alias("position"),
+        F.format_string("%d\n", "id").alias("html"),
+    )
+    write_reports(fragments, path)
+    assert rows_of(read_reports(spark, path)) == [(AS_OF, "".join(f"{n}\n" for n in range(200)))]
+
+
 def test_a_backfill_resumes_with_the_missing_dates(spark, reviews, reviewers, path):
     publishing.publish_reports(reviews, reviewers, EARLIER, path)
     before = published_files(path)
@@ -104,3 +116,13 @@ def test_statements_are_replaced_one_quarter_at_a_time(spark, reviews, reviewers
         "<tr><td>2024-04-02</td><td>10</td><td>1</td></tr>\n"
         "</table>\n"
     )
+
+
+def test_statement_files_hold_sorted_ranges_of_reviewers(spark, reviews, path):
+    reviewers = frame(spark, "reviewers", [(n * 37 % 100,) for n in range(100)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        publishing.publish_statements(reviews, reviewers, AS_OF, path)
+    files = sorted(Path(path).glob("statements/*/*/part-*"))
+    stored = [n for file in files for n in pq.read_table(file)["reviewer_id"].to_pylist()]
+    assert len(files) > 1
+    assert stored == list(range(100))
