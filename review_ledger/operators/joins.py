@@ -113,6 +113,7 @@ def interval_join(
         "cell", cell(whole_seconds(F.col(time)))
     )
     if not fits_broadcast(grids):
+        # The search for hot cells would otherwise repeat that shuffle.
         probes = materialize(probes, "probes")
     return (
         lookup(probes, filed, [key, "cell_seconds", "cell"], spread_by=spread_by)

@@ -80,7 +80,7 @@ def within_span(rows: DataFrame, periods: Sequence[Period], time: str = "reviewe
     if time == "reviewed_at" and "review_month" in rows.columns:
         months = dates.month_name(F.lit(start)), dates.month_name(F.lit(end - date.resolution))
         rows = rows.where(F.col("review_month").between(*months))
-    return rows.where((F.col(time) >= start) & (F.col(time) < end))
+    return rows.where((F.col(time) >= start.isoformat()) & (F.col(time) < end.isoformat()))
 
 
 def in_periods(rows: DataFrame, periods: Sequence[Period], time: str = "reviewed_at") -> DataFrame:

@@ -129,7 +129,7 @@ def double_submissions(reviews: DataFrame, *, within_seconds: int = 60) -> DataF
 
     Time is cut into slots of `within_seconds`. Equal reviews in one slot are certain to share a
     chain, so any number of them reduce to one row before anything is sorted. Chains are then
-    followed from slot to slot.
+    followed from slot to slot, and the length of the history bounds how many of those there are.
     """
     complete = reviews.dropna(subset=["reviewer_id", "addon_id", "reviewed_at"])
     sent = _with_an_equal(complete.select("review_id", "reviewed_at", *_FORM)).withColumn(

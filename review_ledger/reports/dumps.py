@@ -10,9 +10,8 @@ from pyspark.sql.types import StructType
 from review_ledger.functions import cells, markup
 from review_ledger.functions.dates import quarter_start
 from review_ledger.operators import html
-from review_ledger.operators.joins import lookup
+from review_ledger.operators.joins import SkewedKey
 from review_ledger.sources import tsv
-from review_ledger.sources.files import materialize
 from review_ledger.sources.tables import REVIEW_VALUES, REVIEW_VALUES_SCHEMA
 
 DUMP_SCHEMA = f"name string, review_id bigint, {REVIEW_VALUES_SCHEMA}, remark string"
@@ -98,20 +97,10 @@ def quarterly_contributions(lines: DataFrame) -> DataFrame:
 
 def drift(lines: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per file, how many lines still match the database, have changed, are gone or are damaged."""
-    dumped = (
-        _parse(lines)
-        .select("file_id", "line_no", "line_status", "values.*")
-        .drop("name", "remark")
-        .distinct()
-    )
+    dumped = _parse(lines).select("file_id", "line_no", "line_status", "values.*")
     current = reviews.select("review_id", F.struct(*REVIEW_VALUES).alias("current"))
-    compared = lookup(
-        materialize(dumped, "dump-lines"),
-        current,
-        ["review_id"],
-        spread_by=["file_id", "line_no"],
-        how="left",
-    )
+    review_key = SkewedKey(dumped, ["review_id"], spread_by=["file_id", "line_no"])
+    compared = review_key.join(dumped.drop("name", "remark").distinct(), current, "left")
     outcome = (
         F.when(~_after_header(), "header")
         .when(F.col("line_status") != tsv.OK, "damaged")

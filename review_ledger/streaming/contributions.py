@@ -1,6 +1,6 @@
 """Weekly and quarterly contributions, kept current as reviews and changes arrive."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,7 @@ def follow_weekly_contributions(
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
         changed = set(DAILY.add_reviews(store, batch))
+        # A day counts for dates up to a week later, which may lie in the next month.
         affected = changed | _months_away(changed, 1)
         days = store.read(DAILY.table, affected | _months_away(affected, -1))
         lists = _weekly_lists(days, reviewers, min_reviews)
@@ -89,6 +90,6 @@ def _weekly_lists(days: DataFrame, reviewers: DataFrame, min_reviews: int) -> Da
 
 
 def _months_away(months: set[str], step: int) -> set[str]:
-    """The first day of the month after (1) or before (-1) each of these first days."""
-    shift = timedelta(days=14 + 30 * step)
-    return {(date.fromisoformat(month) + shift).replace(day=1).isoformat() for month in months}
+    """Move first days of months, given as ISO dates, by a number of months."""
+    numbers = (day.year * 12 + day.month - 1 + step for day in map(date.fromisoformat, months))
+    return {f"{number // 12:04d}-{number % 12 + 1:02d}-01" for number in numbers}

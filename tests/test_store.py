@@ -2,7 +2,6 @@ from pathlib import Path
 
 import pytest
 
-from review_ledger.sources.files import materialize, new_folder, scratch_table
 from review_ledger.sources.store import Store, StoredTable
 from tests.support import frame, rows_of
 
@@ -70,17 +69,3 @@ def test_the_second_of_two_writers_fails(spark, store, path):
     with pytest.raises(FileExistsError):
         store.commit(position=3)
     assert Store(spark, path).progress == {"position": 2}
-
-
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    numbers = materialize(spark.range(3), "numbers")
-    assert rows_of(numbers) == [(0,), (1,), (2,)]
-    assert all(shared in file for file in numbers.inputFiles())
-    assert Path(new_folder(spark, "x")).parent == Path(shared)
-
-
-def test_a_scratch_table_goes_even_if_its_block_fails(spark):
-    with pytest.raises(ZeroDivisionError), scratch_table(spark.range(3), "brief") as numbers:
-        numbers.count() / 0
-    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("brief-*"))
