@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from review_ledger.maintenance import validation
 from review_ledger.operators.periods import run_dates
-from review_ledger.plans.defaults import EVERY_WEEK_CTES
-from review_ledger.reports import audits
+from review_ledger.plans.defaults import COUNTED_CTE, EVERY_WEEK_CTES
+from review_ledger.reports import audits, repeats
 from review_ledger.sources.files import new_folder
 from review_ledger.sources.tables import Tables
 
@@ -83,9 +83,26 @@ HAVING final_reviews >= 5 AND final_reviews > seen_reviews
 """
 
 
+def report_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of a week's reviews a report has if it waits for each number of days."""
+    tables = Tables(spark, data_dir)
+    days = run_dates(tables["report_runs"])
+    return audits.report_completeness(tables["reviews"], tables["reviewers"], days)
+
+
+REPORT_COMPLETENESS_SQL = f"""
+WITH {EVERY_WEEK_CTES}, waits AS (
+    SELECT reviewer_group, greatest(recorded_at::DATE - as_of + 1, 0)::INT AS days_waited,
+        cume_dist() OVER (PARTITION BY reviewer_group ORDER BY days_waited) AS recorded_share
+    FROM week
+)
+SELECT reviewer_group, days_waited, count(*) AS new_reviews, recorded_share FROM waits GROUP BY ALL
+"""
+
+
 def double_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews that were sent twice, and so inflate a reviewer's count and points."""
-    return audits.double_submissions(Tables(spark, data_dir)["reviews"])
+    return repeats.double_submissions(Tables(spark, data_dir)["reviews"])
 
 
 DOUBLE_SUBMISSIONS_SQL = """
@@ -104,3 +121,19 @@ SELECT review_id,
     reviewer_id, addon_id, coalesce(points, 0) AS extra_points
 FROM marked QUALIFY is_repeat
 """
+
+
+def net_quarterly_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quarter's points and reviews per reviewer, with double submissions taken off."""
+    tables = Tables(spark, data_dir)
+    return repeats.net_quarterly_contributions(tables["reviews"], tables["reviewers"])
+
+
+NET_QUARTERLY_CONTRIBUTIONS_SQL = f"""
+WITH {COUNTED_CTE}, repeated AS (SELECT review_id, extra_points FROM ({DOUBLE_SUBMISSIONS_SQL}))
+SELECT quarter_start, reviewer_id, name,
+    coalesce(sum(points) FILTER (extra_points IS NULL), 0)::BIGINT AS points,
+    count(*) FILTER (extra_points IS NULL) AS addons_reviewed, count(extra_points) AS repeats,
+    coalesce(sum(extra_points), 0)::BIGINT AS extra_points
+FROM counted LEFT JOIN repeated USING (review_id) WHERE reviewed_at IS NOT NULL GROUP BY ALL
+"""

@@ -1,13 +1,11 @@
-"""Checks on what the reports said: what they left out, missed or counted twice."""
-
-from datetime import timedelta
+"""Checks on what the reports said: what they left out, and what came too late for them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from review_ledger.functions.dates import WEEK_DAYS, quarter_start, whole_seconds
-from review_ledger.functions.measures import MIN_REVIEWS, sum_if
-from review_ledger.operators.accounts import staff_flag
+from review_ledger.functions.dates import WEEK_DAYS, quarter_start
+from review_ledger.functions.measures import MIN_REVIEWS, reviewer_group, sum_if
+from review_ledger.operators.accounts import add_up_by_group, staff_flag
 from review_ledger.operators.joins import lookup
 from review_ledger.operators.periods import (
     ReportDates,
@@ -19,11 +17,7 @@ from review_ledger.operators.periods import (
     sized_for_join,
     weeks,
 )
-from review_ledger.operators.tallies import tally
-from review_ledger.sources.files import materialize
-
-# What is the same when a review form is sent again.
-_FORM = ("reviewer_id", "addon_id", "risk", "points")
+from review_ledger.operators.tallies import as_tallies, tally
 
 
 def report_reconciliation(
@@ -121,57 +115,19 @@ def stale_reports(reviews: DataFrame, reviewers: DataFrame, report_runs: DataFra
     )
 
 
-def double_submissions(reviews: DataFrame, *, within_seconds: int = 60) -> DataFrame:
-    """Reviews that repeat an equal one sent at most `within_seconds` earlier.
-
-    Equal means the same reviewer, add-on, risk and points. Repeats can form a longer chain, and
-    each names the first review of its chain.
-
-    Time is cut into slots of `within_seconds`. Equal reviews in one slot are certain to share a
-    chain, so any number of them reduce to one row before anything is sorted. Chains are then
-    followed from slot to slot, and the length of the history bounds how many of those there are.
-    """
-    complete = reviews.dropna(subset=["reviewer_id", "addon_id", "reviewed_at"])
-    sent = _with_an_equal(complete.select("review_id", "reviewed_at", *_FORM)).withColumn(
-        "slot", F.floor(whole_seconds(F.col("reviewed_at")) / within_seconds)
-    )
-    slots = sent.groupBy(*_FORM, "slot").agg(
-        F.min(F.struct("reviewed_at", "review_id")).alias("first"),
-        F.max("reviewed_at").alias("last_at"),
-        F.count("*").alias("review_count"),
-    )
-
-    in_order = Window.partitionBy(*_FORM).orderBy("slot")
-    pause = F.col("first.reviewed_at") - F.lag("last_at").over(in_order)
-    starts_chain = F.coalesce(pause > F.lit(timedelta(seconds=within_seconds)), F.lit(True))
-    original = F.last(F.when(F.col("starts_chain"), F.col("first.review_id")), ignorenulls=True)
-    with_repeats = (
-        slots.withColumn("starts_chain", starts_chain)
-        .withColumn("original_review_id", original.over(in_order))
-        .where((F.col("review_count") > 1) | ~F.col("starts_chain"))
-        .select(F.struct(*_FORM).alias("form"), "slot", "original_review_id")
-    )
-
-    # Inside a struct, null equals null.
-    forms = sent.withColumn("form", F.struct(*_FORM))
-    chained = lookup(forms, with_repeats, ["form", "slot"], spread_by=["review_id"])
-    return chained.where(F.col("review_id") != F.col("original_review_id")).select(
-        "review_id",
-        "original_review_id",
-        "reviewer_id",
-        "addon_id",
-        F.zeroifnull("points").alias("extra_points"),
-    )
-
-
-def _with_an_equal(reviews: DataFrame) -> DataFrame:
-    """Drop the great majority of reviews whose form occurs once, by counting hashes of the forms.
+def report_completeness(reviews: DataFrame, reviewers: DataFrame, as_of: ReportDates) -> DataFrame:
+    """How complete the reports' weeks are after each wait, to choose when to run them again.
 
-    A collision only keeps a review that the exact comparison then clears.
+    A wait of 0 days is the start of the report date. Staff and volunteers get a row for each wait
+    that brought `new_reviews`, with the share of their reviews that had been recorded by then.
     """
-    hashed = reviews.withColumn("form_hash", F.xxhash64(*_FORM))
-    recurring = hashed.groupBy("form_hash").count().where(F.col("count") > 1).drop("count")
-    suspects = lookup(
-        hashed, materialize(recurring, "forms"), ["form_hash"], spread_by=["review_id"], how="semi"
+    wait = F.greatest(F.date_diff("recorded_at", "as_of") + 1, F.lit(0))
+    week = as_tallies(in_periods(reviews, weeks(as_of))).withColumn("days_waited", wait)
+    group = Window.partitionBy("is_staff")
+    recorded = F.sum("review_count").over(group.orderBy("days_waited"))
+    return add_up_by_group(week, reviewers, "days_waited").select(
+        reviewer_group(),
+        "days_waited",
+        F.col("review_count").alias("new_reviews"),
+        (recorded / F.sum("review_count").over(group)).alias("recorded_share"),
     )
-    return materialize(suspects.drop("form_hash"), "suspects")

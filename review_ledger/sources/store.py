@@ -11,10 +11,12 @@ Nothing is ever deleted, so a reader of an earlier manifest is never disturbed.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from itertools import chain
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,8 +60,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        manifests = files.find(spark, path, "manifests/*.json")
-        self.version = max((int(manifest.stem) for manifest in manifests), default=0)
+        self.version = max(map(_version_of, self._manifests()), default=0)
         manifest = {"tables": {}, "progress": {}}
         if not self.is_new:
             manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
@@ -120,6 +121,12 @@ class Store:
                 self.replace(table, combine(self.read(table, touched), rows), touched)
         return touched
 
+    def compact(self, table: StoredTable, max_folders: int = 32) -> None:
+        """Rewrite each partition that appends have scattered over more than `max_folders`."""
+        stored = self._tables.get(table.name, {})
+        if scattered := [name for name, folders in stored.items() if len(folders) > max_folders]:
+            self.replace(table, self.read(table, scattered), scattered)
+
     def commit(self, **progress: Any) -> None:
         """Publish all writes at once. Fails if another job has committed in the meantime."""
         self.progress |= progress
@@ -127,22 +134,26 @@ class Store:
         files.create_text(self.spark, self._manifest_path(self.version + 1), manifest)
         self.version += 1
 
-    def superseded_folders(self) -> list[str]:
-        """Folders of earlier or failed writes that this version does not use.
+    def superseded_paths(self) -> list[str]:
+        """Earlier manifests, and the folders of earlier writes that this version does not use.
 
         A retention job may delete them once no reader of an earlier version is left.
         """
         used = {
-            (table, folder.partition("/")[0])
-            for table, partitions in self._tables.items()
+            folder.partition("/")[0]
+            for partitions in self._tables.values()
             for folder in chain(*partitions.values())
         }
-        return [
-            f"{self.path}/{write.parent.name}/{write.name}"
+        folders = [
+            write
             for write in files.find(self.spark, self.path, "*/write_id=*")
-            if (write.parent.name, write.name) not in used
-            and int(write.name.removeprefix("write_id=").partition("-")[0]) <= self.version
+            if write.name not in used and _version_of(write) <= self.version
         ]
+        manifests = [file for file in self._manifests() if _version_of(file) < self.version]
+        return [f"{self.path}/{found.parent.name}/{found.name}" for found in folders + manifests]
+
+    def _manifests(self) -> list[PurePosixPath]:
+        return files.find(self.spark, self.path, "manifests/*.json")
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/manifests/{version:010d}.json"
@@ -163,3 +174,8 @@ class Store:
             written.name.removeprefix(prefix): f"{folder}/{written.name}"
             for written in files.find(self.spark, target, f"{prefix}*")
         }
+
+
+def _version_of(path: PurePosixPath) -> int:
+    """The version that a manifest or a write folder was made for."""
+    return int(re.search("[0-9]+", path.name)[0])

@@ -27,6 +27,7 @@ def follow_changes(changes: Feed, path: str) -> StreamingQuery:
         arrived = batch.withColumn("change_date", F.to_date("changed_at"))
         archived = store.read(_ARCHIVE, _ARCHIVE.partitions_of(arrived))
         store.append(_ARCHIVE, arrived.distinct().join(archived, "change_id", "anti"))
+        store.compact(_ARCHIVE)
 
     return follow(changes, "review_changes", path, apply_batch)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from review_ledger.functions.bands import DEFAULT_BANDS, RiskBands
+from review_ledger.functions.dates import month_start
 from review_ledger.operators.accounts import add_up_by_group, with_staff_flag
 from review_ledger.operators.tallies import as_tallies
 from review_ledger.sources.store import Store, StoredTable
@@ -19,7 +20,7 @@ _PROFILE = StoredTable(
     "review_date date, band_no int, risk_category string, all_reviewers bigint, "
     "volunteers bigint, late_reviews bigint",
 )
-_LATE = StoredTable("late_reviews", SCHEMAS["reviews"])
+_LATE = StoredTable("late_reviews", f"{SCHEMAS['reviews']}, month date", partition_by="month")
 
 
 def follow_risk_profile(
@@ -46,7 +47,9 @@ def follow_risk_profile(
         )
         totals = add_up_by_group(as_tallies(dated), reviewers, "review_date", "band_no", "is_late")
         store.replace(_PROFILE, _add_to_profile(store.read(_PROFILE), totals, bands))
-        store.append(_LATE, with_staff_flag(dated.where("is_late"), reviewers))
+        late = with_staff_flag(dated.where("is_late"), reviewers)
+        store.append(_LATE, late.withColumn("month", month_start("recorded_at")))
+        store.compact(_LATE)
 
     return follow(reviews, "reviews", path, apply_batch)
 
@@ -58,7 +61,7 @@ def risk_profile(spark: SparkSession, path: str) -> DataFrame:
 
 def late_reviews(spark: SparkSession, path: str) -> DataFrame:
     """The reviews that were set aside, once each."""
-    return Store(spark, path).read(_LATE)
+    return Store(spark, path).read(_LATE).drop("month")
 
 
 def _add_to_profile(profile: DataFrame, totals: DataFrame, bands: RiskBands) -> DataFrame:

@@ -53,15 +53,27 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, store):
     assert set(untouched) < set(store.read(TABLE).inputFiles())
 
 
-def test_superseded_folders_are_neither_in_use_nor_being_written(spark, store, path):
+def test_compaction_gathers_only_scattered_partitions(spark, store):
+    untouched = store.read(TABLE, ["b"]).inputFiles()
+    for number in (4, 5):
+        store.append(TABLE, frame(spark, SCHEMA, [(number, "a")]))
+    store.compact(TABLE, max_folders=2)
+    gathered = store.read(TABLE, ["a"])
+    assert rows_of(gathered, "n") == [(1,), (4,), (5,)]
+    assert len({Path(file).parent for file in gathered.inputFiles()}) == 1
+    assert store.read(TABLE, ["b"]).inputFiles() == untouched
+
+
+def test_superseded_paths_are_neither_in_use_nor_being_written(spark, store, path):
     (first_write,) = Path(path, "numbers").iterdir()
+    manifests = [f"{path}/manifests/000000000{version}.json" for version in (1, 2)]
     store.replace(TABLE, frame(spark, SCHEMA, [(4, "a")]), ["a"])
     store.commit()
-    assert Store(spark, path).superseded_folders() == []
+    assert Store(spark, path).superseded_paths() == manifests[:1]
     store.replace(TABLE, frame(spark, SCHEMA, [(5, "b")]), ["b", "c"])
     store.commit()
     store.append(TABLE, frame(spark, SCHEMA, [(6, "uncommitted")]))
-    assert Store(spark, path).superseded_folders() == [str(first_write)]
+    assert Store(spark, path).superseded_paths() == [str(first_write), *manifests]
 
 
 def test_the_second_of_two_writers_fails(spark, store, path):
