@@ -17,6 +17,8 @@ REPEAT_SECONDS = 60
 # What is the same when a form is sent again.
 _FORM = ("reviewer_id", "addon_id", "risk", "points")
 
+_SLOTS_PER_BLOCK = 1024
+
 
 def double_submissions(reviews: DataFrame, *, within_seconds: int = REPEAT_SECONDS) -> DataFrame:
     """Reviews that repeat an equal one sent at most `within_seconds` earlier.
@@ -59,34 +61,58 @@ def _repeats(reviews: DataFrame, within_seconds: int) -> DataFrame:
     """The repeats among the reviews, each with its `original_review_id`.
 
     Time is cut into slots of `within_seconds`. Equal reviews in one slot are certain to share a
-    chain, so any number of them reduce to one row before anything is sorted. Chains are then
-    followed from slot to slot, and the length of the history bounds how many of those there are.
+    chain, so any number of them reduce to one row before anything is sorted.
     """
     complete = reviews.dropna(subset=["reviewer_id", "addon_id", "reviewed_at"])
-    sent = _with_an_equal(complete.select("review_id", "reviewed_at", *_FORM)).withColumn(
-        "slot", F.floor(whole_seconds(F.col("reviewed_at")) / within_seconds)
+    # Inside a struct, null equals null.
+    sent = _with_an_equal(complete.select("review_id", "reviewed_at", *_FORM)).withColumns(
+        {
+            "form": F.struct(*_FORM),
+            "slot": F.floor(whole_seconds(F.col("reviewed_at")) / within_seconds),
+        }
     )
-    slots = sent.groupBy(*_FORM, "slot").agg(
+    slots = sent.groupBy("form", "slot").agg(
         F.min(F.struct("reviewed_at", "review_id")).alias("first"),
         F.max("reviewed_at").alias("last_at"),
-        F.count("*").alias("review_count"),
     )
+    originals = materialize(_slot_originals(slots, within_seconds), "originals")
+    chained = lookup(sent, originals, ["form", "slot"], spread_by=["review_id"])
+    return chained.where(F.col("review_id") != F.col("original_review_id"))
 
-    in_order = Window.partitionBy(*_FORM).orderBy("slot")
-    pause = F.col("first.reviewed_at") - F.lag("last_at").over(in_order)
-    starts_chain = F.coalesce(pause > F.lit(timedelta(seconds=within_seconds)), F.lit(True))
-    original = F.last(F.when(F.col("starts_chain"), F.col("first.review_id")), ignorenulls=True)
-    with_repeats = (
-        slots.withColumn("starts_chain", starts_chain)
-        .withColumn("original_review_id", original.over(in_order))
-        .where((F.col("review_count") > 1) | ~F.col("starts_chain"))
-        .select(F.struct(*_FORM).alias("form"), "slot", "original_review_id")
+
+def _slot_originals(slots: DataFrame, within_seconds: int) -> DataFrame:
+    """The `original_review_id` of each slot.
+
+    Chains are followed within blocks of slots. Only the pieces that touch an end of their block
+    are then linked across blocks.
+    """
+    block, place = F.floor(F.col("slot") / _SLOTS_PER_BLOCK), F.col("slot") % _SLOTS_PER_BLOCK
+    in_blocks = _with_origin(slots.withColumn("block", block), ["form", "block"], within_seconds)
+    at_block_ends = (
+        in_blocks.groupBy("form", "block", F.col("origin").alias("first"))
+        .agg(
+            F.max("last_at").alias("last_at"),
+            F.bool_or(place.isin(0, _SLOTS_PER_BLOCK - 1)).alias("touches_end"),
+        )
+        .where("touches_end")
+    )
+    links = _with_origin(at_block_ends, ["form"], within_seconds).select(
+        F.col("first.review_id").alias("piece"), F.col("origin.review_id").alias("linked_to")
+    )
+    return (
+        in_blocks.withColumn("piece", F.col("origin.review_id"))
+        .join(links, "piece", "left")
+        .select("form", "slot", F.coalesce("linked_to", "piece").alias("original_review_id"))
     )
 
-    # Inside a struct, null equals null.
-    forms = sent.withColumn("form", F.struct(*_FORM))
-    chained = lookup(forms, with_repeats, ["form", "slot"], spread_by=["review_id"])
-    return chained.where(F.col("review_id") != F.col("original_review_id"))
+
+def _with_origin(spans: DataFrame, keys: list[str], within_seconds: int) -> DataFrame:
+    """For spans from a `first` review to `last_at`, add the first review of their chain."""
+    in_order = Window.partitionBy(*keys).orderBy("last_at")
+    pause = F.col("first.reviewed_at") - F.lag("last_at").over(in_order)
+    starts_chain = F.coalesce(pause > F.lit(timedelta(seconds=within_seconds)), F.lit(True))
+    starts = spans.withColumn("origin", F.when(starts_chain, F.col("first")))
+    return starts.withColumn("origin", F.last("origin", ignorenulls=True).over(in_order))
 
 
 def _with_an_equal(reviews: DataFrame) -> DataFrame:

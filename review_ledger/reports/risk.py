@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from review_ledger.functions.dates import quarter_start
 from review_ledger.functions.measures import average_risk
 from review_ledger.operators.accounts import with_staff_flag
-from review_ledger.operators.joins import SkewedKey
+from review_ledger.operators.joins import SkewedKey, lookup
 from review_ledger.operators.periods import ReportDates, in_periods, weeks
+from review_ledger.sources.files import materialize
+
+_PERCENTILES = {"median_risk": 50, "p90_risk": 90}
 
 # No decimal(12,2) reaches this, so it stands in for an open end of a band.
 _RISK_LIMIT = 10**10
@@ -59,34 +62,44 @@ def risk_profile_by_scheme(
 def reviewer_risk_percentiles(reviews: DataFrame, reviewers: DataFrame) -> DataFrame:
     """Each reviewer's mean risk beside the exact median, 90th percentile and maximum.
 
-    Percentiles are scores that occur, by nearest rank. They come from running counts over a
-    reviewer's distinct scores, so the busiest account's reviews are never sorted in one task.
+    Percentiles are scores that occur, by nearest rank. A first pass counts scores on a coarse grid
+    to find the cell that holds each rank, and a second counts only the scores in those cells. So
+    the busiest account's reviews are never sorted in one task.
     """
+    scored = reviews.where(F.isnotnull("risk")).withColumn("cell", _cell("risk"))
     reviewer = Window.partitionBy("reviewer_id")
+    cells = (
+        scored.groupBy("reviewer_id", "cell")
+        .agg(F.count("*").alias("count"), F.sum("risk").alias("sum"), F.max("risk").alias("max"))
+        .withColumns(
+            {
+                "scored_count": F.sum("count").over(reviewer),
+                "risk_sum": F.sum("sum").over(reviewer),
+                "max_risk": F.max("max").over(reviewer),
+            }
+        )
+        .withColumn("percent", F.explode(F.lit(list(_PERCENTILES.values()))))
+        .withColumn("rank", F.ceil(F.col("scored_count") * F.col("percent") / 100))
+    )
+    wanted = materialize(_holding_rank(cells, "cell").drop("count", "sum", "max"), "rank-cells")
+
+    ranks = wanted.select("reviewer_id", "cell", "percent", "rank")
     scores = (
-        reviews.where(F.isnotnull("risk"))
-        .groupBy("reviewer_id", "risk")
+        lookup(scored, ranks, ["reviewer_id", "cell"], spread_by=["review_id"])
+        .groupBy("reviewer_id", "percent", "rank", "risk")
         .count()
-        .withColumn("at_or_below", F.sum("count").over(reviewer.orderBy("risk")))
-        .withColumn("scored_count", F.sum("count").over(reviewer))
     )
-
-    def percentile(percent: int) -> Column:
-        reached = F.col("at_or_below") * 100 >= F.col("scored_count") * percent
-        return F.min(F.when(reached, F.col("risk")))
-
+    percentiles = [
+        F.max(F.when(F.col("percent") == percent, F.col("risk"))).alias(name)
+        for name, percent in _PERCENTILES.items()
+    ]
     return (
-        scores.groupBy("reviewer_id", "scored_count")
-        .agg(
-            F.sum(F.col("risk") * F.col("count")).alias("risk_sum"),
-            percentile(50).alias("median_risk"),
-            percentile(90).alias("p90_risk"),
-            F.max("risk").alias("max_risk"),
-        )
+        _holding_rank(scores, "risk")
+        .join(wanted, ["reviewer_id", "percent"])
         .join(reviewers, "reviewer_id")
-        .select(
-            "reviewer_id", "scored_count", average_risk(), "median_risk", "p90_risk", "max_risk"
-        )
+        .groupBy("reviewer_id", "scored_count", "risk_sum", "max_risk")
+        .agg(*percentiles)
+        .select("reviewer_id", "scored_count", average_risk(), *_PERCENTILES, "max_risk")
     )
 
 
@@ -111,6 +124,14 @@ def approx_risk_cutoffs(
     )
 
 
+def _holding_rank(counts: DataFrame, order: str) -> DataFrame:
+    """Per reviewer and percent, the row whose `count` covers `rank`, with the rank within it."""
+    in_order = Window.partitionBy("reviewer_id", "percent").orderBy(order)
+    below = F.sum("count").over(in_order) - F.col("count")
+    within = counts.withColumn("rank", F.col("rank") - below)
+    return within.where(F.col("rank").between(1, F.col("count")))
+
+
 def _cell(risk: str) -> Column:
     """A score's place on a logarithmic grid with four cells per doubling."""
     score = F.col(risk).cast("double")
