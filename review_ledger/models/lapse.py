@@ -10,6 +10,7 @@ from review_ledger.functions.measures import sum_if
 from review_ledger.models.linear import fit, linear_score
 from review_ledger.operators.accounts import staff_flag
 from review_ledger.operators.periods import Period, in_periods, within_span
+from review_ledger.operators.tallies import tally
 from review_ledger.sources.files import materialize
 
 # A volunteer is active with a review in the last this many days, and lapses without one in the
@@ -44,11 +45,9 @@ def _snapshots(reviews: DataFrame, reviewers: DataFrame, days: list[date]) -> Da
     """The past activity and the outcome of every volunteer who is active on each date."""
     before, after = timedelta(days=_HISTORY_DAYS), timedelta(days=WINDOW_DAYS)
     periods = [Period(day, day - before, day + after) for day in days]
-    daily = (
-        within_span(reviews, periods)
-        .groupBy("reviewer_id", F.to_date("reviewed_at").alias("review_date"))
-        .count()
-        .join(reviewers.where(~staff_flag()).select("reviewer_id"), "reviewer_id")
+    review_date = F.to_date("reviewed_at").alias("review_date")
+    daily = tally(within_span(reviews, periods), "reviewer_id", review_date).join(
+        reviewers.where(~staff_flag()), "reviewer_id", "semi"
     )
     days_ago = F.date_diff("as_of", "review_date")
     past, recent = days_ago > 0, days_ago.between(1, WINDOW_DAYS)
@@ -56,8 +55,8 @@ def _snapshots(reviews: DataFrame, reviewers: DataFrame, days: list[date]) -> Da
         in_periods(daily, periods, "review_date")
         .groupBy("as_of", "reviewer_id")
         .agg(
-            sum_if(recent, "count").alias("recent_reviews"),
-            sum_if(past & ~recent, "count").alias("earlier_reviews"),
+            sum_if(recent, "review_count").alias("recent_reviews"),
+            sum_if(past & ~recent, "review_count").alias("earlier_reviews"),
             F.count_if(recent).alias("recent_days"),
             F.min(F.when(past, days_ago)).alias("idle_days"),
             F.max(F.when(past, days_ago)).alias("known_days"),

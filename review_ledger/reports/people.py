@@ -96,11 +96,10 @@ def reviewer_streaks(
 
     Of equally long streaks, the latest is the longest.
     """
+    dated = reviews.where(F.isnotnull("reviewed_at"))
     listed = (
-        reviews.where(F.isnotnull("reviewed_at"))
-        .groupBy("reviewer_id", dates.monday_of("reviewed_at").alias("monday"))
-        .count()
-        .where(F.col("count") >= min_reviews)
+        tally(dated, "reviewer_id", dates.monday_of("reviewed_at").alias("monday"))
+        .where(F.col("review_count") >= min_reviews)
         .join(reviewers, "reviewer_id", "semi")
     )
     # Going back one week per listed week so far leads to the same day throughout a streak.

@@ -21,7 +21,7 @@ def volunteer_share_trend(
 ) -> DataFrame:
     """The volunteers' share of each week's reviews and risk, and of the week before's reviews."""
     days = distinct_dates(as_of)
-    totals = add_up_by_group(as_tallies(_fortnights(reviews, days)), reviewers, "as_of", "in_week")
+    totals = add_up_by_group(_fortnights(reviews, days), reviewers, "as_of", "in_week")
     in_week, by_volunteer = F.col("in_week"), ~F.col("is_staff")
 
     def share(period: Column, amount: str) -> Column:
@@ -50,8 +50,8 @@ def weekly_list_changes(
         _fortnights(reviews, as_of)
         .groupBy("as_of", "reviewer_id")
         .agg(
-            F.count_if("in_week").alias("week_reviews"),
-            F.count_if(~F.col("in_week")).alias("previous_reviews"),
+            sum_if(F.col("in_week"), "review_count").alias("week_reviews"),
+            sum_if(~F.col("in_week"), "review_count").alias("previous_reviews"),
         )
     )
     listed = F.col("week_reviews") >= min_reviews
@@ -110,6 +110,6 @@ def _trailing_addons(dated: DataFrame, reviewers: DataFrame) -> DataFrame:
 
 
 def _fortnights(reviews: DataFrame, as_of: ReportDates) -> DataFrame:
-    """The reviews of the two weeks before each date; `in_week` marks those of the later one."""
+    """Tallies of the two weeks before each date; `in_week` marks those of the later one."""
     in_week = F.col("reviewed_at") >= F.date_sub("as_of", WEEK_DAYS)
-    return in_periods(reviews, weeks(as_of, count=2)).withColumn("in_week", in_week)
+    return in_periods(as_tallies(reviews), weeks(as_of, count=2)).withColumn("in_week", in_week)

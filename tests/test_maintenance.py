@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from review_ledger.maintenance import accounts, changes, dump_ingest, history, totals, validation
 from review_ledger.plans import upkeep
-from review_ledger.reports import people, weekly
+from review_ledger.reports import people, trends, weekly
 from review_ledger.sources.tables import InvalidTableError, Tables
 from tests.awkward_tables import awkward_tables
 from tests.small_week import AS_OF
@@ -153,6 +153,8 @@ def test_daily_totals_stand_in_for_the_reviews(spark, reviews, reviewers, path):
         partial(weekly.weekly_contributions, as_of=AS_OF),
         partial(weekly.volunteer_ratio, as_of=AS_OF),
         partial(weekly.quarterly_contributions, as_of=AS_OF, to_date=True),
+        partial(trends.weekly_list_changes, as_of=AS_OF),
+        partial(people.reviewer_streaks, min_reviews=3),
         people.quarterly_leaderboard,
     ):
         assert rows_of(report(tallies, reviewers)) == rows_of(report(reviews, reviewers))

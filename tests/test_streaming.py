@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from itertools import count
 
@@ -15,7 +16,15 @@ from review_ledger.sources.tables import Tables
 from review_ledger.streaming import archive, contributions, milestones, risk
 from review_ledger.streaming.feeds import Feed
 from tests.awkward_tables import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, review, rows_of, run_sql, stop_at_commit
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    change,
+    review,
+    rows_of,
+    run_sql,
+    stop_at_commit,
+)
 
 _file_numbers = count()
 
@@ -135,6 +144,17 @@ def test_a_milestone_appears_at_once_and_a_late_review_corrects_it(spark, review
     assert after_delivering(1) == [(5, datetime(2024, 4, 5), 15)]
 
 
+def test_a_polling_stream_takes_files_as_they_come(spark, feed, path):
+    stream = archive.follow_changes(replace(feed, interval="100 milliseconds"), path)
+    try:
+        for change_id in (1, 2):
+            deliver(feed, "review_changes", [change(1, 7), change(change_id, 7)])
+            stream.processAllAvailable()
+            assert archive.archived_changes(spark, path).count() == change_id
+    finally:
+        stream.stop()
+
+
 def test_a_store_refuses_a_stream_with_another_checkpoint(spark, feed, path):
     Store(spark, path).commit(stream_id="an earlier stream", batch_id=9)
     deliver(feed, "review_changes", [])
