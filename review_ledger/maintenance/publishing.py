@@ -54,7 +54,7 @@ def refresh_stale_reports(
     """Remake just the reports that reviews recorded since their last run have made stale.
 
     A remade report holds no work done after its date. Returns each date's counts of late reviews
-    and whether it was `remade`.
+    and whether it was `remade`; a date stays stale until that run is added to `report_runs`.
     """
     dates = materialize(stale_reports(reviews, reviewers, report_runs), "stale-reports")
     stale = [row.as_of for row in dates.where("is_stale").select("as_of").collect()]

@@ -64,8 +64,8 @@ def date_rows(spark: SparkSession, as_of: ReportDates) -> DataFrame:
     return spark.createDataFrame(pa.table({"as_of": pa.array(distinct_dates(as_of), pa.date32())}))
 
 
-def sized_for_join(table: DataFrame, row_count: int) -> DataFrame:
-    """Ready a table of a date and a value for a join: broadcast unless it has very many rows."""
+def broadcast_if_short(table: DataFrame, row_count: int) -> DataFrame:
+    """Have a join broadcast a table of a date and a value, or shuffle it if it is very long."""
     return F.broadcast(table) if row_count <= _MAX_BROADCAST_DAYS else table.hint("merge")
 
 
@@ -121,4 +121,4 @@ def _calendar(spark: SparkSession, periods: Sequence[Period]) -> DataFrame:
     )
     days = F.sequence("start", F.date_sub("end", 1))
     calendar = spark.createDataFrame(bounds).select("as_of", F.explode(days).alias("day"))
-    return sized_for_join(calendar, sum((period.end - period.start).days for period in periods))
+    return broadcast_if_short(calendar, sum((period.end - period.start).days for period in periods))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from review_ledger.maintenance import validation
 from review_ledger.operators.periods import run_dates
-from review_ledger.plans.defaults import COUNTED_CTE, EVERY_WEEK_CTES
+from review_ledger.plans.shared_sql import COUNTED_CTE, EVERY_WEEK_CTES
 from review_ledger.reports import audits, repeats
 from review_ledger.sources.files import new_folder
 from review_ledger.sources.tables import Tables

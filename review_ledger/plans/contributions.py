@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from review_ledger.operators.periods import run_dates
-from review_ledger.plans.defaults import (
+from review_ledger.plans.defaults import REPORT_DATE
+from review_ledger.plans.shared_sql import (
     EVERY_WEEK_CTES,
     ONE_WEEK_CTES,
     POINTS_AGGREGATE,
-    REPORT_DATE,
     RISK_AGGREGATES,
 )
 from review_ledger.reports import weekly

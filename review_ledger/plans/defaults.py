@@ -1,45 +1,14 @@
-"""What the jobs and their SQL statements have in common."""
+"""The dates that jobs use unless they are given others.
 
-from datetime import date
+Jobs never read the clock, so that they can be run again with the same result.
+"""
 
-# The report date of a job that is not given one. Jobs never read the clock, so that they can be
-# run again with the same result.
-REPORT_DATE = date(2024, 4, 3)
-
-# The reviews that have an account, with everything that reports derive from a single review.
-COUNTED_CTE = """
-counted AS (
-    SELECT reviews.*, name, coalesce(reviewers.is_staff, false) AS is_staff,
-        CASE WHEN reviewers.is_staff THEN 'Staff' ELSE 'Volunteers' END AS reviewer_group,
-        reviewed_at::DATE AS review_date,
-        date_trunc('quarter', reviewed_at)::DATE AS quarter_start,
-        CASE WHEN risk IS NULL THEN 0 WHEN risk < 25 THEN 1 WHEN risk < 75 THEN 2
-            WHEN risk < 150 THEN 3 ELSE 4 END AS band_no,
-        ['unscored', 'low', 'medium', 'high', 'highest'][band_no + 1] AS risk_category
-    FROM reviews JOIN reviewers USING (reviewer_id)
-)"""
-
-_WEEK_CTE = """
-week AS (
-    SELECT * FROM dates JOIN counted ON review_date >= as_of - 7 AND review_date < as_of
-)"""
+from datetime import date, datetime
 
-# `dates`, `counted` and the counted reviews of each date's `week`: for one date, and for all runs.
-ONE_WEEK_CTES = f"dates AS (SELECT DATE '{REPORT_DATE}' AS as_of), {COUNTED_CTE}, {_WEEK_CTE}"
-EVERY_WEEK_CTES = f"dates AS (SELECT DISTINCT as_of FROM report_runs), {COUNTED_CTE}, {_WEEK_CTE}"
-
-# The reviews that exist after the change feed.
-MERGED_CTE = """
-merged AS (
-    SELECT review_id, reviewer_id, addon_id, reviewed_at, risk, points,
-        NULL::BIGINT AS last_change_id
-    FROM reviews ANTI JOIN review_changes USING (review_id)
-    UNION ALL
-    SELECT review_id, reviewer_id, addon_id, reviewed_at, risk, points, change_id
-    FROM review_changes
-    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY change_id DESC) = 1
-        AND change_type <> 'delete'
-)"""
+REPORT_DATE = date(2024, 4, 3)
+SCRIPT_DATE = date(2024, 3, 7)
+HOLD_OUT_FROM = date(2024, 4, 1)
+FORECAST_FROM = date(2024, 5, 1)
 
-RISK_AGGREGATES = "sum(risk)::DOUBLE AS total_risk, sum(risk)::DOUBLE / count(risk) AS average_risk"
-POINTS_AGGREGATE = "coalesce(sum(points), 0)::BIGINT AS points"
+# The recording times at which a backfill of the history commits what it has loaded so far.
+LOAD_CUTOFFS = (datetime(2024, 1, 1), datetime(2024, 4, 3))

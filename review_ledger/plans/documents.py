@@ -8,12 +8,12 @@ from review_ledger.maintenance import publishing
 from review_ledger.operators import html
 from review_ledger.operators.periods import run_dates
 from review_ledger.plans.calendar import CALENDAR_CTE
-from review_ledger.plans.defaults import (
+from review_ledger.plans.defaults import REPORT_DATE
+from review_ledger.plans.shared_sql import (
     COUNTED_CTE,
     EVERY_WEEK_CTES,
     ONE_WEEK_CTES,
     POINTS_AGGREGATE,
-    REPORT_DATE,
 )
 from review_ledger.reports import documents, pages, scripted, weekly
 from review_ledger.reports.documents import MAIL_STYLES, ReportOptions

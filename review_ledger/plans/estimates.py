@@ -14,13 +14,10 @@ from review_ledger.models import (
     unusual_weeks,
 )
 from review_ledger.operators.periods import run_dates
-from review_ledger.plans.defaults import REPORT_DATE
+from review_ledger.plans.defaults import FORECAST_FROM, HOLD_OUT_FROM, REPORT_DATE
 from review_ledger.sources.files import new_folder
 from review_ledger.sources.tables import Tables
 
-HOLD_OUT_FROM = date(2024, 4, 1)
-FORECAST_FROM = date(2024, 5, 1)
-
 
 def approx_addons_reviewed(
     spark: SparkSession, data_dir: str, output: str | None = None

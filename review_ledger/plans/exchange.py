@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from review_ledger.functions.measures import MIN_REVIEWS
 from review_ledger.maintenance import dump_ingest
-from review_ledger.plans.defaults import COUNTED_CTE, POINTS_AGGREGATE, RISK_AGGREGATES
+from review_ledger.plans.defaults import SCRIPT_DATE
+from review_ledger.plans.shared_sql import COUNTED_CTE, POINTS_AGGREGATE, RISK_AGGREGATES
 from review_ledger.reports import dumps
 from review_ledger.reports.scripted import packaged_script
 from review_ledger.sources import tsv
@@ -14,8 +15,6 @@ from review_ledger.sources.files import new_folder
 from review_ledger.sources.sql_files import run_sql_file
 from review_ledger.sources.tables import SCHEMAS, Tables
 
-SCRIPT_DATE = date(2024, 3, 7)
-
 # The distinct `lines` after the header, with their cells, and the same lines `typed`.
 _DUMP_CTES = r"""
 lines AS (

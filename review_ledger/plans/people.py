@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from review_ledger.plans.defaults import COUNTED_CTE, POINTS_AGGREGATE, RISK_AGGREGATES
+from review_ledger.plans.shared_sql import COUNTED_CTE, POINTS_AGGREGATE, RISK_AGGREGATES
 from review_ledger.reports import people, staffing
 from review_ledger.sources.tables import Tables
 

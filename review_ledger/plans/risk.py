@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from review_ledger.operators.periods import run_dates
-from review_ledger.plans.defaults import COUNTED_CTE, EVERY_WEEK_CTES, REPORT_DATE
+from review_ledger.plans.defaults import REPORT_DATE
+from review_ledger.plans.shared_sql import COUNTED_CTE, EVERY_WEEK_CTES
 from review_ledger.reports import addons, risk
 from review_ledger.sources.tables import Tables
 

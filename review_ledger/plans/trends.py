@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from review_ledger.operators.periods import run_dates
-from review_ledger.plans.defaults import (
+from review_ledger.plans.shared_sql import (
     COUNTED_CTE,
     EVERY_WEEK_CTES,
     POINTS_AGGREGATE,

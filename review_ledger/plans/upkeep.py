@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from review_ledger.maintenance import accounts, changes, history, totals
 from review_ledger.operators.periods import run_dates
-from review_ledger.plans.defaults import MERGED_CTE, POINTS_AGGREGATE, RISK_AGGREGATES
+from review_ledger.plans.defaults import LOAD_CUTOFFS
+from review_ledger.plans.shared_sql import MERGED_CTE, POINTS_AGGREGATE, RISK_AGGREGATES
 from review_ledger.reports.weekly import weekly_contributions
 from review_ledger.sources.files import new_folder
 from review_ledger.sources.tables import Tables
 
-# The recording times at which a backfill of the history commits what it has loaded so far.
-LOAD_CUTOFFS = (datetime(2024, 1, 1), datetime(2024, 4, 3))
-
 
 def review_history_load(
     spark: SparkSession,

@@ -9,12 +9,12 @@ from review_ledger.operators.accounts import add_up_by_group, staff_flag
 from review_ledger.operators.joins import lookup
 from review_ledger.operators.periods import (
     ReportDates,
+    broadcast_if_short,
     date_rows,
     distinct_dates,
     in_periods,
     quarters,
     run_dates,
-    sized_for_join,
     weeks,
 )
 from review_ledger.operators.tallies import as_tallies, tally
@@ -93,7 +93,7 @@ def stale_reports(reviews: DataFrame, reviewers: DataFrame, report_runs: DataFra
     week_or_quarter = [min(both) for both in zip(weeks(days), quarters(days, to_date=True))]
     late = (
         in_periods(reviews, week_or_quarter)
-        .join(sized_for_join(last_runs, len(days)), "as_of")
+        .join(broadcast_if_short(last_runs, len(days)), "as_of")
         .where(F.col("recorded_at") > F.col("last_ran_at"))
     )
 

@@ -18,11 +18,13 @@ ALL = "all"
 # A class, the pair of a group and a band, is one bit of a 64-bit mask.
 _MAX_BANDS = 30
 
+_ID_COUNTS = ("reviewer_count", "addon_count")
+
 
 def contribution_subtotals(
     reviews: DataFrame, reviewers: DataFrame, bands: RiskBands = DEFAULT_BANDS
 ) -> DataFrame:
-    """Totals for each combination of the three, any of which may be `all`.
+    """Totals per quarter, group and category, any of which may be `all`.
 
     Reviewers and add-ons are counted exactly at every level. A cube with two distinct counts
     would copy each review 24 times. Instead, each id gets a bit mask of the classes that it
@@ -30,40 +32,19 @@ def contribution_subtotals(
     """
     if len(bands.names) > _MAX_BANDS:
         raise ValueError(f"subtotals take at most {_MAX_BANDS} bands")
-    dated = reviews.where(F.isnotnull("reviewed_at")).withColumns(
-        {"quarter": quarter_start("reviewed_at"), "band_no": bands.band_no()}
-    )
-    class_no = F.col("band_no") * 2 + F.col("is_staff").cast("int")
-    classes = F.call_function("shiftleft", F.lit(1).cast("bigint"), class_no)
-    per_review = with_staff_flag(dated, reviewers).withColumn("classes", classes)
-    per_reviewer = materialize(
-        with_accounts(tally(dated, "reviewer_id", "quarter", "band_no"), reviewers).select(
-            "reviewer_id", "quarter", classes.alias("classes"), *TALLY_COLUMNS
-        ),
-        "reviewer-classes",
-    )
-
-    totals = _per_quarter_and_overall(per_reviewer, "classes").agg(*sums())
-    id_counts = {
-        "reviewer_count": _ids_per_mask(per_reviewer, "reviewer_id"),
-        "addon_count": _ids_per_mask(per_review, "addon_id"),
-    }
-    for name, counted in id_counts.items():
-        named = counted.withColumnRenamed("count", name)
-        totals = totals.unionByName(named, allowMissingColumns=True)
-
     return (
-        totals.select("*", F.inline(_subtotals(bands)))
+        _counts_per_mask(reviews, reviewers, bands)
+        .select("*", F.inline(_subtotals(bands)))
         .where(F.col("classes").bitwiseAND(F.col("covered")) != 0)
         .withColumn("quarter_name", F.coalesce(quarter_name("quarter"), F.lit(ALL)))
         .groupBy("quarter_name", "reviewer_group", "risk_category")
-        .agg(*sums(), *(F.zeroifnull(F.sum(name)).alias(name) for name in id_counts))
+        .agg(*sums(), *(F.zeroifnull(F.sum(name)).alias(name) for name in _ID_COUNTS))
         .select(
             "quarter_name",
             "reviewer_group",
             "risk_category",
             "review_count",
-            *id_counts,
+            *_ID_COUNTS,
             total_risk(),
             average_risk(),
             "points",
@@ -71,17 +52,39 @@ def contribution_subtotals(
     )
 
 
+def _counts_per_mask(reviews: DataFrame, reviewers: DataFrame, bands: RiskBands) -> DataFrame:
+    """Rows of a quarter and a mask of `classes`, each with a tally or one of the id counts."""
+    dated = reviews.where(F.isnotnull("reviewed_at")).withColumns(
+        {"quarter": quarter_start("reviewed_at"), "band_no": bands.band_no()}
+    )
+    class_no = F.col("band_no") * 2 + F.col("is_staff").cast("int")
+    classes = F.call_function("shiftleft", F.lit(1).cast("bigint"), class_no)
+    per_review = with_staff_flag(dated, reviewers).withColumn("classes", classes)
+    per_reviewer = materialize(
+        with_accounts(tally(dated, "reviewer_id", "quarter", "band_no"), reviewers).select(
+            "reviewer_id", "quarter", classes.alias("classes"), *TALLY_COLUMNS
+        ),
+        "reviewer-classes",
+    )
+
+    totals = _per_quarter_and_overall(per_reviewer, "classes").agg(*sums())
+    people = _ids_per_mask(per_reviewer, "reviewer_id", "reviewer_count")
+    addons = _ids_per_mask(per_review, "addon_id", "addon_count")
+    ids = people.unionByName(addons, allowMissingColumns=True)
+    return totals.unionByName(ids, allowMissingColumns=True)
+
+
 def _per_quarter_and_overall(rows: DataFrame, key: str) -> GroupedData:
     """Group by `key` and quarter, and by `key` alone under a null quarter."""
     return rows.groupingSets([[key, "quarter"], [key]], key, "quarter")
 
 
-def _ids_per_mask(rows: DataFrame, id_column: str) -> DataFrame:
+def _ids_per_mask(rows: DataFrame, id_column: str, name: str) -> DataFrame:
     """How many ids have each mask of classes, per quarter and overall."""
     classes = F.bit_or("classes").alias("classes")
     quarterly = rows.where(F.isnotnull(id_column)).groupBy(id_column, "quarter").agg(classes)
     masks = _per_quarter_and_overall(quarterly, id_column).agg(classes)
-    return masks.groupBy("quarter", "classes").count()
+    return masks.groupBy("quarter", "classes").agg(F.count("*").alias(name))
 
 
 def _subtotals(bands: RiskBands) -> Column:

@@ -11,7 +11,7 @@ from review_ledger.models.addon_sketches import estimate_addons_reviewed, store_
 from review_ledger.models.adjusted_risk import adjusted_average_risk
 from review_ledger.models.band_fit import DEFAULT_CENTRES, fit_risk_bands
 from review_ledger.plans import estimates, risk
-from review_ledger.plans.defaults import EVERY_WEEK_CTES
+from review_ledger.plans.shared_sql import EVERY_WEEK_CTES
 from review_ledger.sources.tables import Tables
 from tests.support import frame, review, rows_of, run_sql
 

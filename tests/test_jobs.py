@@ -9,16 +9,30 @@ from tests.support import NO_BROADCAST, assert_matches_sql, physical_plan, setti
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
+# These only have to run here. Their results are checked in the tests of the estimates, the
+# predictions and the HTML. Every other job must have a constant `NAME_SQL` in its module.
+WITHOUT_SQL = {
+    "adjusted_average_risk",
+    "approx_addons_reviewed",
+    "approx_risk_cutoffs",
+    "mail_report",
+    "review_volume_forecast",
+    "risk_band_fit",
+    "unscored_risk_model",
+    "unusual_reviewer_weeks",
+    "volunteer_lapse_model",
+}
+
 
 def check_job(spark, name, data_dir):
     job = JOBS[name]
     result = job(spark, data_dir)
     plan = physical_plan(result)
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
-    if sql := getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None):
-        assert_matches_sql(result, sql, data_dir)
-    else:
+    if name in WITHOUT_SQL:
         result.toArrow()
+    else:
+        assert_matches_sql(result, getattr(inspect.getmodule(job), f"{name.upper()}_SQL"), data_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -1,6 +1,8 @@
 from datetime import date, datetime
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from review_ledger.operators import periods
 from tests.support import frame, physical_plan, rows_of
@@ -33,6 +35,14 @@ def test_periods_agree_with_the_columns(case):
     assert periods.quarters(day) == [(day, first, last + date.resolution)]
 
 
+@given(st.dates(max_value=date(9999, 9, 30)))
+def test_any_date_lies_in_a_quarter_of_three_whole_months(day):
+    (quarter,) = periods.quarters(day)
+    assert quarter.start <= day < quarter.end
+    assert (quarter.start.day, quarter.end.day) == (1, 1)
+    assert (quarter.start.month, quarter.end.month) in {(1, 4), (4, 7), (7, 10), (10, 1)}
+
+
 @pytest.mark.parametrize("as_of", ["2024-04-03", datetime(2024, 4, 3), [date(2024, 4, 3), None]])
 def test_report_dates_must_be_dates(as_of):
     with pytest.raises(TypeError, match="report date"):

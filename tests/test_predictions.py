@@ -81,6 +81,14 @@ def test_lapse_windows_and_a_guess_from_little_history(spark, reviewers):
     assert all(0 < row[3] < 1 for row in predicted)
 
 
+def test_volunteers_who_cannot_be_told_apart_get_the_lapse_rate(spark):
+    rows = [review(who, "2024-02-10") for who in range(100)]
+    rows += [review(who, "2024-03-20") for who in range(75)]
+    reviewers = frame(spark, "reviewers", [(who,) for who in range(100)])
+    predicted = rows_of(predict_lapses(frame(spark, "reviews", rows), reviewers, AS_OF))
+    assert [row[-1] for row in predicted] == pytest.approx([0.25] * 75, abs=1e-3)
+
+
 def test_forecast_is_close_without_seeing_the_future(large):
     reviews, reviewers = large["reviews"], large["reviewers"]
     _, _, actual, forecast = zip(*rows_of(forecast_review_volume(reviews, reviewers, MAY)))

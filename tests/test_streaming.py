@@ -9,7 +9,7 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
-from review_ledger.plans.defaults import COUNTED_CTE, MERGED_CTE, POINTS_AGGREGATE
+from review_ledger.plans.shared_sql import COUNTED_CTE, MERGED_CTE, POINTS_AGGREGATE
 from review_ledger.reports import weekly
 from review_ledger.sources.store import Store
 from review_ledger.sources.tables import Tables
