@@ -12,24 +12,24 @@ from review_ledger.sources.tables import REVIEW_VALUES, REVIEW_VALUES_SCHEMA
 
 # The state of a review, as `latest_changes` returns it.
 STATE_SCHEMA = (
-    f"review_id bigint, {REVIEW_VALUES_SCHEMA}, last_change_id bigint, is_deleted boolean, "
-    "id_bucket int"
+    f"review_id bigint, {REVIEW_VALUES_SCHEMA}, last_change_id bigint, is_deleted boolean"
 )
 
 # Runs of 2**20 ids share a bucket, so that changes to recent reviews rewrite few buckets.
 _RUN_BITS = 20
 _BUCKETS = 1024
 
-_MERGED = StoredTable("merged_reviews", STATE_SCHEMA, partition_by="id_bucket")
+_MERGED = StoredTable("merged_reviews", f"{STATE_SCHEMA}, id_bucket int", partition_by="id_bucket")
 
 
 def merge_changes(reviews: DataFrame, changes: DataFrame, path: str) -> None:
     """Apply `changes` to the table under `path`, which starts as `reviews` if it is new."""
     store = Store(reviews.sparkSession, path)
+    latest = latest_changes(changes).withColumn("id_bucket", _id_bucket())
     if store.is_new:
-        store.replace(_MERGED, newer_states(_unchanged(reviews), latest_changes(changes)))
+        store.replace(_MERGED, _newer_states(_unchanged(reviews), latest))
     else:
-        store.merge(_MERGED, latest_changes(changes), newer_states)
+        store.merge(_MERGED, latest, _newer_states)
     store.commit()
 
 
@@ -41,18 +41,14 @@ def merged_reviews(spark: SparkSession, path: str) -> DataFrame:
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The state in which `changes` leave each review that they name."""
-    return (
-        changes.groupBy("review_id")
-        .agg(
-            *(F.max_by(name, "change_id").alias(name) for name in REVIEW_VALUES),
-            F.max("change_id").alias("last_change_id"),
-            F.max_by(F.col("change_type") == "delete", "change_id").alias("is_deleted"),
-        )
-        .withColumn("id_bucket", _id_bucket())
+    return changes.groupBy("review_id").agg(
+        *(F.max_by(name, "change_id").alias(name) for name in REVIEW_VALUES),
+        F.max("change_id").alias("last_change_id"),
+        F.max_by(F.col("change_type") == "delete", "change_id").alias("is_deleted"),
     )
 
 
-def newer_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def _newer_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The newer state of each review in either table.
 
     One shuffle by range both brings a review's states together and lays the result out in sorted,

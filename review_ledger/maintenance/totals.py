@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from review_ledger.functions.dates import month_start, quarter_start
 from review_ledger.functions.measures import total_risk
-from review_ledger.maintenance.changes import STATE_SCHEMA, latest_changes, newer_states
+from review_ledger.maintenance.changes import STATE_SCHEMA, latest_changes
 from review_ledger.operators.tallies import TALLY_COLUMNS, TALLY_SCHEMA, add_up, as_tallies, negated
 from review_ledger.sources.files import scratch_table
 from review_ledger.sources.store import Store, StoredTable
 from review_ledger.sources.tables import REVIEW_VALUES
 
-# The state in which the totals count each review that has changed.
-_APPLIED = StoredTable("applied_changes", STATE_SCHEMA, partition_by="id_bucket")
+# Every state that has been applied. The totals count a review in its newest one.
+_APPLIED = StoredTable("applied_changes", STATE_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -46,12 +46,14 @@ class Totals:
         applied = store.read(_APPLIED).where(nearby)
         with scratch_table(_unapplied(changes, applied), "changes") as news:
             exists = ~F.col("is_deleted")
-            originals = reviews.where(nearby).join(news.where("is_first"), "review_id", "semi")
-            superseded = applied.where(exists).join(news, "review_id", "semi")
+            first_changes = news.where(F.isnull("previous"))
+            originals = reviews.where(nearby).join(first_changes, "review_id", "semi")
+            superseded = news.select("previous.*").where(exists)
             outdated = originals.select(*REVIEW_VALUES).union(superseded.select(*REVIEW_VALUES))
             corrections = self._tallies(news.where(exists)).union(negated(self._tallies(outdated)))
             self._add(store, corrections)
-            store.merge(_APPLIED, news.drop("is_first"), newer_states)
+            store.append(_APPLIED, news)
+        store.compact(_APPLIED)
 
     def _add(self, store: Store, tallies: DataFrame) -> list[str]:
         """Add tallies to the stored ones. A row that has no review left goes."""
@@ -126,12 +128,12 @@ def daily_tallies(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _unapplied(changes: DataFrame, applied: DataFrame) -> DataFrame:
-    """The states that are newer than the applied ones; `is_first` if the review has none."""
-    applied_ids = applied.select("review_id", F.col("last_change_id").alias("applied_id"))
-    return (
-        latest_changes(changes)
-        .join(applied_ids, "review_id", "left")
-        .withColumn("is_first", F.isnull("applied_id"))
-        .where(F.col("is_first") | (F.col("last_change_id") > F.col("applied_id")))
-        .drop("applied_id")
+    """The states that are newer than the applied ones, each with the `previous` one, if any."""
+    previous = (
+        applied.join(changes.select("review_id").distinct(), "review_id", "semi")
+        .groupBy("review_id")
+        .agg(F.max(F.struct("last_change_id", "is_deleted", *REVIEW_VALUES)).alias("previous"))
     )
+    is_newer = F.col("last_change_id") > F.col("previous.last_change_id")
+    paired = latest_changes(changes).join(previous, "review_id", "left")
+    return paired.where(F.isnull("previous") | is_newer)

@@ -31,16 +31,18 @@ def quarterly_leaderboard(reviews: DataFrame, reviewers: DataFrame, *, top: int
         .count()
         .select(*score, (_sum_before("count", best_first) + 1).alias("points_rank"))
     )
-    ranked = lookup(standings, ranks, score, spread_by=["reviewer_id"])
+    ranked = lookup(standings, materialize(ranks, "ranks"), score, spread_by=["reviewer_id"])
 
-    leaders = ranked.where(F.col("points_rank") <= top)
+    # Ties can make the leaders many, so their measured size decides whether they are broadcast.
+    leaders = materialize(ranked.where(F.col("points_rank") <= top), "leaders")
+    person = ["quarter_start", "reviewer_id"]
     earlier = ranked.select(
         F.add_months("quarter_start", 3).alias("quarter_start"),
         "reviewer_id",
         F.col("points_rank").alias("previous_rank"),
     )
     return (
-        leaders.join(earlier, ["quarter_start", "reviewer_id"], "left")
+        leaders.join(earlier.join(leaders, person, "semi"), person, "left")
         .join(reviewers.select("reviewer_id", "name"), "reviewer_id")
         .select(
             "quarter_start",

@@ -28,17 +28,20 @@ def follow_weekly_contributions(
 ) -> StreamingQuery:
     """Keep the weekly list of every calendar date current.
 
-    Each batch is added to stored daily totals, from which the lists of the affected months are
-    made again.
+    Each batch is added to stored daily totals. From those, the rows of the batch's reviewers are
+    made again for the affected months.
     """
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
         changed = set(DAILY.add_reviews(store, batch))
         # A day counts for dates up to a week later, which may lie in the next month.
         affected = changed | _months_away(changed, 1)
+        active = batch.select("reviewer_id").distinct()
         days = store.read(DAILY.table, affected | _months_away(affected, -1))
-        lists = _weekly_lists(days, reviewers, min_reviews)
-        store.replace(_WEEKLY, lists.where(F.col("month").cast("string").isin(affected)), affected)
+        lists = _weekly_lists(days.join(active, "reviewer_id", "semi"), reviewers, min_reviews)
+        remade = lists.where(F.col("month").cast("string").isin(affected))
+        kept = store.read(_WEEKLY, affected).join(active, "reviewer_id", "anti")
+        store.replace(_WEEKLY, kept.unionByName(remade), affected)
 
     return follow(reviews, "reviews", path, apply_batch)
 
@@ -79,13 +82,15 @@ def _weekly_lists(days: DataFrame, reviewers: DataFrame, min_reviews: int) -> Da
         "as_of", F.explode(report_dates_after("review_date"))
     )
     listed = add_up(copies, "reviewer_id", "as_of").where(F.col("review_count") >= min_reviews)
-    return with_accounts(listed, reviewers).withColumns(
-        {
-            "total_risk": total_risk(),
-            "average_risk": average_risk(),
-            "addons_reviewed": F.col("review_count"),
-            "month": month_start("as_of"),
-        }
+    return with_accounts(listed, reviewers).select(
+        "as_of",
+        "reviewer_id",
+        "is_staff",
+        total_risk(),
+        average_risk(),
+        "points",
+        F.col("review_count").alias("addons_reviewed"),
+        month_start("as_of").alias("month"),
     )
 
 

@@ -64,6 +64,14 @@ def test_compaction_gathers_only_scattered_partitions(spark, store):
     assert store.read(TABLE, ["b"]).inputFiles() == untouched
 
 
+def test_compaction_of_a_table_without_partitions(spark, store):
+    for number in range(3):
+        store.append(PLAIN, frame(spark, SCHEMA, [(number, None)]))
+    store.compact(PLAIN, max_folders=2)
+    assert rows_of(store.read(PLAIN), "n") == [(0,), (1,), (2,)]
+    assert len({Path(file).parent for file in store.read(PLAIN).inputFiles()}) == 1
+
+
 def test_superseded_paths_are_neither_in_use_nor_being_written(spark, store, path):
     (first_write,) = Path(path, "numbers").iterdir()
     manifests = [f"{path}/manifests/000000000{version}.json" for version in (1, 2)]
