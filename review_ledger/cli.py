@@ -26,13 +26,33 @@ from review_ledger.streaming.feeds import Feed
 
 PASSWORD_VARIABLE = "REVIEW_LEDGER_PASSWORD"
 
-# Each stream, with the fixed table that it needs.
+# How each stream is started, the fixed table that this needs, and how its result is read.
 _STREAMS = {
-    "weekly_contributions": (contributions.follow_weekly_contributions, "reviewers"),
-    "quarterly_contributions": (contributions.follow_quarterly_contributions, "reviews"),
-    "risk_profile": (risk.follow_risk_profile, "reviewers"),
-    "fifth_review": (milestones.follow_milestones, "reviewers"),
-    "change_archive": (archive.follow_changes, None),
+    "weekly_contributions": (
+        contributions.follow_weekly_contributions,
+        "reviewers",
+        lambda tables, path: contributions.weekly_contributions(tables.spark, path),
+    ),
+    "quarterly_contributions": (
+        contributions.follow_quarterly_contributions,
+        "reviews",
+        lambda tables, path: contributions.quarterly_contributions(tables["reviewers"], path),
+    ),
+    "risk_profile": (
+        risk.follow_risk_profile,
+        "reviewers",
+        lambda tables, path: risk.risk_profile(tables.spark, path),
+    ),
+    "fifth_review": (
+        milestones.follow_milestones,
+        "reviewers",
+        lambda tables, path: milestones.milestones(tables.spark, path),
+    ),
+    "change_archive": (
+        archive.follow_changes,
+        None,
+        lambda tables, path: archive.archived_changes(tables.spark, path),
+    ),
 }
 
 # Options of `run` that are handed to a job, if it has a parameter of that name.
@@ -75,8 +95,6 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(action=_run)
     run.add_argument("job", choices=JOBS, metavar="JOB", help="one of those that `jobs` lists")
     run.add_argument("--source", required=True, type=_location, help=tables)
-    run.add_argument("--result", type=_location, help="new folder for the result")
-    run.add_argument("--format", choices=("parquet", "tsv"), default="parquet")
     run.add_argument("--as-of", type=_date, metavar="YYYY-MM-DD")
     run.add_argument("--output", type=_location, help="folder of what the job stores")
     run.add_argument("--min-reviews", type=_positive)
@@ -88,9 +106,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("stream", choices=_STREAMS)
     stream.add_argument("--source", required=True, type=_location, help=tables)
     stream.add_argument("--inbox", required=True, type=_location, help="folder of arriving files")
-    stream.add_argument("--output", required=True, type=_location, help="folder of the result")
+    stream.add_argument("--output", required=True, type=_location, help="folder of its state")
     stream.add_argument("--interval", help="keep polling, such as every '5 minutes'")
 
+    for command in (run, stream):
+        command.add_argument("--result", type=_location, help="new folder for the result's rows")
+        command.add_argument("--format", choices=("parquet", "tsv"), default="parquet")
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(action=_list_jobs)
     return parser
 
@@ -160,7 +182,18 @@ def _report_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DataF
 
 
 def _run(args: argparse.Namespace) -> None:
-    result = JOBS[args.job](get_session(), args.source, **_job_options(args))
+    _deliver(JOBS[args.job](get_session(), args.source, **_job_options(args)), args)
+
+
+def _stream(args: argparse.Namespace) -> None:
+    tables = Tables(get_session(), args.source, checked=True)
+    follow, table, read_result = _STREAMS[args.stream]
+    fixed = [tables[table]] if table else []
+    follow(Feed(tables.spark, args.inbox, args.interval), *fixed, args.output).awaitTermination()
+    _deliver(read_result(tables, args.output), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if not args.result:
         result.show()
     elif args.format == "tsv":
@@ -169,13 +202,6 @@ def _run(args: argparse.Namespace) -> None:
         result.write.parquet(args.result)
 
 
-def _stream(args: argparse.Namespace) -> None:
-    spark = get_session()
-    follow, table = _STREAMS[args.stream]
-    fixed = [Tables(spark, args.source, checked=True)[table]] if table else []
-    follow(Feed(spark, args.inbox, args.interval), *fixed, args.output).awaitTermination()
-
-
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in sorted(JOBS.items()):
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")

@@ -61,13 +61,14 @@ def late_review_restatement(
     A week's final figures are summed once however often it was run. Only the reviews that a run
     missed are counted for that run.
     """
-    week = in_periods(reviews, weeks(run_dates(report_runs)))
+    periods = weeks(run_dates(report_runs))
     final = (
-        tally(week, "as_of", "reviewer_id")
+        tally(in_periods(reviews, periods), "as_of", "reviewer_id")
         .where(F.col("review_count") >= min_reviews)
         .join(reviewers, "reviewer_id", "semi")
     )
-    unseen = lookup(week, report_runs, ["as_of"], spread_by=["review_id"]).where(
+    delayed = in_periods(_possibly_late(reviews, report_runs), periods)
+    unseen = lookup(delayed, report_runs, ["as_of"], spread_by=["review_id"]).where(
         F.col("recorded_at") > F.col("ran_at")
     )
     missed = unseen.groupBy("run_id", "as_of", "reviewer_id").agg(
@@ -92,7 +93,7 @@ def stale_reports(reviews: DataFrame, reviewers: DataFrame, report_runs: DataFra
     last_runs = report_runs.groupBy("as_of").agg(F.max("ran_at").alias("last_ran_at"))
     week_or_quarter = [min(both) for both in zip(weeks(days), quarters(days, to_date=True))]
     late = (
-        in_periods(reviews, week_or_quarter)
+        in_periods(_possibly_late(reviews, report_runs), week_or_quarter)
         .join(broadcast_if_short(last_runs, len(days)), "as_of")
         .where(F.col("recorded_at") > F.col("last_ran_at"))
     )
@@ -131,3 +132,12 @@ def report_completeness(reviews: DataFrame, reviewers: DataFrame, as_of: ReportD
         F.col("review_count").alias("new_reviews"),
         (recorded / F.sum("review_count").over(group)).alias("recorded_share"),
     )
+
+
+def _possibly_late(reviews: DataFrame, report_runs: DataFrame) -> DataFrame:
+    """Drop the many reviews that were recorded before any report on them can have run.
+
+    A report's date is at least a day after its reviews, so the promptest run sets the bound.
+    """
+    (days_until_run,) = report_runs.agg(F.min(F.date_diff("ran_at", "as_of"))).first()
+    return reviews.where(F.date_diff("recorded_at", "reviewed_at") > (days_until_run or 0))

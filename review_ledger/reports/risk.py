@@ -14,11 +14,8 @@ from review_ledger.sources.files import materialize
 
 _PERCENTILES = {"median_risk": 50, "p90_risk": 90}
 
-# No decimal(12,2) reaches this, so it stands in for an open end of a band.
-_RISK_LIMIT = 10**10
-
-# The grid of `_cell` has fewer cells than this between the two limits.
-_MAX_CELLS = 300
+# `_cell` puts every decimal(12,2) within this many cells of zero.
+_OUTER_CELL = 133
 
 
 def risk_profile_by_scheme(
@@ -30,18 +27,17 @@ def risk_profile_by_scheme(
     Bands may overlap or leave gaps. They are matched through a grid over the risk scale, so a
     review meets only the bands near its score.
     """
-    bounded = risk_bands.select(
-        "band_id",
-        F.coalesce("min_risk", F.lit(-_RISK_LIMIT)).alias("min_risk"),
-        F.coalesce("max_risk", F.lit(_RISK_LIMIT)).alias("max_risk"),
-    )
-    grid = bounded.withColumn("cell", F.explode(F.sequence(_cell("min_risk"), _cell("max_risk"))))
+    first_cell = F.coalesce(_cell("min_risk"), F.lit(-_OUTER_CELL))
+    last_cell = F.coalesce(_cell("max_risk"), F.lit(_OUTER_CELL))
+    cells = F.explode(F.sequence(first_cell, last_cell)).alias("cell")
+    grid = risk_bands.select("band_id", "min_risk", "max_risk", cells)
     scored = reviews.where(F.isnotnull("risk")).withColumn("cell", _cell("risk"))
     counted = with_staff_flag(in_periods(scored, weeks(as_of)), reviewers)
     per_addon = (
         SkewedKey(scored, ["cell"], spread_by=["review_id"])
-        .join(counted, grid, table_rows=risk_bands.count() * _MAX_CELLS)
-        .where((F.col("risk") >= F.col("min_risk")) & (F.col("risk") < F.col("max_risk")))
+        .join(counted, grid, table_rows=risk_bands.count() * (2 * _OUTER_CELL + 1))
+        .where(F.isnull("min_risk") | (F.col("risk") >= F.col("min_risk")))
+        .where(F.isnull("max_risk") | (F.col("risk") < F.col("max_risk")))
         .groupBy("as_of", "band_id", "addon_id")
         .agg(F.count("*").alias("everyone"), F.count_if(~F.col("is_staff")).alias("volunteers"))
     )

@@ -6,15 +6,18 @@ import pytest
 from review_ledger import cli
 from review_ledger.plans.catalog import JOBS
 from review_ledger.sources.documents import read_reports
-from review_ledger.streaming import contributions
 from tests.embedded_database import PASSWORD, USER, create_database
 from tests.small_week import AS_OF, REPORT, REVIEWERS, REVIEWS
-from tests.support import rows_of, write_tables
+from tests.support import change, review, rows_of, write_tables
 
 
 @pytest.fixture
 def source(tmp_path):
-    return write_tables(tmp_path / "tables", reviews=REVIEWS, reviewers=REVIEWERS)
+    """The small week, one busy day long before it, and one change that comes twice."""
+    reviews = REVIEWS + [review(5, "2023-08-01") for _ in range(5)]
+    changes = [change(1, 1, "insert", reviewer_id=5)] * 2
+    folder = tmp_path / "tables"
+    return write_tables(folder, reviews=reviews, reviewers=REVIEWERS, review_changes=changes)
 
 
 @pytest.mark.parametrize(
@@ -72,14 +75,23 @@ def test_run_writes_a_result(source, path):
     assert "2024-04-03\tStaff\t200.0\t50.0\t5\n" in text
 
 
-def test_stream_takes_what_has_arrived(spark, source, tmp_path, path):
-    inbox = tmp_path / "inbox"
+@pytest.mark.parametrize(
+    ("stream", "feed", "row_count"),
+    [
+        ("weekly_contributions", "reviews", 13),
+        ("risk_profile", "reviews", 17),
+        ("fifth_review", "reviews", 1),
+        ("quarterly_contributions", "review_changes", 10),
+        ("change_archive", "review_changes", 1),
+    ],
+)
+def test_a_stream_takes_what_has_arrived(spark, source, tmp_path, path, stream, feed, row_count):
+    inbox, result = tmp_path / "inbox", str(tmp_path / "result")
     inbox.mkdir()
-    shutil.copy(f"{source}/reviews.parquet", inbox)
-    options = ["--source", source, "--inbox", str(inbox), "--output", path]
-    cli.main(["stream", "weekly_contributions", *options])
-    lists = contributions.weekly_contributions(spark, path)
-    assert rows_of(lists.where(lists.as_of == AS_OF), "reviewer_id") == [(1,), (2,)]
+    shutil.copy(f"{source}/{feed}.parquet", inbox)
+    options = ["--source", source, "--inbox", str(inbox), "--output", path, "--result", result]
+    cli.main(["stream", stream, *options])
+    assert spark.read.parquet(result).count() == row_count
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
