@@ -18,8 +18,7 @@ from review_ledger.plans.catalog import JOBS
 from review_ledger.reports.documents import DEFAULT_OPTIONS, MAIL_STYLES, ReportOptions
 from review_ledger.session import get_session
 from review_ledger.sources import files, jdbc
-from review_ledger.sources.sql_files import SqlFileError
-from review_ledger.sources.tables import InvalidTableError, Tables
+from review_ledger.sources.tables import Tables
 from review_ledger.sources.tsv import write_tsv
 from review_ledger.streaming import archive, contributions, milestones, risk
 from review_ledger.streaming.feeds import Feed
@@ -66,7 +65,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(fault)
     try:
         args.action(args)
-    except (AnalysisException, FileNotFoundError, InvalidTableError, SqlFileError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
