@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -23,11 +23,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     small one is broadcast before the other side of a join is shuffled. It is removed when the
     application ends.
     """
-    folder = new_folder(rows.sparkSession, purpose)
-    table = _write_and_read(rows, folder)
-    file_system, path = _locate(rows.sparkSession, folder)
-    file_system.deleteOnExit(path)
-    return table
+    return _read_like(rows, scratch_folder(rows.write, rows.sparkSession, purpose))
 
 
 @contextmanager
@@ -35,12 +31,29 @@ def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like `materialize`, but removed after the block, so that a stream leaves none behind."""
     folder = new_folder(rows.sparkSession, purpose)
     try:
-        yield _write_and_read(rows, folder)
+        rows.write.parquet(folder)
+        yield _read_like(rows, folder)
     finally:
         file_system, path = _locate(rows.sparkSession, folder)
         file_system.delete(path, True)
 
 
+def scratch_file(spark: SparkSession, purpose: str, suffix: str, content: bytes) -> str:
+    """A file with a name of its own in the shared folder, removed when the application ends."""
+    file = new_folder(spark, purpose) + suffix
+    _create(spark, file, content)
+    _remove_at_exit(spark, file)
+    return file
+
+
+def scratch_folder(writer: DataFrameWriter, spark: SparkSession, purpose: str) -> str:
+    """Let `writer` fill a new Parquet folder that is removed when the application ends."""
+    folder = new_folder(spark, purpose)
+    writer.parquet(folder)
+    _remove_at_exit(spark, folder)
+    return folder
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[PurePosixPath]:
     """What matches a glob pattern in a folder; nothing if the folder does not exist."""
     file_system, path = _locate(spark, f"{folder}/{pattern}")
@@ -62,19 +75,27 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 def create_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all, and never replaces another."""
+    _create(spark, file, text.encode("utf-8"))
+
+
+def _create(spark: SparkSession, file: str, content: bytes) -> None:
     file_system, path = _locate(spark, file)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(path) or not file_system.rename(draft, path):
         raise FileExistsError(f"{file} already exists")
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _remove_at_exit(spark: SparkSession, location: str) -> None:
+    file_system, path = _locate(spark, location)
+    file_system.deleteOnExit(path)
+
+
+def _read_like(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
