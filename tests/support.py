@@ -78,6 +78,16 @@ def review(reviewer_id=1, reviewed_at="2024-04-01 12:00", **values):
     }
 
 
+def many_reviews(spark, count):
+    """Reviews by 200 reviewers, one a minute from the start of 2024."""
+    time = "timestamp_ntz '2024-01-01' + make_dt_interval(0, 0, int(id))"
+    return spark.range(count).selectExpr(
+        *("id AS review_id", "id % 200 AS reviewer_id", "id % 999 AS addon_id"),
+        *(f"{time} AS reviewed_at", "CAST(10 AS DECIMAL(12, 2)) AS risk", "1L AS points"),
+        *(f"{time} AS recorded_at", "string(NULL) AS remark"),
+    )
+
+
 def change(change_id, review_id, change_type="update", **values):
     """A change; unless it is a delete, it sets the values of `review` by default."""
     row = {} if change_type == "delete" else review()

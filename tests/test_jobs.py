@@ -5,7 +5,9 @@ import inspect
 import pytest
 
 from review_ledger.plans.catalog import JOBS
-from tests.support import NO_BROADCAST, assert_matches_sql, physical_plan, settings
+from review_ledger.sources.files import materialize
+from tests.event_log import observed
+from tests.support import NO_BROADCAST, assert_matches_sql, settings
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
@@ -26,13 +28,15 @@ WITHOUT_SQL = {
 
 def check_job(spark, name, data_dir):
     job = JOBS[name]
-    result = job(spark, data_dir)
-    plan = physical_plan(result)
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
-    if name in WITHOUT_SQL:
-        result.toArrow()
-    else:
-        assert_matches_sql(result, getattr(inspect.getmodule(job), f"{name.upper()}_SQL"), data_dir)
+    with observed(spark) as work:
+        result = job(spark, data_dir)
+        if name in WITHOUT_SQL:
+            result.toArrow()
+        else:
+            sql = getattr(inspect.getmodule(job), f"{name.upper()}_SQL")
+            assert_matches_sql(result, sql, data_dir)
+    assert work.plans
+    assert not [operator for operator in SLOW_OPERATORS if operator in work.plans]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -49,3 +53,10 @@ def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty_dir, name):
     check_job(spark, name, empty_dir)
+
+
+def test_work_before_a_write_is_observed_too(spark):
+    with observed(spark) as work:
+        materialize(spark.range(2).crossJoin(spark.range(3).toDF("other")), "pairs").count()
+    assert any(operator in work.plans for operator in SLOW_OPERATORS)
+    assert work.rows_written == 6
