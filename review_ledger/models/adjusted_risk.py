@@ -6,6 +6,8 @@ symmetric system `S x = b` in the reviewer effects, which is solved by conjugate
 vectors are DataFrames with a row per reviewer; only their dot products leave the executors.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,24 +38,33 @@ def adjusted_average_risk(
         .groupBy("reviewer_id", "addon_id")
         .agg(F.count("*").alias("n"), F.sum("risk").alias("risk_sum"))
     )
-    with scratch_table(per_pair, "pairs") as pairs:
-        solved = _solve(_System(pairs, reviewers.count(), penalty), tolerance, max_iterations)
-    return solved.select("reviewer_id", "scored_count", "average_risk", "adjusted_risk")
+    with scratch_table(per_pair, "pairs") as pairs, ExitStack() as held, ExitStack() as last_step:
+        system = _System(pairs, reviewers.count(), penalty, held)
+        solved = _solve(system, tolerance, max_iterations, last_step)
+        result = solved.select("reviewer_id", "scored_count", "average_risk", "adjusted_risk")
+        return materialize(result, "adjusted-risk")
 
 
 class _System:
-    """`S x = b`, given by the count `n` and `risk_sum` of each pair of a reviewer and an add-on."""
+    """`S x = b`, given by the count `n` and `risk_sum` of each pair of a reviewer and an add-on.
+
+    The pairs are laid out once by reviewer and once by add-on, for as long as `held` is open, so
+    an iteration moves only the vectors.
+    """
 
-    def __init__(self, pairs: DataFrame, reviewer_count: int, penalty: float) -> None:
-        self._pairs = pairs
+    def __init__(
+        self, pairs: DataFrame, reviewer_count: int, penalty: float, held: ExitStack
+    ) -> None:
         self._penalty = penalty
-        self._reviewer_key = SkewedKey(pairs, ["reviewer_id"], spread_by=["addon_id"])
-        self._addon_key = SkewedKey(pairs, ["addon_id"], spread_by=["reviewer_id"])
         totals = [F.sum("n").alias("addon_n"), F.sum("risk_sum").alias("addon_sum")]
-        self._addons = materialize(pairs.groupBy("addon_id").agg(*totals), "addon-totals")
+        per_addon = pairs.groupBy("addon_id").agg(*totals)
+        self._addons = held.enter_context(scratch_table(per_addon, "addon-totals"))
         mean = F.zeroifnull(F.sum("addon_sum").cast("double") / F.sum("addon_n"))
-        self._mean, self._addon_count = self._addons.agg(mean, F.count("*")).first()
-        self._reviewer_count = reviewer_count
+        self._mean, addon_count = self._addons.agg(mean, F.count("*")).first()
+        reviewer_key = SkewedKey(pairs, ["reviewer_id"], spread_by=["addon_id"])
+        addon_key = SkewedKey(pairs, ["addon_id"], spread_by=["reviewer_id"])
+        self._with_reviewers = held.enter_context(reviewer_key.laid_out(reviewer_count))
+        self._with_addons = held.enter_context(addon_key.laid_out(addon_count))
 
     def equations(self) -> DataFrame:
         """Per reviewer at effect 0: the `residual`, and the `diagonal` and `row_sum` of S."""
@@ -91,14 +102,10 @@ class _System:
         product = (F.col("scored_count") + self._penalty) * direction - F.col("absorbed")
         return state.join(absorbed, "reviewer_id").withColumn("product", product).drop("absorbed")
 
-    def _with_reviewers(self, values: DataFrame) -> DataFrame:
-        return self._reviewer_key.join(self._pairs, values, table_rows=self._reviewer_count)
-
-    def _with_addons(self, values: DataFrame) -> DataFrame:
-        return self._addon_key.join(self._pairs, values, table_rows=self._addon_count)
 
-
-def _solve(system: _System, tolerance: float, max_iterations: int) -> DataFrame:
+def _solve(
+    system: _System, tolerance: float, max_iterations: int, last_step: ExitStack
+) -> DataFrame:
     """Conjugate gradients, scaled by the diagonal.
 
     A shift of all reviewers together settles slowest, as the add-ons can nearly undo it. So that
@@ -118,7 +125,12 @@ def _solve(system: _System, tolerance: float, max_iterations: int) -> DataFrame:
             }
         )
 
-    start = materialize(system.equations(), "equations")
+    def stored(state: DataFrame) -> DataFrame:
+        """Store a step's vectors, and then free those of the step before."""
+        with last_step.pop_all():
+            return last_step.enter_context(scratch_table(state, "effects"))
+
+    start = stored(system.equations())
     state = advanced(start.withColumns({"direction": F.lit(1.0), "product": row_sum}))
     last_norm = float("inf")
     for _ in range(max_iterations):
@@ -133,5 +145,5 @@ def _solve(system: _System, tolerance: float, max_iterations: int) -> DataFrame:
         if not norm or error_bound <= tolerance * max(scale, _SMALLEST_SCALE):
             return state
         turned = state.withColumn("direction", scaled - shift + direction * (norm / last_norm))
-        state, last_norm = advanced(materialize(system.multiply(turned), "effects")), norm
+        state, last_norm = advanced(stored(system.multiply(turned))), norm
     raise RuntimeError(f"the effects did not settle within {max_iterations} iterations")

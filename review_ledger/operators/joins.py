@@ -1,9 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +13,9 @@ from pyspark.sql import functions as F
 from review_ledger.functions.dates import wall_clock, whole_seconds
 from review_ledger.sources.files import materialize
 
-# Keys with this share of the rows are salted, so there are at most 500 of them. Adaptive
-# execution splits what lighter keys add up to.
-_HOT_SHARE = 0.002
+# Keys with one in so many of the rows are salted, so there are at most that many of them.
+# Adaptive execution splits what lighter keys add up to.
+_MAX_HOT_KEYS = 500
 
 # Salts land on tasks by hash, so it takes several per task to fill the tasks evenly.
 _SALTS_PER_TASK = 4
@@ -60,17 +62,73 @@ class SkewedKey:
         """
         if fits_broadcast(table, table_rows):
             return rows.join(F.broadcast(table), list(self.columns), how)
-        salted = rows.withColumn("salt", F.pmod(F.hash(*self.spread_by), self._salt_count))
+        return self._join_salted(self._salted(rows), table, how)
+
+    @contextmanager
+    def laid_out(self, table_rows: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """A function that inner-joins the source to one narrow table after another.
+
+        The source is shuffled at most once. Its layout is cached, and a part that is lost with
+        an executor is made again from the source.
+        """
+        if fits_broadcast(self.source, table_rows):
+            yield lambda table: self.join(self.source, table, table_rows=table_rows)
+            return
+        keys = [*self.columns, "salt"]
+        rows = self._salted(self.source).repartition(self._tasks, *keys).sortWithinPartitions(*keys)
+        rows.persist()
+        try:
+            yield lambda table: self._join_salted(rows, table, "inner")
+        finally:
+            rows.unpersist()
+
+    def _salted(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("salt", F.pmod(F.hash(*self.spread_by), self._salt_count))
+
+    def _join_salted(self, salted: DataFrame, table: DataFrame, how: str) -> DataFrame:
         copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salt_count - 1)))
         return salted.join(copied, [*self.columns, "salt"], how).drop("salt")
 
+    @property
+    def _tasks(self) -> int:
+        return int(self.source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     @cached_property
     def _salt_count(self) -> Column:
         fingerprint = F.xxhash64(*self.columns)
-        tasks = int(self.source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        keys = self.source.select(fingerprint.alias("key")).coalesce(tasks)
-        (hot,) = keys.freqItems(["key"], _HOT_SHARE).first()
-        return F.when(fingerprint.isin(hot), tasks * _SALTS_PER_TASK).otherwise(1)
+        keys = self.source.select(fingerprint.alias("key"))
+        hot = _hot_keys(_Keys(keys.semanticHash(), keys), self._tasks)
+        return F.when(fingerprint.isin(hot), self._tasks * _SALTS_PER_TASK).otherwise(1)
+
+
+@dataclass(frozen=True)
+class _Keys:
+    """A table of `key`, equal to any other with the same plan."""
+
+    plan: int
+    rows: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=32)
+def _hot_keys(keys: _Keys, tasks: int) -> list[int]:
+    """The hot keys, from sketches that are merged in two steps.
+
+    Jobs on the same rows share the answer. A stale one could only make a join less even.
+    """
+    frequent = F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS}, {6 * _MAX_HOT_KEYS})")
+    everything = F.struct(F.lit(None).cast("bigint").alias("item"), F.count("*").alias("count"))
+    counts = dict(
+        keys.rows.withColumn("merger", F.spark_partition_id() % math.isqrt(tasks))
+        .groupBy("merger")
+        .agg(F.concat(frequent, F.array(everything)).alias("counts"))
+        .select(F.inline("counts"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("count"))
+        .orderBy(F.desc("count"))
+        .take(_MAX_HOT_KEYS + 1)
+    )
+    total = counts.pop(None, 0)
+    return [key for key, count in counts.items() if count > max(1, total / _MAX_HOT_KEYS)]
 
 
 def lookup(

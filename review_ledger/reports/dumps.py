@@ -5,7 +5,7 @@ The input is `export_lines`, in which a line may come several times.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from review_ledger.functions import cells, markup
 from review_ledger.functions.dates import quarter_start
@@ -99,7 +99,10 @@ def drift(lines: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per file, how many lines still match the database, have changed, are gone or are damaged."""
     dumped = _parse(lines).select("file_id", "line_no", "line_status", "values.*")
     current = reviews.select("review_id", F.struct(*REVIEW_VALUES).alias("current"))
-    review_key = SkewedKey(dumped, ["review_id"], spread_by=["file_id", "line_no"])
+    # The search for hot ids needs one cell of each line, not the whole parse.
+    id_cell = F.get(F.split("raw_line", cells.SEPARATOR, 3), 1)
+    ids = lines.select(cells.typed_value(id_cell, LongType()).alias("review_id"))
+    review_key = SkewedKey(ids, ["review_id"], spread_by=["file_id", "line_no"])
     compared = review_key.join(dumped.drop("name", "remark").distinct(), current, "left")
     outcome = (
         F.when(~_after_header(), "header")

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from review_ledger.operators.joins import fits_broadcast, interval_join, lookup
+from review_ledger.operators.joins import SkewedKey, fits_broadcast, interval_join, lookup
 from review_ledger.operators.neighbours import with_next, with_previous
+from tests.event_log import observed
 from tests.support import NO_BROADCAST, frame, physical_plan, rows_of, settings
 
 SHUFFLE_AS_PLANNED = NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -49,6 +50,23 @@ def test_lookup_spreads_hot_and_null_keys(spark, skewed, table):
         assert max(rows_of(per_task, "count")) < (3000,)
 
 
+def test_joins_of_the_same_rows_share_one_search_for_hot_keys(spark, skewed, table):
+    with settings(spark, NO_BROADCAST):
+        lookup(skewed, table, ["key"], spread_by=["id"])
+        with observed(spark) as work:
+            lookup(skewed, table.where("value < 0"), ["key"], spread_by=["id"])
+    assert work.rows_read == 0
+
+
+def test_laid_out_rows_are_shuffled_only_for_the_first_join(spark, skewed, table):
+    few = table.where("key < 10")
+    with settings(spark, NO_BROADCAST), SkewedKey(skewed, ["key"], ["id"]).laid_out(10) as join:
+        assert rows_of(join(few)) == rows_of(skewed.join(few, "key"))
+        with observed(spark) as work:
+            assert len(rows_of(join(few.withColumn("value", F.lit(0))))) == 3000
+    assert work.rows_shuffled < 100
+
+
 def test_broadcast_follows_the_sessions_limit(spark, table):
     assert fits_broadcast(table)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
