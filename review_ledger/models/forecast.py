@@ -1,70 +1,133 @@
-"""A forecast of daily review volume, for staff and for volunteers."""
+"""A forecast of daily review volume, for staff and for volunteers.
 
+Spark reduces all reviews to a count per group and day. The model is fitted to those two short
+series: a level of weekly totals with damped growth, spread by weekday shares, and changed in the
+last week of a quarter by as much as earlier quarters show.
+"""
+
+from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from review_ledger.functions.dates import WEEK_DAYS
-from review_ledger.functions.measures import reviewer_group
+from review_ledger.functions.dates import WEEK_DAYS, is_reset_clock
+from review_ledger.functions.measures import STAFF, VOLUNTEERS
 from review_ledger.operators.accounts import add_up_by_group
-from review_ledger.operators.periods import Period, within_span
 from review_ledger.operators.tallies import as_tallies
 
-# The level is measured over this many recent weeks, and again over as many before them.
-_LEVEL_WEEKS = 6
+# The ages, in weeks, at which a week counts half: for the level, and for habits that change slowly.
+_SHORT_HALF_LIFE, _LONG_HALF_LIFE = 4, 13
+
+# A week is compared with this many around it.
+_NEIGHBOURHOOD = 13
 
 # The part of the recent growth that is expected to go on.
 _TREND_DAMPING = 0.5
 
+# Kinds of day. The last week of the year has holidays, so it says nothing about other quarters.
+_SEASONS = _QUARTER_END, _YEAR_END, _ORDINARY = range(3)
+
 
 def forecast_review_volume(
     reviews: DataFrame, reviewers: DataFrame, start: date, *, days: int = 28
 ) -> DataFrame:
     """Forecast `days` days from `start` for both groups, beside the reviews that really came.
 
-    The forecast is a recent level, with damped growth, times a factor for the weekday. All three
-    come from medians over the twelve weeks before `start`, so an outage or a rush at the end of
-    a quarter hardly moves them. A group without reviews in that time gets 0.
+    Every day from a group's first review until before `start` is used, and recent ones count
+    most. Times of a reset clock are ignored. A group without earlier reviews gets 0.
     """
-    level_days = _LEVEL_WEEKS * WEEK_DAYS
-    span = Period(start, start - timedelta(days=2 * level_days), start + timedelta(days=days))
-    daily = _daily_counts(reviews, reviewers, span).withColumn(
-        "offset", F.date_diff("review_date", F.lit(start))
-    )
-    offset, known = F.col("offset"), F.col("known")
-    group = Window.partitionBy("is_staff")
-    weekday = Window.partitionBy("is_staff", F.weekday("review_date"))
-
-    # Empty days count as zero only once the group has begun to review.
-    begun = F.sum("actual_reviews").over(group.orderBy("offset")) > 0
-    seasonal = (
-        daily.withColumn("known", F.when(begun & (offset < 0), F.col("actual_reviews")))
-        .withColumn("usual", F.coalesce(F.median(known).over(weekday), F.avg(known).over(group)))
-        .withColumn("level", F.try_divide(known, "usual"))
-    )
-    recent = F.median(F.when(offset >= -level_days, F.col("level"))).over(group)
-    earlier = F.median(F.when(offset < -level_days, F.col("level"))).over(group)
-    growth_per_day = F.zeroifnull(recent - earlier) / level_days * _TREND_DAMPING
-    forecast = F.col("usual") * (recent + growth_per_day * (offset + level_days / 2))
-    return (
-        seasonal.withColumn("forecast_reviews", F.greatest(forecast, F.lit(0.0)))
-        .where(offset >= 0)
-        .select(reviewer_group(), "review_date", "actual_reviews", "forecast_reviews")
+    before_end = F.col("reviewed_at") < (start + timedelta(days=days)).isoformat()
+    tallies = as_tallies(reviews.where(before_end & ~is_reset_clock("reviewed_at"))).withColumn(
+        "offset", F.date_diff("reviewed_at", F.lit(start))
     )
+    daily = add_up_by_group(tallies, reviewers, "offset").collect()
 
+    def rows_of(group: str) -> pa.Table:
+        counts = {row.offset: row.review_count for row in daily if row.is_staff == (group == STAFF)}
+        return pa.table(
+            {
+                "reviewer_group": [group] * days,
+                "review_date": [start + timedelta(days=offset) for offset in range(days)],
+                "actual_reviews": [counts.get(offset, 0) for offset in range(days)],
+                "forecast_reviews": _forecast(counts, start, days).round(6),
+            }
+        )
 
-def _daily_counts(reviews: DataFrame, reviewers: DataFrame, span: Period) -> DataFrame:
-    """`actual_reviews` for both groups on every day of the span."""
-    tallies = as_tallies(within_span(reviews, [span])).withColumn(
-        "review_date", F.to_date("reviewed_at")
+    return reviews.sparkSession.createDataFrame(pa.concat_tables(map(rows_of, (STAFF, VOLUNTEERS))))
+
+
+def _forecast(counts: Mapping[int, int], start: date, days: int) -> np.ndarray:
+    """`counts` are by days since `start`; only those before it are used."""
+    if min(counts, default=0) >= 0:
+        return np.zeros(days)
+    weeks = _past_weeks(counts)
+    ahead = np.arange(days)
+    past_seasons = _seasons(start, np.arange(-weeks.size, 0)).reshape(weeks.shape)
+    factors = _season_factors(weeks, past_seasons)
+    totals, shares = _totals_and_shares(weeks / factors[past_seasons])
+    ages = np.arange(len(totals))[::-1] + 0.5
+    (level, level_age), (former, former_age) = (
+        np.average([totals, ages], axis=1, weights=_recency(len(totals), half_life))
+        for half_life in (_SHORT_HALF_LIFE, _LONG_HALF_LIFE)
     )
-    every_day = (
-        reviews.sparkSession.range((span.end - span.start).days, numPartitions=1)
-        .select(F.date_add(F.lit(span.start), F.col("id").cast("int")).alias("review_date"))
-        .withColumn("is_staff", F.explode(F.lit([True, False])))
+    # The added week and review keep a short or thin history from showing a steep trend.
+    growth = np.log((level + 1) / (former + 1)) / (former_age - level_age + 1) * _TREND_DAMPING
+    trend = np.exp(growth * (level_age + ahead / WEEK_DAYS))
+    return level * trend * shares[ahead % WEEK_DAYS] * factors[_seasons(start, ahead)]
+
+
+def _past_weeks(counts: Mapping[int, int]) -> np.ndarray:
+    """Rows of seven days up to the start. Days before the first review get their week's mean."""
+    known = np.array([counts.get(offset, 0) for offset in range(min(counts), 0)], float)
+    missing = -len(known) % WEEK_DAYS
+    filled = np.r_[np.full(missing, known[: WEEK_DAYS - missing].mean()), known]
+    return filled.reshape(-1, WEEK_DAYS)
+
+
+def _totals_and_shares(weeks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weekly totals, and each weekday's share of them.
+
+    A total that stands alone among its neighbours, as after an outage or an import, is cut back to
+    the next most extreme one, and its days give no shares. Swings that recur stay.
+    """
+    raw = weeks.sum(axis=1)
+    nearby = pd.Series(raw).rolling(_NEIGHBOURHOOD, min_periods=4, center=True)
+    low, high = nearby.quantile(0.01, "higher"), nearby.quantile(0.99, "lower")
+    totals = pd.Series(raw).clip(low, high.where(high > 0)).to_numpy()
+    ordinary = np.abs(raw - totals) <= totals / 2
+    days = (_recency(len(weeks), _LONG_HALF_LIFE) * ordinary) @ weeks + 1e-12
+    return totals, days / days.sum()
+
+
+def _season_factors(weeks: np.ndarray, seasons: np.ndarray) -> np.ndarray:
+    """How many times as busy as an ordinary day each kind of day has been."""
+    totals, shares = _totals_and_shares(weeks)
+    levels = pd.Series(totals).rolling(_NEIGHBOURHOOD, min_periods=1, center=True).mean()
+    # A rush stands alone among its neighbours too, so only ordinary weeks are cut back.
+    cut_back = np.where(seasons == _ORDINARY, np.outer(totals, shares), weeks)
+    seen, expected = (
+        np.bincount(seasons.ravel(), counts.ravel(), len(_SEASONS))
+        for counts in (cut_back, np.outer(levels, shares))
     )
-    counts = add_up_by_group(tallies, reviewers, "review_date")
-    return every_day.join(counts, ["is_staff", "review_date"], "left").select(
-        "is_staff", "review_date", F.zeroifnull("review_count").alias("actual_reviews")
+    # An imagined ordinary day shrinks the factors of a short history towards 1.
+    imagined = totals.mean() / WEEK_DAYS + 1
+    factors = (seen + imagined) / (expected + imagined)
+    return factors / factors[_ORDINARY]
+
+
+def _seasons(start: date, offsets: np.ndarray) -> np.ndarray:
+    """The kind of each day, by the month that it is in and the one a week later."""
+    month, later = (
+        (np.datetime64(start) + offsets + step).astype("datetime64[M]").astype(int)
+        for step in (0, WEEK_DAYS)
     )
+    ends = [month // 12 != later // 12, month // 3 != later // 3]
+    return np.select(ends, [_YEAR_END, _QUARTER_END], _ORDINARY)
+
+
+def _recency(weeks: int, half_life: float) -> np.ndarray:
+    return 0.5 ** (np.arange(weeks)[::-1] / half_life)

@@ -20,8 +20,8 @@ WINDOW_DAYS = 28
 # Features look back this far.
 _HISTORY_DAYS = 3 * WINDOW_DAYS
 
-# With fewer examples than this of either outcome, the lapse rate is a safer guess than a model.
-_MIN_EXAMPLES = 20
+# The weight of each of two imagined, average volunteers, of whom one lapsed and one stayed.
+_PRIOR_WEIGHT = 0.1
 
 
 def predict_lapses(
@@ -79,12 +79,23 @@ def _features() -> dict[str, Column]:
 
 
 def _learn(examples: DataFrame) -> Column:
-    """The probability of a lapse, as an expression over the columns of a snapshot."""
-    total, lapses = examples.agg(F.count("*"), F.count_if("lapsed")).first()
-    if min(lapses, total - lapses) < _MIN_EXAMPLES:
-        return F.lit((lapses + 1) / (total + 2))
+    """The probability of a lapse, as an expression over the columns of a snapshot.
 
-    labelled = examples.withColumn("label", F.col("lapsed").cast("double"))
+    The prior examples give the fit both outcomes, and the penalty is heavier the fewer real ones
+    there are. So the same model serves any history, from none upwards.
+    """
     features = _features()
-    model = fit(LogisticRegression(regParam=0.01), labelled, features)
+    labelled = examples.select(
+        *(value.alias(name) for name, value in features.items()),
+        F.col("lapsed").cast("double").alias("label"),
+        F.lit(1.0).alias("weight"),
+    )
+    # A rounding error in a mean must not make a constant feature seem to vary.
+    means = (F.least(F.greatest(F.avg(name), F.min(name)), F.max(name)) for name in features)
+    total, *average = labelled.agg(F.count("*"), *map(F.zeroifnull, means)).first()
+    prior = examples.sparkSession.range(2, numPartitions=1).select(
+        *map(F.lit, average), F.col("id").cast("double"), F.lit(_PRIOR_WEIGHT)
+    )
+    regression = LogisticRegression(regParam=0.01 + 1 / (total + 1), weightCol="weight")
+    model = fit(regression, labelled.union(prior), {name: F.col(name) for name in features})
     return 1 / (1 + F.exp(-linear_score(model, features)))

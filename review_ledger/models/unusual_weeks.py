@@ -4,16 +4,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from review_ledger.functions.dates import is_reset_clock, monday_of
-from review_ledger.functions.measures import MIN_REVIEWS, reviewer_group
+from review_ledger.functions.measures import reviewer_group
 from review_ledger.operators.accounts import with_accounts
 from review_ledger.operators.joins import lookup
 from review_ledger.sources.files import materialize
 
 _PEERS = ["week_start", "reviewer_group"]
 
-# The interquartile range of a normal distribution, in standard deviations.
+# The interquartile range of a normal distribution, in standard deviations. Its median absolute
+# deviation is half as much.
 _NORMAL_IQR = 1.349
 
+# With no more weeks than this, a habit cannot be told from a departure.
+_WEEKS_WITHOUT_HABITS = 2
+
 
 def unusual_reviewer_weeks(
     reviews: DataFrame,
@@ -21,8 +25,6 @@ def unusual_reviewer_weeks(
     *,
     own_limit: float = 3.5,
     peer_limit: float = 2.0,
-    min_reviews: int = MIN_REVIEWS,
-    min_weeks: int = 4,
 ) -> DataFrame:
     """One row per Monday-to-Sunday week, reviewer and `measure` that is unusual.
 
@@ -32,8 +34,8 @@ def unusual_reviewer_weeks(
     both pass their limits in the same direction, so neither a reviewer who is always fast nor a
     rush that everyone joins is.
 
-    Only weeks with `min_reviews` reviews can be flagged, as only they reach a ranking, and only
-    for reviewers with `min_weeks` active weeks to show their habits.
+    Every week with a review is scored, however small. The fewer weeks a reviewer has, the more
+    their habits are taken to be those of their peers.
     """
     weeks = materialize(_reviewer_weeks(reviews, reviewers), "reviewer-weeks")
     measured = weeks.select("*", F.inline("measures")).drop("measures").dropna(subset="level")
@@ -51,17 +53,21 @@ def unusual_reviewer_weeks(
     own_weeks = Window.partitionBy("reviewer_id", "measure")
     with_habits = compared.withColumns(
         {
-            "own_quartiles": F.percentile(lead, quartiles).over(own_weeks),
+            "own_lead": F.median(lead).over(own_weeks),
             "own_level": F.median("level").over(own_weeks),
             "active_weeks": F.count("*").over(own_weeks),
         }
-    )
-    own_score = (lead - F.col("own_quartiles")[1]) / _spread("own_quartiles")
-    peer_score = lead / _spread("peer_quartiles")
-    flagged = (
-        with_habits.where(F.col("review_count") >= min_reviews)
-        .where(F.col("active_weeks") >= min_weeks)
-        .where((F.abs(own_score) >= own_limit) & (peer_score * F.signum(own_score) >= peer_limit))
+    ).withColumn("own_deviation", F.median(F.abs(lead - F.col("own_lead"))).over(own_weeks))
+
+    trust = F.greatest(1 - (_WEEKS_WITHOUT_HABITS / F.col("active_weeks")) ** 2, F.lit(0.0))
+    peer_range = F.col("peer_quartiles")[2] - F.col("peer_quartiles")[0]
+    own_range = trust * 2 * F.col("own_deviation") + (1 - trust) * peer_range
+    # The median of n weeks is itself uncertain, by a variance of pi / 2n times theirs.
+    doubt = F.sqrt(1 + trust**2 * F.pi() / (2 * F.col("active_weeks")))
+    own_score = _standard_score(lead - trust * F.col("own_lead"), own_range) / doubt
+    peer_score = _standard_score(lead, peer_range)
+    flagged = with_habits.where(
+        (F.abs(own_score) >= own_limit) & (peer_score * F.signum(own_score) >= peer_limit)
     )
     return with_accounts(flagged, reviewers).select(
         "week_start",
@@ -118,9 +124,11 @@ def _in_own_unit(level: Column) -> Column:
     return F.round(F.sinh(level), 1)
 
 
-def _spread(quartiles: str) -> Column:
-    """A robust standard deviation, but no less than what chance gives a week of this size."""
-    # Pace has no variance per review, but the logarithm of a Poisson count n varies by 1/n.
-    chance = F.sqrt(F.coalesce("review_variance", F.lit(1.0)) / F.col("sample_size"))
-    observed = (F.col(quartiles)[2] - F.col(quartiles)[0]) / _NORMAL_IQR
-    return F.greatest(observed, chance, F.lit(0.01))
+def _standard_score(departure: Column, quartile_range: Column) -> Column:
+    """A departure in robust standard deviations, which are no less than what chance gives."""
+    # The logarithm of a Poisson count n varies by 1/n. Here n lies midway, on that scale, between
+    # the week's count and the expected one.
+    count_variance = F.exp(departure / 2) / F.col("sample_size")
+    mean_variance = F.coalesce("review_variance", F.lit(1.0)) / F.col("sample_size")
+    chance = F.sqrt(F.when(F.col("measure") == "pace", count_variance).otherwise(mean_variance))
+    return departure / F.greatest(quartile_range / _NORMAL_IQR, chance, F.lit(0.01))

@@ -132,3 +132,62 @@ def test_only_planted_departures_are_unusual(spark):
         (4, mondays[7].date(), "points", "high"),
         (5, mondays[2].date(), "risk", "low"),
     ]
+
+
+def test_newcomers_and_small_weeks_are_scored_too(spark):
+    rng = random.Random(5)
+    mondays = [datetime(2024, 1, 1) + timedelta(weeks=week) for week in range(12)]
+    counts = {(who, week): rng.randint(34, 46) for who in range(1, 21) for week in range(12)}
+    # Reviewer 21 is new, 22 always does little, and 23 joins at the pace of the others.
+    counts |= {(21, 9): 38, (21, 10): 41, (21, 11): 2000, (1, 3): 4, (2, 6): 1, (23, 11): 40}
+    counts |= {(22, week): rng.randint(1, 3) for week in range(12)}
+    rows = [
+        review(who, mondays[week], points=5000 if (who, week) == (1, 3) else 4 + (n + week) % 17)
+        for (who, week), count in counts.items()
+        for n in range(count)
+    ]
+    reviewers = frame(spark, "reviewers", [(who,) for who in range(1, 24)])
+    flagged = unusual_reviewer_weeks(frame(spark, "reviews", rows), reviewers)
+    assert rows_of(flagged, "reviewer_id", "week_start", "measure", "direction") == [
+        (1, mondays[3].date(), "pace", "low"),
+        (1, mondays[3].date(), "points", "high"),
+        (2, mondays[6].date(), "pace", "low"),
+        (21, mondays[11].date(), "pace", "high"),
+    ]
+
+
+def test_ordinary_small_weeks_are_rarely_flagged(large):
+    reviews = large["reviews"]
+    weeks = reviews.groupBy("reviewer_id", F.trunc("reviewed_at", "week")).count()
+    flagged = unusual_reviewer_weeks(reviews, large["reviewers"])
+    assert flagged.where("review_count < 5").count() < 0.02 * weeks.where("count < 5").count()
+
+
+def forecast_total(spark, reviewers, days_back):
+    rows = [review(2, MAY - timedelta(days=back)) for back in days_back for _ in range(30)]
+    forecast = forecast_review_volume(frame(spark, "reviews", rows), reviewers, MAY)
+    return sum(value for (value,) in rows_of(forecast, "forecast_reviews"))
+
+
+@pytest.mark.parametrize("every", [3, 10])
+def test_forecast_follows_a_group_that_works_on_few_days(spark, reviewers, every):
+    total = forecast_total(spark, reviewers, range(1, 200, every))
+    assert total == pytest.approx(28 * 30 / every, rel=0.2)
+
+
+def test_forecast_remembers_a_history_that_ended_months_ago(spark, reviewers):
+    assert 1 < forecast_total(spark, reviewers, range(90, 305)) < 28 * 30 / 4
+
+
+def test_forecast_learns_the_rush_at_the_end_of_a_quarter(large):
+    found = forecast_review_volume(large["reviews"], large["reviewers"], date(2024, 3, 6))
+    _, _, actual, forecast = zip(*rows_of(found))
+    assert sum(abs(a - f) for a, f in zip(actual, forecast)) <= 0.2 * sum(actual)
+
+
+def test_a_handful_of_volunteers_are_still_told_apart(spark, reviewers):
+    steady = [review(2, AS_OF - timedelta(days=back)) for back in range(1, 100, 2)]
+    once = [review(3, "2024-01-20"), review(4, "2024-02-10"), review(5, "2024-03-08")]
+    predicted = predict_lapses(frame(spark, "reviews", steady + once), reviewers, AS_OF)
+    (_, of_steady), (_, of_single) = rows_of(predicted, "reviewer_id", "lapse_probability")
+    assert 0 < of_steady < 0.5 < of_single < 1
