@@ -1,24 +1,18 @@
 """The whole history by quarter, reviewer group and risk category, with every subtotal."""
 
-from collections import defaultdict
-from itertools import product
-
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_ledger.functions.bands import DEFAULT_BANDS, RiskBands
 from review_ledger.functions.dates import quarter_name, quarter_start
-from review_ledger.functions.measures import STAFF, VOLUNTEERS, average_risk, total_risk
+from review_ledger.functions.measures import average_risk, reviewer_group, total_risk
 from review_ledger.operators.accounts import with_accounts, with_staff_flag
-from review_ledger.operators.tallies import TALLY_COLUMNS, sums, tally
-from review_ledger.sources.files import materialize
+from review_ledger.operators.tallies import add_up, sums, tally
 
 ALL = "all"
 
-# A class, the pair of a group and a band, is one bit of a 64-bit mask.
-_MAX_BANDS = 30
-
-_ID_COUNTS = ("reviewer_count", "addon_count")
+# No counted review has a null in these, so null stands for all values.
+_LEVELS = ("quarter", "is_staff", "category_no")
 
 
 def contribution_subtotals(
@@ -26,25 +20,40 @@ def contribution_subtotals(
 ) -> DataFrame:
     """Totals per quarter, group and category, any of which may be `all`.
 
-    Reviewers and add-ons are counted exactly at every level. A cube with two distinct counts
-    would copy each review 24 times. Instead, each id gets a bit mask of the classes that it
-    occurs in, and is counted in every subtotal that covers one of them.
+    Reviewers and add-ons are counted exactly at every level. A cube over the reviews with two
+    distinct counts would copy each 24 times. Instead they are first reduced to one row per id,
+    quarter, group and category, and only those rows are copied to their eight subtotals.
     """
-    if len(bands.names) > _MAX_BANDS:
-        raise ValueError(f"subtotals take at most {_MAX_BANDS} bands")
+    # Bands that share a name are one category.
+    first_of_name = F.lit([bands.categories.index(name) for name in bands.categories])
+    dated = (
+        reviews.where(F.isnotnull("reviewed_at"))
+        .withColumn("quarter", quarter_start("reviewed_at"))
+        .withColumn("category_no", F.get(first_of_name, bands.band_no()))
+    )
+    work = tally(dated, "reviewer_id", "quarter", "category_no").repartition("reviewer_id")
+    per_reviewer = add_up(_at_every_level(with_accounts(work, reviewers)), "reviewer_id", *_LEVELS)
+    seen = with_staff_flag(dated, reviewers).select("addon_id", *_LEVELS).distinct()
+    per_addon = _at_every_level(seen.repartition("addon_id")).distinct()
+
+    labels = {
+        "quarter_name": quarter_name("quarter"),
+        "reviewer_group": F.when(F.isnotnull("is_staff"), reviewer_group()),
+        "risk_category": bands.category("category_no"),
+    }
     return (
-        _counts_per_mask(reviews, reviewers, bands)
-        .select("*", F.inline(_subtotals(bands)))
-        .where(F.col("classes").bitwiseAND(F.col("covered")) != 0)
-        .withColumn("quarter_name", F.coalesce(quarter_name("quarter"), F.lit(ALL)))
-        .groupBy("quarter_name", "reviewer_group", "risk_category")
-        .agg(*sums(), *(F.zeroifnull(F.sum(name)).alias(name) for name in _ID_COUNTS))
+        per_reviewer.unionByName(per_addon, allowMissingColumns=True)
+        .groupBy(*_LEVELS)
+        .agg(
+            *sums(),
+            F.count("reviewer_id").alias("reviewer_count"),
+            F.count("addon_id").alias("addon_count"),
+        )
         .select(
-            "quarter_name",
-            "reviewer_group",
-            "risk_category",
+            *(F.coalesce(label, F.lit(ALL)).alias(name) for name, label in labels.items()),
             "review_count",
-            *_ID_COUNTS,
+            "reviewer_count",
+            "addon_count",
             total_risk(),
             average_risk(),
             "points",
@@ -52,51 +61,8 @@ def contribution_subtotals(
     )
 
 
-def _counts_per_mask(reviews: DataFrame, reviewers: DataFrame, bands: RiskBands) -> DataFrame:
-    """Rows of a quarter and a mask of `classes`, each with a tally or one of the id counts."""
-    dated = reviews.where(F.isnotnull("reviewed_at")).withColumns(
-        {"quarter": quarter_start("reviewed_at"), "band_no": bands.band_no()}
-    )
-    class_no = F.col("band_no") * 2 + F.col("is_staff").cast("int")
-    classes = F.call_function("shiftleft", F.lit(1).cast("bigint"), class_no)
-    per_review = with_staff_flag(dated, reviewers).withColumn("classes", classes)
-    per_reviewer = materialize(
-        with_accounts(tally(dated, "reviewer_id", "quarter", "band_no"), reviewers).select(
-            "reviewer_id", "quarter", classes.alias("classes"), *TALLY_COLUMNS
-        ),
-        "reviewer-classes",
-    )
-
-    totals = _per_quarter_and_overall(per_reviewer, "classes").agg(*sums())
-    people = _ids_per_mask(per_reviewer, "reviewer_id", "reviewer_count")
-    addons = _ids_per_mask(per_review, "addon_id", "addon_count")
-    ids = people.unionByName(addons, allowMissingColumns=True)
-    return totals.unionByName(ids, allowMissingColumns=True)
-
-
-def _per_quarter_and_overall(rows: DataFrame, key: str) -> GroupedData:
-    """Group by `key` and quarter, and by `key` alone under a null quarter."""
-    return rows.groupingSets([[key, "quarter"], [key]], key, "quarter")
-
-
-def _ids_per_mask(rows: DataFrame, id_column: str, name: str) -> DataFrame:
-    """How many ids have each mask of classes, per quarter and overall."""
-    classes = F.bit_or("classes").alias("classes")
-    quarterly = rows.where(F.isnotnull(id_column)).groupBy(id_column, "quarter").agg(classes)
-    masks = _per_quarter_and_overall(quarterly, id_column).agg(classes)
-    return masks.groupBy("quarter", "classes").agg(F.count("*").alias(name))
-
-
-def _subtotals(bands: RiskBands) -> Column:
-    """Each pair of a group and a category, with the mask of the classes that it has `covered`."""
-    masks = defaultdict(int)
-    for band_no, category in enumerate(bands.categories):
-        for is_staff, group in enumerate((VOLUNTEERS, STAFF)):
-            for pair in product((group, ALL), (category, ALL)):
-                masks[pair] |= 1 << (band_no * 2 + is_staff)
-    groups, categories = zip(*masks)
-    return F.arrays_zip(
-        F.lit(list(groups)).alias("reviewer_group"),
-        F.lit(list(categories)).alias("risk_category"),
-        F.lit(list(masks.values())).alias("covered"),
-    )
+def _at_every_level(rows: DataFrame) -> DataFrame:
+    """The rows of a cube. Unlike `cube`, this keeps their partitioning, so no copy is shuffled."""
+    for level in _LEVELS:
+        rows = rows.withColumn(level, F.explode(F.array(level, F.lit(None))))
+    return rows
