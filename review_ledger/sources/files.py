@@ -54,6 +54,26 @@ def scratch_folder(writer: DataFrameWriter, spark: SparkSession, purpose: str) -
     return folder
 
 
+@contextmanager
+def drafted_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A path to fill, which becomes the new `folder` only if the block succeeds."""
+    file_system, path = _locate(spark, folder)
+    if file_system.exists(path):
+        raise FileExistsError(f"{folder} already exists")
+    draft = _draft_of(path)
+    try:
+        yield draft.toString()
+        _rename_new(file_system, draft, path)
+    finally:
+        file_system.delete(draft, True)
+
+
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file or under a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[PurePosixPath]:
     """What matches a glob pattern in a folder; nothing if the folder does not exist."""
     file_system, path = _locate(spark, f"{folder}/{pattern}")
@@ -78,16 +98,35 @@ def create_text(spark: SparkSession, file: str, text: str) -> None:
     _create(spark, file, text.encode("utf-8"))
 
 
+def fill_if_empty(spark: SparkSession, file: str, text: str) -> None:
+    """Put UTF-8 text into a file that has no content."""
+    if size_of(spark, file) == 0:
+        _write(*_locate(spark, file), text.encode("utf-8"))
+
+
 def _create(spark: SparkSession, file: str, content: bytes) -> None:
     file_system, path = _locate(spark, file)
-    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    draft = _draft_of(path)
+    _write(file_system, draft, content)
+    _rename_new(file_system, draft, path)
+
+
+def _draft_of(path):
+    return path.suffix(f".{uuid.uuid4().hex}.draft")
+
+
+def _write(file_system, path, content: bytes) -> None:
+    stream = file_system.create(path, True)
     try:
         stream.write(content)
     finally:
         stream.close()
+
+
+def _rename_new(file_system, draft, path) -> None:
+    """Only where a rename refuses to replace, as on HDFS, is this safe against a second writer."""
     if file_system.exists(path) or not file_system.rename(draft, path):
-        raise FileExistsError(f"{file} already exists")
+        raise FileExistsError(f"{path.toString()} already exists")
 
 
 def _remove_at_exit(spark: SparkSession, location: str) -> None:
