@@ -19,11 +19,19 @@ def upsert_reviewers(reviewers: DataFrame, reviewer_changes: DataFrame, path: st
     that arrives late changes nothing. Nobody is removed.
     """
     store = Store(reviewers.sparkSession, path)
+    apply_saves(store, reviewers, reviewer_changes)
+    store.commit()
+
+
+def apply_saves(store: Store, reviewers: DataFrame, reviewer_changes: DataFrame) -> None:
+    """The upsert, for the caller to commit. Accounts not yet stored start from `reviewers`."""
     never_saved = {
         "changed_at": F.lit(None).cast("timestamp_ntz"),
         "change_id": F.lit(None).cast("bigint"),
     }
-    accounts = reviewers.withColumns(never_saved) if store.is_new else store.read(_ACCOUNTS)
+    stored = store.read(_ACCOUNTS).drop("outcome")
+    unstored = reviewers.join(stored, "reviewer_id", "anti").withColumns(never_saved)
+    accounts = stored.union(unstored.select(*stored.columns))
 
     # Saves compare by their first two fields, in which null comes before any value.
     save = F.struct("changed_at", "change_id", F.struct("name", "is_staff").alias("account"))
@@ -41,7 +49,6 @@ def upsert_reviewers(reviewers: DataFrame, reviewer_changes: DataFrame, path: st
         .select("reviewer_id", "after.account.*", "outcome", "after.changed_at", "after.change_id")
     )
     store.replace(_ACCOUNTS, updated)
-    store.commit()
 
 
 def stored_reviewers(spark: SparkSession, path: str) -> DataFrame:

@@ -1,78 +1,31 @@
 """Applying the feed of inserts, corrections and deletes to the stored reviews.
 
-The change with the highest `change_id` decides what a review is. That id is stored with the
-review, and stays when the review is deleted, so the feed may come twice or in any order.
+The merged table is a base, written once and without a shuffle, under the states of the reviews
+that have changed since. A merge only appends to those, so it costs what its feed holds.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from review_ledger.maintenance import states
 from review_ledger.sources.store import Store, StoredTable
-from review_ledger.sources.tables import REVIEW_VALUES, REVIEW_VALUES_SCHEMA
+from review_ledger.sources.tables import REVIEW_VALUES_SCHEMA
 
-# The state of a review, as `latest_changes` returns it.
-STATE_SCHEMA = (
-    f"review_id bigint, {REVIEW_VALUES_SCHEMA}, last_change_id bigint, is_deleted boolean"
-)
-
-# Runs of 2**20 ids share a bucket, so that changes to recent reviews rewrite few buckets.
-_RUN_BITS = 20
-_BUCKETS = 1024
-
-_MERGED = StoredTable("merged_reviews", f"{STATE_SCHEMA}, id_bucket int", partition_by="id_bucket")
+_BASE = StoredTable("base_reviews", f"review_id bigint, {REVIEW_VALUES_SCHEMA}")
 
 
 def merge_changes(reviews: DataFrame, changes: DataFrame, path: str) -> None:
     """Apply `changes` to the table under `path`, which starts as `reviews` if it is new."""
     store = Store(reviews.sparkSession, path)
-    latest = latest_changes(changes).withColumn("id_bucket", _id_bucket())
     if store.is_new:
-        store.replace(_MERGED, _newer_states(_unchanged(reviews), latest))
-    else:
-        store.merge(_MERGED, latest, _newer_states)
+        store.append(_BASE, reviews)
+    states.record(store, states.newest(states.changed(changes)))
     store.commit()
 
 
 def merged_reviews(spark: SparkSession, path: str) -> DataFrame:
     """The reviews that exist now; `last_change_id` is null for those that never changed."""
-    stored = Store(spark, path).read(_MERGED)
-    return stored.where(~F.col("is_deleted")).select("review_id", *REVIEW_VALUES, "last_change_id")
-
-
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """The state in which `changes` leave each review that they name."""
-    return changes.groupBy("review_id").agg(
-        *(F.max_by(name, "change_id").alias(name) for name in REVIEW_VALUES),
-        F.max("change_id").alias("last_change_id"),
-        F.max_by(F.col("change_type") == "delete", "change_id").alias("is_deleted"),
-    )
-
-
-def _newer_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The newer state of each review in either table.
-
-    One shuffle by range both brings a review's states together and lays the result out in sorted,
-    evenly sized files, each within few buckets.
-    """
-    newest_first = Window.partitionBy("id_bucket", "review_id").orderBy(F.desc("last_change_id"))
-    return (
-        stored.unionByName(incoming)
-        .repartitionByRange("id_bucket", "review_id")
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") == 1)
-        .drop("age")
-    )
-
-
-def _unchanged(reviews: DataFrame) -> DataFrame:
-    return reviews.select(
-        "review_id",
-        *REVIEW_VALUES,
-        F.lit(None).cast("bigint").alias("last_change_id"),
-        F.lit(False).alias("is_deleted"),
-        _id_bucket().alias("id_bucket"),
-    )
-
-
-def _id_bucket() -> Column:
-    return F.pmod(F.shiftright("review_id", _RUN_BITS), _BUCKETS).cast("int")
+    store = Store(spark, path)
+    changed = states.current(store).drop("id_bucket")
+    others = states.unchanged(store.read(_BASE).join(changed, "review_id", "anti"))
+    return others.unionByName(changed).where(~F.col("is_deleted")).drop("is_deleted")

@@ -1,34 +1,52 @@
 """Loading tab-separated dumps into a typed table and a quarantine."""
 
+from collections.abc import Iterable
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from review_ledger.operators.id_buckets import BUCKETS, IdBuckets
 from review_ledger.reports.dumps import DUMP_SCHEMA, typed_lines
 from review_ledger.sources import tsv
 from review_ledger.sources.store import Store, StoredTable
 
 _TYPED, _QUARANTINE = "typed", "quarantine"
+_FILES = IdBuckets("file_id", run_bits=10, range_bits=4)
+
+# A destination is one of the two tables and a bucket of files, such as `typed-3`.
 _LINES = StoredTable(
     "dump_lines",
     f"file_id bigint, line_no int, line_status string, {DUMP_SCHEMA}, raw_line string, "
     "destination string",
     partition_by="destination",
+    rebalance=True,
+    sort_by="file_id",
 )
 
 
 def ingest_dumps(lines: DataFrame, path: str) -> None:
-    """Add the lines that are not under `path` yet, so a file may come again or in pieces."""
+    """Add the lines that are not under `path` yet, so a file may come again or in pieces.
+
+    Of the stored lines, only those of files with ids near the incoming ones are read.
+    """
     store = Store(lines.sparkSession, path)
     key = ["file_id", "line_no"]
-    unseen = lines.select(*key, "raw_line").distinct().join(store.read(_LINES), key, "anti")
+    unseen = lines.select(*key, "raw_line").distinct()
+    if not store.is_new:
+        buckets, nearby = _FILES.locate(lines)
+        stored = store.read(_LINES, _destinations([_TYPED, _QUARANTINE], buckets))
+        unseen = unseen.join(stored.where(nearby), key, "anti")
     is_ok = F.col("line_status") == tsv.OK
+    table = F.when(is_ok, _TYPED).otherwise(_QUARANTINE)
     routed = typed_lines(unseen).withColumns(
         {
             "raw_line": F.when(~is_ok, F.col("raw_line")),
-            "destination": F.when(is_ok, _TYPED).otherwise(_QUARANTINE),
+            "destination": F.concat_ws("-", table, _FILES.bucket()),
         }
     )
     store.append(_LINES, routed)
+    store.compact(_LINES)
     store.commit()
 
 
@@ -39,10 +57,15 @@ def ingested_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def typed_reviews(spark: SparkSession, path: str) -> DataFrame:
     """The sound lines."""
-    return Store(spark, path).read(_LINES, [_TYPED]).drop("line_status", "raw_line", "destination")
+    sound = Store(spark, path).read(_LINES, _destinations([_TYPED]))
+    return sound.drop("line_status", "raw_line", "destination")
 
 
 def quarantined_lines(spark: SparkSession, path: str) -> DataFrame:
     """The damaged lines as they came, each with its `reason`."""
-    damaged = Store(spark, path).read(_LINES, [_QUARANTINE])
+    damaged = Store(spark, path).read(_LINES, _destinations([_QUARANTINE]))
     return damaged.select("file_id", "line_no", "raw_line", F.col("line_status").alias("reason"))
+
+
+def _destinations(tables: list[str], buckets: Iterable[int | str] = range(BUCKETS)) -> set[str]:
+    return {f"{table}-{bucket}" for table, bucket in product(tables, buckets)}

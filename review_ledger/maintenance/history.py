@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from review_ledger.functions.dates import month_name, wall_clock
@@ -28,20 +28,40 @@ def load_reviews(reviews: DataFrame, path: str, *, until: datetime | None = None
     row twice. Late reviews are appended to their month, which is never rewritten.
     """
     store = Store(reviews.sparkSession, path)
-    since = datetime.fromisoformat(store.progress.get("loaded_until", datetime.min.isoformat()))
+    due = take_unloaded(store, reviews, until)
+    if due is None:
+        return None
+    load_no = store.progress.get("load_no", 0) + 1
+    filing = {"load_no": F.lit(load_no), "review_month": review_month()}
+    store.append(_HISTORY, due.withColumns(filing))
+    store.commit(load_no=load_no)
+    return load_no
+
+
+def take_unloaded(store: Store, reviews: DataFrame, until: datetime | None) -> DataFrame | None:
+    """The reviews recorded from the store's position until before `until`, or all from there on.
+
+    The position moves with the store's next commit. None means that it had come that far already.
+    """
+    since = loaded_until(store)
     pending = reviews.where(F.col("recorded_at") >= wall_clock(since))
     if until is None:
         (newest,) = pending.agg(F.max("recorded_at")).first()
         until = newest + timedelta.resolution if newest else since
     if until <= since:
         return None
+    store.progress["loaded_until"] = until.isoformat()
+    return pending.where(F.col("recorded_at") < wall_clock(until))
+
+
+def loaded_until(store: Store) -> datetime:
+    """The store holds the reviews that were recorded before this time."""
+    return datetime.fromisoformat(store.progress.get("loaded_until", datetime.min.isoformat()))
 
-    load_no = store.progress.get("load_no", 0) + 1
-    month = F.coalesce(month_name("reviewed_at"), F.lit("undated"))
-    due = pending.where(F.col("recorded_at") < wall_clock(until))
-    store.append(_HISTORY, due.withColumns({"load_no": F.lit(load_no), "review_month": month}))
-    store.commit(load_no=load_no, loaded_until=until.isoformat())
-    return load_no
+
+def review_month() -> Column:
+    """The month under which a review is stored."""
+    return F.coalesce(month_name("reviewed_at"), F.lit("undated"))
 
 
 def review_history(spark: SparkSession, path: str) -> DataFrame:
@@ -49,6 +69,13 @@ def review_history(spark: SparkSession, path: str) -> DataFrame:
     return Store(spark, path).read(_HISTORY)
 
 
+def open_history(spark: SparkSession, path: str) -> DataFrame:
+    """Like `review_history`, but a folder into which nothing was ever loaded is an error."""
+    if "load_no" not in Store(spark, path).progress:
+        raise FileNotFoundError(f"no history has been loaded under {path}")
+    return review_history(spark, path)
+
+
 def load_summary(history: DataFrame) -> DataFrame:
     """What each load added to each month."""
     return tally(history, "load_no", "review_month").select(

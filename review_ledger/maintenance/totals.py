@@ -8,14 +8,9 @@ from pyspark.sql import functions as F
 
 from review_ledger.functions.dates import month_start, quarter_start
 from review_ledger.functions.measures import total_risk
-from review_ledger.maintenance.changes import STATE_SCHEMA, latest_changes
+from review_ledger.maintenance import states
 from review_ledger.operators.tallies import TALLY_COLUMNS, TALLY_SCHEMA, add_up, as_tallies, negated
-from review_ledger.sources.files import scratch_table
 from review_ledger.sources.store import Store, StoredTable
-from review_ledger.sources.tables import REVIEW_VALUES
-
-# Every state that has been applied. The totals count a review in its newest one.
-_APPLIED = StoredTable("applied_changes", STATE_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -28,53 +23,46 @@ class Totals:
     table: StoredTable
     period_columns: Callable[[], dict[str, Column]]
 
-    def add_reviews(self, store: Store, reviews: DataFrame) -> list[str]:
-        """Count `reviews` in. Returns the partitions that changed."""
-        return self._add(store, self._tallies(reviews))
+    def read(self, store: Store) -> DataFrame:
+        """The totals as they stand."""
+        return self.table.resolve(store.read(self.table))
+
+    def start(self, store: Store, reviews: DataFrame) -> None:
+        """Count `reviews` in, and keep what each counts for, so that it can be taken back."""
+        store.append(self.table, _net(self._tallies(reviews)))
+        states.start(store, reviews)
 
-    def apply_changes(self, store: Store, reviews: DataFrame, changes: DataFrame) -> None:
-        """Take back what each changed review counted for, and count its new state instead.
+    def apply_changes(self, store: Store, changes: DataFrame) -> None:
+        """Append what takes back each changed review's old state and counts its new one.
 
-        `reviews` is the table that the totals started from. A change that is not newer than the
-        one last applied to its review does nothing.
+        A change that is not newer than the one last applied to its review does nothing.
         """
-        first_id, last_id = changes.agg(F.min("review_id"), F.max("review_id")).first()
-        if first_id is None:
-            return
-        # Tables in id order can skip what lies outside this range.
-        nearby = F.col("review_id").between(first_id, last_id)
-        applied = store.read(_APPLIED).where(nearby)
-        with scratch_table(_unapplied(changes, applied), "changes") as news:
-            exists = ~F.col("is_deleted")
-            first_changes = news.where(F.isnull("previous"))
-            originals = reviews.where(nearby).join(first_changes, "review_id", "semi")
-            superseded = news.select("previous.*").where(exists)
-            outdated = originals.select(*REVIEW_VALUES).union(superseded.select(*REVIEW_VALUES))
-            corrections = self._tallies(news.where(exists)).union(negated(self._tallies(outdated)))
-            self._add(store, corrections)
-            store.append(_APPLIED, news)
-        store.compact(_APPLIED)
-
-    def _add(self, store: Store, tallies: DataFrame) -> list[str]:
-        """Add tallies to the stored ones. A row that has no review left goes."""
-        keys = [name for name in self.table.columns if name not in TALLY_COLUMNS]
-
-        def add(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            return add_up(stored.unionByName(incoming), *keys).where(F.col("review_count") != 0)
-
-        return store.merge(self.table, add_up(tallies, *keys), add)
+        exists = ~F.col("is_deleted")
+        with states.advancing(store, states.changed(changes)) as news:
+            outdated = self._tallies(news.select("previous.*").where(exists))
+            corrections = self._tallies(news.where(exists)).union(negated(outdated))
+            store.append(self.table, _net(corrections))
+        store.compact(self.table)
 
     def _tallies(self, reviews: DataFrame) -> DataFrame:
         counted = reviews.dropna(subset=["reviewer_id", "reviewed_at"])
         return as_tallies(counted).withColumns(self.period_columns()).select(*self.table.columns)
 
 
+def _net(tallies: DataFrame) -> DataFrame:
+    """Add tallies up by all their other columns. Those that cancel out go."""
+    keys = [name for name in tallies.columns if name not in TALLY_COLUMNS]
+    figures = F.array(*(F.zeroifnull(name) != 0 for name in TALLY_COLUMNS))
+    return add_up(tallies, *keys).where(F.array_contains(figures, True))
+
+
 DAILY = Totals(
     StoredTable(
         "daily_totals",
         f"review_date date, reviewer_id bigint, {TALLY_SCHEMA}, month date",
         partition_by="month",
         rebalance=True,
+        resolve=_net,
     ),
     lambda: {"review_date": F.to_date("reviewed_at"), "month": month_start("reviewed_at")},
 )
@@ -84,6 +72,7 @@ QUARTERLY = Totals(
         "quarterly_totals",
         f"reviewer_id bigint, {TALLY_SCHEMA}, quarter_start date",
         partition_by="quarter_start",
+        resolve=_net,
     ),
     lambda: {"quarter_start": quarter_start("reviewed_at")},
 )
@@ -93,7 +82,7 @@ def start_totals(totals: Totals, reviews: DataFrame, path: str) -> None:
     """Store the totals of `reviews` under `path`, unless that has been done."""
     store = Store(reviews.sparkSession, path)
     if store.is_new:
-        totals.add_reviews(store, reviews)
+        totals.start(store, reviews)
         store.commit()
 
 
@@ -105,13 +94,13 @@ def refresh_daily_totals(reviews: DataFrame, changes: DataFrame, path: str) -> N
     """
     start_totals(DAILY, reviews, path)
     store = Store(reviews.sparkSession, path)
-    DAILY.apply_changes(store, reviews, changes)
+    DAILY.apply_changes(store, changes)
     store.commit()
 
 
 def daily_totals(spark: SparkSession, path: str) -> DataFrame:
     """The stored totals of each day and reviewer, whether or not the reviewer has an account."""
-    stored = Store(spark, path).read(DAILY.table)
+    stored = DAILY.read(Store(spark, path))
     return stored.select(
         "review_date", "reviewer_id", "review_count", "scored_count", total_risk(), "points"
     )
@@ -123,7 +112,7 @@ def daily_tallies(spark: SparkSession, path: str) -> DataFrame:
     Any report that only adds reviews up over whole days accepts them, such as the weekly and
     quarterly contributions, the volunteer ratio and the leaderboard.
     """
-    stored = Store(spark, path).read(DAILY.table)
+    stored = DAILY.read(Store(spark, path))
     return stored.select("reviewer_id", F.col("review_date").alias("reviewed_at"), *TALLY_COLUMNS)
 
 

@@ -1,9 +1,13 @@
 """Distinct add-ons reviewed in any period, estimated from stored daily HyperLogLog sketches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from review_ledger.functions.dates import month_start
 from review_ledger.functions.measures import reviewer_group
+from review_ledger.maintenance.history import take_unloaded
 from review_ledger.operators.accounts import with_staff_flag
 from review_ledger.operators.periods import ReportDates, distinct_dates, in_periods, quarters, weeks
 from review_ledger.sources.store import Store, StoredTable
@@ -13,22 +17,39 @@ _SKETCH_BITS = 14
 
 _SUMMARIES = StoredTable(
     "daily_addon_sketches",
-    "review_date date, reviewer_group string, review_count bigint, addons binary",
+    "review_date date, reviewer_group string, review_count bigint, addons binary, month date",
+    partition_by="month",
 )
 
 
-def store_daily_summaries(reviews: DataFrame, reviewers: DataFrame, path: str) -> None:
-    """Store a review count and a sketch of the add-ons for each day and reviewer group."""
+def store_daily_summaries(
+    reviews: DataFrame, reviewers: DataFrame, path: str, *, until: datetime | None = None
+) -> None:
+    """Keep a review count and a sketch of the add-ons for each day and reviewer group.
+
+    Only the reviews recorded since the last call are sketched, and merged into their days. They
+    count by the accounts as they are at that call. Give an `until` for a source that is still
+    being written.
+    """
+    store = Store(reviews.sparkSession, path)
+    arrived = take_unloaded(store, reviews, until)
+    if arrived is None:
+        return
     summaries = (
-        with_staff_flag(reviews.where(F.isnotnull("reviewed_at")), reviewers)
+        with_staff_flag(arrived.where(F.isnotnull("reviewed_at")), reviewers)
         .groupBy(F.to_date("reviewed_at").alias("review_date"), reviewer_group())
         .agg(
             F.count("*").alias("review_count"),
             F.hll_sketch_agg("addon_id", _SKETCH_BITS).alias("addons"),
         )
+        .withColumn("month", month_start("review_date"))
     )
-    store = Store(reviews.sparkSession, path)
-    store.replace(_SUMMARIES, summaries)
+
+    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        days = stored.unionByName(incoming).groupBy("month", "review_date", "reviewer_group")
+        return days.agg(*_merged())
+
+    store.merge(_SUMMARIES, summaries, combine)
     store.commit()
 
 
@@ -43,17 +64,17 @@ def estimate_addons_reviewed(spark: SparkSession, path: str, as_of: ReportDates)
         in_periods(summaries, periods, "review_date").withColumn("period_kind", F.lit(kind))
         for kind, periods in (("week", weeks(days)), ("quarter", quarters(days, to_date=True)))
     )
-    merged = [
-        F.sum("review_count").alias("review_count"),
-        F.hll_union_agg("addons").alias("addons"),
-    ]
     keys = ["as_of", "period_kind", "reviewer_group"]
     return (
         week.unionByName(quarter)
         .groupBy(*keys)
-        .agg(*merged)
+        .agg(*_merged())
         .withColumn("reviewer_group", F.explode(F.array("reviewer_group", F.lit("All"))))
         .groupBy(*keys)
-        .agg(*merged)
+        .agg(*_merged())
         .select(*keys, "review_count", F.hll_sketch_estimate("addons").alias("addon_estimate"))
     )
+
+
+def _merged() -> list[Column]:
+    return [F.sum("review_count").alias("review_count"), F.hll_union_agg("addons").alias("addons")]

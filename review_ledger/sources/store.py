@@ -26,6 +26,8 @@ from pyspark.sql.types import StructType
 from review_ledger.sources import files
 from review_ledger.sources.tables import empty_table
 
+_ROWS_PER_SORTED_PAGE = 1024
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -33,13 +35,19 @@ class StoredTable:
 
     `partition_by` must have few values, such as days, months or buckets. `rebalance` regroups
     rows before a write, so that files are well sized however uneven the partitions are; it is
-    not worth a shuffle where there are only a few.
+    not worth a shuffle where there are only a few. With `sort_by`, files are sorted by that column
+    and cut into small pages, so that a filter on it reads little else.
+
+    A table with `resolve` is changed by appending rows for just the keys in question. That
+    function reduces the rows of each key, which share a partition, to the one that holds now.
     """
 
     name: str
     schema: str
     partition_by: str | None = None
     rebalance: bool = False
+    sort_by: str | None = None
+    resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @property
     def columns(self) -> list[str]:
@@ -73,18 +81,14 @@ class Store:
         return self.version == 0
 
     def read(self, table: StoredTable, partitions: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or only the given partitions."""
-        root = f"{self.path}/{table.name}"
-        paths = [
-            f"{root}/{folder}"
+        """The rows, not yet resolved, of the whole table or only of the given partitions."""
+        folders = [
+            folder
             for partition, folders in self._tables.get(table.name, {}).items()
             if partitions is None or partition in partitions
             for folder in folders
         ]
-        if not paths:
-            return empty_table(self.spark, table.schema)
-        reader = self.spark.read.schema(f"{table.schema}, write_id string").option("basePath", root)
-        return reader.parquet(*paths).select(*table.columns)
+        return self._read_folders(table, folders)
 
     def append(self, table: StoredTable, rows: DataFrame) -> None:
         """Add rows to a table."""
@@ -122,13 +126,26 @@ class Store:
         return touched
 
     def compact(self, table: StoredTable, max_folders: int = 32) -> None:
-        """Rewrite each partition that appends have scattered over more than `max_folders`."""
+        """Gather and resolve the newest folders of each partition that has over `max_folders`.
+
+        An older folder joins in only once the newer ones are half its size, so small appends do
+        not rewrite a large one, and a row is rewritten a logarithmic number of times.
+        """
         stored = self._tables.get(table.name, {})
-        if scattered := [name for name, folders in stored.items() if len(folders) > max_folders]:
-            self.replace(table, self.read(table, scattered), scattered)
+        gathered = []
+        for partition, folders in list(stored.items()):
+            if len(folders) > max_folders:
+                first = self._first_to_gather(table, folders, max_folders // 2)
+                gathered += folders[first:]
+                stored[partition] = folders[:first]
+        if gathered:
+            self.append(table, table.resolve(self._read_folders(table, gathered)))
 
     def commit(self, **progress: Any) -> None:
-        """Publish all writes at once. Fails if another job has committed in the meantime."""
+        """Publish all writes at once. Fails if another job has committed in the meantime.
+
+        Two commits in the same instant are told apart only on HDFS, so have one writer per store.
+        """
         self.progress |= progress
         manifest = json.dumps({"tables": self._tables, "progress": self.progress}, indent=1)
         files.create_text(self.spark, self._manifest_path(self.version + 1), manifest)
@@ -152,6 +169,18 @@ class Store:
         manifests = [file for file in self._manifests() if _version_of(file) < self.version]
         return [f"{self.path}/{found.parent.name}/{found.name}" for found in folders + manifests]
 
+    def _read_folders(self, table: StoredTable, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, table.schema)
+        root = f"{self.path}/{table.name}"
+        reader = self.spark.read.schema(f"{table.schema}, write_id string").option("basePath", root)
+        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*table.columns)
+
+    def _first_to_gather(self, table: StoredTable, folders: list[str], at_most: int) -> int:
+        sizes = [files.size_of(self.spark, f"{self.path}/{table.name}/{name}") for name in folders]
+        outgrown = (n for n in range(at_most) if sizes[n] <= 2 * sum(sizes[n + 1 :]))
+        return next(outgrown, at_most)
+
     def _manifests(self) -> list[PurePosixPath]:
         return files.find(self.spark, self.path, "manifests/*.json")
 
@@ -168,7 +197,11 @@ class Store:
             return {"": folder}
         if table.rebalance:
             rows = rows.hint("rebalance", table.partition_by)
-        rows.write.partitionBy(table.partition_by).parquet(target)
+        options = {}
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(table.partition_by, table.sort_by)
+            options["parquet.page.row.count.limit"] = _ROWS_PER_SORTED_PAGE
+        rows.write.options(**options).partitionBy(table.partition_by).parquet(target)
         prefix = f"{table.partition_by}="
         return {
             written.name.removeprefix(prefix): f"{folder}/{written.name}"

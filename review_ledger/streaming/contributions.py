@@ -1,25 +1,30 @@
 """Weekly and quarterly contributions, kept current as reviews and changes arrive."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from review_ledger.functions.dates import month_start, report_dates_after
 from review_ledger.functions.measures import MIN_REVIEWS, average_risk, total_risk
-from review_ledger.maintenance.totals import DAILY, QUARTERLY, start_totals
+from review_ledger.maintenance.totals import QUARTERLY, start_totals
 from review_ledger.operators.accounts import with_accounts
-from review_ledger.operators.tallies import add_up
+from review_ledger.operators.tallies import TALLY_SCHEMA, add_up, sums, tally
 from review_ledger.sources.store import Store, StoredTable
 from review_ledger.streaming.feeds import Feed, follow
 
+
+def _add_up_weeks(tallies: DataFrame) -> DataFrame:
+    """One tally per date and reviewer, with the staff flag of its newest batch."""
+    newest = F.max_by("is_staff", "version").alias("is_staff"), F.max("version").alias("version")
+    return tallies.groupBy("month", "as_of", "reviewer_id").agg(*sums(), *newest)
+
+
 _WEEKLY = StoredTable(
-    "weekly_contributions",
-    "as_of date, reviewer_id bigint, is_staff boolean, total_risk double, average_risk double, "
-    "points bigint, addons_reviewed bigint, month date",
+    "weekly_tallies",
+    f"as_of date, reviewer_id bigint, is_staff boolean, {TALLY_SCHEMA}, version bigint, month date",
     partition_by="month",
     rebalance=True,
+    resolve=_add_up_weeks,
 )
 
 
@@ -28,27 +33,33 @@ def follow_weekly_contributions(
 ) -> StreamingQuery:
     """Keep the weekly list of every calendar date current.
 
-    Each batch is added to stored daily totals. From those, the rows of the batch's reviewers are
-    made again for the affected months.
+    A batch reads nothing that is stored. It appends one tally for each date and reviewer that its
+    reviews count for, and those of a week are added up on reading and in compactions.
     """
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        changed = set(DAILY.add_reviews(store, batch))
-        # A day counts for dates up to a week later, which may lie in the next month.
-        affected = changed | _months_away(changed, 1)
-        active = batch.select("reviewer_id").distinct()
-        days = store.read(DAILY.table, affected | _months_away(affected, -1))
-        lists = _weekly_lists(days.join(active, "reviewer_id", "semi"), reviewers, min_reviews)
-        remade = lists.where(F.col("month").cast("string").isin(affected))
-        kept = store.read(_WEEKLY, affected).join(active, "reviewer_id", "anti")
-        store.replace(_WEEKLY, kept.unionByName(remade), affected)
+        tallies = _weekly_tallies(batch, reviewers).withColumn("version", F.lit(store.version))
+        store.append(_WEEKLY, tallies)
+        store.compact(_WEEKLY)
+        store.progress["min_reviews"] = min_reviews
 
     return follow(reviews, "reviews", path, apply_batch)
 
 
 def weekly_contributions(spark: SparkSession, path: str) -> DataFrame:
     """The weekly lists as they stand, open weeks included."""
-    return Store(spark, path).read(_WEEKLY).drop("month")
+    store = Store(spark, path)
+    listed = F.col("review_count") >= store.progress.get("min_reviews", MIN_REVIEWS)
+    weeks = _WEEKLY.resolve(store.read(_WEEKLY)).where(listed)
+    return weeks.select(
+        "as_of",
+        "reviewer_id",
+        "is_staff",
+        total_risk(),
+        average_risk(),
+        "points",
+        F.col("review_count").alias("addons_reviewed"),
+    )
 
 
 def follow_quarterly_contributions(changes: Feed, reviews: DataFrame, path: str) -> StreamingQuery:
@@ -57,16 +68,12 @@ def follow_quarterly_contributions(changes: Feed, reviews: DataFrame, path: str)
     Credit is taken back when a review is corrected, moved or deleted.
     """
     start_totals(QUARTERLY, reviews, path)
-
-    def apply_batch(store: Store, batch: DataFrame) -> None:
-        QUARTERLY.apply_changes(store, reviews, batch)
-
-    return follow(changes, "review_changes", path, apply_batch)
+    return follow(changes, "review_changes", path, QUARTERLY.apply_changes)
 
 
 def quarterly_contributions(reviewers: DataFrame, path: str) -> DataFrame:
     """The quarterly totals as they stand, for everyone with an account."""
-    totals = Store(reviewers.sparkSession, path).read(QUARTERLY.table)
+    totals = QUARTERLY.read(Store(reviewers.sparkSession, path))
     return with_accounts(totals, reviewers).select(
         "quarter_start",
         "reviewer_id",
@@ -76,25 +83,12 @@ def quarterly_contributions(reviewers: DataFrame, path: str) -> DataFrame:
     )
 
 
-def _weekly_lists(days: DataFrame, reviewers: DataFrame, min_reviews: int) -> DataFrame:
+def _weekly_tallies(reviews: DataFrame, reviewers: DataFrame) -> DataFrame:
+    dated = reviews.where(F.isnotnull("reviewed_at"))
+    days = tally(dated, "reviewer_id", F.to_date("reviewed_at").alias("review_date"))
     # With a reviewer's days in one partition, their seven copies are summed without a shuffle.
-    copies = days.repartition("reviewer_id").withColumn(
+    copies = with_accounts(days.repartition("reviewer_id"), reviewers).withColumn(
         "as_of", F.explode(report_dates_after("review_date"))
     )
-    listed = add_up(copies, "reviewer_id", "as_of").where(F.col("review_count") >= min_reviews)
-    return with_accounts(listed, reviewers).select(
-        "as_of",
-        "reviewer_id",
-        "is_staff",
-        total_risk(),
-        average_risk(),
-        "points",
-        F.col("review_count").alias("addons_reviewed"),
-        month_start("as_of").alias("month"),
-    )
-
-
-def _months_away(months: set[str], step: int) -> set[str]:
-    """Move first days of months, given as ISO dates, by a number of months."""
-    numbers = (day.year * 12 + day.month - 1 + step for day in map(date.fromisoformat, months))
-    return {f"{number // 12:04d}-{number % 12 + 1:02d}-01" for number in numbers}
+    weeks = add_up(copies, "reviewer_id", "is_staff", "as_of")
+    return weeks.withColumn("month", month_start("as_of"))

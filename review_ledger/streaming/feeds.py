@@ -1,8 +1,8 @@
 """Following a folder of arriving files into a store, with each file counted exactly once.
 
 No review or change is ever too late for these jobs, so a watermark could never clear Spark's own
-state store. They keep their state in stored tables instead, where a batch rewrites only the
-partitions that it touches, and closed periods cost nothing.
+state store. They keep their state in stored tables instead, where a batch appends rows for just the
+keys that it changes, and closed periods cost nothing.
 """
 
 from collections.abc import Callable
@@ -38,9 +38,10 @@ def follow(
     stop, that number shows whether it has been applied.
     """
     spark = feed.spark
+    # Opened once, so that no batch lists the manifests. A failed batch ends the stream.
+    store = Store(spark, path)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        store = Store(spark, path)
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if store.progress.get("stream_id", stream_id) != stream_id:
             raise RuntimeError(f"{path} was filled under a checkpoint that is no longer there")

@@ -9,12 +9,24 @@ from review_ledger.functions.measures import MIN_REVIEWS
 from review_ledger.sources.store import Store, StoredTable
 from review_ledger.streaming.feeds import Feed, follow
 
-_FIRST_REVIEWS = StoredTable(
-    "first_reviews",
-    "week_start date, reviewer_id bigint, review_id bigint, reviewed_at timestamp_ntz, "
-    "points bigint, points_so_far bigint, reaches_list boolean, month date",
+_KEY = ["month", "week_start", "reviewer_id"]
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*_KEY).orderBy(F.desc("version")))
+    return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")
+
+
+# The milestone's columns are null until the week has enough reviews.
+_WEEKS = StoredTable(
+    "reviewer_weeks",
+    "week_start date, reviewer_id bigint, "
+    "first_reviews array<struct<reviewed_at: timestamp_ntz, review_id: bigint, points: bigint>>, "
+    "review_id bigint, reached_at timestamp_ntz, points_so_far bigint, version bigint, month date",
     partition_by="month",
     rebalance=True,
+    sort_by="week_start",
+    resolve=_newest,
 )
 
 
@@ -23,44 +35,60 @@ def follow_milestones(
 ) -> StreamingQuery:
     """Keep the first `min_reviews` reviews of each reviewer's week, and mark the last of them.
 
-    A late review that belongs among them takes its place, which corrects the milestone. Reviews
-    after them can never matter, so even the busiest account keeps a handful of rows per week.
+    A late review that belongs among them takes its place, which corrects the milestone. A batch
+    appends one row for each week and reviewer whose first reviews it changes, and none for others.
     """
 
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return _first_reviews(stored.unionByName(arrived), min_reviews)
-
     def apply_batch(store: Store, batch: DataFrame) -> None:
         dated = (
             batch.where(F.isnotnull("reviewed_at"))
             .withColumn("week_start", monday_of("reviewed_at"))
             .withColumn("month", month_start("week_start"))
         )
-        arrived = _first_reviews(dated, min_reviews).join(reviewers, "reviewer_id", "semi")
-        store.merge(_FIRST_REVIEWS, arrived, combine)
+        weeks = dict(dated.select("week_start", F.col("month").cast("string")).distinct().collect())
+        stored = store.read(_WEEKS, set(weeks.values())).where(F.col("week_start").isin(*weeks))
+        earlier = _newest(stored).select(*_KEY, F.col("first_reviews").alias("earlier"))
+
+        together = F.coalesce(F.concat("earlier", "arrived"), "arrived")
+        changed = (
+            _first_reviews(dated, min_reviews)
+            .join(reviewers, "reviewer_id", "semi")
+            .join(earlier, _KEY, "left")
+            .withColumn("first_reviews", F.slice(F.sort_array(together), 1, min_reviews))
+            .where(~F.col("first_reviews").eqNullSafe(F.col("earlier")))
+            .withColumn("version", F.lit(store.version))
+        )
+        store.append(_WEEKS, _with_milestone(changed, min_reviews))
+        store.compact(_WEEKS)
 
     return follow(reviews, "reviews", path, apply_batch)
 
 
 def milestones(spark: SparkSession, path: str) -> DataFrame:
     """For each week and listed reviewer, the review that did it and the points until then."""
-    reached = Store(spark, path).read(_FIRST_REVIEWS).where("reaches_list")
-    return reached.select(
-        "week_start",
-        "reviewer_id",
-        "review_id",
-        F.col("reviewed_at").alias("reached_at"),
-        "points_so_far",
-    )
+    reached = _newest(Store(spark, path).read(_WEEKS).where(F.isnotnull("review_id")))
+    return reached.select("week_start", "reviewer_id", "review_id", "reached_at", "points_so_far")
 
 
 def _first_reviews(reviews: DataFrame, count: int) -> DataFrame:
     # Spark applies a limit on the row number within each task, before the shuffle.
-    in_order = Window.partitionBy("week_start", "reviewer_id").orderBy("reviewed_at", "review_id")
+    in_order = Window.partitionBy(*_KEY).orderBy("reviewed_at", "review_id")
+    review = F.struct("reviewed_at", "review_id", F.zeroifnull("points").alias("points"))
     return (
         reviews.withColumn("place", F.row_number().over(in_order))
         .where(F.col("place") <= count)
-        .withColumn("points_so_far", F.zeroifnull(F.sum("points").over(in_order)))
-        .withColumn("reaches_list", F.col("place") == count)
-        .select(*_FIRST_REVIEWS.columns)
+        .groupBy(*_KEY)
+        .agg(F.collect_list(review).alias("arrived"))
+    )
+
+
+def _with_milestone(weeks: DataFrame, count: int) -> DataFrame:
+    last = F.get("first_reviews", count - 1)
+    points = F.aggregate("first_reviews.points", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    return weeks.withColumns(
+        {
+            "review_id": last["review_id"],
+            "reached_at": last["reviewed_at"],
+            "points_so_far": F.when(last.isNotNull(), points),
+        }
     )

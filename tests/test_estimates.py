@@ -13,6 +13,7 @@ from review_ledger.models.band_fit import DEFAULT_CENTRES, fit_risk_bands
 from review_ledger.plans import estimates, risk
 from review_ledger.plans.shared_sql import EVERY_WEEK_CTES
 from review_ledger.sources.tables import Tables
+from tests.event_log import observed
 from tests.support import frame, review, rows_of, run_sql
 
 
@@ -43,6 +44,19 @@ def test_reviews_without_an_addon_estimate_none(spark, reviewers, path):
     assert found == [("quarter", "All", 1, 0), ("quarter", "Staff", 1, 0)]
 
 
+def test_a_second_load_sketches_only_new_reviews(spark, reviewers, path):
+    rows = [review(1, date(2024, month, 1), addon_id=month) for month in range(1, 7)]
+    store_daily_summaries(frame(spark, "reviews", rows), reviewers, path)
+    rows += [review(1, "2024-04-01", addon_id=n, recorded_at="2024-06-02") for n in (4, 9)]
+    with observed(spark) as work:
+        for _ in range(2):
+            store_daily_summaries(frame(spark, "reviews", rows), reviewers, path)
+    # The new sketch of that one day, and its merger with the stored one.
+    assert work.rows_written == 2
+    estimated = estimate_addons_reviewed(spark, path, date(2024, 6, 30))
+    assert rows_of(estimated, "review_count", "addon_estimate") == [(5, 4)] * 2
+
+
 def test_cutoffs_are_within_half_a_percent_in_rank(spark, data_dir):
     scored = """
         SELECT date_trunc('quarter', reviewed_at)::DATE AS start, list(risk::DOUBLE) AS risks

@@ -12,8 +12,17 @@ from review_ledger.plans import upkeep
 from review_ledger.reports import people, trends, weekly
 from review_ledger.sources.tables import InvalidTableError, Tables
 from tests.awkward_tables import awkward_tables
+from tests.event_log import observed
 from tests.small_week import AS_OF
-from tests.support import assert_matches_sql, change, frame, review, rows_of, stop_at_commit
+from tests.support import (
+    assert_matches_sql,
+    change,
+    frame,
+    many_reviews,
+    review,
+    rows_of,
+    stop_at_commit,
+)
 
 
 def pieces_of(spark, table):
@@ -183,3 +192,33 @@ def test_loading_a_dump_again_adds_only_new_lines(spark, path):
         (1, 3, "Notice", "cell_count"),
         (1, 4, comma, "bad_value"),
     ]
+
+
+@pytest.mark.parametrize("apply", [changes.merge_changes, totals.refresh_daily_totals])
+def test_a_batch_with_a_low_and_a_high_id_touches_little_of_the_store(spark, path, apply):
+    reviews = many_reviews(spark, 200_000)
+    apply(reviews, frame(spark, "review_changes", [change(1, 100_000)]), path)
+    batch = frame(spark, "review_changes", [change(2, 3), change(3, 199_990, "delete")])
+    with observed(spark) as work:
+        apply(reviews, batch, path)
+    assert work.rows_read < 5000
+    assert 0 < work.rows_written < 10
+
+
+def test_totals_stay_right_for_more_scattered_ids_than_ranges(spark, path):
+    ids = [-(2**63), 2**63 - 1, *range(-300_000, 300_000, 1000)]
+    reviews = frame(spark, "reviews", [review(review_id=n) for n in ids])
+    feed = frame(spark, "review_changes", [change(n, i, points=3) for n, i in enumerate(ids)])
+    totals.refresh_daily_totals(reviews, feed, path)
+    stored = totals.daily_totals(spark, path)
+    assert rows_of(stored, "review_count", "points") == [(len(ids), 3 * len(ids))]
+
+
+def test_a_second_load_of_dumps_reads_only_near_its_files(spark, path):
+    lines = spark.range(60_000).selectExpr("id div 20", "int(id % 20)", "''")
+    dump_ingest.ingest_dumps(lines.toDF("file_id", "line_no", "raw_line"), path)
+    with observed(spark) as work:
+        again = [(0, 2, ""), (2999, 2, ""), (2999, 20, "new")]
+        dump_ingest.ingest_dumps(frame(spark, "export_lines", again), path)
+    assert work.rows_read < 5000
+    assert work.rows_written == 1

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -64,6 +65,17 @@ def test_compaction_gathers_only_scattered_partitions(spark, store):
     assert store.read(TABLE, ["b"]).inputFiles() == untouched
 
 
+def test_small_appends_are_resolved_without_rewriting_a_large_folder(spark, store):
+    table = replace(PLAIN, resolve=lambda rows: rows.distinct())
+    store.append(table, spark.range(100_000).selectExpr("hash(id) AS n", "'large' AS part"))
+    large = set(store.read(table).inputFiles())
+    for _ in range(4):
+        store.append(table, frame(spark, SCHEMA, [(1, "small")]))
+    store.compact(table, max_folders=4)
+    assert large < set(store.read(table).inputFiles())
+    assert store.read(table).count() == 100_001
+
+
 def test_compaction_of_a_table_without_partitions(spark, store):
     for number in range(3):
         store.append(PLAIN, frame(spark, SCHEMA, [(number, None)]))

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from functools import partialmethod
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -16,10 +17,12 @@ from review_ledger.sources.tables import Tables
 from review_ledger.streaming import archive, contributions, milestones, risk
 from review_ledger.streaming.feeds import Feed
 from tests.awkward_tables import awkward_tables
+from tests.event_log import observed
 from tests.support import (
     arrow_table,
     assert_matches_sql,
     change,
+    many_reviews,
     review,
     rows_of,
     run_sql,
@@ -160,3 +163,44 @@ def test_a_store_refuses_a_stream_with_another_checkpoint(spark, feed, path):
     deliver(feed, "review_changes", [])
     with pytest.raises(Exception, match="no longer there"):
         archive.follow_changes(feed, path).awaitTermination()
+
+
+@pytest.mark.parametrize(
+    ("follow", "rows"),
+    [(contributions.follow_weekly_contributions, 2 * 7), (milestones.follow_milestones, 1)],
+)
+def test_a_batch_writes_rows_only_for_the_keys_that_it_changes(spark, feed, path, follow, rows):
+    reviewers = spark.range(200).selectExpr("id AS reviewer_id", "'' AS name", "true AS is_staff")
+    pq.write_table(many_reviews(spark, 40_000).toArrow(), f"{feed.folder}/january.parquet")
+    follow(feed, reviewers, path).awaitTermination()
+    # Only the first of these is early enough in its week to move a milestone.
+    deliver(feed, "reviews", [review(1, "2024-01-08"), review(2, "2024-01-21")])
+    with observed(spark) as work:
+        follow(feed, reviewers, path).awaitTermination()
+    assert work.rows_written == rows
+
+
+def test_compacting_after_every_batch_changes_no_result(spark, tables, tmp_path, monkeypatch):
+    def results(name):
+        folder = tmp_path / name
+        for table in ("reviews", "review_changes"):
+            tables[table].repartition(3).write.parquet(f"{folder}/{table}")
+        files_per_batch = 1 if name == "compacted" else None
+        reviews = Feed(spark, f"{folder}/reviews", files_per_batch=files_per_batch)
+        changes = replace(reviews, folder=f"{folder}/review_changes")
+        for stream in (
+            contributions.follow_weekly_contributions(reviews, reviewers, f"{folder}/w"),
+            milestones.follow_milestones(reviews, reviewers, f"{folder}/m"),
+            contributions.follow_quarterly_contributions(changes, tables["reviews"], f"{folder}/q"),
+        ):
+            stream.awaitTermination()
+        return [
+            rows_of(contributions.weekly_contributions(spark, f"{folder}/w")),
+            rows_of(milestones.milestones(spark, f"{folder}/m")),
+            rows_of(contributions.quarterly_contributions(reviewers, f"{folder}/q")),
+        ]
+
+    reviewers = tables["reviewers"]
+    at_once = results("at-once")
+    monkeypatch.setattr(Store, "compact", partialmethod(Store.compact, max_folders=1))
+    assert results("compacted") == at_once
