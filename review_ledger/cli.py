@@ -5,26 +5,34 @@ import getpass
 import inspect
 import os
 import re
+import tomllib
+from collections import ChainMap
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from review_ledger.functions.measures import MIN_REVIEWS
+from review_ledger.maintenance.history import open_history
 from review_ledger.maintenance.publishing import publish_reports
 from review_ledger.operators.periods import quarters, span_of, weeks
 from review_ledger.plans.catalog import JOBS
 from review_ledger.reports.documents import DEFAULT_OPTIONS, MAIL_STYLES, ReportOptions
+from review_ledger.reports.scripted import read_sections
 from review_ledger.session import get_session
 from review_ledger.sources import files, jdbc
-from review_ledger.sources.tables import Tables
+from review_ledger.sources.sql_files import run_sql_file
+from review_ledger.sources.tables import Source, Tables
 from review_ledger.sources.tsv import write_tsv
 from review_ledger.streaming import archive, contributions, milestones, risk
 from review_ledger.streaming.feeds import Feed
 
 PASSWORD_VARIABLE = "REVIEW_LEDGER_PASSWORD"
 
+_DATE_FORM = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
 # How each stream is started, the fixed table that this needs, and how its result is read.
 _STREAMS = {
     "weekly_contributions": (
@@ -55,7 +63,8 @@ _STREAMS = {
 }
 
 # Options of `run` that are handed to a job, if it has a parameter of that name.
-_JOB_OPTIONS = ("as_of", "output", "min_reviews", "sql_file", "config")
+_REQUIRED_JOB_OPTIONS = ("as_of", "output", "store")
+_JOB_OPTIONS = (*_REQUIRED_JOB_OPTIONS, "until", "min_reviews", "sql_file", "config")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -65,7 +74,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(fault)
     try:
         args.action(args)
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, KeyError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -74,11 +83,9 @@ def _parser() -> argparse.ArgumentParser:
         prog="review-ledger", description="Report on the work of add-on reviewers."
     )
     commands = parser.add_subparsers(dest="command", required=True)
-    tables = "folder of the input tables"
 
     report = commands.add_parser("report", help="publish the HTML report of one or more dates")
     report.set_defaults(action=_report)
-    report.add_argument("--source", required=True, type=_location, help=f"{tables}, or a JDBC URL")
     report.add_argument("--as-of", required=True, type=_date, nargs="+", metavar="YYYY-MM-DD")
     report.add_argument("--output", required=True, type=_location, help="folder of the reports")
     report.add_argument("--title", default=DEFAULT_OPTIONS.title)
@@ -87,15 +94,21 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--min-reviews", type=_positive, default=MIN_REVIEWS)
     report.add_argument("--to-date", action="store_true", help="leave out work after the date")
     report.add_argument("--only-missing", action="store_true", help="skip published dates")
-    report.add_argument("--user", help=f"database user; the password is in ${PASSWORD_VARIABLE}")
-    report.add_argument("--connections", type=_positive, default=8, help="per database table")
+    report.add_argument("--config", type=_location, help="TOML file of further sections")
+
+    script = commands.add_parser("script", help="run a SQL file, and write tab-separated files")
+    script.set_defaults(action=_script)
+    script.add_argument("--sql-file", required=True, type=_location)
+    script.add_argument("--param", type=_parameter, action="append", metavar="NAME=VALUE")
+    script.add_argument("--output", required=True, type=_location, help="new folder for the files")
 
     run = commands.add_parser("run", help="run a job, and write or show its result")
     run.set_defaults(action=_run)
     run.add_argument("job", choices=JOBS, metavar="JOB", help="one of those that `jobs` lists")
-    run.add_argument("--source", required=True, type=_location, help=tables)
     run.add_argument("--as-of", type=_date, metavar="YYYY-MM-DD")
     run.add_argument("--output", type=_location, help="folder of what the job stores")
+    run.add_argument("--store", type=_location, help="folder of the scheduled run's tables")
+    run.add_argument("--until", type=_time, help="load what was recorded before this time")
     run.add_argument("--min-reviews", type=_positive)
     run.add_argument("--sql-file", type=_location)
     run.add_argument("--config", type=_location, help="TOML file of report sections")
@@ -103,11 +116,16 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", help="keep a result current as files arrive")
     stream.set_defaults(action=_stream)
     stream.add_argument("stream", choices=_STREAMS)
-    stream.add_argument("--source", required=True, type=_location, help=tables)
     stream.add_argument("--inbox", required=True, type=_location, help="folder of arriving files")
     stream.add_argument("--output", required=True, type=_location, help="folder of its state")
     stream.add_argument("--interval", help="keep polling, such as every '5 minutes'")
 
+    for command in (report, script, run, stream):
+        add = command.add_argument
+        add("--source", required=True, type=_location, help="folder of the tables, or a JDBC URL")
+        add("--history", type=_location, help="folder of a loaded history, to take reviews from")
+        add("--user", help=f"database user; the password is in ${PASSWORD_VARIABLE}")
+        add("--connections", type=_positive, default=8, help="per database table")
     for command in (run, stream):
         command.add_argument("--result", type=_location, help="new folder for the result's rows")
         command.add_argument("--format", choices=("parquet", "tsv"), default="parquet")
@@ -118,13 +136,36 @@ def _parser() -> argparse.ArgumentParser:
 
 def _date(text: str) -> date:
     try:
-        if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        if re.fullmatch(_DATE_FORM, text):
             return date.fromisoformat(text)
     except ValueError as error:
         raise argparse.ArgumentTypeError(f"{text!r}: {error}") from error
     raise argparse.ArgumentTypeError(f"{text!r} is not of the form YYYY-MM-DD")
 
 
+def _time(text: str) -> datetime:
+    try:
+        moment = datetime.fromisoformat(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"{text!r}: {error}") from error
+    if moment.tzinfo:
+        raise argparse.ArgumentTypeError(f"{text!r} has a zone, and times here have none")
+    return moment
+
+
+def _parameter(text: str) -> tuple[str, object]:
+    """A name and a value: a date, number, flag or quoted text as in TOML, or else plain text."""
+    name, equals, value = text.partition("=")
+    if not equals or not name.isidentifier():
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    if re.match(_DATE_FORM, value):
+        return name, _date(value) if re.fullmatch(_DATE_FORM, value) else str(_time(value))
+    try:
+        return name, tomllib.loads(f"value = {value}", parse_float=Decimal)["value"]
+    except tomllib.TOMLDecodeError:
+        return name, value
+
+
 def _location(text: str) -> str:
     if not text.strip():
         raise argparse.ArgumentTypeError("must not be empty")
@@ -139,13 +180,13 @@ def _positive(text: str) -> int:
 
 def _conflict(args: argparse.Namespace) -> str | None:
     """What is wrong with the combination of arguments, if anything."""
-    if args.command == "report" and args.source.startswith("jdbc:") != bool(args.user):
+    if args.command != "jobs" and args.source.startswith("jdbc:") != bool(args.user):
         return "--user goes with a JDBC source, and only with one"
     if args.command == "run":
         accepted = inspect.signature(JOBS[args.job]).parameters
         if unknown := [name for name in _job_options(args) if name not in accepted]:
             return f"{args.job} does not take --{unknown[0].replace('_', '-')}"
-        if missing := [n for n in ("as_of", "output") if n in accepted and not getattr(args, n)]:
+        if missing := [n for n in _REQUIRED_JOB_OPTIONS if n in accepted and not getattr(args, n)]:
             return f"{args.job} needs --{missing[0].replace('_', '-')}"
     return None
 
@@ -154,38 +195,58 @@ def _job_options(args: argparse.Namespace) -> dict[str, object]:
     return {name: value for name in _JOB_OPTIONS if (value := getattr(args, name)) is not None}
 
 
-def _report(args: argparse.Namespace) -> None:
+def _database(args: argparse.Namespace) -> jdbc.Database | None:
+    if not args.user:
+        return None
+    password = os.environ.get(PASSWORD_VARIABLE) or getpass.getpass()
+    return jdbc.Database(args.source, args.user, password)
+
+
+def _source(args: argparse.Namespace, database: jdbc.Database | None) -> Source:
+    """The folder or the database, with the reviews of the stored history if one is given."""
     spark = get_session()
+    source = jdbc.DatabaseTables(spark, database, args.connections) if database else args.source
+    if args.history:
+        return ChainMap({"reviews": open_history(spark, args.history)}, Tables(spark, source))
+    return source
+
+
+def _report(args: argparse.Namespace) -> None:
+    spark, database = get_session(), _database(args)
+    tables = Tables(spark, _source(args, database), checked=True)
     options = ReportOptions(
         title=args.title,
         css=files.read_text(spark, args.css) if args.css else "",
         inline_styles=MAIL_STYLES if args.mail else {},
         min_reviews=args.min_reviews,
         to_date=args.to_date,
+        added_sections=read_sections(spark, args.config) if args.config else (),
+        tables=tables,
     )
-    reviews, reviewers = _report_inputs(spark, args)
+    if database and not args.history:
+        start, end = span_of(weeks(args.as_of) + quarters(args.as_of))
+        inputs = jdbc.extract_report_inputs(spark, database, start, end, args.connections)
+    else:
+        inputs = tables["reviews"], tables["reviewers"]
     for day in publish_reports(
-        reviews, reviewers, args.as_of, args.output, options, only_missing=args.only_missing
+        *inputs, args.as_of, args.output, options, only_missing=args.only_missing
     ):
         print(f"{args.output}/as_of={day}")
 
 
-def _report_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    if not args.user:
-        tables = Tables(spark, args.source, checked=True)
-        return tables["reviews"], tables["reviewers"]
-    password = os.environ.get(PASSWORD_VARIABLE) or getpass.getpass()
-    database = jdbc.Database(args.source, args.user, password)
-    start, end = span_of(weeks(args.as_of) + quarters(args.as_of))
-    return jdbc.extract_report_inputs(spark, database, start, end, args.connections)
+def _script(args: argparse.Namespace) -> None:
+    tables = Tables(get_session(), _source(args, _database(args)))
+    result = run_sql_file(tables.spark, args.sql_file, dict(args.param or ()), tables=tables)
+    write_tsv(result, args.output)
 
 
 def _run(args: argparse.Namespace) -> None:
-    _deliver(JOBS[args.job](get_session(), args.source, **_job_options(args)), args)
+    source = _source(args, _database(args))
+    _deliver(JOBS[args.job](get_session(), source, **_job_options(args)), args)
 
 
 def _stream(args: argparse.Namespace) -> None:
-    tables = Tables(get_session(), args.source, checked=True)
+    tables = Tables(get_session(), _source(args, _database(args)), checked=True)
     follow, table, read_result = _STREAMS[args.stream]
     fixed = [tables[table]] if table else []
     follow(Feed(tables.spark, args.inbox, args.interval), *fixed, args.output).awaitTermination()

@@ -8,13 +8,19 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DateType, NumericType
+from pyspark.sql import types as T
 
 TABLE_END = "</table>\n"
 
 # Characters that text may not hold. The ampersand comes first, as the entities contain it.
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
+# Spark may print a decimal with more places than this with an exponent.
+_PLAIN_DECIMAL_PLACES = 6
+
+# Enough places for the last digit of any double.
+_DOUBLE_PLACES = 325
+
 
 def escape(text: Column) -> Column:
     """Text as HTML; null is empty."""
@@ -23,10 +29,34 @@ def escape(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def cell_markup(value: Column, data_type: DataType) -> Column:
-    """Any value as HTML. Numbers, dates and flags hold nothing to escape."""
+def cell_markup(value: Column, data_type: T.DataType) -> Column:
+    """Any value as HTML. Numbers never show an exponent."""
     text = value.cast("string")
-    return text if isinstance(data_type, NumericType | DateType | BooleanType) else escape(text)
+    match data_type:
+        case T.DecimalType(scale=scale) if scale > _PLAIN_DECIMAL_PLACES:
+            return F.translate(F.format_number(value, scale), ",", "")
+        case T.FloatType() | T.DoubleType():
+            digits = F.format_string(f"%.{_DOUBLE_PLACES}f", text.cast("double"))
+            spelled_out = F.regexp_replace(digits, r"(\.[0-9]+?)0*$", "$1")
+            return F.when(text.contains("E"), spelled_out).otherwise(text)
+        case T.NumericType() | T.DateType() | T.BooleanType():
+            return text
+    return escape(text)
+
+
+def with_decimals(number: Column, data_type: T.DataType, places: int) -> Column:
+    """A number as text with so many decimals, halves rounded away from zero and no negative zero.
+
+    A double is first rounded to 15 digits, so a mean that is exactly a half counts as one.
+    """
+    if not isinstance(data_type, T.NumericType):
+        raise ValueError(f"only numbers have decimals, not {data_type.simpleString()}")
+    rounded = T.DecimalType(38, places)
+    approximate = number.cast("string").cast("double")
+    if isinstance(data_type, T.FloatType | T.DoubleType):
+        number = F.format_string("%.14e", approximate)
+    beyond_decimals = F.when(F.isnotnull(approximate), F.format_string(f"%.{places}f", approximate))
+    return F.coalesce(cell_markup(number.try_cast(rounded), rounded), beyond_decimals)
 
 
 def two_decimals(number: Column) -> Column:

@@ -1,8 +1,8 @@
 """HTML tables, sections and documents, built per key on the executors.
 
 Everything is put together from fragments: rows with key columns, a sortable `position`, and a
-piece of `html`. Fragments are rendered wherever their data is. Only the last step brings those
-of one key together, because a key's result is one value.
+piece of `html`. Fragments are rendered wherever their data is, sorted across all tasks, and joined
+in blocks. Only the last step brings the blocks of one key together, as its result is one value.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from review_ledger.functions import markup
 
+# A block is up to 2**12 fragments that follow each other in one task.
+_BLOCK_BITS = 12
+
 
 def label_columns(rows: DataFrame, headers: Sequence[str]) -> DataFrame:
     """Name the columns by position."""
@@ -19,28 +22,34 @@ def label_columns(rows: DataFrame, headers: Sequence[str]) -> DataFrame:
     return rows.toDF(*headers)
 
 
-def row_fragments(
-    rows: DataFrame,
-    keys: Sequence[Column | str],
-    columns: Sequence[Column | str],
-    order_by: Sequence[Column | str],
-) -> DataFrame:
-    """One `<tr>` fragment per row. `order_by` ascends, so negate a number to have it descend."""
+def row_markup(rows: DataFrame, columns: Sequence[Column | str]) -> Column:
+    """The `<tr>` of each row, as `html`."""
     fields = rows.select(*columns).schema
     cells = [markup.cell_markup(_column(c), field.dataType) for c, field in zip(columns, fields)]
-    position = F.struct(*order_by).alias("position")
-    return rows.select(*keys, position, markup.table_row(cells).alias("html"))
+    return markup.table_row(cells).alias("html")
+
+
+def numbered(sorted_rows: DataFrame) -> DataFrame:
+    """Turn the order of a sorted table into a `position` that ascends within and across tasks."""
+    return sorted_rows.withColumn("position", F.monotonically_increasing_id())
 
 
 def joined_html() -> Column:
-    """The aggregate that joins fragments by position, whatever order they arrive in."""
+    """The aggregate that joins a bounded number of fragments or blocks by their position."""
     in_order = F.sort_array(F.collect_list(F.struct("position", "html")))
     return F.array_join(in_order["html"], "").alias("html")
 
 
 def concatenate(fragments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One `html` per key."""
-    return fragments.groupBy(*keys).agg(joined_html())
+    return concatenate_numbered(numbered(fragments.orderBy(*keys, "position", "html")), keys)
+
+
+def concatenate_numbered(fragments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One `html` per key, from fragments whose positions come from `numbered`."""
+    block = F.shiftright("position", _BLOCK_BITS).alias("block")
+    blocks = fragments.groupBy(*keys, block).agg(joined_html())
+    return blocks.withColumnRenamed("block", "position").groupBy(*keys).agg(joined_html())
 
 
 def as_table(headers: Sequence[str]) -> Column:
@@ -55,16 +64,31 @@ def html_table(
     headers: Sequence[str],
     order_by: Sequence[Column | str],
     all_keys: DataFrame | None = None,
+    *,
+    few_rows: bool = False,
 ) -> DataFrame:
-    """One ordered, escaped table per key, in the column `html`.
+    """One ordered, escaped table per key, in the column `html`. Null is a key like any other.
+
+    `order_by` takes what `DataFrame.orderBy` takes. With `all_keys`, there is a table for exactly
+    each of its rows, whose other columns stay; a key without rows then gets the header row alone.
 
-    With `all_keys`, there is a table for exactly each of its rows, whose other columns stay. A
-    key without rows then gets the header row alone.
+    `few_rows` promises that no key has more than some thousands, and that `order_by` ascends.
+    Each table is then sorted on its own, which saves two shuffles.
     """
     _check_headers(headers, len(columns))
-    bodies = concatenate(row_fragments(rows, keys, columns, order_by), keys)
+    html = row_markup(rows, columns)
+    if few_rows:
+        fragments = rows.select(*keys, F.struct(*order_by).alias("position"), html)
+        bodies = fragments.groupBy(*keys).agg(joined_html())
+    else:
+        # Breaking ties by the cells gives a repeated task the same order.
+        fragments = rows.orderBy(*keys, *order_by, *columns).select(*keys, html)
+        bodies = concatenate_numbered(numbered(fragments), keys)
     if all_keys is not None:
-        bodies = all_keys.join(bodies, list(keys), "left")
+        # Inside a struct, null equals null.
+        bodies = bodies.select(F.struct(*keys).alias("table_key"), "html")
+        bodies = all_keys.join(bodies, F.struct(*keys) == F.col("table_key"), "left")
+        bodies = bodies.drop("table_key")
     return bodies.withColumn("html", as_table(headers))
 
 

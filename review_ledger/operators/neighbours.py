@@ -1,4 +1,8 @@
-"""`lag` and `lead` for keys whose rows are too many for one task."""
+"""`lag` and `lead` for keys whose rows are too many for one task.
+
+Rows are put in order within blocks of their `time`: by default its days, or else the values of a
+`block` expression that never falls as the time rises. A key's times must be distinct.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -7,14 +11,19 @@ from pyspark.sql import functions as F
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    name: str,
+    block: Column | None = None,
 ) -> DataFrame:
-    """Add, as `name`, the `value` of the key's previous row. A key's times must be distinct."""
-    return _with_neighbour(rows, keys, time, value, name, F.asc)
+    """Add, as `name`, the `value` of the key's previous row."""
+    return _with_neighbour(rows, keys, time, value, name, F.asc, block)
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str) -> DataFrame:
-    """Add, as `name`, the `value` of the key's next row. A key's times must be distinct."""
+    """Add, as `name`, the `value` of the key's next row."""
     return _with_neighbour(rows, keys, time, value, name, F.desc)
 
 
@@ -25,20 +34,22 @@ def _with_neighbour(
     value: str,
     name: str,
     direction: Callable[[str], Column],
+    block: Column | None = None,
 ) -> DataFrame:
-    """Find neighbours within each day, then link the days through their first and last rows."""
-    one_day = Window.partitionBy(*keys, F.to_date(time)).orderBy(direction(time))
-    all_days = Window.partitionBy(*keys).orderBy(direction(time))
+    """Find neighbours within each block, then link the blocks through their first and last rows."""
+    block = F.to_date(time) if block is None else block
+    one_block = Window.partitionBy(*keys, block).orderBy(direction(time))
+    all_blocks = Window.partitionBy(*keys).orderBy(direction(time))
     marked = rows.withColumns(
         {
-            name: F.lag(value).over(one_day),
-            "opens_day": F.lag(time).over(one_day).isNull(),
-            "closes_day": F.lead(time).over(one_day).isNull(),
+            name: F.lag(value).over(one_block),
+            "opens": F.lag(time).over(one_block).isNull(),
+            "closes": F.lead(time).over(one_block).isNull(),
         }
     )
-    day_openers = (
-        marked.where(F.col("opens_day") | F.col("closes_day"))
-        .withColumn(name, F.lag(value).over(all_days))
-        .where("opens_day")
+    openers = (
+        marked.where(F.col("opens") | F.col("closes"))
+        .withColumn(name, F.lag(value).over(all_blocks))
+        .where("opens")
     )
-    return marked.where("not opens_day").unionByName(day_openers).drop("opens_day", "closes_day")
+    return marked.where("not opens").unionByName(openers).drop("opens", "closes")

@@ -1,6 +1,6 @@
-"""Ready-to-run jobs over a folder of input tables.
+"""Ready-to-run jobs over a source of input tables, such as a folder.
 
-Every public function in these modules takes `(spark, data_dir)` and returns a DataFrame. A job
+Every public function in these modules takes `(spark, source)` and returns a DataFrame. A job
 that stores something also takes an `output` folder, and otherwise uses a new one under
 `spark.checkpoint.dir`.
 

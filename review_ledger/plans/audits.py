@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from review_ledger.maintenance import validation
 from review_ledger.operators.periods import run_dates
 from review_ledger.plans.shared_sql import COUNTED_CTE, EVERY_WEEK_CTES
-from review_ledger.reports import audits, repeats
+from review_ledger.reports import audits, ledger, repeats
 from review_ledger.sources.files import new_folder
-from review_ledger.sources.tables import Tables
+from review_ledger.sources.tables import Source, Tables
 
 
-def review_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def review_validation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Split the reviews into a usable table and a quarantine, and list their problems."""
-    tables = Tables(spark, data_dir, checked=True)
+    tables = Tables(spark, source, checked=True)
     output = output or new_folder(spark, "checked-reviews")
     validation.validate_reviews(tables["reviews"], tables["reviewers"], tables["addons"], output)
     return validation.review_problems(spark, output)
@@ -39,9 +39,9 @@ WHERE present
 """
 
 
-def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Account for every review of each report week: listed, under the threshold, or dropped."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     days = run_dates(tables["report_runs"])
     return audits.report_reconciliation(tables["reviews"], tables["reviewers"], days)
 
@@ -63,9 +63,9 @@ GROUP BY as_of, week_reviews
 """
 
 
-def late_review_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_review_restatement(spark: SparkSession, source: Source) -> DataFrame:
     """Whose weekly figures each past run understated, because reviews were recorded late."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return audits.late_review_restatement(
         tables["reviews"], tables["reviewers"], tables["report_runs"]
     )
@@ -83,9 +83,9 @@ HAVING final_reviews >= 5 AND final_reviews > seen_reviews
 """
 
 
-def report_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_completeness(spark: SparkSession, source: Source) -> DataFrame:
     """What share of a week's reviews a report has if it waits for each number of days."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     days = run_dates(tables["report_runs"])
     return audits.report_completeness(tables["reviews"], tables["reviewers"], days)
 
@@ -100,9 +100,9 @@ SELECT reviewer_group, days_waited, count(*) AS new_reviews, recorded_share FROM
 """
 
 
-def double_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_submissions(spark: SparkSession, source: Source) -> DataFrame:
     """Reviews that were sent twice, and so inflate a reviewer's count and points."""
-    return repeats.double_submissions(Tables(spark, data_dir)["reviews"])
+    return repeats.double_submissions(Tables(spark, source)["reviews"])
 
 
 DOUBLE_SUBMISSIONS_SQL = """
@@ -123,9 +123,9 @@ FROM marked QUALIFY is_repeat
 """
 
 
-def net_quarterly_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_quarterly_contributions(spark: SparkSession, source: Source) -> DataFrame:
     """Every quarter's points and reviews per reviewer, with double submissions taken off."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return repeats.net_quarterly_contributions(tables["reviews"], tables["reviewers"])
 
 
@@ -137,3 +137,28 @@ SELECT quarter_start, reviewer_id, name,
     coalesce(sum(extra_points), 0)::BIGINT AS extra_points
 FROM counted LEFT JOIN repeated USING (review_id) WHERE reviewed_at IS NOT NULL GROUP BY ALL
 """
+
+
+def credit_ledger(spark: SparkSession, source: Source) -> DataFrame:
+    """The quarterly credit that each insert, correction, move or delete gave or took."""
+    tables = Tables(spark, source)
+    return ledger.credit_ledger(tables["reviews"], tables["review_changes"])
+
+
+CREDIT_LEDGER_SQL = """
+WITH states AS (
+    SELECT *, lead(change_id) OVER later AS next_id, lead(changed_at) OVER later AS next_at
+    FROM (SELECT DISTINCT * FROM review_changes UNION ALL BY NAME SELECT * FROM reviews)
+    WINDOW later AS (PARTITION BY review_id ORDER BY change_id NULLS FIRST)
+),
+entries AS (
+    SELECT unnest([change_id, next_id]) AS change_id, unnest([changed_at, next_at]) AS changed_at,
+        unnest([1, -1]) AS sign, review_id, reviewer_id, reviewed_at, points
+    FROM states WHERE change_type IS DISTINCT FROM 'delete'
+)
+SELECT change_id, reviewer_id, date_trunc('quarter', reviewed_at)::DATE AS quarter_start, review_id,
+    changed_at, sum(sign)::BIGINT AS review_delta,
+    sum(sign * coalesce(points, 0))::BIGINT AS points_delta
+FROM entries WHERE change_id IS NOT NULL AND reviewer_id IS NOT NULL AND reviewed_at IS NOT NULL
+GROUP BY ALL HAVING review_delta <> 0 OR points_delta <> 0
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from review_ledger.operators import periods
 from review_ledger.reports import calendar
-from review_ledger.sources.tables import Tables
+from review_ledger.sources.tables import Source, Tables
 
 # Every date in use, with its periods and their labels.
 CALENDAR_CTE = """
@@ -22,9 +22,9 @@ dates AS (SELECT DISTINCT reviewed_at::DATE AS as_of FROM reviews), {CALENDAR_CT
 dated AS (SELECT * FROM reviews LEFT JOIN calendar ON as_of = reviewed_at::DATE)"""
 
 
-def reporting_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """The trailing week, calendar quarter and labels of every date with a review or a report."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return calendar.reporting_calendar(tables["reviews"], tables["report_runs"])
 
 
@@ -37,9 +37,9 @@ SELECT * FROM calendar
 """
 
 
-def trailing_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_week(spark: SparkSession, source: Source) -> DataFrame:
     """For each review, the week that a report made on its day would cover."""
-    return periods.trailing_week(_review_times(spark, data_dir), "reviewed_at")
+    return periods.trailing_week(_review_times(spark, source), "reviewed_at")
 
 
 TRAILING_WEEK_SQL = f"""
@@ -48,9 +48,9 @@ SELECT review_id, reviewed_at, week_start, week_end FROM dated
 """
 
 
-def calendar_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_quarter(spark: SparkSession, source: Source) -> DataFrame:
     """For each review, the calendar quarter that it counts towards."""
-    return periods.calendar_quarter(_review_times(spark, data_dir), "reviewed_at")
+    return periods.calendar_quarter(_review_times(spark, source), "reviewed_at")
 
 
 CALENDAR_QUARTER_SQL = f"""
@@ -59,9 +59,9 @@ SELECT review_id, reviewed_at, quarter, quarter_start, quarter_end FROM dated
 """
 
 
-def period_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_label(spark: SparkSession, source: Source) -> DataFrame:
     """For each review, the period headings of a report made on its day."""
-    return calendar.with_period_labels(_review_times(spark, data_dir), "reviewed_at")
+    return calendar.with_period_labels(_review_times(spark, source), "reviewed_at")
 
 
 PERIOD_LABEL_SQL = f"""
@@ -70,5 +70,5 @@ SELECT review_id, reviewed_at, week_label, quarter_label FROM dated
 """
 
 
-def _review_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir)["reviews"].select("review_id", "reviewed_at")
+def _review_times(spark: SparkSession, source: Source) -> DataFrame:
+    return Tables(spark, source)["reviews"].select("review_id", "reviewed_at")

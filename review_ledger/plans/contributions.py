@@ -13,14 +13,14 @@ from review_ledger.plans.shared_sql import (
     RISK_AGGREGATES,
 )
 from review_ledger.reports import weekly
-from review_ledger.sources.tables import Tables
+from review_ledger.sources.tables import Source, Tables
 
 
 def weekly_contributions(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Risk, points and reviews of everyone with five or more reviews in the trailing week."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return weekly.weekly_contributions(tables["reviews"], tables["reviewers"], as_of)
 
 
@@ -32,9 +32,9 @@ FROM week GROUP BY ALL HAVING count(*) >= 5
 """
 
 
-def volunteer_ratio(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def volunteer_ratio(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
     """The trailing week's reviews and risk, split between staff and volunteers."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return weekly.volunteer_ratio(tables["reviews"], tables["reviewers"], as_of)
 
 
@@ -45,9 +45,9 @@ FROM week GROUP BY ALL
 """
 
 
-def risk_profile(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def risk_profile(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
     """The trailing week's reviews by risk category, for all reviewers and for volunteers."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return weekly.risk_profile(tables["reviews"], tables["reviewers"], as_of)
 
 
@@ -60,10 +60,10 @@ FROM week GROUP BY ALL
 
 
 def quarterly_contributions(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Points and reviews of every reviewer over the whole calendar quarter of the date."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return weekly.quarterly_contributions(tables["reviews"], tables["reviewers"], as_of)
 
 
@@ -75,9 +75,9 @@ GROUP BY ALL
 """
 
 
-def weekly_contributions_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_contributions_history(spark: SparkSession, source: Source) -> DataFrame:
     """The weekly list of every report date, showing distinct add-ons beside the reviews."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     days = run_dates(tables["report_runs"])
     return weekly.weekly_contributions(
         tables["reviews"], tables["reviewers"], days, distinct_addons=True
@@ -92,9 +92,9 @@ FROM week GROUP BY ALL HAVING count(*) >= 5
 """
 
 
-def quarter_to_date_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarter_to_date_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each reviewer's standing in the running quarter as of every report date."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     days = run_dates(tables["report_runs"])
     return weekly.quarterly_contributions(
         tables["reviews"], tables["reviewers"], days, to_date=True, distinct_addons=True

@@ -9,6 +9,7 @@ REPORT_DATE = date(2024, 4, 3)
 SCRIPT_DATE = date(2024, 3, 7)
 HOLD_OUT_FROM = date(2024, 4, 1)
 FORECAST_FROM = date(2024, 5, 1)
+SCHEDULED_DATES = (date(2024, 7, 3), date(2024, 7, 17), date(2024, 7, 31))
 
 # The recording times at which a backfill of the history commits what it has loaded so far.
 LOAD_CUTOFFS = (datetime(2024, 1, 1), datetime(2024, 4, 3))

@@ -4,14 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from review_ledger.maintenance import publishing
+from review_ledger.maintenance import publishing, schedule
 from review_ledger.operators import html
-from review_ledger.operators.periods import run_dates
+from review_ledger.operators.periods import ReportDates, distinct_dates, run_dates
 from review_ledger.plans.calendar import CALENDAR_CTE
-from review_ledger.plans.defaults import REPORT_DATE
+from review_ledger.plans.defaults import REPORT_DATE, SCHEDULED_DATES
 from review_ledger.plans.shared_sql import (
     COUNTED_CTE,
     EVERY_WEEK_CTES,
+    MERGED_CTE,
     ONE_WEEK_CTES,
     POINTS_AGGREGATE,
 )
@@ -19,7 +20,7 @@ from review_ledger.reports import documents, pages, scripted, weekly
 from review_ledger.reports.documents import MAIL_STYLES, ReportOptions
 from review_ledger.sources.documents import read_reports
 from review_ledger.sources.files import new_folder
-from review_ledger.sources.tables import Tables
+from review_ledger.sources.tables import Source, Tables
 
 
 def _text_sql(value: str) -> str:
@@ -36,24 +37,26 @@ def _table_sql(cells: dict[str, str], rows: str, order: str) -> str:
     return f"'<table>\n<tr>{headers}</tr>\n' || coalesce(({body}), '') || '</table>\n'"
 
 
+# The mean risk is rounded in whole hundredths.
+_FIGURES = f"""{POINTS_AGGREGATE}, count(*) AS reviews, sum(risk) AS total,
+    sign(total) * ((abs(total * 200)::HUGEINT + count(risk)) // (2 * count(risk))) * 0.01 AS mean"""
+_RISK_CELLS = {"Total Risk": "total", "Average Risk": "mean"}
+_WORK_CELLS = {"Points": "points", "Add-ons Reviewed": "reviews"}
+_LIST_CELLS = {"Name": "name", "Staff": "is_staff", **_RISK_CELLS, **_WORK_CELLS}
+
+
 def _documents_sql(week_ctes: str, quarter_condition: str = "true") -> str:
-    """SQL for the report of each date. The mean risk is rounded in whole hundredths."""
-    figures = f"""{POINTS_AGGREGATE}, count(*) AS reviews, sum(risk) AS total,
-        sign(total) * ((abs(total * 200)::HUGEINT + count(risk)) // (2 * count(risk))) * 0.01
-            AS mean"""
-    risks = {"Total Risk": "total", "Average Risk": "mean"}
-    work = {"Points": "points", "Add-ons Reviewed": "reviews"}
+    """SQL for the report of each date."""
     of_date, by_points = "WHERE as_of = calendar.as_of", "points DESC, reviewer_id"
-    listed = {"Name": "name", "Staff": "is_staff", **risks, **work}
-    groups = {"Group": "reviewer_group", **risks, "Add-ons Reviewed": "reviews"}
+    groups = {"Group": "reviewer_group", **_RISK_CELLS, "Add-ons Reviewed": "reviews"}
     bands = {"Risk Category": "risk_category", "All Reviewers": "reviews", "Volunteers": "others"}
     return f"""
 WITH {week_ctes}, {CALENDAR_CTE},
 listed AS (
-    SELECT as_of, reviewer_id, name, is_staff, {figures}
+    SELECT as_of, reviewer_id, name, is_staff, {_FIGURES}
     FROM week GROUP BY as_of, reviewer_id, name, is_staff HAVING count(*) >= 5
 ),
-sides AS (SELECT as_of, reviewer_group, {figures} FROM week GROUP BY as_of, reviewer_group),
+sides AS (SELECT as_of, reviewer_group, {_FIGURES} FROM week GROUP BY as_of, reviewer_group),
 bands AS (
     SELECT as_of, band_no, risk_category, count(*) AS reviews,
         count(*) FILTER (NOT is_staff) AS others
@@ -67,41 +70,123 @@ standings AS (
 SELECT as_of,
     '<style></style>\n<h1>Weekly Add-on Reviews Report</h1>\n<h2>' || week_label || '</h2>\n'
     || '<h3>Weekly Contributions, 5 Reviews or More</h3>'
-    || {_table_sql(listed, f"listed {of_date}", by_points)}
+    || {_table_sql(_LIST_CELLS, f"listed {of_date}", by_points)}
     || '<h3>Volunteer Contribution Ratio</h3>'
     || {_table_sql(groups, f"sides {of_date}", "reviewer_group")}
     || '<h3>Risk Profiles Reviewed</h3>'
     || {_table_sql(bands, f"bands {of_date}", "band_no")}
     || '<h3>Quarterly contributions (' || quarter_label || ')</h3>'
-    || {_table_sql({"Name": "name", **work}, f"standings {of_date}", by_points)} AS html
+    || {_table_sql({"Name": "name", **_WORK_CELLS}, f"standings {of_date}", by_points)} AS html
 FROM calendar
 """
 
 
+def _published(
+    tables: Tables, as_of: date, output: str | None, options: ReportOptions
+) -> DataFrame:
+    output = output or new_folder(tables.spark, "reports")
+    publishing.publish_reports(tables["reviews"], tables["reviewers"], as_of, output, options)
+    published = read_reports(tables.spark, output)
+    return published.where(published.as_of == as_of)
+
+
 def weekly_report(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, output: str | None = None
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, output: str | None = None
 ) -> DataFrame:
     """Check the tables, publish the date's HTML report, and return it as it was stored."""
-    tables = Tables(spark, data_dir, checked=True)
-    output = output or new_folder(spark, "reports")
-    publishing.publish_reports(tables["reviews"], tables["reviewers"], as_of, output)
-    published = read_reports(spark, output)
-    return published.where(published.as_of == as_of)
+    return _published(Tables(spark, source, checked=True), as_of, output, ReportOptions())
 
 
 WEEKLY_REPORT_SQL = _documents_sql(ONE_WEEK_CTES)
 
 
-def mail_report(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """The date's report with its styles inside the tags, where mail clients keep them."""
-    tables = Tables(spark, data_dir)
+def mail_report(
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, output: str | None = None
+) -> DataFrame:
+    """Publish the date's report with its styles inside the tags, where mail clients keep them."""
     options = ReportOptions(inline_styles=MAIL_STYLES)
-    return documents.report_documents(tables["reviews"], tables["reviewers"], as_of, options)
+    return _published(Tables(spark, source, checked=True), as_of, output, options)
+
+
+def configured_report(
+    spark: SparkSession,
+    source: Source,
+    as_of: date = REPORT_DATE,
+    output: str | None = None,
+    config: str | None = None,
+) -> DataFrame:
+    """Publish the date's report, followed by the sections that a TOML file lists."""
+    tables = Tables(spark, source, checked=True)
+    added = scripted.read_sections(spark, config or scripted.packaged_script("added_sections.toml"))
+    return _published(tables, as_of, output, ReportOptions(added_sections=added, tables=tables))
+
+
+_PERMISSION_CELLS = {"Permission": "permission", **_RISK_CELLS, "Reviews": "reviews"}
+CONFIGURED_REPORT_SQL = f"""
+WITH report AS ({WEEKLY_REPORT_SQL}), {ONE_WEEK_CTES},
+busiest AS (
+    SELECT reviewer_id, name, is_staff, {_FIGURES}
+    FROM week GROUP BY reviewer_id, name, is_staff HAVING count(*) >= 10
+),
+permitted AS (
+    SELECT permission, {_FIGURES}
+    FROM reviews
+    JOIN (SELECT addon_id, unnest(list_distinct(permissions)) AS permission FROM addons)
+        USING (addon_id)
+    WHERE reviewed_at < DATE '{REPORT_DATE}' GROUP BY permission
+)
+SELECT as_of, html
+    || '<h3>Weekly Contributions, 10 Reviews or More</h3>'
+    || {_table_sql(_LIST_CELLS, "busiest", "points DESC, reviewer_id")}
+    || '<h3>Risk by Permission</h3>'
+    || {_table_sql(_PERMISSION_CELLS, "permitted", "reviews DESC, permission")} AS html
+FROM report
+"""
+
+
+def scheduled_report_run(
+    spark: SparkSession,
+    source: Source,
+    as_of: ReportDates = SCHEDULED_DATES,
+    store: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """For each date in turn, bring the store up to it and publish its report from the store."""
+    tables = Tables(spark, source, checked=True)
+    store = store or new_folder(spark, "review-store")
+    output = output or new_folder(spark, "reports")
+    for day in distinct_dates(as_of):
+        schedule.run_scheduled(tables, store, day, output)
+    return read_reports(spark, output)
+
+
+def _scheduled_run_sql(as_of: date) -> str:
+    """SQL for the report of a date, over the tables as they were known at its start."""
+    week_ctes = ONE_WEEK_CTES.replace(str(REPORT_DATE), str(as_of))
+    return _documents_sql(f"""
+reviews AS (
+    WITH reviews AS (SELECT * FROM main.reviews WHERE recorded_at < '{as_of}'),
+    review_changes AS (SELECT * FROM main.review_changes WHERE changed_at < '{as_of}'),
+    {MERGED_CTE} SELECT * FROM merged
+),
+reviewers AS (
+    SELECT reviewer_id, name, is_staff FROM (
+        SELECT * FROM main.reviewers UNION ALL BY NAME
+        SELECT * FROM reviewer_changes WHERE changed_at < '{as_of}'
+    )
+    QUALIFY row_number() OVER (
+        PARTITION BY reviewer_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
+), {week_ctes}""")
+
+
+SCHEDULED_REPORT_RUN_SQL = " UNION ALL ".join(
+    f"({_scheduled_run_sql(day)})" for day in SCHEDULED_DATES
+)
 
 
-def report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Remake the report of every past report date, each without the work done after it."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     days = run_dates(tables["report_runs"])
     options = ReportOptions(to_date=True)
     return documents.report_documents(tables["reviews"], tables["reviewers"], days, options)
@@ -110,15 +195,15 @@ def report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 REPORT_DOCUMENTS_SQL = _documents_sql(EVERY_WEEK_CTES, "review_date < as_of")
 
 
-def write_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def write_reports(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish every report date that is missing, renew the latest, and describe what is stored."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     reviews, reviewers = tables["reviews"], tables["reviewers"]
     output = output or new_folder(spark, "reports")
     days = run_dates(tables["report_runs"])
     publishing.publish_reports(reviews, reviewers, days, output, only_missing=True)
     publishing.publish_reports(reviews, reviewers, days[-1:], output)
-    return documents.describe_documents(read_reports(spark, output))
+    return documents.describe_published(spark, output)
 
 
 WRITE_REPORTS_SQL = f"""
@@ -135,10 +220,10 @@ FROM calendar
 
 
 def stale_report_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Find the reports that late reviews have made stale, and publish only those again."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     output = output or new_folder(spark, "reports")
     return publishing.refresh_stale_reports(
         tables["reviews"], tables["reviewers"], tables["report_runs"], output
@@ -157,12 +242,11 @@ GROUP BY as_of, last_ran_at
 
 
 def scripted_report(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, config: str | None = None
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, config: str | None = None
 ) -> DataFrame:
     """Render the sections that a TOML file lists, each from its own SQL file."""
     sections = scripted.read_sections(spark, config or scripted.packaged_script("sections.toml"))
-    tables = Tables(spark, data_dir).present()
-    return scripted.scripted_sections(spark, sections, tables, {"as_of": as_of})
+    return scripted.scripted_sections(spark, sections, Tables(spark, source), {"as_of": as_of})
 
 
 SCRIPTED_REPORT_SQL = f"""
@@ -183,9 +267,9 @@ SELECT 2, 'Busiest Add-ons', '<h3>Busiest Add-ons</h3>'
 """
 
 
-def label_columns(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def label_columns(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
     """The quarterly contributions under their display headers, for a spreadsheet."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     rows = weekly.quarterly_contributions(tables["reviews"], tables["reviewers"], as_of)
     return html.label_columns(rows, ["Date", "Reviewer", "Name", "Points", "Add-ons Reviewed"])
 
@@ -199,9 +283,9 @@ GROUP BY ALL
 """
 
 
-def html_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def html_table(spark: SparkSession, source: Source) -> DataFrame:
     """For every add-on, an HTML table of who reviewed it."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return pages.addon_reviewer_tables(tables["reviews"], tables["reviewers"], tables["addons"])
 
 
@@ -218,9 +302,9 @@ SELECT addon_id, {_ADDON_REVIEWERS} AS html FROM addons
 """
 
 
-def html_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def html_section(spark: SparkSession, source: Source) -> DataFrame:
     """For every add-on, an HTML section under its title with its reviews by risk category."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return pages.addon_risk_sections(tables["reviews"], tables["reviewers"], tables["addons"])
 
 
@@ -242,10 +326,10 @@ FROM addons
 
 
 def reviewer_statements(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, output: str | None = None
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, output: str | None = None
 ) -> DataFrame:
     """Store a personal, day-by-day statement of the quarter for every reviewer."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     output = output or new_folder(spark, "statements")
     publishing.publish_statements(tables["reviews"], tables["reviewers"], as_of, output)
     return publishing.stored_statements(spark, output, as_of)

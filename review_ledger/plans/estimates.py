@@ -16,55 +16,55 @@ from review_ledger.models import (
 from review_ledger.operators.periods import run_dates
 from review_ledger.plans.defaults import FORECAST_FROM, HOLD_OUT_FROM, REPORT_DATE
 from review_ledger.sources.files import new_folder
-from review_ledger.sources.tables import Tables
+from review_ledger.sources.tables import Source, Tables
 
 
 def approx_addons_reviewed(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Store daily sketches, and estimate the distinct add-ons of each report's periods."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     output = output or new_folder(spark, "addon-sketches")
     addon_sketches.store_daily_summaries(tables["reviews"], tables["reviewers"], output)
     return addon_sketches.estimate_addons_reviewed(spark, output, run_dates(tables["report_runs"]))
 
 
-def risk_band_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_band_fit(spark: SparkSession, source: Source) -> DataFrame:
     """Propose four risk bands that follow the scores actually given."""
-    return band_fit.fit_risk_bands(Tables(spark, data_dir)["reviews"])
+    return band_fit.fit_risk_bands(Tables(spark, source)["reviews"])
 
 
-def adjusted_average_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjusted_average_risk(spark: SparkSession, source: Source) -> DataFrame:
     """Each reviewer's average risk, adjusted for which add-ons they happened to get."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return adjusted_risk.adjusted_average_risk(tables["reviews"], tables["reviewers"])
 
 
 def unscored_risk_model(
-    spark: SparkSession, data_dir: str, as_of: date = HOLD_OUT_FROM
+    spark: SparkSession, source: Source, as_of: date = HOLD_OUT_FROM
 ) -> DataFrame:
     """Estimate the risk of unscored reviews, and of scored ones from the date on as a test."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return unscored_risk.estimate_unscored_risk(tables["reviews"], tables["addons"], as_of)
 
 
 def volunteer_lapse_model(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Predict which active volunteers will do no review in the next four weeks."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return lapse.predict_lapses(tables["reviews"], tables["reviewers"], as_of)
 
 
 def review_volume_forecast(
-    spark: SparkSession, data_dir: str, as_of: date = FORECAST_FROM
+    spark: SparkSession, source: Source, as_of: date = FORECAST_FROM
 ) -> DataFrame:
     """Forecast four weeks of daily reviews by staff and by volunteers, beside what came."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return forecast.forecast_review_volume(tables["reviews"], tables["reviewers"], as_of)
 
 
-def unusual_reviewer_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_reviewer_weeks(spark: SparkSession, source: Source) -> DataFrame:
     """Flag weeks whose pace, points or risk depart from a reviewer's habits and their peers'."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return unusual_weeks.unusual_reviewer_weeks(tables["reviews"], tables["reviewers"])

@@ -13,7 +13,7 @@ from review_ledger.reports.scripted import packaged_script
 from review_ledger.sources import tsv
 from review_ledger.sources.files import new_folder
 from review_ledger.sources.sql_files import run_sql_file
-from review_ledger.sources.tables import SCHEMAS, Tables
+from review_ledger.sources.tables import SCHEMAS, Source, Tables
 
 # The distinct `lines` after the header, with their cells, and the same lines `typed`.
 _DUMP_CTES = r"""
@@ -47,7 +47,7 @@ typed AS (
 
 def sql_script(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     as_of: date = SCRIPT_DATE,
     min_reviews: int = MIN_REVIEWS,
     sql_file: str | None = None,
@@ -57,7 +57,7 @@ def sql_script(
         spark,
         sql_file or packaged_script("weekly_contributions.sql"),
         {"as_of": as_of, "min_reviews": min_reviews},
-        tables=Tables(spark, data_dir).present(),
+        tables=Tables(spark, source),
     )
 
 
@@ -70,10 +70,10 @@ GROUP BY ALL HAVING count(*) >= 5
 """
 
 
-def tsv_source(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def tsv_source(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Export the reviews as tab-separated files, and read those files back."""
     output = output or new_folder(spark, "reviews-tsv")
-    tsv.write_tsv(Tables(spark, data_dir)["reviews"], output)
+    tsv.write_tsv(Tables(spark, source)["reviews"], output)
     return tsv.read_tsv(spark, output, SCHEMAS["reviews"])
 
 
@@ -85,19 +85,19 @@ FROM reviews
 """
 
 
-def export_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_ingest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load the dumps into a typed table and a quarantine, and return each line's status."""
     output = output or new_folder(spark, "dumps")
-    dump_ingest.ingest_dumps(Tables(spark, data_dir)["export_lines"], output)
+    dump_ingest.ingest_dumps(Tables(spark, source)["export_lines"], output)
     return dump_ingest.ingested_lines(spark, output)
 
 
 EXPORT_INGEST_SQL = f"WITH {_DUMP_CTES} SELECT * FROM typed"
 
 
-def export_html_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_html_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Each dump as an HTML table, in line order."""
-    return dumps.dump_tables(Tables(spark, data_dir)["export_lines"])
+    return dumps.dump_tables(Tables(spark, source)["export_lines"])
 
 
 EXPORT_HTML_TABLES_SQL = f"""
@@ -121,9 +121,9 @@ GROUP BY file_id
 """
 
 
-def export_quarterly_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_quarterly_contributions(spark: SparkSession, source: Source) -> DataFrame:
     """Quarterly contributions from the overlapping dumps alone."""
-    return dumps.quarterly_contributions(Tables(spark, data_dir)["export_lines"])
+    return dumps.quarterly_contributions(Tables(spark, source)["export_lines"])
 
 
 EXPORT_QUARTERLY_CONTRIBUTIONS_SQL = f"""
@@ -138,9 +138,9 @@ GROUP BY ALL
 """
 
 
-def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """How far each dump has drifted from the database."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return dumps.drift(tables["export_lines"], tables["reviews"])
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from review_ledger.plans.shared_sql import COUNTED_CTE, POINTS_AGGREGATE, RISK_AGGREGATES
 from review_ledger.reports import people, staffing
-from review_ledger.sources.tables import Tables
+from review_ledger.sources.tables import Source, Tables
 
 _STANDINGS_CTE = f"""
 standings AS (
@@ -14,9 +14,9 @@ standings AS (
 )"""
 
 
-def quarterly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarterly_leaderboard(spark: SparkSession, source: Source) -> DataFrame:
     """The ten best staff and volunteers of each quarter, with their rank in the one before."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return people.quarterly_leaderboard(tables["reviews"], tables["reviewers"])
 
 
@@ -33,9 +33,9 @@ WHERE now.points_rank <= 10
 """
 
 
-def workload_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def workload_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """How much each quarter's staff and volunteer work depends on a few people."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return people.workload_concentration(tables["reviews"], tables["reviewers"])
 
 
@@ -56,9 +56,9 @@ FROM placed GROUP BY ALL
 """
 
 
-def reviewer_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviewer_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """Each reviewer's longest run of weeks with five or more reviews."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return people.reviewer_streaks(tables["reviews"], tables["reviewers"])
 
 
@@ -81,9 +81,9 @@ FROM streaks GROUP BY ALL
 """
 
 
-def volunteer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def volunteer_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many volunteers keep reviewing in the months after their first review."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return people.volunteer_retention(tables["reviews"], tables["reviewers"])
 
 
@@ -105,9 +105,9 @@ GROUP BY cohort_month, months_since, cohort_size
 """
 
 
-def reviewer_staff_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviewer_staff_periods(spark: SparkSession, source: Source) -> DataFrame:
     """The account log as dated periods of being staff or volunteer."""
-    return staffing.staff_periods(Tables(spark, data_dir)["reviewer_changes"])
+    return staffing.staff_periods(Tables(spark, source)["reviewer_changes"])
 
 
 _SAVES_CTE = """
@@ -127,9 +127,9 @@ FROM starts
 """
 
 
-def volunteer_ratio_at_review_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def volunteer_ratio_at_review_time(spark: SparkSession, source: Source) -> DataFrame:
     """Each quarter's work, split by whether the reviewer was staff when reviewing."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return staffing.volunteer_ratio_at_review_time(
         tables["reviews"], tables["reviewers"], tables["reviewer_changes"]
     )

@@ -8,12 +8,12 @@ from review_ledger.operators.periods import run_dates
 from review_ledger.plans.defaults import REPORT_DATE
 from review_ledger.plans.shared_sql import COUNTED_CTE, EVERY_WEEK_CTES
 from review_ledger.reports import addons, risk
-from review_ledger.sources.tables import Tables
+from review_ledger.sources.tables import Source, Tables
 
 
-def risk_profile_by_scheme(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_profile_by_scheme(spark: SparkSession, source: Source) -> DataFrame:
     """The risk profile of every report week under each set of bands that report owners keep."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     days = run_dates(tables["report_runs"])
     return risk.risk_profile_by_scheme(
         tables["reviews"], tables["reviewers"], tables["risk_bands"], days
@@ -31,9 +31,9 @@ WHERE risk IS NOT NULL GROUP BY ALL
 """
 
 
-def reviewer_risk_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviewer_risk_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Each reviewer's exact median and upper risk, beside the average."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return risk.reviewer_risk_percentiles(tables["reviews"], tables["reviewers"])
 
 
@@ -46,16 +46,16 @@ FROM counted WHERE risk IS NOT NULL GROUP BY reviewer_id
 """
 
 
-def approx_risk_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_risk_cutoffs(spark: SparkSession, source: Source) -> DataFrame:
     """Each quarter's estimated risk percentiles, to see whether the categories still fit."""
-    return risk.approx_risk_cutoffs(Tables(spark, data_dir)["reviews"])
+    return risk.approx_risk_cutoffs(Tables(spark, source)["reviews"])
 
 
 def addon_review_coverage(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """How much of the catalogue and its audience the quarter's reviews reached."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return addons.review_coverage(tables["reviews"], tables["reviewers"], tables["addons"], as_of)
 
 
@@ -79,9 +79,9 @@ FROM marked GROUP BY kind
 """
 
 
-def high_risk_without_staff_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_risk_without_staff_review(spark: SparkSession, source: Source) -> DataFrame:
     """Volunteers' reviews of the highest risk that no staff member followed up within a week."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return addons.high_risk_without_staff_review(tables["reviews"], tables["reviewers"])
 
 

@@ -10,7 +10,7 @@ from review_ledger.plans.shared_sql import (
     RISK_AGGREGATES,
 )
 from review_ledger.reports import subtotals, trends
-from review_ledger.sources.tables import Tables
+from review_ledger.sources.tables import Source, Tables
 
 _FORTNIGHT_CTE = """
 fortnight AS (
@@ -19,9 +19,9 @@ fortnight AS (
 )"""
 
 
-def volunteer_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def volunteer_share_trend(spark: SparkSession, source: Source) -> DataFrame:
     """The volunteers' share of reviews and of risk, from report to report."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     days = run_dates(tables["report_runs"])
     return trends.volunteer_share_trend(tables["reviews"], tables["reviewers"], days)
 
@@ -39,9 +39,9 @@ FROM dates LEFT JOIN fortnight USING (as_of) GROUP BY as_of
 """
 
 
-def weekly_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_list_changes(spark: SparkSession, source: Source) -> DataFrame:
     """For each report, who entered the five-review list and who dropped off it."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     days = run_dates(tables["report_runs"])
     return trends.weekly_list_changes(tables["reviews"], tables["reviewers"], days)
 
@@ -60,9 +60,9 @@ FROM counts WHERE (week_reviews >= 5) <> (previous_reviews >= 5)
 """
 
 
-def trailing_week_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_week_activity(spark: SparkSession, source: Source) -> DataFrame:
     """What the weekly report's headline figures would have been on every single day."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return trends.trailing_week_activity(tables["reviews"], tables["reviewers"])
 
 
@@ -80,9 +80,9 @@ FROM sized GROUP BY as_of
 """
 
 
-def contribution_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def contribution_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     """The whole history by quarter, reviewer group and risk category, with every subtotal."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     return subtotals.contribution_subtotals(tables["reviews"], tables["reviewers"])
 
 

@@ -11,23 +11,26 @@ from review_ledger.plans.defaults import LOAD_CUTOFFS
 from review_ledger.plans.shared_sql import MERGED_CTE, POINTS_AGGREGATE, RISK_AGGREGATES
 from review_ledger.reports.weekly import weekly_contributions
 from review_ledger.sources.files import new_folder
-from review_ledger.sources.tables import Tables
+from review_ledger.sources.tables import Source, Tables
 
 
 def review_history_load(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output: str | None = None,
+    until: datetime | None = None,
     cutoffs: Sequence[datetime] = LOAD_CUTOFFS,
 ) -> DataFrame:
-    """Fill the monthly history in loads up to each cutoff, then with the rest, and sum it up.
+    """Load newly recorded reviews into the monthly history, and sum up what each load added.
 
-    The load up to the last cutoff is run twice, as after a stop; the second run adds nothing.
+    With `until`, there is one load, up to that time. Otherwise this is a backfill that commits at
+    each cutoff and then takes the rest. Its load up to the last cutoff is run twice, as after a
+    stop; the second run adds nothing.
     """
-    reviews = Tables(spark, data_dir)["reviews"]
+    reviews = Tables(spark, source)["reviews"]
     output = output or new_folder(spark, "review-history")
-    for until in (*cutoffs, *cutoffs[-1:], None):
-        history.load_reviews(reviews, output, until=until)
+    for end in [until] if until else [*cutoffs, *cutoffs[-1:], None]:
+        history.load_reviews(reviews, output, until=end)
     return history.load_summary(history.review_history(spark, output))
 
 
@@ -42,10 +45,10 @@ FROM reviews GROUP BY ALL
 
 
 def review_changes_merge(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Apply the feed of inserts, corrections and deletes, and return the reviews as stored."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     output = output or new_folder(spark, "merged-reviews")
     changes.merge_changes(tables["reviews"], tables["review_changes"], output)
     return changes.merged_reviews(spark, output)
@@ -55,10 +58,10 @@ REVIEW_CHANGES_MERGE_SQL = f"WITH {MERGED_CTE} SELECT * FROM merged"
 
 
 def daily_totals_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Store daily totals per reviewer, correct them from the change feed, and return them."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     output = output or new_folder(spark, "daily-totals")
     totals.refresh_daily_totals(tables["reviews"], tables["review_changes"], output)
     return totals.daily_totals(spark, output)
@@ -73,10 +76,10 @@ FROM merged WHERE reviewer_id IS NOT NULL AND reviewed_at IS NOT NULL GROUP BY A
 
 
 def corrected_weekly_contributions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """The weekly list of every report date after corrections, from the stored daily totals."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     output = output or new_folder(spark, "daily-totals")
     totals.refresh_daily_totals(tables["reviews"], tables["review_changes"], output)
     days = run_dates(tables["report_runs"])
@@ -93,9 +96,9 @@ GROUP BY ALL HAVING count(*) >= 5
 """
 
 
-def reviewer_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def reviewer_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Bring the stored reviewers up to date with renames, staff moves and new accounts."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, source)
     output = output or new_folder(spark, "reviewers")
     accounts.upsert_reviewers(tables["reviewers"], tables["reviewer_changes"], output)
     return accounts.stored_reviewers(spark, output)

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from review_ledger.functions import markup
@@ -12,10 +12,12 @@ from review_ledger.functions.bands import DEFAULT_BANDS, RiskBands
 from review_ledger.functions.dates import quarter_label, week_label
 from review_ledger.functions.measures import MIN_REVIEWS, exact_average_risk, reviewer_group
 from review_ledger.operators.accounts import with_accounts
-from review_ledger.operators.html import concatenate, row_fragments
+from review_ledger.operators.html import concatenate, row_markup
 from review_ledger.operators.periods import ReportDates, date_rows, distinct_dates
 from review_ledger.operators.tallies import add_up, sums
 from review_ledger.reports import weekly
+from review_ledger.reports.scripted import ScriptedSection, section_fragments
+from review_ledger.sources.documents import read_pieces
 from review_ledger.sources.files import materialize
 
 # A plain look for reports sent by mail: names to the left, figures to the right.
@@ -36,6 +38,7 @@ class ReportOptions:
 
     `css` goes into the style block, and `inline_styles` into the tags themselves (see
     `markup.inline_styles`). `to_date` ends the quarterly table on the day before the report.
+    The `added_sections` follow the report's own, and their SQL can name the `tables`.
     """
 
     title: str = "Weekly Add-on Reviews Report"
@@ -44,6 +47,8 @@ class ReportOptions:
     min_reviews: int = MIN_REVIEWS
     bands: RiskBands = DEFAULT_BANDS
     to_date: bool = False
+    added_sections: Sequence[ScriptedSection] = ()
+    tables: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
 DEFAULT_OPTIONS = ReportOptions()
@@ -76,27 +81,47 @@ def report_fragments(
     options: ReportOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """The documents as fragments of whole lines, which can be published without joining them."""
-    days = distinct_dates(as_of)
+    spark, days = reviews.sparkSession, distinct_dates(as_of)
     sections = _sections(reviews, reviewers, days, options)
-    parts = [_frame(date_rows(reviews.sparkSession, days), sections, options)]
+    parts = [_frame(date_rows(spark, days), sections, options)]
     for index, section in enumerate(sections):
-        place = _place(2 * index + 1, *section.order_by)
-        parts.append(row_fragments(section.rows, ["as_of"], [*section.cells.values()], [place]))
+        row = row_markup(section.rows, [*section.cells.values()])
+        parts.append(section.rows.select("as_of", _place(2 * index + 1, *section.order_by), row))
+    for day in days if options.added_sections else ():
+        added = section_fragments(spark, options.added_sections, options.tables, {"as_of": day})
+        place = _place(2 * len(sections) + F.col("section_no"), "position")
+        parts.append(added.select(F.lit(day), place, "html"))
     styled = markup.inline_styles(F.col("html"), options.inline_styles)
     return reduce(DataFrame.union, parts).withColumn("html", styled)
 
 
-def describe_documents(documents: DataFrame) -> DataFrame:
-    """The week that each document names, and the number of data rows in each of its sections."""
+def describe_published(spark: SparkSession, path: str) -> DataFrame:
+    """The week that each stored document names, and the data rows in each of its own sections.
+
+    Documents are read a table row at a time. A section's rows are those between two pieces of the
+    frame, so only the few of those leave the tasks that read them.
+    """
+    in_frame = ~F.col("html").startswith("<tr")
+    label = F.when(in_frame, F.regexp_extract("html", "<h2[^>]*>(.*?)</h2>", 1))
+    splits = (
+        read_pieces(spark, path, "</tr>\n")
+        .groupBy("as_of", "split")
+        .agg(
+            F.count("*").alias("pieces"),
+            F.max("piece_no").alias("last"),
+            F.collect_list(F.when(in_frame, F.col("piece_no"))).alias("frames"),
+            F.max(label).alias("week_label"),
+        )
+    )
+    shift = F.sum("pieces").over(Window.partitionBy("as_of").orderBy("split")) - F.col("last")
+    places = F.transform("frames", lambda piece_no: piece_no + F.col("shift"))
+    frames = F.sort_array(F.flatten(F.collect_list(places)))
     names = ("weekly_rows", "ratio_rows", "risk_rows", "quarter_rows")
-    sections = F.split("html", "</h3>")
-    return documents.select(
-        "as_of",
-        F.regexp_extract("html", "<h2[^>]*>(.*?)</h2>", 1).alias("week_label"),
-        *(
-            F.regexp_count(F.get(sections, number), F.lit("</td></tr>")).cast("bigint").alias(name)
-            for number, name in enumerate(names, start=1)
-        ),
+    counts = [(F.get(frames, n + 1) - F.get(frames, n) - 1).alias(c) for n, c in enumerate(names)]
+    return (
+        splits.withColumn("shift", shift)
+        .groupBy("as_of")
+        .agg(F.max("week_label").alias("week_label"), *counts)
     )
 
 
@@ -177,9 +202,9 @@ def _frame(days: DataFrame, sections: Sequence[_Section], options: ReportOptions
         for index, section in enumerate(sections)
     ]
     numbered = days.select("as_of", F.posexplode(F.array(*pieces, table_end)).alias("n", "html"))
-    return numbered.select("as_of", F.struct(_place(2 * F.col("n"))).alias("position"), "html")
+    return numbered.select("as_of", _place(2 * F.col("n")), "html")
 
 
 def _place(part: Column | int, *order_by: Column | str) -> Column:
     """Where a fragment goes. Pieces of the frame are the even parts, and data rows the odd ones."""
-    return F.array(F.lit(part), *order_by).cast("array<bigint>").alias("place")
+    return F.array(F.lit(part), *order_by).cast("array<bigint>").alias("position")

@@ -28,7 +28,7 @@ def addon_reviewer_tables(reviews: DataFrame, reviewers: DataFrame, addons: Data
         keys=["addon_id"],
         columns=["name", "points", "review_count"],
         headers=["Name", "Points", "Reviews"],
-        order_by=[F.negative("points"), "reviewer_id"],
+        order_by=[F.desc("points"), "reviewer_id"],
         all_keys=addons.select("addon_id"),
     )
 
@@ -49,6 +49,7 @@ def addon_risk_sections(
         headers=["Risk Category", "All Reviewers", "Volunteers"],
         order_by=["band_no"],
         all_keys=addons.select("addon_id", "title"),
+        few_rows=True,
     )
     return html_section(tables, markup.escape(F.col("title")), section_no=1).drop("title")
 
@@ -67,6 +68,7 @@ def reviewer_statements(reviews: DataFrame, reviewers: DataFrame, as_of: date) -
         headers=["Day", "Points", "Add-ons Reviewed"],
         order_by=["review_date"],
         all_keys=reviewers.select("reviewer_id", "name"),
+        few_rows=True,
     )
     title = F.concat(
         markup.escape(F.col("name")), F.lit(" ("), quarter_label(F.lit(as_of)), F.lit(")")

@@ -44,8 +44,24 @@ def published_dates(spark: SparkSession, path: str) -> list[date]:
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
     """The published documents, as `as_of` and `html`."""
+    return _read(spark, path, wholetext=True).select("as_of", "html")
+
+
+def read_pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """The published documents cut at a separator, so that none is ever loaded whole.
+
+    A large file is read by several tasks. `split` is the byte at which a task's share starts, and
+    within that share `piece_no` counts up by one.
+    """
+    pieces = _read(spark, path, lineSep=separator)
+    return pieces.withColumn("piece_no", F.monotonically_increasing_id())
+
+
+def _read(spark: SparkSession, path: str, **options: object) -> DataFrame:
     if not published_dates(spark, path):
-        return empty_table(spark, "as_of date, html string")
+        return empty_table(spark, "as_of date, html string, split bigint")
     reader = spark.read.schema("value string, as_of date").option("basePath", path)
-    stored = reader.text(path, wholetext=True, pathGlobFilter=_DOCUMENT_NAME)
-    return stored.select("as_of", F.col("value").alias("html"))
+    stored = reader.text(path, pathGlobFilter=_DOCUMENT_NAME, **options)
+    return stored.select("as_of", "value", "_metadata.file_block_start").toDF(
+        "as_of", "html", "split"
+    )

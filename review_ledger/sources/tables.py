@@ -1,6 +1,6 @@
 """The input tables: their schemas, how they are read from Parquet, and checks on them."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,33 +40,43 @@ SCHEMAS = {
     ),
 }
 
+# A folder with a Parquet file or folder `NAME.parquet` per table, or tables that are already open,
+# such as those of a database or a stored history.
+Source = str | Mapping[str, DataFrame]
+
 
 class InvalidTableError(ValueError):
     """An input table cannot be reported on."""
 
 
 @dataclass(frozen=True)
-class Tables:
-    """The input tables in a folder, each a Parquet file or folder called `NAME.parquet`.
+class Tables(Mapping[str, DataFrame]):
+    """The input tables of a source, by name.
 
-    Tables are read under their declared schemas. With `checked`, the schema is taken from the
-    files instead and compared with the declared one.
+    Those in a folder are read under their declared schemas. With `checked`, the schema is taken
+    from the files instead and compared with the declared one.
     """
 
     spark: SparkSession
-    folder: str
+    source: Source
     checked: bool = False
 
     def __getitem__(self, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
+        if isinstance(self.source, Mapping):
+            return self.source[name]
+        schema, path = SCHEMAS[name], f"{self.source}/{name}.parquet"
         if self.checked:
             return check_columns(self.spark.read.parquet(path), name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def __iter__(self) -> Iterator[str]:
+        if isinstance(self.source, Mapping):
+            return iter(self.source)
+        present = {path.stem for path in files.find(self.spark, self.source, "*.parquet")}
+        return (name for name in SCHEMAS if name in present)
 
-    def present(self) -> dict[str, DataFrame]:
-        """All input tables that the folder holds, by name."""
-        names = {path.stem for path in files.find(self.spark, self.folder, "*.parquet")}
-        return {name: self[name] for name in SCHEMAS if name in names}
+    def __len__(self) -> int:
+        return sum(1 for _ in self)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

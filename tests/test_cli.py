@@ -36,6 +36,14 @@ def source(tmp_path):
         "run review_validation --source in",
         "run double_submissions --source in --as-of 2024-04-03",
         "stream fifth_review --source in --output out",
+        "run review_history_load --source in --output out --until yesterday",
+        "run review_history_load --source in --output out --until 2024-04-03T00:00Z",
+        "run scheduled_report_run --source in --as-of 2024-04-03 --output out",
+        "run sql_script --source in --user someone --as-of 2024-04-03",
+        "script --source jdbc:derby:x --sql-file a.sql --output out",
+        "script --source in --output out",
+        "script --source in --sql-file a.sql --output out --param as_of",
+        "script --source in --sql-file a.sql --output out --param as_of=2024-02-30",
     ],
 )
 def test_bad_arguments_are_refused_before_spark_starts(monkeypatch, command):
@@ -97,3 +105,105 @@ def test_a_stream_takes_what_has_arrived(spark, source, tmp_path, path, stream,
 def test_jobs_are_listed_with_their_purpose(capsys):
     cli.main(["jobs"])
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == sorted(JOBS)
+
+
+def run(command):
+    cli.main(command.split())
+
+
+def assert_fails_and_writes_nothing(command, path):
+    with pytest.raises(BaseException, match="^1$|no luck"):
+        run(f"{command} --output {path}")
+    assert not Path(path).exists()
+
+
+@pytest.fixture
+def database(spark, tmp_path, monkeypatch):
+    """The arguments that name a database with the small week and one table of its own."""
+    teams = [("a\tb", 1, "2024-03-09 02:30:00.000001"), (None, 2, None)]
+    url = create_database(spark, tmp_path, reviews=REVIEWS, reviewers=REVIEWERS, teams=teams).url
+    monkeypatch.setenv(cli.PASSWORD_VARIABLE, PASSWORD)
+    return f"--source {url} --user {USER}"
+
+
+def test_a_report_from_the_history_opens_only_its_months(spark, source, tmp_path, path):
+    history = tmp_path / "history"
+    run(f"run review_history_load --source {source} --output {history} --until 2024-07-01")
+    assert not list(history.glob("**/review_month=2024-07"))
+    # A report that opened either of these deliberately spoilt files would fail.
+    (old_month,) = history.glob("**/review_month=2023-08/part-*")
+    for file in (old_month, Path(source, "reviews.parquet")):
+        file.write_bytes(b"spoilt")
+
+    inputs = f"--source {source} --history {history} --as-of 2024-04-03"
+    run(f"report {inputs} --output {path}")
+    assert rows_of(read_reports(spark, path)) == [(AS_OF, REPORT)]
+    run(f"run weekly_contributions {inputs} --result {tmp_path}/listed")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/listed"), "reviewer_id") == [(1,), (2,)]
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_history_that_was_never_loaded_is_refused(source, tmp_path, path):
+    command = f"report --source {source} --history {tmp_path}/none --as-of 2024-04-03"
+    assert_fails_and_writes_nothing(command, path)
+
+
+def test_a_job_runs_on_a_database(spark, database, path):
+    run(f"run sql_script {database} --as-of 2024-04-03 --result {path}")
+    assert rows_of(spark.read.parquet(path), "name", "points") == [("Ada", 50), ("Bo <b>&", 50)]
+
+
+def test_a_script_reads_any_table_of_the_database(database, tmp_path, path):
+    (tmp_path / "q.sql").write_text(
+        "-- Needs no addons.\n"
+        "SELECT team, since, count(*) AS n, :note AS note FROM teams JOIN reviews USING "
+        "(reviewer_id) WHERE reviewed_at < :as_of AND risk >= :low GROUP BY ALL ORDER BY n DESC"
+    )
+    parameters = "--param as_of=2024-04-03 --param low=24.995 --param note=it's"
+    run(f"script {database} --sql-file {tmp_path}/q.sql {parameters} --output {path}")
+    assert [file.read_text() for file in Path(path).glob("part-*")] == [
+        "team\tsince\tn\tnote\na\\tb\t2024-03-09 02:30:00.000001\t3\tit's\nNULL\tNULL\t2\tit's\n"
+    ]
+
+
+FAULTY_QUERIES = [None, "SELECT 1 FROM gone", "SELECT :unset", "SELECT int(raise_error('no luck'))"]
+
+
+@pytest.mark.parametrize("sql", FAULTY_QUERIES)
+def test_a_faulty_script_writes_nothing(database, tmp_path, path, sql, capsys):
+    if sql:
+        (tmp_path / "q.sql").write_text(sql)
+    assert_fails_and_writes_nothing(f"script {database} --sql-file {tmp_path}/q.sql", path)
+    assert PASSWORD not in "".join(capsys.readouterr())
+
+
+def configure(folder, sql):
+    if sql:
+        (folder / "q.sql").write_text(sql)
+    entry = 'title = "More"\nheaders = ["N"]\nsql_file = "q.sql"\nparameters.parts = 3\n'
+    (folder / "more.toml").write_text(f"[[section]]\n{entry}decimals.n = 2")
+    return f"--config {folder}/more.toml --as-of 2024-04-03"
+
+
+def test_configured_sections_follow_the_unchanged_report(spark, source, tmp_path, path):
+    sql = "SELECT count(*) / :parts AS n FROM reviews WHERE reviewed_at > :as_of"
+    run(f"report --source {source} {configure(tmp_path, sql)} --output {path}")
+    added = "<h3>More</h3><table>\n<tr><th>N</th></tr>\n<tr><td>0.67</td></tr>\n</table>\n"
+    assert rows_of(read_reports(spark, path)) == [(AS_OF, REPORT + added)]
+
+
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize(
+    "sql", [*(sql and f"SELECT ({sql}) AS n" for sql in FAULTY_QUERIES), "SELECT 1 AS n, 2"]
+)
+def test_a_faulty_section_publishes_nothing(source, tmp_path, path, sql):
+    assert_fails_and_writes_nothing(f"report --source {source} {configure(tmp_path, sql)}", path)
+
+
+def test_a_scheduled_run_publishes_from_its_store(spark, source, tmp_path, path):
+    folders = f"--source {source} --store {tmp_path}/store --output {path}"
+    run(f"run scheduled_report_run {folders} --as-of 2024-04-03")
+    ((day, html),) = rows_of(read_reports(spark, path))
+    # The run has not seen the quarter's later reviews.
+    assert (day, html.split("<h3>Quarterly")[0]) == (AS_OF, REPORT.split("<h3>Quarterly")[0])
+    assert "<tr><td>Ada</td><td>20</td><td>2</td></tr>" in html

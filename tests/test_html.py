@@ -5,14 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from review_ledger.operators.html import html_section, html_table, label_columns
-from review_ledger.reports.documents import (
-    MAIL_STYLES,
-    ReportOptions,
-    describe_documents,
-    report_documents,
-)
+from review_ledger.reports.documents import MAIL_STYLES, ReportOptions, report_documents
 from tests.small_week import AS_OF, REPORT
-from tests.support import frame, review, rows_of
+from tests.support import frame, review, rows_of, settings
 
 
 @pytest.fixture
@@ -40,6 +35,22 @@ def test_row_order_survives_shuffles(spark):
     assert re.findall(r"<td>(\d+)", table) == [str(n) for n in reversed(range(500))]
 
 
+def test_a_huge_table_is_joined_from_blocks_in_descending_text_order(spark):
+    rows = spark.range(30_000).selectExpr("string(id) AS text", "id < 29990 AS key")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tables = dict(rows_of(html_table(rows, ["key"], ["text"], ["T"], [F.desc("text")])))
+    assert re.findall(r"<td>(\d+)", tables[True]) == sorted(map(str, range(29_990)), reverse=True)
+    assert tables[False].count("<td>") == 10
+
+
+@pytest.mark.parametrize("few_rows", [False, True])
+def test_the_null_key_keeps_its_rows(spark, few_rows):
+    rows = frame(spark, "key int, name string", [(None, "kept")])
+    keys = frame(spark, "key int", [(None,), (1,)])
+    tables = rows_of(html_table(rows, ["key"], ["name"], ["N"], ["name"], keys, few_rows=few_rows))
+    assert [(key, "kept" in html) for key, html in tables] == [(None, True), (1, False)]
+
+
 def test_headers_go_by_position(scores):
     assert label_columns(scores, ["A", "B c", "A"]).columns == ["A", "B c", "A"]
 
@@ -96,8 +107,6 @@ def test_mail_styles_change_only_the_tags(reviews, reviewers):
     assert re.sub(' style="[^"]*"', "", html) == REPORT
     assert not re.search("<(h1|h2|h3|table|th|td)>", html)
     assert f'<tr><td style="{MAIL_STYLES["td"]} text-align: left;">Ada</td>' in html
-    label = "2024-03-27 &ndash; 2024-04-03"
-    assert rows_of(describe_documents(styled)) == [(AS_OF, label, 2, 2, 4, 4)]
 
 
 def test_selectors_that_cannot_be_inlined_are_refused(reviews, reviewers):

@@ -6,7 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from review_ledger.maintenance import publishing
-from review_ledger.reports.documents import ReportOptions, report_documents
+from review_ledger.reports.documents import (
+    MAIL_STYLES,
+    ReportOptions,
+    describe_published,
+    report_documents,
+)
 from review_ledger.sources.documents import published_dates, read_reports, write_reports
 from review_ledger.sources.tables import InvalidTableError
 from tests.small_week import AS_OF, REVIEWS
@@ -28,6 +33,19 @@ def test_the_file_is_exactly_the_document(spark, reviews, path):
     assert rows_of(read_reports(spark, path)) == [(AS_OF, document)]
 
 
+@pytest.mark.parametrize("split_bytes", ["128m", "97"])
+def test_rows_are_counted_however_a_document_is_split(spark, reviews, reviewers, path, split_bytes):
+    multiline = reviewers.withColumn("name", F.lit("</tr>\n<h2>x</h2>\n"))
+    options = ReportOptions(inline_styles=MAIL_STYLES | {"tr": "color: gray;"})
+    quiet = date(2020, 1, 8)
+    publishing.publish_reports(reviews, multiline, [quiet, AS_OF], path, options)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert rows_of(describe_published(spark, path)) == [
+            (quiet, "2020-01-01 &ndash; 2020-01-08", 0, 0, 0, 0),
+            (AS_OF, "2024-03-27 &ndash; 2024-04-03", 2, 2, 4, 4),
+        ]
+
+
 def test_a_rerun_replaces_only_its_own_dates(spark, path):
     schema = "as_of date, html string"
     write_reports(frame(spark, schema, [(EARLIER, "kept\n"), (AS_OF, "old\n")]), path)
