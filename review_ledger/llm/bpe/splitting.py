@@ -83,6 +83,6 @@ class Splitter:
         split = ByteLevel(add_prefix_space=False).pre_tokenize_str
         samples = {_LETTER: "a", _NUMBER: "1", _SIGN: "!"}
         for code in np.unique(codes[kinds == _UNSEEN]).tolist():
-            joins = (kind for kind, sample in samples.items() if len(split(sample + chr(code))) == 1)
+            joins = (kind for kind, text in samples.items() if len(split(text + chr(code))) == 1)
             self._kinds[code] = next(joins, _SPACE)
         return self._kinds.take(codes)

@@ -16,7 +16,7 @@ _LONGEST_IN_STEP = 48
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """`tokens` has the bytes of each id. `rules` has left, right and merged ids, best rule first."""
+    """`tokens` has the bytes of each id. `rules` has left, right and merged ids, best first."""
 
     tokens: pa.BinaryArray
     byte_ids: np.ndarray

@@ -7,9 +7,10 @@
     {# comment #}
 
 A `-` just inside a tag removes the white space on that side. An expression has text, whole numbers,
-`True`, `False`, names, `+`, `%` on numbers, comparisons, `in`, the conditions `and`, `or` and `not`,
-`a if c else b`, and calls of the offered functions. It is sandboxed by construction: a dotted name
-is only a key in the values given, so no attribute, index or other Python object can be reached.
+`True`, `False`, names, `+`, `%` on numbers, comparisons, `in`, conditions with `and`, `or` and
+`not`, `a if c else b`, and calls of the offered functions. It is sandboxed by construction: a
+dotted name is only a key in the values given, so no attribute, index or other Python object can be
+reached.
 """
 
 import ast

@@ -178,7 +178,7 @@ def bpe_round_trip(
 
 
 def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is, learned from nine tenths of them so that the rest can test it."""
+    """How likely each document is, learned from nine tenths of them; the rest can test it."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(0, of=10))
     model = train_class_model(docs.where(~F.col("held_out")))
     return score_texts(docs, model, keep=["doc_id", "held_out"]).select(
@@ -188,6 +188,23 @@ def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        language_id,
+        decontamination,
+        ngram_jaccard_join,
+        line_dedup,
+        sharding,
+        token_counts,
+        embedding_near_dedup,
+        chat_formatting,
+        bpe_round_trip,
+        lm_scoring,
+    )
+}
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document's id falls in one of `of` folds. The null id falls in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
