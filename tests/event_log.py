@@ -19,7 +19,7 @@ class Work:
 @contextmanager
 def observed(spark):
     """The work of the block, which is filled in when the block ends."""
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("[!.]*")
     listeners = spark.sparkContext._jsc.sc().listenerBus()
     listeners.waitUntilEmpty()
     work, start = Work(), log.stat().st_size
