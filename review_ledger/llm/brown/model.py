@@ -81,7 +81,7 @@ def train_class_model(
 ) -> ClassModel:
     """Count all words and unit pairs of the texts, and cluster the units.
 
-    The driver holds the square of `frequent_words + endings + 1` counts at any corpus size. Null
+    Clustering holds the square of `frequent_words + endings + 1` counts at any corpus size. Null
     is the empty text, repeated rows count each time, and no rows give a model that knows nothing.
     """
     if classes < 2 or endings < 1:

@@ -25,7 +25,7 @@ def combine_counts(parts: Iterable[pa.Table]) -> Iterator[list[pa.Array]]:
 def count_floors(counts: DataFrame, *limits: int) -> list[int]:
     """For each limit, the lowest `n` that at most so many rows of `counts` reach.
 
-    The driver sees one row per distinct count: at most the root of twice their total.
+    One row per distinct count is collected: at most the root of twice their total.
     """
     histogram = sorted(counts.groupBy("n").agg(F.count("*")).collect(), reverse=True)
 

@@ -66,7 +66,7 @@ def learn_prototypes(
     """Bundle the trigrams of all labelled texts into one prototype per language.
 
     Rows without a label or a letter teach nothing, and repeated rows count each time. Trigrams
-    are counted and bundled on the executors; the driver gets `dimensions` numbers per language.
+    are counted and bundled on the executors; `dimensions` numbers per language are collected.
     More than `max_languages` labels are an error, as such a column does not hold languages.
     """
     if dimensions % 64 or dimensions < 256:
