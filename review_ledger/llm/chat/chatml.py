@@ -55,7 +55,7 @@ def audit(formatted: DataFrame) -> DataFrame:
 
     `turns_sha256` covers role, line feed, text and line feed of each of the `n_turns`.
     `loss_sha256` and `loss_chars` cover the unescaped text under the mask. A digest cannot be
-    taken in parts, so a conversation's segments stream through one task, one at a time.
+    taken in parts, so a split conversation's segments stream through one task, one at a time.
     """
 
     def digest_all(slices: Iterator[list[pa.Array]]) -> Iterator[Iterable]:
@@ -64,12 +64,17 @@ def audit(formatted: DataFrame) -> DataFrame:
         while batch := list(islice(digests, _ROWS_PER_BATCH)):
             yield zip(*batch)
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    split = formatted.where("is_split").repartition("conv_id")
+    parts = formatted.where("NOT is_split"), split.sortWithinPartitions("conv_id", "segment")
     schema = (
         f"conv_id {formatted.schema['conv_id'].dataType.simpleString()}, n_turns bigint, "
         "turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
     )
-    return map_slices(in_order.select("text", "loss_spans", "conv_id"), digest_all, schema)
+    of_whole, of_split = (
+        map_slices(part.select("text", "loss_spans", "conv_id"), digest_all, schema)
+        for part in parts
+    )
+    return of_whole.union(of_split)
 
 
 def _digests(segments: Iterable[tuple]) -> tuple[int, str, int, str, int]:

@@ -8,49 +8,78 @@ from pyspark.sql import functions as F
 
 from review_ledger.llm.chat.template import ChatTemplate
 from review_ledger.llm.common.tasks import map_slices
-from review_ledger.sources.files import materialize
+from review_ledger.operators.joins import SkewedKey
+from review_ledger.sources.files import materialize, scratch_table
 
 
 def format_conversations(
     turns: DataFrame, template: ChatTemplate, *, turns_per_segment: int = 1024
 ) -> DataFrame:
-    """Render `conv_id, turn, role, text` as `conv_id, segment, n_segments, text, loss_spans`.
+    """Render `conv_id, turn, role, text` as `conv_id, segment, is_split, text, loss_spans`.
 
-    A segment holds a range of `turns_per_segment` turn numbers, so an ordinary conversation is
-    one row, and a huge one is rendered by many tasks. Its texts, in the order of `segment`, join
-    to what the template makes of the whole. `loss_spans` are the generated parts of a segment's
-    text, as `start` and `end` in code points.
+    An ordinary conversation is one row. One of more than `turns_per_segment` rows is split, and
+    rendered by many tasks; its texts, in the order of `segment`, join to what the template makes
+    of the whole. `loss_spans` are the generated parts of a row's text, as `start` and `end` in
+    code points.
 
     Rows are ordered by turn, null last, then by role and text; repeated rows all stay. A null
     role or text is empty, and the null id is a conversation like any other. Other columns are
     ignored, and no rows give no rows.
     """
-    number = F.col("turn").cast("bigint")
     rows = turns.select(
+        # Inside a struct, null equals null.
         F.struct("conv_id").alias("conversation"),
         F.struct(
-            F.isnull(number).alias("unnumbered"),
-            F.floor(number / turns_per_segment).alias("range"),
-        ).alias("part"),
-        F.struct(
-            number.alias("turn"),
+            F.isnull("turn").alias("unnumbered"),
+            "turn",
             F.coalesce("role", F.lit("")).alias("role"),
             F.coalesce("text", F.lit("")).alias("text"),
         ).alias("message"),
     )
-    places = materialize(_places_of_split(rows), "segments")
-    segments = rows.groupBy("conversation", "part").agg(
-        F.sort_array(F.collect_list("message")).alias("messages")
-    )
-    placed = segments.join(places, ["conversation", "part"], "left").select(
-        "messages",
-        "conversation.conv_id",
-        F.coalesce("segment", F.lit(0)).alias("segment"),
-        F.coalesce("n_segments", F.lit(1)).alias("n_segments"),
-        F.coalesce("before", F.lit(0)).alias("before"),
-        "total",
+    lengths = rows.groupBy("conversation").count()
+    too_long = materialize(lengths.where(F.col("count") > turns_per_segment), "long-conversations")
+    if too_long.isEmpty():
+        return _rendered(_whole(rows), template, is_split=False)
+
+    # Stored numbers tell equal rows apart, and stay the same when a task is repeated.
+    rows = materialize(rows.withColumn("number", F.monotonically_increasing_id()), "turns")
+    key = SkewedKey(rows, ["conversation"], spread_by=["number"])
+    whole = _rendered(_whole(key.join(rows, too_long, "anti")), template, is_split=False)
+    split = _segments(key.join(rows, too_long, "semi"), turns_per_segment)
+    return whole.union(_rendered(split, template, is_split=True))
+
+
+def _whole(rows: DataFrame) -> DataFrame:
+    start = F.lit(0).cast("bigint")
+    place = {"segment": start, "before": start, "total": F.size("messages")}
+    return _gathered(rows, "conversation").withColumns(place)
+
+
+def _segments(rows: DataFrame, size: int) -> DataFrame:
+    """Sort across all tasks, and cut each task's rows into runs of at most `size`."""
+    with scratch_table(rows, "long-turns") as stored:
+        in_order = stored.orderBy("conversation", "message", "number")
+        placed = in_order.withColumn("number", F.monotonically_increasing_id())
+        runs = placed.withColumn("run", F.col("number") - F.col("number") % size)
+        runs = materialize(runs.drop("number"), "segments")
+
+    whole = Window.partitionBy("conversation")
+    so_far = whole.orderBy("run")
+    places = (
+        runs.groupBy("conversation", "run")
+        .count()
+        .withColumn("segment", F.count("*").over(so_far) - 1)
+        .withColumn("before", F.sum("count").over(so_far) - F.col("count"))
+        .withColumn("total", F.sum("count").over(whole))
     )
+    return _gathered(runs, "conversation", "run").join(places, ["conversation", "run"])
+
+
+def _gathered(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sort_array(F.collect_list("message")).alias("messages"))
 
+
+def _rendered(segments: DataFrame, template: ChatTemplate, is_split: bool) -> DataFrame:
     def render(slices: Iterator[list[pa.Array]]) -> Iterator[tuple]:
         for messages, *keys, before, total in slices:
             rendered = (
@@ -59,27 +88,12 @@ def format_conversations(
             )
             yield *keys, *zip(*rendered)
 
+    columns = segments.select("messages", "conversation.conv_id", "segment", "before", "total")
     schema = (
-        f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, segment bigint, "
-        "n_segments bigint, text string, loss_spans array<struct<start: bigint, end: bigint>>"
+        f"conv_id {columns.schema['conv_id'].dataType.simpleString()}, segment bigint, "
+        "text string, loss_spans array<struct<start: bigint, end: bigint>>"
     )
-    return map_slices(placed, render, schema)
-
-
-def _places_of_split(rows: DataFrame) -> DataFrame:
-    """Where each segment stands, for the conversations that have several. No text is read."""
-    whole = Window.partitionBy("conversation")
-    so_far = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    places = (
-        rows.groupBy("conversation", "part")
-        .count()
-        .select(
-            "conversation",
-            "part",
-            (F.count("*").over(so_far) - 1).alias("segment"),
-            F.count("*").over(whole).alias("n_segments"),
-            (F.sum("count").over(so_far) - F.col("count")).alias("before"),
-            F.sum("count").over(whole).alias("total"),
-        )
+    # As a constant, the flag lets a filter on it skip the other kind's work altogether.
+    return map_slices(columns, render, schema).select(
+        "conv_id", "segment", F.lit(is_split).alias("is_split"), "text", "loss_spans"
     )
-    return places.where(F.col("n_segments") > 1)
