@@ -44,7 +44,8 @@ class Hashing:
 
         What one table finds is measured on random pairs with just that cosine.
         """
-        hashes = math.ceil(math.log(vectors * _BUCKETS_PER_VECTOR, 2 * width))
+        # A hash has 2 * width vertices, but near misses make it tell only about half as many apart.
+        hashes = math.ceil(math.log(vectors * _BUCKETS_PER_VECTOR, width))
         table = cls(width, hashes, probes)
         first, aside = np.random.default_rng(0).normal(size=(2, _CALIBRATION_PAIRS, width))
         first = _unit(first)
