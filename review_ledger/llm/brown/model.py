@@ -134,7 +134,8 @@ def score_texts(
     scorer = _Scorer.of(model, head["word"].to_numpy(), head["n"].to_numpy(), smoothing)
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
-    rows = docs.select(F.struct(*keep).alias("kept"), F.col(text_column).alias("text"))
+    quoted = (f"`{name.replace('`', '``')}`" for name in keep)
+    rows = docs.select(F.struct(*quoted).alias("kept"), F.col(text_column).alias("text"))
     schema = "n_tokens bigint, n_known bigint, words double, classes double, rare array<bigint>"
     scored = with_results(rows, lambda texts: shared.value.score(texts), ["text"], schema)
     # Row numbers are stored before they are used, so a repeated task cannot change them.
