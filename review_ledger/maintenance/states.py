@@ -78,7 +78,8 @@ def advancing(store: Store, states: DataFrame) -> Iterator[DataFrame]:
     Each has the state that it replaces as `previous`, which is null for an unknown review.
     """
     buckets, nearby = _IDS.locate(states)
-    stored = newest(store.read(_STATES, buckets).where(nearby))
+    ids = states.select("review_id").distinct()
+    stored = newest(store.read(_STATES, buckets).where(nearby).join(ids, "review_id", "semi"))
     previous = stored.select("review_id", F.struct(*_STATE).alias("previous"))
     is_newer = F.isnull("previous") | (_age("last_change_id") > _age("previous.last_change_id"))
     paired = newest(states).join(previous, "review_id", "left")

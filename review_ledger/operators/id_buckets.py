@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 1024
 
 # A batch's ids are described by at most so many ranges, which widen until that is enough.
 _MAX_RANGES = 256
-_WIDENING_BITS = 5
+_WIDENING_BITS = 4
 
 
 @dataclass(frozen=True)
@@ -37,12 +37,24 @@ class IdBuckets:
         return buckets, F.expr(self._any_of(ranges)) if ranges else F.lit(False)
 
     def _ranges(self, batch: DataFrame) -> list[tuple[int, int]]:
-        for bits in range(self.range_bits, 64, _WIDENING_BITS):
-            cells = batch.select(F.shiftright(self.column, bits)).distinct().take(_MAX_RANGES + 1)
-            if len(cells) <= _MAX_RANGES:
-                break
-        ranges = []
-        for (cell,) in sorted(cells):
+        """One pass finds the batch's cells at every width, and collects a bounded number."""
+        widths = F.lit(list(range(0, 64 - self.range_bits, _WIDENING_BITS)))
+        place = F.row_number().over(Window.partitionBy("wider").orderBy("cell"))
+        levels = (
+            batch.select(F.shiftright(self.column, self.range_bits).alias("cell"))
+            .distinct()
+            .withColumn("wider", F.explode(widths))
+            .withColumn("cell", F.expr("shiftright(cell, wider)"))
+            .distinct()
+            .withColumn("place", place)
+            .where(F.col("place") <= _MAX_RANGES + 1)
+            .groupBy("wider")
+            .agg(F.collect_list("cell").alias("cells"))
+            .where(F.size("cells") <= _MAX_RANGES)
+        )
+        wider, cells = min(levels.collect(), default=(0, []))
+        bits, ranges = self.range_bits + wider, []
+        for cell in sorted(cells):
             follows = ranges and ranges[-1][1] + 1 == cell << bits
             ranges.append((ranges.pop()[0] if follows else cell << bits, (cell + 1 << bits) - 1))
         return ranges
