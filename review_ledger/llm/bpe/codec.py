@@ -27,6 +27,8 @@ from review_ledger.sources.files import scratch_table
 # A word is looked up once per slice, so longer slices save lookups.
 _SLICE_BYTES = 2 << 20
 
+_DECODED = "decoded_text string"
+
 
 def learn_lexicon(
     docs: DataFrame, vocabulary: Vocabulary, *, max_words: int = 1 << 17, text_column: str = "text"
@@ -70,6 +72,7 @@ def encode(
     lexicon: bytes,
     *,
     packed: bool = False,
+    with_decoded: bool = False,
     text_column: str = "text",
 ) -> DataFrame:
     """Add `token_ids` and `n_tokens`, in place of columns with those names.
@@ -77,18 +80,27 @@ def encode(
     The ids are a list, or with `packed` the bytes of little-endian 32-bit integers. Special
     tokens in a text become their ids, and none is added. Null is the empty text, with no ids.
     Each row is encoded whole and by itself, without a shuffle.
+
+    `with_decoded` also adds what `decode` makes of the ids, without a second Python worker.
     """
     spark = docs.sparkSession
     encoder = _Encoder(vocabulary, ship_file(spark, "lexicon", ".arrow", lexicon))
     shared = spark.sparkContext.broadcast(encoder)
 
-    def encode_slice(texts: pa.Array) -> tuple:
+    def encode_slice(texts: pa.Array) -> list:
         ids, offsets = shared.value.encode(texts)
-        if packed:
-            return arrays.from_bytes(ids.astype("<u4"), offsets * 4), np.diff(offsets)
-        return arrays.to_lists(ids, offsets), np.diff(offsets)
+        columns = [
+            arrays.from_bytes(ids.astype("<u4"), offsets * 4)
+            if packed
+            else arrays.to_lists(ids, offsets),
+            np.diff(offsets),
+        ]
+        if with_decoded:
+            columns.append(_spell(shared.value.vocabulary.tokens, ids, offsets))
+        return columns
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
+    schema += f", {_DECODED}" if with_decoded else ""
     return with_results(docs, encode_slice, [text_column], schema, _SLICE_BYTES)
 
 
@@ -109,12 +121,16 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids_column: str = "token_
             if (offsets % 4).any():
                 raise ValueError("packed ids must take four bytes each")
             ids, offsets = data.view("<u4"), offsets // 4
-        known = pa.array(ids, mask=(ids < 0) | (ids >= len(shared.value)))
-        data, token_offsets = arrays.to_bytes(shared.value.take(known))
-        spelled = arrays.from_bytes(data, token_offsets[offsets]).to_pylist()
-        return [[text.decode(errors="replace") for text in spelled]]
+        return [_spell(shared.value, ids, offsets)]
+
+    return with_results(rows, decode_slice, [ids_column], _DECODED)
+
 
-    return with_results(rows, decode_slice, [ids_column], "decoded_text string")
+def _spell(tokens: pa.BinaryArray, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
+    known = pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))
+    data, token_offsets = arrays.to_bytes(tokens.take(known))
+    spelled = arrays.from_bytes(data, token_offsets[offsets]).to_pylist()
+    return [text.decode(errors="replace") for text in spelled]
 
 
 @dataclass(frozen=True)

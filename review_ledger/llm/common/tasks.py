@@ -24,6 +24,9 @@ SLICE_BYTES = 1 << 19
 # What a row is reckoned to cost besides its content, so that empty rows fill a slice too.
 _ROW_BYTES = 64
 
+# The JVM and the worker each hold a batch several times over. Spark's own bound is 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 _contexts_with_library = WeakSet()
 
 
@@ -39,7 +42,7 @@ def with_results(
     `compute` gets a slice of each input and returns one array per result column. Slices are cut
     by the size of the first input. No other column leaves the JVM.
     """
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 
@@ -47,6 +50,7 @@ def with_results(
         for batch in batches:
             for columns in _slices(batch.flatten(), slice_bytes):
                 yield _batch(compute(*columns), arrow_schema).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps Catalyst from copying the call into a filter, which would run it twice.
     function = F.arrow_udf(compute_slices, result_type).asNondeterministic()
@@ -67,12 +71,13 @@ def map_slices(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Turn each task's slices, as lists of columns, into any number of batches of `schema`."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in _slices(batch.columns, slice_bytes))
-        return (_batch(columns, arrow_schema) for columns in compute(parts))
+        yield from (_batch(columns, arrow_schema) for columns in compute(parts))
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(compute_task, schema)
 
@@ -118,6 +123,13 @@ def _batch(columns: Iterable, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches unless it has a bound of its own, and send the code."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Send this package to the executors once, so that it need not be installed on them."""
     if spark.sparkContext in _contexts_with_library:

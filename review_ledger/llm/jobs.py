@@ -168,8 +168,8 @@ def bpe_round_trip(
     """Digests of each document's token ids, and of the text that they decode to."""
     docs = read_table(spark, data_dir, "documents")
     vocabulary = Vocabulary.parse(read_definition(BYTE_BPE, tokenizer_dir))
-    encoded = codec.encode(docs, vocabulary, codec.learn_lexicon(docs, vocabulary), packed=True)
-    return codec.decode(encoded, vocabulary).select(
+    lexicon = codec.learn_lexicon(docs, vocabulary)
+    return codec.encode(docs, vocabulary, lexicon, packed=True, with_decoded=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -55,6 +55,16 @@ def test_slices_are_bounded_but_hold_an_oversized_row(spark):
     assert sizes[-1] == (5000,) and sizes[-2] <= (1000,)
 
 
+def test_the_sessions_own_bound_on_batches_is_kept(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    for given, expected in ((None, str(4 << 20)), ("1000", "1000")):
+        session = spark.newSession()
+        if given:
+            session.conf.set(setting, given)
+        with_results(session.range(1), lambda ids: [ids], ["id"], "copy bigint")
+        assert session.conf.get(setting) == expected
+
+
 def test_a_filter_on_a_result_does_not_repeat_the_work(spark):
     marked = with_results(documents(spark, ["a"]), lambda texts: [texts], ["text"], "copy string")
     plan = marked.where("copy = 'a'")._jdf.queryExecution().optimizedPlan().toString()
