@@ -59,11 +59,16 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null is the empty text. Columns with those names are replaced.
     """
     vocabulary = Vocabulary.parse(read_definition(BYTE_BPE))
-    encoded = codec.encode(docs, vocabulary, codec.learn_lexicon(docs, vocabulary))
-    decoded = codec.decode(encoded.select(F.struct("*").alias("doc"), "token_ids"), vocabulary)
-    round_trips = F.col("decoded_text") == F.coalesce("doc.text", F.lit(""))
-    doc = F.col("doc").withField("round_trips", round_trips)
-    return decoded.select(doc.alias("doc")).select("doc.*")
+    lexicon = codec.learn_lexicon(docs, vocabulary)
+    packed = docs.select(F.struct("*").alias("doc"), "text")
+    encoded = codec.encode(packed, vocabulary, lexicon, with_decoded=True)
+    doc = (
+        F.col("doc")
+        .withField("token_ids", F.col("token_ids"))
+        .withField("n_tokens", F.col("n_tokens"))
+        .withField("round_trips", F.col("decoded_text") == F.coalesce("text", F.lit("")))
+    )
+    return encoded.select(doc.alias("doc")).select("doc.*")
 
 
 STAGES = [
