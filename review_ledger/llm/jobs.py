@@ -65,11 +65,14 @@ windows AS (
                    FOR i IN generate_series(1, greatest(len(words) - 9, 1))]) AS phrase
     FROM items WHERE len(words) > 0
 ),
+ahead AS (
+    SELECT doc_id, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
+),
 phrases AS (
-    SELECT doc_id, size, unnest(generate_series(1, len(words) - size + 1)) AS place,
-           unnest([array_to_string(words[i:i + size - 1], ' ')
-                   FOR i IN generate_series(1, len(words) - size + 1)]) AS phrase
-    FROM docs, (SELECT DISTINCT size FROM windows)
+    SELECT doc_id, size, place, array_to_string(words[:size], ' ') AS phrase
+    FROM ahead, (SELECT DISTINCT size FROM windows)
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item))) AS items
