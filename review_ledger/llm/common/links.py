@@ -14,6 +14,7 @@ Counting the links among `n` different but similar items takes `n * n` compariso
 spread over the tiles and done as matrix products.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -34,6 +35,11 @@ from review_ledger.sources.files import materialize, scratch_table
 BLOCK_ROWS = 512
 _BLOCK_BYTES = 2 << 20
 
+# Smaller blocks than this would be copied more than their tiles are worth.
+_MIN_BLOCK_ROWS = 160
+
+_TILE = ("anchor", "low_block", "high_block")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -128,8 +134,13 @@ def _per_group(placed: DataFrame) -> DataFrame:
 
 
 def _large_groups(placed: DataFrame, block_rows: int) -> DataFrame:
+    """Enough blocks to bound a tile, and to spread a group that is more than one task's share."""
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_rows = max(_MIN_BLOCK_ROWS, placed.count() / tasks)
     share = F.least(F.lit(1.0), F.greatest(F.col("size") / _BLOCK_BYTES, F.lit(1 / block_rows)))
-    groups = _per_group(placed).groupBy("anchor").agg(F.ceil(F.sum(share)).alias("blocks"))
+    to_spread = F.least(F.floor(F.count("*") / fair_rows), F.lit(math.isqrt(tasks)))
+    blocks = F.greatest(F.ceil(F.sum(share)), to_spread)
+    groups = _per_group(placed).groupBy("anchor").agg(blocks.alias("blocks"))
     # Two blocks fit one tile, so cutting such a group would only copy it.
     return groups.where(F.col("blocks") > 2)
 
@@ -155,7 +166,9 @@ def _verified(
             F.greatest("block", "partner").alias("high_block"),
             F.filter("buckets", lambda bucket: bucket.anchor <= F.col("anchor")).alias("buckets"),
         )
-        .groupBy("anchor", "low_block", "high_block")
+        # Ranges give each task equally many rows, where a hash would heap large tiles up.
+        .repartitionByRange(*_TILE)
+        .groupBy(*_TILE)
         .applyInArrow(
             lambda key, tile: _tile_links(*(part.as_py() for part in key), tile, similarity),
             "id bigint, parent bigint, n_links bigint",
