@@ -4,7 +4,8 @@
 2. Classes are shuffled by bucket key, without their content. The smallest id in a shared bucket
    is its anchor, and all buckets of one anchor form a group. Similar items mostly have the same
    anchors, so their content travels to a few groups instead of to every bucket.
-3. A large group is cut into blocks, and each two blocks meet in a tile of bounded size.
+3. A large group is cut into blocks, and each two blocks meet in a tile of bounded size. A very
+   large one first sheds the items that provably resemble no other in it.
 4. A tile verifies the pairs that share one of its anchor's buckets and none of a smaller anchor,
    so that each candidate counts exactly once. It returns a row per item: its links in the tile,
    and the smallest item that they lead to.
@@ -16,6 +17,7 @@ spread over the tiles and done as matrix products.
 
 import math
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,6 +40,9 @@ _BLOCK_BYTES = 2 << 20
 # Smaller blocks than this would be copied more than their tiles are worth.
 _MIN_BLOCK_ROWS = 160
 
+# Beyond so many blocks, copying a group costs far more than looking for its loners.
+_CROWDED_BLOCKS = 32
+
 _TILE = ("anchor", "low_block", "high_block")
 
 
@@ -47,10 +52,13 @@ class Similarity:
 
     `bucket_keys` gives a list of 64-bit keys per content; one without keys links with nothing, not
     even its copies. `verify` says in a symmetric boolean matrix which contents are similar.
+    `loners` takes a table of `id, content`, and returns the `id` of any items that it can tell
+    without comparing pairs to be similar to no other in that table.
     """
 
     bucket_keys: Callable[[pa.Array], pa.ListArray]
     verify: Callable[[pa.Array], np.ndarray]
+    loners: Callable[[DataFrame], DataFrame] | None = None
 
 
 def content_digest(content: Column) -> Column:
@@ -73,17 +81,25 @@ def link_similar(items: DataFrame, similarity: Similarity, block_rows: int) -> D
         F.first("size").alias("size"),
         F.first("keys").alias("keys"),
     )
-    with (
-        scratch_table(first_of_equal, "classes") as classes,
-        scratch_table(_shared_buckets(classes), "buckets") as buckets,
-        scratch_table(_placed(classes, buckets), "placed") as placed,
-        scratch_table(_large_groups(placed, block_rows), "large-groups") as large_groups,
-        scratch_table(_verified(items, placed, large_groups, similarity), "links") as links,
-    ):
+    with ExitStack() as scratch:
+
+        def stored(rows: DataFrame, purpose: str) -> DataFrame:
+            return scratch.enter_context(scratch_table(rows, purpose))
+
+        classes = stored(first_of_equal, "classes")
+        placed = stored(_placed(classes, stored(_shared_buckets(classes), "buckets")), "placed")
+        large_groups = stored(_large_groups(placed, block_rows), "large-groups")
+        crowded = large_groups.where(F.col("blocks") > _CROWDED_BLOCKS)
+        if similarity.loners and not crowded.isEmpty():
+            members = stored(_members_of(crowded, placed), "crowded")
+            loners = members.join(similarity.loners(_with_contents(members, items)), "id", "semi")
+            placed = stored(_without(placed, loners), "placed")
+            large_groups = stored(_large_groups(placed, block_rows), "large-groups")
+        links = stored(_verified(items, placed, large_groups, similarity), "links")
         linked = materialize(_linked_classes(classes, links), "linked-classes")
 
-    members = hashed.select("id", "n_rows", F.when(linkable, F.col("digest")).alias("digest"))
-    return lookup(members, linked, ["digest"], spread_by=["id"], how="left").select(
+    ids = hashed.select("id", "n_rows", F.when(linkable, F.col("digest")).alias("digest"))
+    return lookup(ids, linked, ["digest"], spread_by=["id"], how="left").select(
         "id",
         "n_rows",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -145,19 +161,42 @@ def _large_groups(placed: DataFrame, block_rows: int) -> DataFrame:
     return groups.where(F.col("blocks") > 2)
 
 
-def _verified(
-    items: DataFrame, placed: DataFrame, large_groups: DataFrame, similarity: Similarity
-) -> DataFrame:
-    wanted = IdFilter(placed).mark(items, F.col("id"), "wanted").where("wanted")
-    contents = (
+def _members_of(groups: DataFrame, placed: DataFrame) -> DataFrame:
+    """The classes in any of these groups, each with those groups' `anchors`."""
+    members = lookup(_per_group(placed), groups, ["anchor"], spread_by=["id"], how="semi")
+    return members.groupBy("id", "digest").agg(F.collect_list("anchor").alias("anchors"))
+
+
+def _without(placed: DataFrame, leaving: DataFrame) -> DataFrame:
+    """Take each leaving class out of the groups of its `anchors`."""
+
+    def stays(bucket: Column) -> Column:
+        return F.isnull("anchors") | ~F.array_contains("anchors", bucket.anchor)
+
+    return (
+        placed.join(leaving.select("id", "anchors"), "id", "left")
+        .withColumn("buckets", F.filter("buckets", stays))
+        .where(F.size("buckets") > 0)
+        .drop("anchors")
+    )
+
+
+def _with_contents(classes: DataFrame, items: DataFrame) -> DataFrame:
+    wanted = IdFilter(classes).mark(items, F.col("id"), "wanted").where("wanted")
+    return (
         wanted.select("id", content_digest(F.col("content")).alias("digest"), "content")
         .dropDuplicates(["id", "digest"])
-        .join(placed, ["id", "digest"])
+        .join(classes, ["id", "digest"])
     )
+
+
+def _verified(
+    items: DataFrame, placed: DataFrame, large_groups: DataFrame, similarity: Similarity
+) -> DataFrame:
     anchors = SkewedKey(_per_group(placed), ["anchor"], ["id"])
     blocks = F.coalesce("blocks", F.lit(1))
     return (
-        anchors.join(_per_group(contents), large_groups, "left")
+        anchors.join(_per_group(_with_contents(placed, items)), large_groups, "left")
         .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(

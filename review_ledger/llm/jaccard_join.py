@@ -1,6 +1,7 @@
 """Near-duplicate texts: a Jaccard self-join on word n-grams, by MinHash banding."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from review_ledger.llm.common import arrays
 from review_ledger.llm.common.id_filter import IdFilter
 from review_ledger.llm.common.links import BLOCK_ROWS, Similarity, content_digest, link_similar
-from review_ledger.llm.common.tasks import unused_name
+from review_ledger.llm.common.tasks import map_slices, unused_name
 from review_ledger.llm.common.words import Words
 from review_ledger.sources.files import materialize
 
@@ -67,6 +68,7 @@ def jaccard_join(
     similarity = Similarity(
         partial(_band_keys, ngram=ngram, banding=banding),
         partial(_similar_texts, ngram=ngram, threshold=threshold),
+        partial(_loners, ngram=ngram, threshold=threshold),
     )
     items = docs.select(
         F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("content")
@@ -142,3 +144,29 @@ def _similar_texts(texts: pa.Array, ngram: int, threshold: float) -> np.ndarray:
     shared = arrays.intersection_sizes(hashes, arrays.owners_of(offsets), len(texts))
     sizes = shared.diagonal()
     return shared / (sizes[:, None] + sizes - shared) >= threshold
+
+
+def _loners(texts: DataFrame, ngram: int, threshold: float) -> DataFrame:
+    """The texts with too many n-grams of their own to reach the threshold with any other.
+
+    They are what fills a bucket when many different texts quote the same passage.
+    """
+
+    def distinct_ngrams(slices: Iterator[list[pa.Array]]) -> Iterator[tuple]:
+        for contents, ids in slices:
+            hashes, offsets = _ngram_hashes(contents, ngram)
+            sets = [np.unique(own) for own in np.split(hashes, offsets[1:-1])]
+            sizes = [len(own) for own in sets]
+            yield np.hstack(sets).view(np.int64), np.repeat(ids, sizes), np.repeat(sizes, sizes)
+
+    schema = "ngram bigint, id bigint, size bigint"
+    return (
+        map_slices(texts.select("content", "id"), distinct_ngrams, schema)
+        .groupBy("ngram")
+        .agg(F.count("*").alias("holders"), F.min("id").alias("id"), F.min("size").alias("size"))
+        .where(F.col("holders") == 1)
+        .groupBy("id", "size")
+        .count()
+        .where((F.col("size") - F.col("count")) / F.col("size") < threshold)
+        .select("id")
+    )

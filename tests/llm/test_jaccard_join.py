@@ -4,6 +4,7 @@ import pytest
 
 from review_ledger.llm import jobs
 from review_ledger.llm.jaccard_join import Banding, drop_near_duplicates, jaccard_join
+from tests.event_log import observed
 from tests.llm.corpus import DOCUMENTS, classes_by_brute_force, documents, prose, sample_texts
 from tests.support import NO_BROADCAST, frame, rows_of, settings
 
@@ -42,6 +43,18 @@ def test_large_groups_chains_and_short_texts_equal_brute_force(spark, block_rows
     assert found == by_brute_force(dict(enumerate(texts)))
 
 
+def test_texts_that_only_quote_the_same_passage_are_not_copied_to_tiles(spark):
+    passage = prose(30, 0)
+    texts = [f"{passage} {prose(8, seed)}" for seed in range(1, 900)]
+    texts += [passage, f"{passage} and so on", *(f"{text} more" for text in texts[:5])]
+    with observed(spark) as work:
+        found = jaccard_join(documents(spark, texts), block_rows=4)
+        found = rows_of(found, "doc_id", "class_id", "n_links")
+    assert found == by_brute_force(dict(enumerate(texts)))
+    # In tiles, each text would be copied some 300 times.
+    assert work.rows_shuffled < 120 * len(texts)
+
+
 def test_pairs_at_the_threshold_link_and_those_just_below_do_not(spark):
     def pair(seed, shorter):
         words = prose(104, seed).split()
