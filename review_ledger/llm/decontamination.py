@@ -2,21 +2,22 @@
 
 Texts are normalised to their words: runs of ASCII letters and digits and of all that is not
 ASCII, with A-Z lower-cased. The automaton holds every window of consecutive words of every
-benchmark item, so one scan of a document finds all of them.
+benchmark item, so one scan of a document finds all of them. Its symbols are whole words, known by
+64-bit hashes, which makes it some twenty times smaller than one over characters.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
-import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from review_ledger.llm.aho_corasick import OTHER, Automaton
 from review_ledger.llm.common import arrays
 from review_ledger.llm.common.tasks import unused_name, with_results
 from review_ledger.llm.common.words import NOT_SIGN, Words
@@ -26,8 +27,13 @@ _SPAN_FIELDS = ("first_word", "n_words", "start", "end")
 _SPANS = f"array<struct<{', '.join(f'{field}: bigint' for field in _SPAN_FIELDS)}>>"
 _FINDINGS = f"struct<n_words: bigint, item_ids: array<string>, spans: {_SPANS}>"
 
-# What the automaton takes for a byte of a window that shares no prefix with another.
-_BYTES_PER_NODE = 64
+_WORD = r"[0-9A-Za-z[^\x00-\x7F]]+"
+
+# What the automaton takes for each state, and for each window's word and item.
+_BYTES_PER_STATE, _BYTES_PER_WINDOW = 17, 24
+
+# Longer slices give each step of the automaton more lanes.
+_SLICE_BYTES = 2 << 20
 
 
 def find_contamination(
@@ -38,7 +44,7 @@ def find_contamination(
     text_column: str = "text",
     item_id_column: str = "item_id",
     item_text_columns: Sequence[str] = ("text",),
-    automaton_bytes: int = 256 << 20,
+    automaton_bytes: int = 512 << 20,
 ) -> DataFrame:
     """Add to each document what it shares with the benchmark.
 
@@ -67,10 +73,11 @@ def find_contamination(
     ).drop(name)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, *, text_column: str = "text", **options
+) -> DataFrame:
     """Keep, unchanged, the rows in which `find_contamination` finds nothing."""
-    text = options.pop("text_column", "text")
-    packed = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    packed = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
     found = find_contamination(packed, benchmark, **options)
     return found.where(F.col("n_hit") == 0).select("row.*")
 
@@ -85,8 +92,9 @@ def _scan(
     docs: DataFrame, text_column: str, items: DataFrame, window: int, automaton_bytes: int
 ) -> tuple[DataFrame, str]:
     """The documents with one more column, of their findings, and its name."""
-    (text_bytes,) = items.agg(F.sum(F.octet_length("text") + 2)).first()
-    parts = max(1, math.ceil((text_bytes or 0) * window * _BYTES_PER_NODE / automaton_bytes))
+    (words,) = items.agg(F.zeroifnull(F.sum(F.regexp_count("text", F.lit(_WORD))))).first()
+    most_bytes = words * (window * _BYTES_PER_STATE + _BYTES_PER_WINDOW)
+    parts = max(1, math.ceil(most_bytes / automaton_bytes))
     name = unused_name(docs, "findings")
 
     def scan_for(rows: DataFrame, part: int, earlier: Column) -> DataFrame:
@@ -97,6 +105,7 @@ def _scan(
             lambda texts, findings: [scanner.value.scan(texts, findings)],
             [text_column, earlier],
             f"{name} {_FINDINGS}",
+            _SLICE_BYTES,
         )
 
     scanned = scan_for(docs, 0, F.lit(None).cast(_FINDINGS))
@@ -107,69 +116,61 @@ def _scan(
 
 
 class _Scanner:
-    """Travels as the benchmark's texts, and builds its automaton once in each worker."""
+    """The automaton of some items' windows, and which items each window is from."""
 
     def __init__(self, items: pa.Table, window: int):
-        self._items, self._window = items, window
+        words = Words.of(items["text"].combine_chunks(), NOT_SIGN)
+        self._vocabulary, numbers = np.unique(words.hashes(), return_inverse=True)
+        windows = np.maximum(words.counts - window + 1, words.counts > 0)
+        rows = np.repeat(np.arange(len(items)), windows)
+        starts = arrays.ranges(words.offsets[:-1], windows)
+        lengths = np.minimum(words.counts, window)[rows]
+        self._automaton, states = Automaton.build(OTHER + 1 + numbers, starts, lengths)
+
+        by_state = np.argsort(states)
+        self._window_states, self._window_rows = states[by_state], rows[by_state]
+        self._item_ids = items["id"].to_pylist()
 
     @cached_property
-    def _automaton(self) -> tuple[ahocorasick.Automaton, list[set[str]]]:
-        """The automaton, whose values number the windows, and the items of each window."""
-        words = Words.of(self._items["text"].combine_chunks(), NOT_SIGN)
-        normal, starts, ends = _normalised(words)
-        holders = defaultdict(set)
-        for item, first, count in zip(self._items["id"].to_pylist(), words.offsets, words.counts):
-            size = min(count, self._window)
-            for word in range(first, first + count - size + 1) if count else ():
-                holders[normal[starts[word] - 1 : ends[word + size - 1] + 1]].add(item)
-
-        automaton = ahocorasick.Automaton()
-        for number, phrase in enumerate(holders):
-            automaton.add_word(phrase, (number, phrase.count(" ") - 1))
-        automaton.make_automaton()
-        return automaton, [items - {None} for items in holders.values()]
+    def _word_numbers(self) -> pd.Index:
+        return pd.Index(self._vocabulary)
 
     def scan(self, texts: pa.Array, earlier: pa.StructArray) -> pa.StructArray:
         """The findings in `texts`, joined with those of earlier parts of the benchmark."""
-        automaton, holders = self._automaton
         words = Words.of(texts, NOT_SIGN)
-        normal, _, ends = _normalised(words)
-        matches = ((end, *window) for end, window in (automaton.iter(normal) if holders else ()))
-        end, window, size = np.fromiter(matches, np.dtype((np.int64, 3))).T
-        last = np.searchsorted(ends, end)
-
         _, earlier_ids, earlier_spans = earlier.flatten()
         item_ids = [set(ids or ()) for ids in earlier_ids.to_pylist()]
-        rows = np.searchsorted(words.offsets, last, "right") - 1
-        for row, number in set(zip(rows.tolist(), window.tolist())):
-            item_ids[row] |= holders[number]
-
         first_word, n_words, *_ = (field.to_numpy() for field in earlier_spans.flatten().flatten())
         first_word = first_word + words.offsets[pc.list_parent_indices(earlier_spans).to_numpy()]
         hit = np.zeros(len(words.starts), bool)
         hit[arrays.ranges(first_word, n_words)] = True
-        hit[arrays.ranges(last - size + 1, size)] = True
 
-        sorted_ids = pa.array([sorted(ids) for ids in item_ids], pa.list_(pa.string()))
+        # A foreign symbol after each text keeps a window from spanning two.
+        symbols = OTHER + 1 + self._word_numbers.get_indexer(words.hashes())
+        sequence = np.insert(symbols, words.offsets[1:], OTHER)
+        for positions, states in self._automaton.matches(sequence):
+            rows = np.searchsorted(np.cumsum(words.counts + 1), positions, "right")
+            sizes = self._automaton.depth[states].astype(np.int64)
+            hit[arrays.ranges(positions - rows - sizes + 1, sizes)] = True
+            for row, item in self._items_of(rows, states):
+                item_ids[row].add(self._item_ids[item])
+
+        listed = pa.array([sorted(ids - {None}) for ids in item_ids], pa.list_(pa.string()))
         return pa.StructArray.from_arrays(
-            [words.counts, sorted_ids, _spans(words, np.flatnonzero(hit))],
+            [words.counts, listed, _spans(words, np.flatnonzero(hit))],
             ["n_words", "item_ids", "spans"],
         )
 
+    def _items_of(self, rows: np.ndarray, states: np.ndarray) -> list[list[int]]:
+        """The distinct pairs of a text and an item that has a window found in it."""
+        rows, states = _distinct_pairs(rows, states).T
+        first, end = np.searchsorted(self._window_states, [states, states + 1])
+        items = self._window_rows[arrays.ranges(first, end - first)]
+        return _distinct_pairs(np.repeat(rows, end - first), items).tolist()
 
-def _normalised(words: Words) -> tuple[str, np.ndarray, np.ndarray]:
-    """All words with a space on either side, and where each starts and ends in that string.
 
-    A character stands for a byte. Texts are two spaces apart, so that no window spans two.
-    """
-    data = np.frombuffer(words.data, np.uint8).copy()
-    kept = np.frombuffer(words.data.translate(NOT_SIGN), bool).copy()
-    data[words.ends], kept[words.ends] = ord(" "), True
-    lengths = words.ends - words.starts
-    packed = arrays.offsets_of(lengths + 1)
-    normal = np.insert(data[kept], packed[words.offsets[:-1]], ord(" "))
-    starts = packed[:-1] + arrays.owners_of(words.offsets) + 1
-    return normal.tobytes().decode("latin-1"), starts, starts + lengths
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return np.column_stack(np.divmod(np.unique(first << 32 | second), 1 << 32))
 
 
 def _spans(words: Words, hit: np.ndarray) -> pa.ListArray:

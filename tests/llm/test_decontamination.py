@@ -1,11 +1,31 @@
+import numpy as np
 import pytest
 
 from review_ledger.llm import jobs
+from review_ledger.llm.aho_corasick import Automaton
 from review_ledger.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpus import BENCHMARK, assert_matches_sql, awkward, documents, prose, write_corpus
 from tests.support import frame, rows_of
 
 
+@pytest.mark.parametrize(("patterns", "longest"), [(0, 1), (3, 1), (60, 6), (9, 150)])
+def test_the_automaton_finds_what_trying_every_place_finds(patterns, longest):
+    rng = np.random.default_rng(patterns)
+    symbols = rng.integers(1, 4, 400)
+    starts, lengths = rng.integers(0, 250, patterns), rng.integers(1, longest + 1, patterns)
+    sequence = np.r_[rng.integers(0, 4, 500), symbols].tolist()
+    automaton, states = Automaton.build(symbols, starts, lengths)
+    found = [pair for arrays in automaton.matches(np.array(sequence)) for pair in zip(*arrays)]
+    assert sorted(found) == sorted(
+        {
+            (place + length - 1, state)
+            for start, length, state in zip(starts, lengths, states)
+            for place in range(len(sequence))
+            if sequence[place : place + length] == symbols[start : start + length].tolist()
+        }
+    )
+
+
 def test_sample_equals_its_sql(spark, sample_dir):
     result = jobs.decontamination(spark, sample_dir)
     assert not result.where("contaminated").isEmpty()
@@ -22,7 +42,7 @@ def test_awkward_texts_equal_the_sql(spark, tmp_path):
     assert_matches_sql(jobs.decontamination(spark, data_dir), jobs.DECONTAMINATION_SQL, data_dir)
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 2500])
+@pytest.mark.parametrize("automaton_bytes", [1 << 20, 200])
 def test_spans_point_into_the_original_text_in_one_pass_or_several(spark, automaton_bytes):
     # Made-up questions and answers.
     schema = "item_id string, question string, answer string"
