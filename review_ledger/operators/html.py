@@ -77,16 +77,17 @@ def html_table(
     """
     _check_headers(headers, len(columns))
     html = row_markup(rows, columns)
+    # Inside a struct, null equals null. Tables that are grouped by it need not move for the join.
+    rows = rows.withColumn("table_key", F.struct(*keys))
+    grouping = keys if all_keys is None else ["table_key"]
     if few_rows:
-        fragments = rows.select(*keys, F.struct(*order_by).alias("position"), html)
-        bodies = fragments.groupBy(*keys).agg(joined_html())
+        fragments = rows.select(*grouping, F.struct(*order_by).alias("position"), html)
+        bodies = fragments.groupBy(*grouping).agg(joined_html())
     else:
         # Breaking ties by the cells gives a repeated task the same order.
-        fragments = rows.orderBy(*keys, *order_by, *columns).select(*keys, html)
-        bodies = concatenate_numbered(numbered(fragments), keys)
+        fragments = rows.orderBy(*keys, *order_by, *columns).select(*grouping, html)
+        bodies = concatenate_numbered(numbered(fragments), grouping)
     if all_keys is not None:
-        # Inside a struct, null equals null.
-        bodies = bodies.select(F.struct(*keys).alias("table_key"), "html")
         bodies = all_keys.join(bodies, F.struct(*keys) == F.col("table_key"), "left")
         bodies = bodies.drop("table_key")
     return bodies.withColumn("html", as_table(headers))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from review_ledger.operators.html import html_section, html_table, label_columns
 from review_ledger.reports.documents import MAIL_STYLES, ReportOptions, report_documents
+from tests.event_log import observed
 from tests.small_week import AS_OF, REPORT
-from tests.support import frame, review, rows_of, settings
+from tests.support import NO_BROADCAST, frame, review, rows_of, settings
 
 
 @pytest.fixture
@@ -51,6 +52,17 @@ def test_the_null_key_keeps_its_rows(spark, few_rows):
     assert [(key, "kept" in html) for key, html in tables] == [(None, True), (1, False)]
 
 
+@pytest.mark.parametrize(("few_rows", "shuffles"), [(False, 3), (True, 1)])
+def test_finished_tables_do_not_move_to_meet_their_keys(spark, few_rows, shuffles):
+    keys = spark.range(100, numPartitions=2)
+    rows = keys.withColumn("n", F.col("id") * 2)
+    with settings(spark, NO_BROADCAST), observed(spark) as work:
+        tables = rows_of(html_table(rows, ["id"], ["n"], ["N"], ["n"], keys, few_rows=few_rows))
+    assert len(tables) == 100
+    # The keys themselves move once.
+    assert work.rows_shuffled <= 100 * (shuffles + 1)
+
+
 def test_headers_go_by_position(scores):
     assert label_columns(scores, ["A", "B c", "A"]).columns == ["A", "B c", "A"]
 
