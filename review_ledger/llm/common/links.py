@@ -72,21 +72,14 @@ def link_similar(items: DataFrame, similarity: Similarity, block_rows: int) -> D
     The `n_rows` rows of an id are one item, whose content is that with the lowest digest. The
     null id links with nothing.
     """
-    hashed = materialize(_hashed(items, similarity), "hashed-items")
-    linkable = F.isnotnull("id") & (F.size("keys") > 0)
-    equal = hashed.where(linkable).groupBy("digest")
-    first_of_equal = equal.agg(
-        F.min("id").alias("id"),
-        F.count("*").alias("copies"),
-        F.first("size").alias("size"),
-        F.first("keys").alias("keys"),
-    )
     with ExitStack() as scratch:
 
         def stored(rows: DataFrame, purpose: str) -> DataFrame:
             return scratch.enter_context(scratch_table(rows, purpose))
 
-        classes = stored(first_of_equal, "classes")
+        with scratch_table(_hashed(items, similarity), "hashed-items") as hashed:
+            ids = materialize(_one_per_id(hashed), "item-ids")
+            classes = stored(_classes(ids, hashed), "classes")
         placed = stored(_placed(classes, stored(_shared_buckets(classes), "buckets")), "placed")
         large_groups = stored(_large_groups(placed, block_rows), "large-groups")
         crowded = large_groups.where(F.col("blocks") > _CROWDED_BLOCKS)
@@ -98,7 +91,6 @@ def link_similar(items: DataFrame, similarity: Similarity, block_rows: int) -> D
         links = stored(_verified(items, placed, large_groups, similarity), "links")
         linked = materialize(_linked_classes(classes, links), "linked-classes")
 
-    ids = hashed.select("id", "n_rows", F.when(linkable, F.col("digest")).alias("digest"))
     return lookup(ids, linked, ["digest"], spread_by=["id"], how="left").select(
         "id",
         "n_rows",
@@ -112,12 +104,35 @@ def _hashed(items: DataFrame, similarity: Similarity) -> DataFrame:
         return byte_sizes(contents), similarity.bucket_keys(contents)
 
     described = with_results(items, describe, ["content"], "size bigint, keys array<bigint>")
-    item = F.struct(content_digest(F.col("content")).alias("digest"), "size", "keys")
+    digest = content_digest(F.col("content")).alias("digest")
+    linkable = F.isnotnull("id") & (F.size("keys") > 0)
+    return described.select("id", digest, "size", "keys", linkable.alias("linkable"))
+
+
+def _one_per_id(hashed: DataFrame) -> DataFrame:
+    """Each id's rows, and the digest of its content if that can link. The keys stay behind."""
+    digest = F.when(F.col("item.linkable"), F.col("item.digest"))
     return (
-        described.select("id", item.alias("item"))
-        .groupBy("id")
-        .agg(F.count("*").alias("n_rows"), F.min("item").alias("item"))
-        .select("id", "n_rows", "item.*")
+        hashed.groupBy("id")
+        .agg(F.count("*").alias("n_rows"), F.min(F.struct("digest", "linkable")).alias("item"))
+        .select("id", "n_rows", digest.alias("digest"))
+    )
+
+
+def _classes(ids: DataFrame, hashed: DataFrame) -> DataFrame:
+    """For each content that stands for an item: its smallest id, its copies, its size and keys."""
+    members = ids.where(F.isnotnull("digest")).select("digest", "id")
+    contents = hashed.where("linkable").select("digest", "size", "keys")
+    return (
+        members.unionByName(contents, allowMissingColumns=True)
+        .groupBy("digest")
+        .agg(
+            F.min("id").alias("id"),
+            F.count("id").alias("copies"),
+            F.first("size", ignorenulls=True).alias("size"),
+            F.first("keys", ignorenulls=True).alias("keys"),
+        )
+        .where(F.col("copies") > 0)
     )
 
 

@@ -65,6 +65,13 @@ def test_pairs_at_the_threshold_link_and_those_just_below_do_not(spark):
     assert [n for _, n in links] == [1] * 400 + [0] * 200
 
 
+def test_of_the_differing_texts_of_one_id_only_one_links(spark):
+    first, second = prose(100, 1), prose(100, 2)
+    rows = [(1, first), (1, second), (2, first + " more"), (3, second + " more")]
+    found = rows_of(jaccard_join(frame(spark, DOCUMENTS, rows)), "doc_id", "class_id", "n_links")
+    assert found in ([(1, 1, 1), (2, 1, 1), (3, 3, 0)], [(1, 1, 1), (2, 2, 0), (3, 1, 1)])
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(100, 1), prose(100, 2)
     rows = [(3, text), (3, text), (4, text + " more"), (9, other), (None, text), (None, text)]
