@@ -68,6 +68,12 @@ def drafted_folder(spark: SparkSession, folder: str) -> Iterator[str]:
         file_system.delete(draft, True)
 
 
+def uri_of(spark: SparkSession, location: str) -> str:
+    """The full, percent-encoded URI of a location, for readers that lack Hadoop's settings."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def size_of(spark: SparkSession, location: str) -> int:
     """The bytes in a file or under a folder."""
     file_system, path = _locate(spark, location)
