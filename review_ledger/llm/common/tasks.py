@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 import review_ledger
 from review_ledger.llm.common.arrays import offsets_of
-from review_ledger.sources.files import scratch_file
+from review_ledger.sources.files import scratch_file, uri_of
 
 # Working arrays are some tens of times as large as the text that they are made from.
 SLICE_BYTES = 1 << 19
@@ -85,7 +85,7 @@ def map_slices(
 def ship_file(spark: SparkSession, purpose: str, suffix: str, content: bytes) -> str:
     """Give every executor, also a later one, a file; return its name for `SparkFiles.get`."""
     file = scratch_file(spark, purpose, suffix, content)
-    spark.sparkContext.addFile(file)
+    spark.sparkContext.addFile(uri_of(spark, file))
     return PurePosixPath(file).name
 
 
@@ -141,5 +141,6 @@ def _ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w", strict_timestamps=False) as modules:
             for module in sorted(package.rglob("*.py")):
                 modules.write(module, module.relative_to(package.parent))
-        spark.sparkContext.addPyFile(scratch_file(spark, "library", ".zip", archive.getvalue()))
+        file = scratch_file(spark, "library", ".zip", archive.getvalue())
+        spark.sparkContext.addPyFile(uri_of(spark, file))
     _contexts_with_library.add(spark.sparkContext)

@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 from review_ledger.llm.common.arrays import RankedBits
 from review_ledger.llm.common.tasks import map_slices, unused_name, with_results
 from review_ledger.llm.perfect_hash import PerfectHash
-from review_ledger.sources.files import materialize, scratch_folder, scratch_table
+from review_ledger.sources.files import materialize, scratch_folder, scratch_table, uri_of
 
 _STORED_ARRAYS = {
     "level_sizes": np.int64,
@@ -169,7 +169,7 @@ class _Shard:
 class _LineIndex:
     """Where the shards are stored, and about how large they are together."""
 
-    folder: str
+    uri: str
     shards: int
     size_bytes: int
 
@@ -194,11 +194,11 @@ class _LineIndex:
                 .applyInArrow(_Shard.build, _STORED_SCHEMA)
             )
             folder = scratch_folder(stored.write.partitionBy("shard"), spark, "line-index")
-        return cls(folder, shards, total * _BYTES_PER_LINE + shared * _BYTES_PER_OWNER)
+        size_bytes = total * _BYTES_PER_LINE + shared * _BYTES_PER_OWNER
+        return cls(uri_of(spark, folder), shards, size_bytes)
 
     def read(self, shard: int) -> _Shard:
-        location = re.sub("^s3[an]:", "s3:", self.folder)
-        file_system, folder = fs.FileSystem.from_uri(location)
+        file_system, folder = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.uri))
         listed = file_system.get_file_info(fs.FileSelector(f"{folder}/shard={shard}"))
         (path,) = (file.path for file in listed if file.extension == "parquet")
         with file_system.open_input_file(path) as file:

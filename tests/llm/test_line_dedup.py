@@ -1,10 +1,12 @@
+import os
+
 import numpy as np
 import pytest
 
 from review_ledger.llm import jobs
 from review_ledger.llm.line_dedup import dedup_lines
 from review_ledger.llm.perfect_hash import PerfectHash
-from tests.llm.corpus import DOCUMENTS, assert_matches_sql, awkward, write_corpus
+from tests.llm.corpus import DOCUMENTS, assert_matches_sql, awkward, documents, write_corpus
 from tests.support import frame, physical_plan, rows_of
 
 
@@ -62,3 +64,15 @@ def test_routing_to_many_shards_changes_nothing(spark, sample_dir):
     docs = jobs.read_table(spark, sample_dir, "documents")
     routed = dedup_lines(docs, lines_per_shard=500, resident_bytes=0)
     assert rows_of(routed) == rows_of(dedup_lines(docs))
+
+
+@pytest.mark.parametrize("resident_bytes", [0, 1 << 20])
+@pytest.mark.parametrize("spelled", ["file:{}".format, os.path.relpath])
+def test_shards_are_found_however_the_shared_folder_is_spelled(
+    spark, tmp_path, monkeypatch, spelled, resident_bytes
+):
+    folder = spelled(tmp_path / "100% partagé")
+    monkeypatch.setattr("review_ledger.sources.files._shared_folder", lambda spark: folder)
+    docs = documents(spark, ["a line of both", "a line of both\nand one of its own"])
+    kept = rows_of(dedup_lines(docs, resident_bytes=resident_bytes), "kept_text")
+    assert kept == [("a line of both",), ("and one of its own",)]
