@@ -16,10 +16,19 @@ def cluster(bigrams: np.ndarray, classes: int, max_sweeps: int) -> np.ndarray:
 
     The likelihood never falls, and sweeps end early once no unit moves.
     """
-    as_first, as_second = bigrams.sum(axis=1), bigrams.sum(axis=0)
-    by_frequency = 1 + np.argsort(-as_second[1:], kind="stable")
+    by_frequency = 1 + np.argsort(-bigrams.sum(axis=0)[1:], kind="stable")
     assigned = np.full(len(bigrams), EDGE)
     assigned[by_frequency] = 1 + np.arange(len(by_frequency)) % (classes - 1)
+    return improve(bigrams, assigned, classes, len(bigrams), max_sweeps)
+
+
+def improve(
+    bigrams: np.ndarray, assigned: np.ndarray, classes: int, movable: int, max_sweeps: int
+) -> np.ndarray:
+    """The classes after sweeps from `assigned`, in which the units below `movable` take part."""
+    as_first, as_second = bigrams.sum(axis=1), bigrams.sum(axis=0)
+    by_frequency = 1 + np.argsort(-as_second[1:movable], kind="stable")
+    assigned = assigned.copy()
     pairs = class_bigrams(bigrams, assigned, classes)
 
     for _ in range(max_sweeps):
@@ -51,6 +60,64 @@ def cluster(bigrams: np.ndarray, classes: int, max_sweeps: int) -> np.ndarray:
     return assigned
 
 
+def move_gains(
+    pairs: np.ndarray, own: np.ndarray, sides: np.ndarray, repeats: np.ndarray
+) -> np.ndarray:
+    """For many words, each taken alone out of its `own` class: its gain in every class.
+
+    `sides[word]` counts the classes that follow and that precede a word, without its `repeats`.
+    """
+    classes, words = len(pairs), np.arange(len(own))
+    flat = sides.reshape(len(own), -1)
+    met = np.concatenate([pairs.T, pairs])
+    word, column = np.divmod(np.flatnonzero(flat != 0), 2 * classes)
+    n = flat[word, column]
+
+    # Most counts are 1 and take one product. The others share few values, each worked out once.
+    gains = (flat == 1).astype(float) @ _growth(met, 1)
+    more = np.flatnonzero(n > 1)
+    kinds, kind = np.unique(n[more].astype(int) * len(met) + column[more], return_inverse=True)
+    growths = _growth(met[kinds % len(met)], (kinds // len(met))[:, None])
+    turn = np.arange(len(more)) - np.searchsorted(word[more], word[more])
+    for now in np.split(np.argsort(turn), np.cumsum(np.bincount(turn))[:-1]):
+        gains[word[more[now]]] += growths[kind[now]]
+
+    # The cells between the new class and the own one have lost the word's counts before they grow.
+    side, other = np.divmod(column, classes)
+    cell, added = met[column, own[word]], sides[word, 1 - side, own[word]]
+    at = np.flatnonzero(added)
+    change = _growth(cell[at] - n[at], added[at]) - _growth(cell[at], added[at])
+    np.add.at(gains, (word[at], other[at]), change)
+
+    # Both sides and the repeats meet in the new class's own cell.
+    at = np.nonzero((sides[:, 0] > 0) & (sides[:, 1] > 0) | (repeats > 0)[:, None])
+    inner, following, preceding = pairs.diagonal()[at[1]], sides[:, 0][at], sides[:, 1][at]
+    gains[at] += (
+        _growth(inner, following + preceding + repeats[at[0]])
+        - _growth(inner, following)
+        - _growth(inner, preceding)
+    )
+
+    # A word begins as many pairs as it ends, and so does a class.
+    totals, sizes = sides[:, 0].sum(axis=1) + repeats, pairs.sum(axis=1)
+    distinct, which = np.unique(totals, return_inverse=True)
+    gains -= (2 * _growth(sizes, distinct[:, None]))[which]
+
+    within = sides[words, :, own].sum(axis=1) + repeats
+    gains[words, own] = (
+        np.bincount(word, _growth(cell - n, n) * (other != own[word]), len(own))
+        + _growth(pairs[own, own] - within, within)
+        - 2 * _growth(sizes[own] - totals, totals)
+    )
+    return gains
+
+
+def likelihood(pairs: np.ndarray) -> float:
+    """The log likelihood under these counts of class pairs, up to a constant."""
+    cells, firsts, seconds = (_growth(0, n).sum() for n in (pairs, pairs.sum(1), pairs.sum(0)))
+    return cells - firsts - seconds
+
+
 def class_bigrams(bigrams: np.ndarray, assigned: np.ndarray, classes: int) -> np.ndarray:
     """How often each class follows each other one."""
     members = np.eye(classes)[assigned]

@@ -2,10 +2,11 @@
 
     P(word | previous word) = P(its class | the previous class) * P(word | its class)
 
-Classes come from exchange clustering over units. A frequent word is a unit of its own; other words,
-unseen ones too, share a unit with those that end alike. The table of unit pairs is counted over the
-whole corpus, yet its size is fixed. Every word keeps its own exact count, in a table that grows
-with the corpus: a bounded head of it is broadcast, and the rest is joined.
+Classes come from exchange clustering, in which every word of the corpus moves singly, by the exact
+counts of its pairs. It starts from a clustering of units: the frequent words, and all others pooled
+by their endings. Each word's count and class lie in a table that grows with the corpus: a bounded
+head of it is broadcast, and the rest is joined. An unseen word is a blend of the classes of the
+words that end like it.
 
 Words are split at ASCII white space, with A-Z lower-cased, and known by 64-bit hashes. A text ends
 with one more token, which no word equals.
@@ -21,7 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from review_ledger.llm.brown.blocks import BlockStore
 from review_ledger.llm.brown.exchange import EDGE, class_bigrams, cluster
+from review_ledger.llm.brown.sweeps import sum_cells, sweep_all
 from review_ledger.llm.common import arrays
 from review_ledger.llm.common.counts import combine_counts, count_floors
 from review_ledger.llm.common.tasks import map_slices, with_results
@@ -50,18 +53,30 @@ class Units:
         units = 1 + np.where(place < 0, _endings(words, self.endings), self.endings + place)
         return np.insert(units, words.offsets, EDGE)
 
+    def contexts(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """The hash, ending, next and previous word of each token that is not frequent.
+
+        As neighbours, the edge is 0 and the frequent words count from 1.
+        """
+        words = Words.of(texts)
+        hashes = words.hashes().view(np.int64)
+        units = self.sequence(words, hashes)
+        keys = np.insert(hashes, words.offsets, EDGE)
+        keys = np.where(units > self.endings, units - self.endings, keys).view(np.uint64)
+        at = np.flatnonzero((units != EDGE) & (units <= self.endings))
+        return keys[at], (units[at] - 1).astype(np.int32), keys[at + 1], keys[at - 1]
+
 
 @dataclass(frozen=True)
 class ClassModel:
-    """`word_counts` is a stored table of `word, n`; the end token is counted in `transitions`.
+    """`word_counts` is a stored table of `word, n, class`; the end is counted in `transitions`.
 
-    `classes` has the class of each unit, `transitions` the counts of class pairs, and `sizes` the
-    distinct tokens of each class.
+    `blends` has for each ending the shares of the classes among its words, `transitions` the counts
+    of class pairs, and `sizes` the distinct tokens of each class.
     """
 
     word_counts: DataFrame
-    units: Units
-    classes: np.ndarray
+    blends: np.ndarray
     transitions: np.ndarray
     sizes: np.ndarray
 
@@ -77,37 +92,45 @@ def train_class_model(
     frequent_words: int = 1536,
     endings: int = 511,
     max_sweeps: int = 10,
+    block_tokens: int = 1 << 20,
     text_column: str = "text",
 ) -> ClassModel:
-    """Count all words and unit pairs of the texts, and cluster the units.
+    """Count all words and word pairs of the texts, and cluster all words.
 
-    Clustering holds the square of `frequent_words + endings + 1` counts at any corpus size. Null
-    is the empty text, repeated rows count each time, and no rows give a model that knows nothing.
+    The `frequent_words` move one by one, which holds the square of `frequent_words + endings + 1`
+    counts. All others move in tasks, in blocks of about `block_tokens` occurrences. Null is the
+    empty text, repeated rows count each time, and no rows give a model that knows nothing.
     """
     if classes < 2 or endings < 1:
         raise ValueError("a model needs at least two classes and one ending")
-    texts = docs.select(text_column)
+    spark, texts = docs.sparkSession, docs.select(text_column)
     word_counts = materialize(_count_words(texts, endings), "word-counts")
     (floor,) = count_floors(word_counts, frequent_words)
-    own_unit = F.when(F.col("n") >= floor, F.col("word")).alias("word")
-    found = word_counts.groupBy(own_unit, "ending").agg(F.count("*").alias("words")).collect()
+    frequent = word_counts.where(F.col("n") >= floor).toArrow().sort_by("word")
 
-    frequent = sorted({row.word for row in found} - {None})
-    units = Units(endings, np.array(frequent, np.int64))
+    units = Units(endings, frequent["word"].to_numpy())
     bigrams = _count_bigrams(texts, units)
-    unit_sizes = np.r_[bigrams[EDGE].any(), np.zeros(endings), np.ones(len(frequent))]
-    for row in found:
-        if row.word is None:
-            unit_sizes[1 + row.ending] = row.words
-
-    assigned = cluster(bigrams, classes, max_sweeps)
-    return ClassModel(
-        word_counts.select("word", "n"),
-        units,
-        assigned,
-        class_bigrams(bigrams, assigned, classes),
-        np.bincount(assigned, unit_sizes, classes),
-    )
+    start = cluster(bigrams, classes, max_sweeps)
+    hubs, pools = np.r_[EDGE, 1 + endings : len(units)], slice(1, 1 + endings)
+    others, assigned, transitions = None, start[hubs], class_bigrams(bigrams, start, classes)
+    if pooled := int(bigrams[pools].sum()):
+        blocks = max(-(-pooled // block_tokens), spark.sparkContext.defaultParallelism)
+        store, numbers = BlockStore.build(texts, units.contexts, len(hubs), blocks)
+        others, assigned, transitions = sweep_all(
+            store, numbers, bigrams[np.ix_(hubs, hubs)], assigned, start[pools], classes, max_sweeps
+        )
+
+    words = spark.createDataFrame(frequent.append_column("class", pa.array(assigned[1:], "int32")))
+    words = materialize(words if others is None else words.union(others), "classed-words")
+    members = np.zeros((endings, classes))
+    for ending, own, count in words.groupBy("ending", "class").count().collect():
+        members[ending, own] = count
+    sizes = members.sum(axis=0)
+    # An ending that no word has is like all words, or like all classes if there is no word.
+    members[~members.any(axis=1)] = sizes if sizes.any() else np.arange(classes) != EDGE
+    sizes[EDGE] = bigrams[EDGE].any()
+    blends = members / members.sum(axis=1, keepdims=True)
+    return ClassModel(words.drop("ending"), blends, transitions, sizes)
 
 
 def score_texts(
@@ -131,47 +154,59 @@ def score_texts(
     """
     (floor,) = count_floors(model.word_counts, broadcast_words)
     head = model.word_counts.where(F.col("n") >= floor).toArrow()
-    scorer = _Scorer.of(model, head["word"].to_numpy(), head["n"].to_numpy(), smoothing)
+    scorer = _Scorer.of(model, head, smoothing)
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
     quoted = (f"`{name.replace('`', '``')}`" for name in keep)
     rows = docs.select(F.struct(*quoted).alias("kept"), F.col(text_column).alias("text"))
-    schema = "n_tokens bigint, n_known bigint, words double, classes double, rare array<bigint>"
+    schema = (
+        "n_tokens bigint, n_known bigint, words double, classes double, rare array<bigint>, "
+        "around binary"
+    )
     scored = with_results(rows, lambda texts: shared.value.score(texts), ["text"], schema)
     # Row numbers are stored before they are used, so a repeated task cannot change them.
     scored = scored.drop("text").withColumn("row", F.monotonically_increasing_id())
     scored = materialize(scored, "head-scores")
 
-    # Words outside the head were scored as unseen. Those that have a count now get it.
-    rare = scored.select("row", F.explode("rare").alias("word"))
+    # Words outside the head were counted as unseen, and their steps left open until the join.
+    rare = scored.select("row", F.posexplode("rare").alias("place", "word"))
+    found = F.col("place").cast("bigint") * len(model.sizes) + F.col("class")
     gain = F.log10(1 + F.col("n") / smoothing)
     gains = (
         lookup(rare, model.word_counts.where(F.col("n") < floor), ["word"], spread_by=["row"])
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(gain).alias("gain"))
+        .agg(F.collect_list(found).alias("found"), F.sum(gain).alias("gain"))
+    )
+    scored = with_results(
+        scored.join(gains, "row", "left"),
+        lambda around, found: shared.value.open_steps(around, found),
+        ["around", "found"],
+        "steps double",
     )
+    classes = F.col("classes") + F.col("steps")
     words = F.col("words") + F.coalesce("gain", F.lit(0.0))
     all_counts = model.tokens + smoothing * (model.sizes.sum() + 1)
     results = {
         "n_tokens": F.col("n_tokens"),
-        "n_known": F.col("n_known") + F.coalesce("n_rare", F.lit(0)),
+        "n_known": F.col("n_known") + F.coalesce(F.array_size("found"), F.lit(0)),
         "base_score": words - F.col("n_tokens") * float(np.log10(all_counts)),
-        "score": words + F.col("classes"),
-        "perplexity": F.pow(10, -(words + F.col("classes")) / F.col("n_tokens")),
+        "score": words + classes,
+        "perplexity": F.pow(10, -(words + classes) / F.col("n_tokens")),
     }
     kept = {name: F.col("kept")[name] for name in keep if name not in results}
     columns = (column.alias(name) for name, column in (kept | results).items())
-    return scored.join(gains, "row", "left").select(*columns)
+    return scored.select(*columns)
 
 
 @dataclass(frozen=True)
 class _Scorer:
     """A token's log10 probability is that of its smoothed count plus an entry of `steps`.
 
-    That entry, by previous and own class, is the transition over all counts of the own class.
+    That entry, by previous and own class, is the transition over all counts of the own class. The
+    blends of unseen words follow the classes, from `first_blend` on.
     """
 
-    units: Units
+    first_blend: int
     classes: np.ndarray
     steps: np.ndarray
     head: np.ndarray
@@ -180,21 +215,20 @@ class _Scorer:
     knows_end: bool
 
     @classmethod
-    def of(
-        cls, model: ClassModel, head: np.ndarray, counts: np.ndarray, smoothing: float
-    ) -> "_Scorer":
+    def of(cls, model: ClassModel, head: pa.Table, smoothing: float) -> "_Scorer":
         transitions = model.transitions + smoothing
         transitions /= transitions.sum(axis=1, keepdims=True)
         class_counts = model.transitions.sum(axis=0)
         totals = class_counts + smoothing * (model.sizes + 1)
         totals[EDGE] = class_counts[EDGE] + smoothing
+        shares = np.concatenate([np.eye(len(totals)), model.blends])
+        # A word outside the head has the place -1, where the class is -1 and the count is 0.
         return cls(
-            model.units,
-            model.classes,
-            np.log10(transitions / totals),
-            head,
-            # A word outside the head has the place -1, where the count is 0.
-            np.log10(np.append(counts, 0) + smoothing),
+            len(totals),
+            np.append(head["class"].to_numpy(), np.int32(-1)),
+            np.log10(shares @ (transitions / totals) @ shares.T),
+            head["word"].to_numpy(),
+            np.log10(np.append(head["n"].to_numpy(), 0) + smoothing),
             np.log10(totals[EDGE]),
             class_counts[EDGE] > 0,
         )
@@ -208,16 +242,36 @@ class _Scorer:
         hashes = words.hashes().view(np.int64)
         place = self._index.get_indexer(hashes)
         n_rare = arrays.run_sums(place < 0, words.offsets)
-        classes = self.classes[self.units.sequence(words, hashes)]
-        steps = self.steps[classes[:-1], classes[1:]]
+        classes = np.insert(self.classes[place], words.offsets, EDGE)
+        is_open = classes < 0
+        steps = np.where(is_open[:-1] | is_open[1:], 0, self.steps[classes[:-1], classes[1:]])
+        at = np.flatnonzero(is_open)
+        blends = self.first_blend + _endings(words, len(self.steps) - self.first_blend)[place < 0]
+        around = np.stack([classes[at - 1], blends, classes[at + 1]], axis=1, dtype=np.int32)
         return (
             words.counts + 1,
             words.counts - n_rare + self.knows_end,
             arrays.run_sums(self.log_counts[place], words.offsets) + self.log_ends,
             arrays.run_sums(steps, arrays.offsets_of(words.counts + 1)),
             arrays.to_lists(hashes[place < 0], arrays.offsets_of(n_rare)),
+            arrays.from_bytes(around.ravel(), arrays.offsets_of(n_rare) * 3 * around.itemsize),
         )
 
+    def open_steps(self, around: pa.Array, found: pa.Array) -> tuple:
+        """For each text, the sum of the steps into and out of its words outside the head.
+
+        `around` has the previous class, the blend and the next class of each such word, with -1
+        for a neighbour of the same kind. `found` has the place and class of those that are known.
+        """
+        data, offsets = arrays.to_bytes(around)
+        before, own, after = data.copy().view(np.int32).reshape(-1, 3).T
+        offsets = offsets // (3 * own.itemsize)
+        places, classes = np.divmod(found.flatten().to_numpy(), self.first_blend)
+        firsts = np.repeat(offsets[:-1], found.value_lengths().fill_null(0).to_numpy())
+        own[firsts + places] = classes
+        into = self.steps[np.where(before < 0, np.roll(own, 1), before), own]
+        return (arrays.run_sums(into + np.where(after < 0, 0, self.steps[own, after]), offsets),)
+
 
 def _endings(words: Words, endings: int) -> np.ndarray:
     """A number below `endings` that the last two bytes of each word decide."""
@@ -243,17 +297,9 @@ def _count_words(texts: DataFrame, endings: int) -> DataFrame:
 def _count_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
     size = len(units)
 
-    def count(slices: Iterator[list[pa.Array]]) -> Iterator[tuple]:
-        counts = np.zeros(size * size, np.int64)
-        for (part,) in slices:
-            words = Words.of(part)
-            sequence = units.sequence(words, words.hashes().view(np.int64))
-            np.add.at(counts, sequence[:-1] * size + sequence[1:], 1)
-        cells = np.flatnonzero(counts)
-        yield cells, counts[cells]
-
-    counts = map_slices(texts, count, "cell int, n bigint").groupBy("cell").agg(F.sum("n"))
-    bigrams = np.zeros(size * size)
-    for batch in counts.toArrow().to_batches():
-        bigrams[batch[0].to_numpy()] = batch[1].to_numpy()
-    return bigrams.reshape(size, size)
+    def add(counts: np.ndarray, part: pa.Array) -> None:
+        words = Words.of(part)
+        sequence = units.sequence(words, words.hashes().view(np.int64))
+        np.add.at(counts, sequence[:-1] * size + sequence[1:], 1)
+
+    return sum_cells(texts, add, size * size).reshape(size, size)

@@ -4,11 +4,13 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from review_ledger.llm import jobs
 from review_ledger.llm.brown.exchange import class_bigrams, cluster
 from review_ledger.llm.brown.model import score_texts, train_class_model
+from review_ledger.llm.common.words import Words
 from tests.llm.corpus import awkward, documents, sample_texts
 from tests.support import rows_of
 
@@ -61,6 +63,36 @@ def test_word_order_is_learned_for_pairs_that_were_never_seen(spark):
     assert fluent > base + 1 > shuffled + 5
 
 
+def test_rare_words_that_end_alike_get_the_classes_of_their_own_contexts(spark):
+    # A made-up grammar, in which all nouns and verbs have the same ending.
+    nouns, verbs = ["catel", "dogel", "birdel"], ["eatel", "sleepel", "runel"]
+    texts = [f"the {noun} can {verb}" for noun in nouns for verb in verbs]
+    model = train_class_model(documents(spark, texts * 10), classes=5, frequent_words=2)
+    scored = score_texts(documents(spark, ["the catel can eatel", "the eatel can catel"]), model)
+    (_, fluent), (_, swapped) = rows_of(scored, "doc_id", "score")
+    assert fluent > swapped + 5
+
+
+def test_class_pairs_are_exact_and_no_word_of_any_block_has_a_better_class(spark):
+    rng = np.random.default_rng(2)
+    rows = [1 + rng.geometric(0.12, 12) % 30 for _ in range(25)]
+    texts = [" ".join(f"w{word}" for word in row) for row in rows]
+    model = train_class_model(
+        documents(spark, texts), classes=5, frequent_words=4, max_sweeps=50, block_tokens=20
+    )
+    hashes = Words.of(pa.array([f"w{word}" for word in range(1, 31)])).hashes().view(np.int64)
+    found = dict(rows_of(model.word_counts, "word", "class"))
+    assigned = np.array([0, *(found.get(word, 1) for word in hashes)])
+    bigrams = np.zeros((31, 31))
+    for row in rows:
+        np.add.at(bigrams, (np.r_[0, row], np.r_[row, 0]), 1)
+
+    assert np.array_equal(model.transitions, class_bigrams(bigrams, assigned, 5))
+    for word, other in np.ndindex(30, 4):
+        moved = np.where(np.arange(31) == word + 1, other + 1, assigned)
+        assert likelihood(bigrams, moved, 5) <= likelihood(bigrams, assigned, 5) + 1e-6
+
+
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     # No training text has two words, so texts of more than six hardly count.
     model = train_class_model(documents(spark, ["a", "b", "a"] * 30 + [""] * 9), classes=2)
