@@ -29,6 +29,14 @@ _TEXTS_PER_BLOCK = 1 << _TEXT_BITS
 
 _TRIGRAMS_PER_PRODUCT = 256
 
+# A text must reach this share of the usual score at its length, less so many times the noise.
+_SHARE_OF_USUAL = 0.5
+_NOISE_ALLOWANCE = 3
+
+# Lengths are put in bands by their powers of two, and scores in hundredths.
+_BANDS = 32
+_SCORE_STEPS = 100
+
 
 @dataclass(frozen=True)
 class Prototypes:
@@ -127,20 +135,38 @@ def identify_language(
 
 
 def drop_unidentified(
-    docs: DataFrame, prototypes: Prototypes, *, min_score: float = 0.06, text_column: str = "text"
+    docs: DataFrame,
+    prototypes: Prototypes,
+    *,
+    labelled: DataFrame | None = None,
+    min_score: float = 0.06,
+    text_column: str = "text",
+    language_column: str = "lang",
 ) -> DataFrame:
-    """Keep the rows whose text has a letter and scores at least `min_score` in a known language.
+    """Keep the rows whose text has a letter and scores well enough for its language and length.
 
-    Unrelated profiles have cosines of about one over the root of the dimensions, and the default
-    is close to three times that. If no language was learned, only texts without a letter go.
+    The floor is half the median score of the `labelled` texts, by default `docs`, of that language
+    and length, less three times the noise of unrelated profiles. A word or two say too little for
+    that to reject them. A text with no letter that labelled texts share must also reach
+    `min_score`, which is just above the noise. If no language was learned, only texts without a
+    letter go.
     """
     if not prototypes.languages:
         return docs.where(F.col(text_column).rlike(r"\p{L}"))
-    shared = docs.sparkSession.sparkContext.broadcast(prototypes)
+    if labelled is None:
+        no_labels = docs.withColumn(language_column, F.lit(None).cast("string"))
+        labelled = docs if language_column in docs.columns else no_labels
+    labelled = labelled.where(F.isnotnull(language_column)).select(text_column, language_column)
+    learned = _learn_floors(labelled, prototypes)
+    shared = docs.sparkSession.sparkContext.broadcast((prototypes, *learned))
 
     def judge(texts: pa.Array) -> list[np.ndarray]:
-        names, scores = shared.value.nearest(texts)
-        return [(names != UNDETERMINED) & (scores >= min_score)]
+        model, floors, alphabet = shared.value
+        names, scores = model.nearest(texts)
+        bands, letters, owners = _describe(texts)
+        familiar = np.isin(np.arange(len(texts)), owners[np.isin(letters, alphabet)])
+        needed = [floors[n][band] if n in floors else min_score for n, band in zip(names, bands)]
+        return [(names != UNDETERMINED) & (scores >= needed) & (familiar | (scores >= min_score))]
 
     known = unused_name(docs, "known")
     return with_results(docs, judge, [text_column], f"{known} boolean").where(known).drop(known)
@@ -156,6 +182,68 @@ def trigram_bits(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
     return (first ^ middle ^ last).view(np.uint8)
 
 
+def _learn_floors(
+    labelled: DataFrame, prototypes: Prototypes
+) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Each language's lowest accepted score by band, and the letters that several texts have.
+
+    All texts are scored; only a histogram of the scores and a count per letter are collected.
+    """
+    shared = labelled.sparkSession.sparkContext.broadcast(prototypes)
+
+    def rows(languages: pa.Array, keys: np.ndarray) -> pa.Table:
+        return pa.table({"lang": languages, "key": keys, "n": np.ones_like(keys)})
+
+    def count(slices: Iterator[list[pa.Array]]) -> Iterator[pa.Table]:
+        for texts, languages in slices:
+            steps = (shared.value.nearest(texts)[1] * _SCORE_STEPS).astype(np.int64)
+            bands, letters, owners = _describe(texts)
+            yield rows(languages, bands * (_SCORE_STEPS + 1) + steps).take(np.unique(owners))
+            yield rows(pa.nulls(len(letters), languages.type), letters)
+
+    schema = "lang string, key bigint, n bigint"
+    counts = map_slices(labelled, lambda slices: combine_counts(count(slices)), schema)
+    found = counts.groupBy("lang", "key").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+
+    floors, noise = {}, prototypes.vectors.shape[1] ** -0.5
+    for language, own in found.groupby("lang"):
+        histogram = np.bincount(own.key, own.n, _BANDS * (_SCORE_STEPS + 1)).reshape(_BANDS, -1)
+        floors[language] = _SHARE_OF_USUAL * _usual_scores(histogram) - _NOISE_ALLOWANCE * noise
+    return floors, found.key[found.lang.isna() & (found.n > 1)].to_numpy()
+
+
+def _usual_scores(histogram: np.ndarray) -> np.ndarray:
+    """The median score in each band, also in those without texts, from counts by band and score."""
+
+    def medians(counts: np.ndarray) -> np.ndarray:
+        below = counts.cumsum(axis=1)
+        return (2 * below >= below[:, -1:]).argmax(axis=1) / _SCORE_STEPS
+
+    # Scores rise with length, so a band that holds only junk is still held to the shorter texts.
+    usual = np.maximum(medians(histogram), medians(histogram.cumsum(axis=0)))
+    bands, filled = np.arange(_BANDS), np.flatnonzero(histogram.any(axis=1))
+    # Below the shortest texts, a score falls with the root of the length.
+    shrunk = np.sqrt(2.0 ** np.minimum(bands - filled[0], 0))
+    return np.interp(bands, filled, usual[filled]) * shrunk
+
+
+def _describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's band of length, and the distinct letters of all texts with their owners.
+
+    Length is the effective number of trigrams in the profile, which repetition does not raise.
+    """
+    bands, keys = [], []
+    for first in range(0, len(texts), _TEXTS_PER_BLOCK):
+        block = texts[first : first + _TEXTS_PER_BLOCK]
+        trigrams, owners, n = _count_trigrams(block, np.arange(len(block)))
+        weights, squares = (np.bincount(owners, values, len(block)) for values in (np.sqrt(n), n))
+        bands.append(np.log2(np.maximum(weights**2 / np.maximum(squares, 1), 1)).astype(np.int64))
+        letters = (trigrams >> _LETTER_BITS) % (1 << _LETTER_BITS)
+        keys.append(pa.array((first + owners) << _LETTER_BITS | letters).unique().to_numpy())
+    owners, letters = np.divmod(np.concatenate(keys), 1 << _LETTER_BITS)
+    return np.concatenate(bands), letters, owners
+
+
 @cache
 def _lower_letters() -> np.ndarray:
     """By code point: the code of the letter in lower case, or 0 for all that is no letter."""

@@ -1,7 +1,10 @@
+import random
+import string
+
 import pytest
 
 import corpus_pipeline
-from review_ledger.llm.jobs import BYTE_BPE
+from review_ledger.llm.jobs import BYTE_BPE, read_table
 from tests.llm.corpus import (
     DOCUMENTS,
     library_tokenizer,
@@ -54,5 +57,26 @@ def test_stages_on_odd_rows_with_clashing_columns(spark, tmp_path, name, kept):
     assert rows_of(result, "doc_id", "doc", "row") == [(number, "mine", "mine") for number in kept]
 
 
+@pytest.mark.parametrize("label", [None, "en"])
+def test_gibberish_and_unlearned_languages_go_and_single_words_stay(spark, sample_dir, label):
+    # All made up for the test: random letters, a passage in Finnish, and a word in another script.
+    rng = random.Random(1)
+    strange = [
+        " ".join("".join(rng.choices(string.ascii_lowercase, k=5)) for _ in range(words))
+        for words in (30, 300, 3000)
+    ]
+    strange += [
+        "Eilen illalla kävelimme järven rannalla ja katselimme, kuinka aurinko laski hitaasti "
+        "metsän taakse. Lapset keräsivät pieniä kiviä ja heittelivät niitä veteen.",
+        "пример",
+    ]
+    words = ["is", "por", "a", "der", "et"]
+    added = [(-1 - number, text, label) for number, text in enumerate(strange + words)]
+    sample = read_table(spark, sample_dir, "documents")
+    kept = STAGES["language_id"](spark, sample.union(frame(spark, DOCUMENTS, added)), sample_dir)
+    assert rows_of(kept.where("doc_id < 0"), "text") == [(word,) for word in sorted(words)]
+    assert kept.count() == sample.count() + len(words)
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(tmp_path, []))) == []
