@@ -1,6 +1,8 @@
 """The whole history by quarter, reviewer group and risk category, with every subtotal."""
 
-from pyspark.sql import DataFrame
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from review_ledger.functions.bands import DEFAULT_BANDS, RiskBands
@@ -14,6 +16,8 @@ ALL = "all"
 # No counted review has a null in these, so null stands for all values.
 _LEVELS = ("quarter", "is_staff", "category_no")
 
+_CELLS_PER_MASK = 63
+
 
 def contribution_subtotals(
     reviews: DataFrame, reviewers: DataFrame, bands: RiskBands = DEFAULT_BANDS
@@ -21,8 +25,8 @@ def contribution_subtotals(
     """Totals per quarter, group and category, any of which may be `all`.
 
     Reviewers and add-ons are counted exactly at every level. A cube over the reviews with two
-    distinct counts would copy each 24 times. Instead they are first reduced to one row per id,
-    quarter, group and category, and only those rows are copied to their eight subtotals.
+    distinct counts would copy each 24 times. Instead each id is reduced to one row per quarter and
+    one for all time, whose bits say in which groups, categories and subtotals it occurs.
     """
     # Bands that share a name are one category.
     first_of_name = F.lit([bands.categories.index(name) for name in bands.categories])
@@ -31,10 +35,10 @@ def contribution_subtotals(
         .withColumn("quarter", quarter_start("reviewed_at"))
         .withColumn("category_no", F.get(first_of_name, bands.band_no()))
     )
-    work = tally(dated, "reviewer_id", "quarter", "category_no").repartition("reviewer_id")
-    per_reviewer = add_up(_at_every_level(with_accounts(work, reviewers)), "reviewer_id", *_LEVELS)
-    seen = with_staff_flag(dated, reviewers).select("addon_id", *_LEVELS).distinct()
-    per_addon = _at_every_level(seen.repartition("addon_id")).distinct()
+    work = with_accounts(tally(dated, "reviewer_id", "quarter", "category_no"), reviewers)
+    totals = _with_subtotals(add_up(work, *_LEVELS), *_LEVELS)
+    reviewer_counts = _count_ids(work, "reviewer_id", bands, "reviewer_count")
+    addon_counts = _count_ids(with_staff_flag(dated, reviewers), "addon_id", bands, "addon_count")
 
     labels = {
         "quarter_name": quarter_name("quarter"),
@@ -42,12 +46,13 @@ def contribution_subtotals(
         "risk_category": bands.category("category_no"),
     }
     return (
-        per_reviewer.unionByName(per_addon, allowMissingColumns=True)
+        totals.unionByName(reviewer_counts, allowMissingColumns=True)
+        .unionByName(addon_counts, allowMissingColumns=True)
         .groupBy(*_LEVELS)
         .agg(
             *sums(),
-            F.count("reviewer_id").alias("reviewer_count"),
-            F.count("addon_id").alias("addon_count"),
+            F.zeroifnull(F.sum("reviewer_count")).alias("reviewer_count"),
+            F.zeroifnull(F.sum("addon_count")).alias("addon_count"),
         )
         .select(
             *(F.coalesce(label, F.lit(ALL)).alias(name) for name, label in labels.items()),
@@ -61,8 +66,51 @@ def contribution_subtotals(
     )
 
 
-def _at_every_level(rows: DataFrame) -> DataFrame:
-    """The rows of a cube. Unlike `cube`, this keeps their partitioning, so no copy is shuffled."""
-    for level in _LEVELS:
+def _count_ids(rows: DataFrame, id_column: str, bands: RiskBands, name: str) -> DataFrame:
+    """Rows whose column `name` adds up to the number of distinct ids, at each of the levels."""
+    categories = range(len(bands.categories))
+    cells = list(product((False, True, None), (*categories, None)))
+    masks = {
+        f"mask_{first}": cells[first : first + _CELLS_PER_MASK]
+        for first in range(0, len(cells), _CELLS_PER_MASK)
+    }
+
+    def bits_of_row(mask: str) -> Column:
+        choices = [
+            sum(
+                1 << bit
+                for bit, (group, category) in enumerate(masks[mask])
+                if group in (is_staff, None) and category in (category_no, None)
+            )
+            for is_staff, category_no in product((False, True), categories)
+        ]
+        choice = F.col("is_staff").cast("int") * len(categories) + F.col("category_no")
+        return F.get(F.lit(choices), choice).alias(mask)
+
+    flags = [
+        F.struct(
+            F.lit(group).cast("boolean").alias("is_staff"),
+            F.lit(category).cast("int").alias("category_no"),
+            (F.col(mask).bitwiseAND(1 << bit) != 0).alias("occurs"),
+        )
+        for mask in masks
+        for bit, (group, category) in enumerate(masks[mask])
+    ]
+    named = rows.where(F.isnotnull(id_column))
+    return (
+        _with_subtotals(named.select(id_column, "quarter", *map(bits_of_row, masks)), "quarter")
+        .groupBy(id_column, "quarter")
+        .agg(*(F.bit_or(mask).alias(mask) for mask in masks))
+        .groupBy("quarter", *masks)
+        .agg(F.count("*").alias(name))
+        .select("quarter", name, F.inline(F.array(*flags)))
+        .where("occurs")
+        .drop("occurs")
+    )
+
+
+def _with_subtotals(rows: DataFrame, *levels: str) -> DataFrame:
+    """Each row as it is, and with null in every combination of these levels."""
+    for level in levels:
         rows = rows.withColumn(level, F.explode(F.array(level, F.lit(None))))
     return rows

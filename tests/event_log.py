@@ -1,8 +1,9 @@
 """What Spark really did during a block of a test, from its event log."""
 
 import json
+from collections import Counter
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
 
@@ -14,6 +15,7 @@ class Work:
     rows_read: int = 0
     rows_written: int = 0
     rows_shuffled: int = 0
+    rows_by_operator: Counter = field(default_factory=Counter)
 
 
 @contextmanager
@@ -35,3 +37,6 @@ def observed(spark):
                 work.rows_read += task["Input Metrics"]["Records Read"]
                 work.rows_written += task["Output Metrics"]["Records Written"]
                 work.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                for metric in event["Task Info"]["Accumulables"]:
+                    if metric.get("Name") == "number of output rows":
+                        work.rows_by_operator[metric["ID"]] += int(metric["Update"])

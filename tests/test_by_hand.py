@@ -6,8 +6,9 @@ import pytest
 
 from review_ledger.functions.bands import RiskBands
 from review_ledger.reports import addons, audits, dumps, ledger, people, repeats, subtotals, trends
+from tests.event_log import observed
 from tests.small_week import AS_OF
-from tests.support import change, frame, review, rows_of
+from tests.support import change, frame, many_reviews, review, rows_of
 
 JANUARY, APRIL = date(2024, 1, 1), date(2024, 4, 1)
 WEEK_BEFORE, WEEK_AFTER = date(2024, 3, 27), date(2024, 4, 10)
@@ -112,6 +113,16 @@ def test_subtotals_count_ids_anew_at_each_level(reviews, reviewers):
     assert ("all", "all", "highest") not in figures
 
 
+def test_subtotals_do_not_copy_each_id_to_all_eight_levels(spark):
+    reviews = many_reviews(spark, 5000)
+    reviews = reviews.withColumn("addon_id", reviews.review_id)
+    reviewers = frame(spark, "reviewers", [(n, "name", n % 2 == 0) for n in range(200)])
+    with observed(spark) as work:
+        rows = rows_of(subtotals.contribution_subtotals(reviews, reviewers))
+    assert ("all", "all", "all", 5000, 200, 5000, 50_000.0, 10.0, 5000) in rows
+    assert 5000 <= max(work.rows_by_operator.values()) <= 2 * 5000
+
+
 def test_subtotals_take_any_number_of_bands(spark, reviewers):
     bands = RiskBands(tuple(f"band {n:02}" for n in range(40)), tuple(range(1, 40)))
     reviews = frame(spark, "reviews", [review(1 + n % 2, risk=n) for n in range(40)])
