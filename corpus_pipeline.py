@@ -4,7 +4,7 @@ Each stage takes the documents that the one before it kept. Their columns stay a
 the text and its length after line dedup; the last stage adds the ids. No rows give no rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from review_ledger.llm.bpe import codec
@@ -28,7 +28,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A document that loses nothing stays exactly as it was, also one whose text is null or empty.
     """
-    cleaned = dedup_lines(docs.select(F.struct("*").alias("doc"), "doc_id", "text"))
+    cleaned = dedup_lines(docs.select(_doc_without_text(), "doc_id", "text"))
     changed = F.col("n_dropped") > 0
     shortened = (
         F.col("doc")
@@ -36,7 +36,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
         .withField("n_chars", F.length("kept_text").cast("bigint"))
     )
     kept = cleaned.where(~changed | F.col("kept_text").rlike(r"\S"))
-    doc = F.when(changed, shortened).otherwise(F.col("doc"))
+    doc = F.when(changed, shortened).otherwise(F.col("doc").withField("text", F.col("text")))
     return kept.select(doc.alias("doc")).select("doc.*")
 
 
@@ -60,10 +60,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     vocabulary = Vocabulary.parse(read_definition(BYTE_BPE))
     lexicon = codec.learn_lexicon(docs, vocabulary)
-    packed = docs.select(F.struct("*").alias("doc"), "text")
+    packed = docs.select(_doc_without_text(), "text")
     encoded = codec.encode(packed, vocabulary, lexicon, with_decoded=True)
     doc = (
         F.col("doc")
+        .withField("text", F.col("text"))
         .withField("token_ids", F.col("token_ids"))
         .withField("n_tokens", F.col("n_tokens"))
         .withField("round_trips", F.col("decoded_text") == F.coalesce("text", F.lit("")))
@@ -71,6 +72,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return encoded.select(doc.alias("doc")).select("doc.*")
 
 
+def _doc_without_text() -> Column:
+    """All columns as one, safe from an operator's results. The text travels beside it, once."""
+    return F.struct("*").withField("text", F.lit("")).alias("doc")
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("line_dedup", remove_shared_lines),

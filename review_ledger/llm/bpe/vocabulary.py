@@ -13,6 +13,9 @@ from review_ledger.llm.common import arrays
 # Longer words are merged one by one on a heap, as merging in step is quadratic in the length.
 _LONGEST_IN_STEP = 48
 
+# With some 50,000 rules, about nine in ten have a hash of their own.
+_PAIR_HASH_BITS = 19
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -120,7 +123,9 @@ class Vocabulary:
         """The number of the rule for each pair, or the number of rules if there is none."""
         keys, ranks = self._sorted_pairs
         wanted = left.astype(np.int64) << 32 | right
-        found = np.searchsorted(keys[:-1], wanted)
+        found = self._places_by_hash.take(_pair_hash(wanted))
+        contested = found < 0
+        found[contested] = np.searchsorted(keys[:-1], wanted[contested])
         return np.where(keys[found] == wanted, ranks[found], np.int32(len(self.rules)))
 
     @cached_property
@@ -134,6 +139,19 @@ class Vocabulary:
         keys, ranks = np.array([*pairs, (-1, -1)]).T
         return keys.copy(), ranks.astype(np.int32)
 
+    @cached_property
+    def _places_by_hash(self) -> np.ndarray:
+        """The one place in `_sorted_pairs` that a hash can stand for, or -1 if it has several."""
+        hashes = _pair_hash(self._sorted_pairs[0][:-1])
+        places = np.full(1 << _PAIR_HASH_BITS, len(hashes), np.int32)
+        taken, firsts, counts = np.unique(hashes, return_index=True, return_counts=True)
+        places[taken] = np.where(counts == 1, firsts, -1)
+        return places
+
+
+def _pair_hash(keys: np.ndarray) -> np.ndarray:
+    return ((keys.view(np.uint64) * arrays.GOLDEN) >> (64 - _PAIR_HASH_BITS)).view(np.int64)
+
 
 def _byte_alphabet() -> list[str]:
     """The character that spells each byte: itself if visible, else the next one from U+0100."""

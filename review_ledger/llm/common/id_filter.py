@@ -21,7 +21,7 @@ class IdFilter:
     def __init__(self, ids: DataFrame):
         """`ids` is a stored table whose column `id` is read twice."""
         self._words = min(ids.count() * _BITS_PER_ID // 64 + 1, _MAX_WORDS)
-        bits = ids.select(self._position(F.col("id")).alias("bit"))
+        bits = ids.select(self.position(F.col("id")).alias("bit"))
         filled = (
             bits.groupBy(F.shiftright("bit", 6).alias("word"))
             .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits"))
@@ -33,13 +33,13 @@ class IdFilter:
 
     def mark(self, rows: DataFrame, id_column: Column, name: str) -> DataFrame:
         """Add a column that is false only for rows whose id is not among the ids."""
-        bitmap = self._bitmap
+        inputs = [self.position(id_column)]
+        return with_results(rows, lambda bits: [self.may_hold(bits)], inputs, f"{name} boolean")
 
-        def test(positions: pa.Array) -> list[np.ndarray]:
-            word, bit = np.divmod(positions.to_numpy(), 64)
-            return [(bitmap.value[word] >> bit) & 1 == 1]
+    def may_hold(self, positions: pa.Array) -> np.ndarray:
+        """The same test inside a task, on the `position` of each id."""
+        word, bit = np.divmod(positions.to_numpy(), 64)
+        return (self._bitmap.value[word] >> bit) & 1 == 1
 
-        return with_results(rows, test, [self._position(id_column)], f"{name} boolean")
-
-    def _position(self, id_column: Column) -> Column:
+    def position(self, id_column: Column) -> Column:
         return F.pmod(F.xxhash64(id_column.cast("bigint")), self._words * 64)

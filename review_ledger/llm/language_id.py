@@ -16,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from review_ledger.llm.common.arrays import mix
+from review_ledger.llm.common.arrays import mix, offsets_of, owners_of, ranges, to_lists
 from review_ledger.llm.common.counts import combine_counts
+from review_ledger.llm.common.id_filter import IdFilter
 from review_ledger.llm.common.tasks import map_slices, unused_name, with_results
+from review_ledger.sources.files import scratch_table
 
 UNDETERMINED = "und"
 
@@ -27,7 +29,11 @@ _LETTER_BITS = 18
 _TEXT_BITS = 6
 _TEXTS_PER_BLOCK = 1 << _TEXT_BITS
 
-_TRIGRAMS_PER_PRODUCT = 256
+_TRIGRAMS_PER_TABLE = 8192
+
+# Vectors are added in counters of four bits, sixteen to a word, which so many cannot overflow.
+_VECTORS_PER_SUM = 15
+_LOWEST_BITS = np.uint64(0x1111111111111111)
 
 # A text must reach this share of the usual score at its length, less so many times the noise.
 _SHARE_OF_USUAL = 0.5
@@ -37,6 +43,8 @@ _NOISE_ALLOWANCE = 3
 _BANDS = 32
 _SCORE_STEPS = 100
 
+_ASSESSMENT_SCHEMA = "letters array<int>, band int, lang_pred string, score double"
+
 
 @dataclass(frozen=True)
 class Prototypes:
@@ -47,20 +55,46 @@ class Prototypes:
 
     def nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's language and its cosine with that prototype, or 0 if that is negative."""
+        *_, names, scores = self.assess(texts)
+        return names, scores
+
+    def assess(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's distinct letters and band of length, followed by the results of `nearest`."""
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        if not self.languages:
-            return names, scores
+        letters, bands = [pa.array([], pa.list_(pa.int64()))], np.zeros(len(texts), np.int64)
         languages, norms = np.array(self.languages, object), np.linalg.norm(self.vectors, axis=1)
         for first in range(0, len(texts), _TEXTS_PER_BLOCK):
             block = texts[first : first + _TEXTS_PER_BLOCK]
-            trigrams = _count_trigrams(block, np.arange(len(block)))
-            profiles = _bundle(*trigrams, shape=(len(block), self.vectors.shape[1]))
+            trigrams, owners, n = _count_trigrams(block, np.arange(len(block)))
+            letters.append(_distinct_letters(trigrams, owners, len(block)))
+            bands[first : first + len(block)] = _length_bands(owners, n, len(block))
+            if not self.languages:
+                continue
+            profiles = _bundle(trigrams, owners, n, (len(block), self.vectors.shape[1]))
             lengths = np.linalg.norm(profiles, axis=1)
             rows = np.flatnonzero(lengths)
             cosines = profiles[rows] @ self.vectors.T / np.outer(lengths[rows], norms)
             names[first + rows] = languages[cosines.argmax(axis=1)]
             scores[first + rows] = cosines.max(axis=1).clip(0, 1)
-        return names, scores
+        return pa.concat_arrays(letters), bands, names, scores
+
+
+@dataclass(frozen=True)
+class _Floors:
+    """Each language's lowest accepted score by band, and the letters that several texts have."""
+
+    by_language: dict[str, np.ndarray]
+    alphabet: np.ndarray
+    min_score: float
+
+    def accept(self, letters: pa.ListArray, *rest: np.ndarray | pa.Array) -> np.ndarray:
+        """Whether each text stays, given the results of `Prototypes.assess`."""
+        bands, names, scores = map(np.asarray, rest)
+        known = np.isin(letters.flatten().to_numpy(), self.alphabet)
+        familiar = np.isin(np.arange(len(letters)), letters.value_parent_indices().filter(known))
+        floors, least = self.by_language, self.min_score
+        needed = [floors[n][band] if n in floors else least for n, band in zip(names, bands)]
+        return (names != UNDETERMINED) & (scores >= needed) & (familiar | (scores >= least))
 
 
 def learn_prototypes(
@@ -92,7 +126,8 @@ def learn_prototypes(
         for languages, trigrams, n in slices:
             labels = languages.dictionary_encode()
             shape = (len(labels.dictionary), dimensions)
-            sums = _bundle(trigrams.to_numpy(), labels.indices.to_numpy(), n.to_numpy(), shape)
+            order = np.argsort(trigrams.to_numpy())
+            sums = _bundle(*(c.to_numpy()[order] for c in (trigrams, labels.indices, n)), shape)
             owners, axes = np.indices(shape).reshape(2, -1)
             yield labels.dictionary.take(owners), axes, sums.ravel()
 
@@ -150,26 +185,31 @@ def drop_unidentified(
     that to reject them. A text with no letter that labelled texts share must also reach
     `min_score`, which is just above the noise. If no language was learned, only texts without a
     letter go.
+
+    Rows of `docs` that were scored for the floors are not scored again, unless a bitmap of the
+    rejected texts may hold them. No text is shuffled or stored.
     """
     if not prototypes.languages:
         return docs.where(F.col(text_column).rlike(r"\p{L}"))
-    if labelled is None:
-        no_labels = docs.withColumn(language_column, F.lit(None).cast("string"))
-        labelled = docs if language_column in docs.columns else no_labels
+    scored_before = F.lit(False)
+    if labelled is None and language_column in docs.columns:
+        labelled, scored_before = docs, F.isnotnull(language_column)
+    elif labelled is None:
+        labelled = docs.withColumn(language_column, F.lit(None).cast("string"))
     labelled = labelled.where(F.isnotnull(language_column)).select(text_column, language_column)
-    learned = _learn_floors(labelled, prototypes)
-    shared = docs.sparkSession.sparkContext.broadcast((prototypes, *learned))
+    learned, rejected = _learn_floors(labelled.toDF("text", "lang"), prototypes, min_score)
+    shared = docs.sparkSession.sparkContext.broadcast((prototypes, learned))
 
-    def judge(texts: pa.Array) -> list[np.ndarray]:
-        model, floors, alphabet = shared.value
-        names, scores = model.nearest(texts)
-        bands, letters, owners = _describe(texts)
-        familiar = np.isin(np.arange(len(texts)), owners[np.isin(letters, alphabet)])
-        needed = [floors[n][band] if n in floors else min_score for n, band in zip(names, bands)]
-        return [(names != UNDETERMINED) & (scores >= needed) & (familiar | (scores >= min_score))]
+    def judge(texts: pa.Array, scored: pa.Array, positions: pa.Array) -> list[np.ndarray]:
+        model, floors = shared.value
+        accepted = np.asarray(scored) & ~rejected.may_hold(positions)
+        in_doubt = np.flatnonzero(~accepted)
+        accepted[in_doubt] = floors.accept(*model.assess(texts.take(in_doubt)))
+        return [accepted]
 
     known = unused_name(docs, "known")
-    return with_results(docs, judge, [text_column], f"{known} boolean").where(known).drop(known)
+    inputs = [text_column, scored_before, rejected.position(F.xxhash64(text_column))]
+    return with_results(docs, judge, inputs, f"{known} boolean").where(known).drop(known)
 
 
 def trigram_bits(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
@@ -183,33 +223,38 @@ def trigram_bits(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
 
 
 def _learn_floors(
-    labelled: DataFrame, prototypes: Prototypes
-) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Each language's lowest accepted score by band, and the letters that several texts have.
-
-    All texts are scored; only a histogram of the scores and a count per letter are collected.
-    """
-    shared = labelled.sparkSession.sparkContext.broadcast(prototypes)
-
-    def rows(languages: pa.Array, keys: np.ndarray) -> pa.Table:
-        return pa.table({"lang": languages, "key": keys, "n": np.ones_like(keys)})
-
-    def count(slices: Iterator[list[pa.Array]]) -> Iterator[pa.Table]:
-        for texts, languages in slices:
-            steps = (shared.value.nearest(texts)[1] * _SCORE_STEPS).astype(np.int64)
-            bands, letters, owners = _describe(texts)
-            yield rows(languages, bands * (_SCORE_STEPS + 1) + steps).take(np.unique(owners))
-            yield rows(pa.nulls(len(letters), languages.type), letters)
+    labelled: DataFrame, prototypes: Prototypes, min_score: float
+) -> tuple[_Floors, IdFilter]:
+    """The floors that all these texts set, and the hashes of those among them that fall short."""
+    context = labelled.sparkSession.sparkContext
+    model = context.broadcast(prototypes)
+    assessed = with_results(
+        labelled, lambda texts: model.value.assess(texts), ["text"], _ASSESSMENT_SCHEMA
+    )
+    assessed = assessed.withColumn("id", F.xxhash64("text")).drop("text")
+    with scratch_table(assessed, "language-scores") as assessed:
+        floors = _floors_of(assessed, prototypes.vectors.shape[1], min_score)
+        shared, inputs = context.broadcast(floors), ["letters", "band", "lang_pred", "score"]
+        judged = with_results(
+            assessed, lambda *found: [shared.value.accept(*found)], inputs, "accepted boolean"
+        )
+        with scratch_table(judged.where("NOT accepted").select("id"), "rejected-texts") as rejected:
+            return floors, IdFilter(rejected)
 
-    schema = "lang string, key bigint, n bigint"
-    counts = map_slices(labelled, lambda slices: combine_counts(count(slices)), schema)
-    found = counts.groupBy("lang", "key").agg(F.sum("n").alias("n")).toArrow().to_pandas()
 
-    floors, noise = {}, prototypes.vectors.shape[1] ** -0.5
-    for language, own in found.groupby("lang"):
+def _floors_of(assessed: DataFrame, dimensions: int, min_score: float) -> _Floors:
+    """Only a histogram of the scores and the letters that several texts have are collected."""
+    key = F.col("band") * (_SCORE_STEPS + 1) + F.floor(F.col("score") * _SCORE_STEPS)
+    scores = assessed.where(F.size("letters") > 0).select(F.col("lang").cast("string"), key)
+    found = scores.toDF("lang", "key").groupBy("lang", "key").agg(F.count("*").alias("n"))
+    floors, noise = {}, dimensions**-0.5
+    for language, own in found.toArrow().to_pandas().groupby("lang"):
         histogram = np.bincount(own.key, own.n, _BANDS * (_SCORE_STEPS + 1)).reshape(_BANDS, -1)
         floors[language] = _SHARE_OF_USUAL * _usual_scores(histogram) - _NOISE_ALLOWANCE * noise
-    return floors, found.key[found.lang.isna() & (found.n > 1)].to_numpy()
+
+    letters = assessed.select(F.explode("letters").alias("letter")).groupBy("letter").count()
+    alphabet = letters.where(F.col("count") > 1).toArrow()["letter"].to_numpy()
+    return _Floors(floors, alphabet, min_score)
 
 
 def _usual_scores(histogram: np.ndarray) -> np.ndarray:
@@ -227,21 +272,17 @@ def _usual_scores(histogram: np.ndarray) -> np.ndarray:
     return np.interp(bands, filled, usual[filled]) * shrunk
 
 
-def _describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's band of length, and the distinct letters of all texts with their owners.
+def _length_bands(owners: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
+    """Length is the effective number of trigrams in a profile, which repetition does not raise."""
+    weights, squares = (np.bincount(owners, values, texts) for values in (np.sqrt(counts), counts))
+    return np.log2(np.maximum(weights**2 / np.maximum(squares, 1), 1)).astype(np.int64)
 
-    Length is the effective number of trigrams in the profile, which repetition does not raise.
-    """
-    bands, keys = [], []
-    for first in range(0, len(texts), _TEXTS_PER_BLOCK):
-        block = texts[first : first + _TEXTS_PER_BLOCK]
-        trigrams, owners, n = _count_trigrams(block, np.arange(len(block)))
-        weights, squares = (np.bincount(owners, values, len(block)) for values in (np.sqrt(n), n))
-        bands.append(np.log2(np.maximum(weights**2 / np.maximum(squares, 1), 1)).astype(np.int64))
-        letters = (trigrams >> _LETTER_BITS) % (1 << _LETTER_BITS)
-        keys.append(pa.array((first + owners) << _LETTER_BITS | letters).unique().to_numpy())
-    owners, letters = np.divmod(np.concatenate(keys), 1 << _LETTER_BITS)
-    return np.concatenate(bands), letters, owners
+
+def _distinct_letters(trigrams: np.ndarray, owners: np.ndarray, texts: int) -> pa.ListArray:
+    middles = (trigrams >> _LETTER_BITS) % (1 << _LETTER_BITS)
+    keys = np.sort(pa.array(owners << _LETTER_BITS | middles).unique().to_numpy())
+    owners, letters = np.divmod(keys, 1 << _LETTER_BITS)
+    return to_lists(letters, np.searchsorted(owners, np.arange(texts + 1)))
 
 
 @cache
@@ -256,39 +297,100 @@ def _lower_letters() -> np.ndarray:
 def _count_trigrams(texts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, ...]:
     """Trigrams, owners and counts, sorted by trigram. All that lies between words is one gap."""
     spaced = [f" {text or ''} " for text in texts.to_pylist()]
-    letters = _lower_letters().take(np.frombuffer("".join(spaced).encode("utf-32-le"), "<i4"))
-    lengths = np.array([len(text) for text in spaced])
-    kept = letters != 0
-    kept[1:] |= letters[:-1] != 0
-    kept[np.cumsum(lengths) - lengths] = True
-    letters, owner = letters[kept], np.repeat(owners.astype(np.uint8), lengths)[kept]
-
-    keys = letters[:-2].astype(np.int64)
+    alphabet, letters = _number_letters("".join(spaced))
+    offsets = offsets_of(np.array([len(text) for text in spaced]))
+    gap = letters == 0
+    surplus = np.append(False, gap[1:] & gap[:-1])
+    surplus[offsets[:-1]] = False
+    letters = letters[~surplus]
+    lengths = np.diff(offsets - np.searchsorted(np.flatnonzero(surplus), offsets))
+
+    # Few letters make short keys, which are faster to build and to sort.
+    width = (len(alphabet) - 1).bit_length()
+    keys = letters[:-2].astype(np.int32 if 3 * width + _TEXT_BITS < 32 else np.int64)
     for following in letters[1:-1], letters[2:]:
-        keys <<= _LETTER_BITS
+        keys <<= width
         keys |= following
     keys <<= _TEXT_BITS
-    keys |= owner[1:-1]
+    keys |= np.repeat(owners.astype(np.uint8), lengths)[1:-1]
+    keys.sort()
+    keys, counts = _runs(keys)
+
+    numbered, holders = _runs(keys >> _TEXT_BITS)
+    first, middle, last = (alphabet[(numbered >> n * width) % (1 << width)] for n in (2, 1, 0))
+    trigrams = np.repeat((first << _LETTER_BITS | middle) << _LETTER_BITS | last, holders)
     # Two gaps in a row are left only where one text ends and the next begins.
-    gap = letters == 0
-    keys, counts = np.unique(keys[~(gap[1:-1] & (gap[:-2] | gap[2:]))], return_counts=True)
-    return keys >> _TEXT_BITS, keys % _TEXTS_PER_BLOCK, counts
+    real = np.repeat((middle != 0) | (first != 0) & (last != 0), holders)
+    return trigrams[real], keys[real].astype(np.int64) & (_TEXTS_PER_BLOCK - 1), counts[real]
+
+
+def _number_letters(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The text's distinct values of `_lower_letters` in order, and each character's place there."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<i4").astype(np.intp)
+    seen = np.zeros(codes.max() + 1, bool)
+    seen[codes] = True
+    present = np.flatnonzero(seen)
+    alphabet, places = np.unique(_lower_letters()[present], return_inverse=True)
+    numbers = np.zeros(len(seen), np.min_scalar_type(len(alphabet)))
+    numbers[present] = places
+    return alphabet.astype(np.int64), numbers.take(codes)
+
+
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a sorted array, and how often each comes."""
+    edges = np.ones(len(ordered) + 1, bool)
+    edges[1:-1] = ordered[1:] != ordered[:-1]
+    offsets = np.flatnonzero(edges)
+    return ordered.take(offsets[:-1]), np.diff(offsets)
 
 
 def _bundle(
     trigrams: np.ndarray, owners: np.ndarray, counts: np.ndarray, shape: tuple[int, int]
 ) -> np.ndarray:
-    """For each owner, the weighted sum of its trigrams' vectors."""
-    distinct, column = np.unique(trigrams, return_inverse=True)
+    """For each owner, the weighted sum of its trigrams' vectors. The trigrams must be sorted."""
+    distinct, holders = _runs(trigrams)
+    offsets = offsets_of(holders)
     # Whole weights add up exactly, so no result depends on which texts share a batch.
-    whole = np.rint(4 * np.sqrt(counts))
-    fits_single = whole.max(initial=0) * _TRIGRAMS_PER_PRODUCT < 1 << 24
-    weights = np.zeros((len(distinct), shape[0]), np.float32 if fits_single else np.float64)
-    weights[column, owners] = whole
-
-    negative = np.zeros(shape)
-    for first in range(0, len(distinct), _TRIGRAMS_PER_PRODUCT):
-        part = slice(first, first + _TRIGRAMS_PER_PRODUCT)
-        bits = np.unpackbits(trigram_bits(distinct[part], shape[1]), axis=1)
-        negative += weights[part].T @ bits.astype(weights.dtype)
-    return np.bincount(owners, whole, shape[0])[:, None] - 2 * negative
+    whole = np.rint(4 * np.sqrt(counts)).astype(np.int64)
+
+    sums = np.zeros(shape)
+    for first in range(0, len(distinct), _TRIGRAMS_PER_TABLE):
+        bounds = offsets[first : first + _TRIGRAMS_PER_TABLE + 1]
+        part = slice(bounds[0], bounds[-1])
+        bits = trigram_bits(distinct[first : first + _TRIGRAMS_PER_TABLE], shape[1])
+        sums -= 2 * _sum_bits(bits, owners_of(bounds), owners[part], whole[part], shape[0])
+    sums += np.bincount(owners, whole, shape[0])[:, None]
+    return sums
+
+
+def _sum_bits(
+    bits: np.ndarray, rows: np.ndarray, owners: np.ndarray, weights: np.ndarray, n_owners: int
+) -> np.ndarray:
+    """For each owner, the weighted sum of its `rows` of the packed `bits`.
+
+    An owner has few of the rows, and most of those share a weight. Rows of one weight are added
+    while still packed, and only their sums are unpacked and multiplied.
+    """
+    # The last row stays zero, and fills up the sums that have too few rows.
+    counters = np.zeros((len(bits) + 1, 4, bits.shape[1] // 8), np.uint64)
+    for place in range(4):
+        np.bitwise_and(bits.view(np.uint64) >> (3 - place), _LOWEST_BITS, out=counters[:-1, place])
+
+    span = weights.max() + 1
+    keys, rows = np.divmod(np.sort((owners * span + weights) * len(bits) + rows), len(bits))
+    keys, sizes = _runs(keys)
+    n_sums = -(-sizes // _VECTORS_PER_SUM)
+    terms = np.full((n_sums.sum(), _VECTORS_PER_SUM), len(bits))
+    terms.put(ranges(offsets_of(n_sums)[:-1] * _VECTORS_PER_SUM, sizes), rows)
+    sum_owners, sum_weights = np.divmod(np.repeat(keys, n_sums), span)
+    sum_weights = sum_weights.astype(np.float32 if weights.sum() < 1 << 24 else np.float64)
+
+    totals = np.zeros((n_owners, 2, 4 * bits.shape[1]), sum_weights.dtype)
+    bounds = np.searchsorted(sum_owners, np.arange(n_owners + 1))
+    for owner in np.flatnonzero(np.diff(bounds)):
+        own = slice(bounds[owner], bounds[owner + 1])
+        sums = counters.take(terms[own].T, axis=0).sum(axis=0).view(np.uint8)
+        sums = sums.reshape(len(sums), -1)
+        for half, values in enumerate((sums >> 4, sums & 15)):
+            totals[owner, half] = sum_weights[own] @ values.astype(totals.dtype)
+    return totals.reshape(n_owners, 8, -1).swapaxes(1, 2).reshape(n_owners, -1)

@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from review_ledger.llm.common.arrays import RankedBits
 from review_ledger.llm.common.tasks import map_slices, unused_name, with_results
-from review_ledger.llm.perfect_hash import PerfectHash
+from review_ledger.llm.perfect_hash import JoinedHash, PerfectHash
 from review_ledger.sources.files import materialize, scratch_folder, scratch_table, uri_of
 
 _STORED_ARRAYS = {
@@ -71,8 +71,7 @@ def dedup_lines(
 
     def probe_resident(texts: pa.Array, ids: pa.Array) -> tuple:
         lines = _Lines(texts, min_chars)
-        shards = _resident_shards(index)
-        return lines.without(index.probe(shards.__getitem__, *lines.keys, ids.take(lines.rows)))
+        return lines.without(_joined_shards(index).drops(*lines.keys, ids.take(lines.rows)))
 
     def apply_verdicts(texts: pa.Array, dropped: pa.ListArray) -> tuple:
         lines = _Lines(texts, min_chars)
@@ -123,7 +122,7 @@ class _Shard:
     `owners` has the smallest id of each line whose count is over 1, in the order of their slots.
     """
 
-    function: PerfectHash
+    function: PerfectHash | JoinedHash
     fingerprints: np.ndarray
     counts: np.ndarray
     owners: np.ndarray
@@ -156,13 +155,15 @@ class _Shard:
     def _shared(self) -> RankedBits:
         return RankedBits.of(np.flatnonzero(self.counts > 1), len(self.counts))
 
-    def owners_of_shared(self, high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of these lines are shared, and their owners."""
+    def drops(self, high: np.ndarray, low: np.ndarray, ids: pa.Array) -> np.ndarray:
+        """Whether each line is shared, and owned by another document than that of its id."""
         slots = self.function.slots(high, low)
         found = np.flatnonzero(slots >= 0)
         found = found[self.fingerprints[slots[found]] == low[found].astype(np.uint32)]
         found = found[self.counts[slots[found]] > 1]
-        return found, self.owners[self._shared.rank(slots[found])]
+        dropped, owners = np.zeros(len(high), bool), self.owners[self._shared.rank(slots[found])]
+        dropped[found] = pc.not_equal(ids.take(found), owners).fill_null(True)
+        return dropped
 
 
 @dataclass(frozen=True)
@@ -207,13 +208,12 @@ class _LineIndex:
     def probe(
         self, shard_of: Callable[[int], _Shard], high: np.ndarray, low: np.ndarray, ids: pa.Array
     ) -> np.ndarray:
-        """Whether each line is shared, and owned by another document than that of its id."""
+        """Ask each line's own shard whether it `drops` the line."""
         dropped = np.zeros(len(high), bool)
         numbers = high.view(np.int64) % self.shards
         for number in np.unique(numbers).tolist():
             rows = np.flatnonzero(numbers == number)
-            shared, owners = shard_of(number).owners_of_shared(high[rows], low[rows])
-            dropped[rows[shared]] = pc.not_equal(ids.take(rows[shared]), owners).fill_null(True)
+            dropped[rows] = shard_of(number).drops(high[rows], low[rows], ids.take(rows))
         return dropped
 
     def verdicts(self, hashes: DataFrame) -> DataFrame:
@@ -234,8 +234,15 @@ class _LineIndex:
 
 
 @lru_cache(maxsize=1)
-def _resident_shards(index: _LineIndex) -> list[_Shard]:
-    return [index.read(shard) for shard in range(index.shards)]
+def _joined_shards(index: _LineIndex) -> _Shard:
+    """All shards as one, so that the time to probe a slice does not grow with their number."""
+    functions, buffers = [], {name: bytearray() for name in ("fingerprints", "counts", "owners")}
+    for shard in map(index.read, range(index.shards)):
+        functions.append(shard.function)
+        for name, buffer in buffers.items():
+            buffer.extend(getattr(shard, name).tobytes())
+    joined = {name: np.frombuffer(buffer, _STORED_ARRAYS[name]) for name, buffer in buffers.items()}
+    return _Shard(JoinedHash.of(functions), **joined)
 
 
 def _line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:

@@ -5,6 +5,7 @@ collide go on to the next level. A key's slot is the rank of its bit (Limasset,
 Peterlongo, 2017).
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,5 +50,39 @@ class PerfectHash:
         return slots
 
 
-def _positions(high: np.ndarray, low: np.ndarray, level: int, size: int) -> np.ndarray:
+@dataclass(frozen=True)
+class JoinedHash:
+    """Several perfect hashes as one, in which each part's slots follow those of the part before.
+
+    A key belongs to the part of its signed high half, modulo the number of parts. `level_sizes`
+    and `level_starts` have a row per level and a column per part.
+    """
+
+    level_sizes: np.ndarray
+    level_starts: np.ndarray
+    bits: RankedBits
+
+    @classmethod
+    def of(cls, parts: Sequence[PerfectHash]) -> "JoinedHash":
+        sizes = np.zeros((max(len(part.level_sizes) for part in parts), len(parts)), np.int64)
+        for number, part in enumerate(parts):
+            sizes[: len(part.level_sizes), number] = part.level_sizes
+        part_starts = 64 * offsets_of([len(part.bits.words) for part in parts])[:-1]
+        words = np.concatenate([part.bits.words for part in parts])
+        bits = RankedBits(words, offsets_of(np.bitwise_count(words))[:-1])
+        return cls(sizes.view(np.uint64), part_starts + sizes.cumsum(axis=0) - sizes, bits)
+
+    def slots(self, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """As `PerfectHash.slots`, in one step per level however many parts there are."""
+        slots, pending = np.full(len(high), -1), np.arange(len(high))
+        parts = high.view(np.int64) % self.level_sizes.shape[1]
+        for level, (sizes, starts) in enumerate(zip(self.level_sizes, self.level_starts)):
+            pending = pending[sizes[parts[pending]] > 0]
+            positions = _positions(high[pending], low[pending], level, sizes[parts[pending]])
+            slots[pending] = self.bits.rank(starts[parts[pending]] + positions)
+            pending = pending[slots[pending] < 0]
+        return slots
+
+
+def _positions(high: np.ndarray, low: np.ndarray, level: int, size: int | np.ndarray) -> np.ndarray:
     return (mix(high + mix(low + level)) % size).view(np.int64)

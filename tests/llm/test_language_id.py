@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from review_ledger.llm import jobs
 from review_ledger.llm.language_id import (
+    Prototypes,
     drop_unidentified,
     identify_language,
     learn_prototypes,
@@ -62,6 +64,37 @@ def test_prototypes_and_cosines_equal_plain_sums(spark):
     assert [row[2] for row in found] == pytest.approx(cosines.max(axis=1))
 
 
+@pytest.mark.parametrize("letters", [255, 256, 3000])
+def test_large_alphabets_and_high_counts_equal_plain_sums(spark, letters):
+    # Made up for the test: random ideographs, of which two are then repeated endlessly.
+    codes = np.random.default_rng(1).integers(0x4E00, 0x4E00 + letters, 9000)
+    text = "".join(map(chr, codes))
+    text += text[:2] * 50_000
+    expected = profile(text)
+    prototypes = learn_prototypes(frame(spark, DOCUMENTS, [(1, text, "aa")]))
+    assert np.array_equal(prototypes.vectors, [expected])
+    found = identify_language(documents(spark, [text]), prototypes)
+    assert rows_of(found, "score") == [(pytest.approx(1, abs=1e-12),)]
+
+
+def test_texts_that_stay_are_scored_only_once(spark, monkeypatch):
+    scored = spark.sparkContext.accumulator(0)
+
+    class Counting(Prototypes):
+        def assess(self, texts):
+            scored.add(len(texts))
+            return super().assess(texts)
+
+    rows = [(n, prose(50, n), "aa" if n % 4 else None) for n in range(100)]
+    docs = frame(spark, DOCUMENTS, [*rows, (100, "1234", "aa"), (101, "5678", None)])
+    learned = learn_prototypes(docs)
+    # An accumulator reports back only if it travels with the task.
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: SimpleNamespace(value=value))
+    kept = drop_unidentified(docs, Counting(learned.languages, learned.vectors))
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(100)]
+    assert 102 <= scored.value <= 110
+
+
 def test_the_order_of_letters_matters():
     forwards, backwards = profile("abc"), profile("cba")
     assert abs(forwards @ backwards) < 0.1 * forwards @ forwards

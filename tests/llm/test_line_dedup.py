@@ -1,11 +1,12 @@
 import os
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from review_ledger.llm import jobs
+from review_ledger.llm import jobs, perfect_hash
 from review_ledger.llm.line_dedup import dedup_lines
-from review_ledger.llm.perfect_hash import PerfectHash
+from review_ledger.llm.perfect_hash import JoinedHash, PerfectHash
 from tests.llm.corpus import DOCUMENTS, assert_matches_sql, awkward, documents, write_corpus
 from tests.support import frame, physical_plan, rows_of
 
@@ -19,6 +20,24 @@ def test_the_hash_is_perfect_minimal_and_small(count):
     assert 8 * (function.bits.words.nbytes + function.bits.set_before.nbytes) <= 5.2 * count + 200
 
 
+@pytest.mark.parametrize("count", [0, 10, 20_000])
+def test_joined_hashes_are_probed_in_one_step_per_level(count):
+    high, low = np.random.default_rng(1).integers(0, 2**64, (2, count), np.uint64)
+    members = [np.flatnonzero(high.view(np.int64) % 50 == number) for number in range(50)]
+    parts = [PerfectHash.build(high[own], low[own]) for own in members]
+    by_slot = [own[np.argsort(p.slots(high[own], low[own]))] for p, own in zip(parts, members)]
+    with mock.patch.object(perfect_hash, "_positions", wraps=perfect_hash._positions) as step:
+        slots = JoinedHash.of(parts).slots(high, low)
+    assert slots[np.concatenate(by_slot)].tolist() == list(range(count))
+    assert step.call_count == max(len(part.level_sizes) for part in parts)
+
+
+def test_many_resident_shards_change_nothing(spark):
+    docs = documents(spark, [f"shared line {n // 3}\nits own line {n}" for n in range(90)])
+    kept = rows_of(dedup_lines(docs, lines_per_shard=7), "doc_id", "n_dropped")
+    assert kept == [(n, int(n % 3 > 0)) for n in range(90)]
+
+
 def test_repeated_keys_are_refused():
     with pytest.raises(ValueError, match="not distinct"):
         PerfectHash.build(np.ones(2, np.uint64), np.ones(2, np.uint64))
